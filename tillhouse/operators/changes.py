@@ -31,6 +31,7 @@ DIMENSION_CHANGES_TOPIC = "dimension_changes"
 UNADDRESSED_TOPIC = "facts_without_topic"
 UNROUTED_TOPIC = "unrouted_changes"
 QUARANTINE_TOPIC = "quarantine_changes"
+SIDE_TOPICS = (DIMENSION_CHANGES_TOPIC, UNADDRESSED_TOPIC, UNROUTED_TOPIC, QUARANTINE_TOPIC)
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:

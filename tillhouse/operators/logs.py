@@ -18,6 +18,8 @@ from tillhouse.schemas import INT, LONG, PAGE_LOG
 START_TOPIC = "dwd_start_log"
 PAGE_TOPIC = "dwd_page_log"
 DISPLAY_TOPIC = "dwd_show_log"
+QUARANTINE = "quarantine_log"
+FIRST_DAYS = "device_first_days"
 
 # The two values of the new-visitor flag.
 NEW = "1"
@@ -37,6 +39,7 @@ def decode_log(lines: DataFrame) -> DataFrame:
         doc.part("displays", "array<struct<item: string, pos: string>>"),
         lambda shown: F.struct(shown["item"].alias("item"), integer(shown["pos"], INT).alias("pos")),
     )
+    fields["display_ct"] = F.coalesce(F.array_size(doc.part("displays", "array<boolean>")), F.lit(0))
     fields["ts"] = doc.field("ts", LONG)
     fields["has_page"] = doc.is_object("page")
     fields["is_start"] = F.coalesce(F.size(doc.part("start", _OBJECT)) > 0, F.lit(False))

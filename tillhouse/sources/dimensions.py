@@ -16,6 +16,9 @@ from tillhouse.sources.files import Files
 from tillhouse.sources.rules import DEFAULT_KEY, DIMENSION_SINK, Rule
 from tillhouse.sources.tables import Batch, KeyedTable, no_rows, quoted
 
+# Where jobs keep the store inside their output folder.
+DIMENSION_STORE = "dimensions"
+
 
 class DimensionStore:
     """The dimensions under one folder."""

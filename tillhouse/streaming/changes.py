@@ -13,13 +13,12 @@ from tillhouse.operators import changes as feed
 from tillhouse.operators.history import state_at_arrival
 from tillhouse.schemas import BOOLEAN, LONG, MESSAGE, TEXT, record
 from tillhouse.session import cached
-from tillhouse.sources.dimensions import DimensionStore, current_dimensions
+from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore, current_dimensions
 from tillhouse.sources.rules import DEFAULT_KEY, Rule, load_rules
 from tillhouse.sources.tables import Batch, KeyedTable
 from tillhouse.sources.topics import open_topic
 from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions
 
-DIMENSION_STORE = "dimensions"
 LINES_WITH_SKU_TOPIC = "dwm_order_line_sku"
 
 LINE_WITH_SKU = record(

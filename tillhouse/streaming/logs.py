@@ -15,9 +15,7 @@ from tillhouse.streaming.state import drop_nearby_copies
 
 RAW_TOPIC = "ods_base_log"
 CLEAN_TOPIC = "ods_base_log_clean"
-QUARANTINE_TOPIC = "quarantine_log"
 ARCHIVE = "log_archive"
-FIRST_DAYS = "device_first_days"
 
 
 def archive_job(
@@ -50,7 +48,7 @@ def redelivery_job(
 
     lines = job.release_after(drop_nearby_copies(lines, "identity"), "received_at", retention_hours * HOUR_MS)
     once = lines.dropDuplicatesWithinWatermark(["identity"]) if options.live else lines.dropDuplicates(["identity"])
-    topic = F.when(is_record, CLEAN_TOPIC).otherwise(QUARANTINE_TOPIC)
+    topic = F.when(is_record, CLEAN_TOPIC).otherwise(logs.QUARANTINE)
     messages = once.drop("identity").withColumns({"topic": topic, "key": F.col("mid")})
     return job.for_each_batch("lines", messages, job.publish)
 
@@ -62,7 +60,7 @@ def split_job(spark: SparkSession, log: str, output: str, progress: str, options
     they outlive the checkpoint and can be rebuilt from history.
     """
     job = StreamJob(spark, "split", output, progress, options)
-    known_days = Table(spark, f"{output}/{FIRST_DAYS}")
+    known_days = Table(spark, f"{output}/{logs.FIRST_DAYS}")
 
     def write(decoded: DataFrame, batch: Batch) -> None:
         records = logs.usable(decoded)
@@ -70,11 +68,11 @@ def split_job(spark: SparkSession, log: str, output: str, progress: str, options
         if known_days.exists():
             # Narrowing the table to the batch's devices first lets a small batch avoid shuffling all of it.
             claimed = claimed.join(known_days.read().join(claimed, "mid", "left_semi"), "mid", "left_anti")
-        known_days.append(claimed, batch)
+        known_days.append(claimed.withColumn("from_history", F.lit(False)), batch)
 
         messages = logs.split_log(logs.repair_flags(records, known_days.read(), options.zone))
         unusable = decoded.where(F.col("reason").isNotNull())
-        set_aside = unusable.select(F.lit(QUARANTINE_TOPIC).alias("topic"), *MESSAGE.names, "reason")
+        set_aside = unusable.select(F.lit(logs.QUARANTINE).alias("topic"), *MESSAGE.names, "reason")
         job.publish(messages.unionByName(set_aside, allowMissingColumns=True), batch)
 
     decoded = logs.decode_log(_lines(job, log)).select(

@@ -20,7 +20,7 @@ from tillhouse.operators.logs import DISPLAY_TOPIC, PAGE_TOPIC, START_TOPIC, dec
 from tillhouse.schemas import DATE, DISPLAY, INT, LONG, MESSAGE, ORDER_WIDE, PAYMENT_WIDE, TEXT, record
 from tillhouse.session import scratch_folder
 from tillhouse.sources.dataset import REPORT_DAY, Dataset
-from tillhouse.sources.dimensions import DimensionStore
+from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore
 from tillhouse.sources.topics import FolderTopic, with_headers
 from tillhouse.streaming import changes, logs, orders, traffic
 from tillhouse.streaming.runtime import StreamJob
@@ -99,7 +99,7 @@ def change_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every dimension after the change feed was merged in."""
-    return DimensionStore(spark, f"{_route(spark, folder).output}/{changes.DIMENSION_STORE}").cells()
+    return DimensionStore(spark, f"{_route(spark, folder).output}/{DIMENSION_STORE}").cells()
 
 
 def order_lines_sku_at_arrival(spark: SparkSession, folder: str) -> DataFrame:

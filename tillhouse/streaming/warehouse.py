@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from tillhouse.operators import visits
 from tillhouse.operators.logs import PAGE_TOPIC
 from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, ORDER_WIDE_TOPIC, PAYMENT_TOPIC
-from tillhouse.streaming.changes import DIMENSION_STORE, routing_job
+from tillhouse.sources.dimensions import DIMENSION_STORE
+from tillhouse.streaming.changes import routing_job
 from tillhouse.streaming.logs import split_job
 from tillhouse.streaming.orders import order_wide_job, payment_wide_job
 from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions, run_together
