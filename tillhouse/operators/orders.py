@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.localtime import SHOP_ZONE, age_on, epoch_ms
+from tillhouse.functions.localtime import SHOP_ZONE, age_on, epoch_ms, local_day
 from tillhouse.functions.numbers import integer
 from tillhouse.operators.joins import look_up, within
 from tillhouse.schemas import ORDER_WIDE, PAYMENT_WIDE
@@ -27,6 +27,9 @@ LINE_TOLERANCE_S = 5
 # A payment counts from this long before its order (clocks differ) until the order expires.
 PAYMENT_EARLY_S = 5
 PAYMENT_DEADLINE_S = 1800
+# The disorder that live matches accept. Orders and lines are written in time order; payments need not be.
+ORDER_DISORDER_S = 0
+PAYMENT_DISORDER_S = 3
 
 # The wide order columns that a payment replaces with its own.
 _PAYMENT_OVERRIDES = ("user_id", "total_amount")
@@ -90,6 +93,11 @@ def line_is_on_time(tolerance_s: int = LINE_TOLERANCE_S) -> Column:
     return within("added_at", "ordered_at", tolerance_s, tolerance_s)
 
 
+def line_is_on_order_day(zone: str = SHOP_ZONE) -> Column:
+    """The older, date-only way to match a line to its order."""
+    return local_day(F.unix_millis("added_at"), zone) == local_day(F.unix_millis("ordered_at"), zone)
+
+
 def payment_is_on_time(early_s: int = PAYMENT_EARLY_S, deadline_s: int = PAYMENT_DEADLINE_S) -> Column:
     return within("paid_at", "ordered_at", early_s, deadline_s)
 

@@ -17,11 +17,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.numbers import as_column
 from tillhouse.session import shuffle_partitions
 
 CHUNK = "chunk"
@@ -36,15 +35,19 @@ CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 10
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_WHOLE_KEY = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows so far, with the way to join the aggregates of two stretches."""
+    """An aggregate over a stretch of a key's rows, with the way to join the aggregates of two stretches."""
 
     value: Column | str
     fold: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
-    include_current: bool
+    frame: tuple[int, int]
 
     @property
     def aggregate(self) -> Column:
@@ -53,17 +56,27 @@ class Running:
 
 def running_sum(value: Column | str, include_current: bool = True) -> Running:
     """The sum so far; null until there is a value."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), include_current)
+    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), _SO_FAR if include_current else _BEFORE)
 
 
 def running_max(value: Column | str, include_current: bool = True) -> Running:
-    """The greatest value so far. Over a struct that starts with the order columns, it is the latest one."""
-    return Running(value, F.max, F.greatest, include_current)
+    """The greatest value so far."""
+    return Running(value, F.max, F.greatest, _SO_FAR if include_current else _BEFORE)
 
 
-def running_min(value: Column | str, include_current: bool = True) -> Running:
+def running_min(value: Column | str) -> Running:
     """The least value so far. Over a struct that starts with the order columns, it is the first one."""
-    return Running(value, F.min, F.least, include_current)
+    return Running(value, F.min, F.least, _SO_FAR)
+
+
+def latest(order: Sequence[str], value: Column, where: Column, include_current: bool = True) -> Running:
+    """The most recent row that satisfies ``where``, as a struct of its ``order`` columns and ``value``."""
+    return running_max(F.when(where, F.struct(*order, value.alias("value"))), include_current)
+
+
+def key_sum(value: Column | str) -> Running:
+    """The sum over all rows of the key."""
+    return Running(value, F.sum, lambda own_chunk, all_chunks: F.coalesce(all_chunks, own_chunk), _WHOLE_KEY)
 
 
 def along(
@@ -86,7 +99,7 @@ def along(
     if lending:
         loans = F.when(cuts.starts(F.col(CHUNK)), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         walked = walked.withColumn("_lent", F.explode(loans)).withColumn(CHUNK, F.col(CHUNK) - F.col("_lent"))
-    columns = {name: spec.aggregate.over(_so_far(window, spec.include_current)) for name, spec in running.items()}
+    columns = {name: spec.aggregate.over(window.rowsBetween(*spec.frame)) for name, spec in running.items()}
     if following:
         columns[NEXT] = F.lead(F.struct(*following)).over(window)
     walked = walked.withColumns(columns)
@@ -94,33 +107,24 @@ def along(
         walked = walked.where(F.col("_lent") == 0).drop("_lent")
 
     if running and cuts.places:
-        walked = _add_earlier_chunks(walked, chunked.where(cuts.is_cut_key()), keys, running)
+        walked = _add_other_chunks(walked, chunked.where(cuts.is_cut_key()), keys, running)
     return walked
 
 
-def latest(order: Sequence[Column | str], value: Column, where: Column, include_current: bool = True) -> Running:
-    """The most recent ``value`` among rows that satisfy ``where``, as the field ``value`` of a struct."""
-    place = [as_column(column).alias(f"place_{index}") for index, column in enumerate(order)]
-    return running_max(F.when(where, F.struct(*place, value.alias("value"))), include_current)
-
-
-def _add_earlier_chunks(
+def _add_other_chunks(
     walked: DataFrame, cut_rows: DataFrame, keys: list[str], running: dict[str, Running]
 ) -> DataFrame:
     totals = cut_rows.groupBy(*keys, CHUNK).agg(*(spec.aggregate.alias(name) for name, spec in running.items()))
-    earlier = _so_far(Window.partitionBy(*keys).orderBy(CHUNK), include_current=False)
-    carried = totals.select(
-        *keys, CHUNK, *(spec.fold(name).over(earlier).alias(f"_before_{name}") for name, spec in running.items())
-    )
-    combined = {name: spec.combine(F.col(name), F.col(f"_before_{name}")) for name, spec in running.items()}
-    joined = walked.join(F.broadcast(carried), [*keys, CHUNK], "left")
+    chunks = Window.partitionBy(*keys).orderBy(CHUNK)
+    carried, combined = [], {}
+    for name, spec in running.items():
+        frame = _WHOLE_KEY if spec.frame == _WHOLE_KEY else _BEFORE
+        carried.append(spec.fold(name).over(chunks.rowsBetween(*frame)).alias(f"_carried_{name}"))
+        combined[name] = spec.combine(F.col(name), F.col(f"_carried_{name}"))
+    joined = walked.join(F.broadcast(totals.select(*keys, CHUNK, *carried)), [*keys, CHUNK], "left")
     return joined.withColumns(combined).select(*walked.columns)
 
 
-def _so_far(window: WindowSpec, include_current: bool) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-
-
 class _Cuts:
     """The rows at which large keys are cut, as a sorted list of (key hash, *order) places."""
 

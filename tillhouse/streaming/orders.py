@@ -45,9 +45,8 @@ DAILY_REVENUE = record(
     pay_day=DATE, payment_type=TEXT, payment_ct=LONG, payer_ct=LONG, amount=MONEY_TOTAL, last_time=TEXT
 )
 
-# Orders and lines are written in time order; payments come through a second system.
-ORDER_DISORDER_MS = 0
-PAYMENT_DISORDER_MS = 3 * SECOND_MS
+ORDER_DISORDER_MS = facts.ORDER_DISORDER_S * SECOND_MS
+PAYMENT_DISORDER_MS = facts.PAYMENT_DISORDER_S * SECOND_MS
 
 # A batch of up to this many lines broadcasts its keys, so that the large dimensions are not shuffled for it.
 SMALL_BATCH_ROWS = 1_000_000
