@@ -13,7 +13,11 @@ _USES = "-- uses:"
 
 def sql_definition(package: str, name: str) -> str:
     """One self-contained statement over the input tables that gives the same rows as the query ``name``."""
-    statement = files(f"tillhouse.{package}").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    return with_terms(files(f"tillhouse.{package}").joinpath("sql", f"{name}.sql").read_text("utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    """Put a statement inside the terms that it uses. A later term may redefine a name for what follows it."""
     for term in reversed(_terms(statement, {}).values()):
         statement = f"WITH\n{term}SELECT * FROM (\n{statement})\n"
     return statement

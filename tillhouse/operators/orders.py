@@ -172,9 +172,14 @@ def enrich(matched: DataFrame, dimensions: Mapping[str, DataFrame], as_of: dt.da
     return rows.withColumns(_date_and_hour()).select(*ORDER_WIDE.names, "user_found", "sku_found")
 
 
+def match_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per order and line that are at most five seconds apart."""
+    return match_in_time(timed_lines(lines), timed_orders(orders), line_is_on_time())
+
+
 def widen_orders(orders: DataFrame, lines: DataFrame, dimensions: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     """One enriched row per order and line that are at most five seconds apart."""
-    return enrich(match_in_time(timed_lines(lines), timed_orders(orders), line_is_on_time()), dimensions, as_of)
+    return enrich(match_lines(orders, lines), dimensions, as_of)
 
 
 def payable_lines(order_wide: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:

@@ -6,13 +6,17 @@ import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import visits
 from tillhouse.operators.logs import PAGE_TOPIC
 from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, ORDER_WIDE_TOPIC, PAYMENT_TOPIC
-from tillhouse.sources.dimensions import DIMENSION_STORE
+from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore
+from tillhouse.sources.files import Files
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.changes import routing_job
 from tillhouse.streaming.logs import split_job
 from tillhouse.streaming.orders import order_wide_job, payment_wide_job
@@ -100,3 +104,13 @@ def warehouse_chain(
         spark, topic(PAYMENT_TOPIC), topic(ORDER_WIDE_TOPIC), output, progress, options=options
     )
     return JobChain([[split, routing], [*details, order_wide], [*summary, payment_wide]])
+
+
+def output_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that each topic, dimension and the visitor statistics of an output folder hold right now."""
+    root, store = BACKLOG.topic_root(output), DimensionStore(spark, f"{output}/{DIMENSION_STORE}")
+    held = [("serving", visits.VISITOR_STATS_TABLE, FolderTopic(spark, f"{output}/{visits.VISITOR_STATS_TABLE}"))]
+    held += [("topic", name, FolderTopic(spark, f"{root}/{name}")) for name in Files(spark).folders(root)]
+    held += [("dimension", name, store.table(name)) for name in store.names()]
+    labelled = (table.read().select(F.lit(kind), F.lit(name)).toDF("kind", "table_name") for kind, name, table in held)
+    return reduce(DataFrame.union, labelled).groupBy("kind", "table_name").agg(F.count("*").alias("row_ct"))
