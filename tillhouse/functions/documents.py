@@ -1,61 +1,64 @@
 """Reading and writing JSON messages.
 
-A payload is parsed once into Spark's variant type and fields are taken from that, so one field of the wrong
-type spoils no other, quoted numbers convert, and money never passes through a floating-point number.
+Scalars are first read as text and converted afterwards, so quoted and bare numbers are treated alike. Nearly
+all payloads go through Spark's fast schema-driven parser. The few that it cannot read faithfully are parsed
+again as variants, where a field of the wrong shape spoils no other and numbers keep every digit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tillhouse.functions.numbers import convert
-from tillhouse.schemas import TEXT
+from tillhouse.schemas import TEXT, record, text_record
 
 DOCUMENT = "document"
 
-# The parser stops after the first JSON value. Parsing "[payload, mark]" and finding the mark in second
-# place proves that nothing followed that value.
-_END_MARK = 7_046_029_254_386_353_131
+# Shapes of an object with open-ended keys: with its values as text, or with their JSON types kept.
+TEXT_OBJECT = MapType(TEXT, TEXT)
+TYPED_OBJECT = MapType(TEXT, VariantType())
 
+# Parsers stop after the first JSON value. A payload is therefore put into a frame, and reaching the mark at
+# the frame's end proves that the payload was one whole value.
+_END_MARK = "7046029254386353131"
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator; the optimizer would copy it into every filter otherwise."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# The fast parser passes fractions through a double, which would round these or write them with an exponent.
+_LONG_FRACTION = r"\.(?:000|[0-9]{8}|(?<=[0-9]{8}\.))"
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Parse ``payload`` for the accessors of this module."""
-    framed = F.concat(F.lit("["), F.col("payload"), F.lit(f",{_END_MARK}]"))
-    return compute_once(messages, DOCUMENT, F.try_parse_json(framed))
 
+def with_document(messages: DataFrame, shape: DataType, has_fractions: bool = True) -> DataFrame:
+    """Add ``document``: the ``payload`` in a shape with text for scalars, or null unless it is a JSON object.
 
-def is_document() -> Column:
-    """Whether the whole payload is one JSON object."""
-    return is_object("") & F.try_variant_get(DOCUMENT, "$[1]", "long").eqNullSafe(_END_MARK)
+    Turn ``has_fractions`` off to save a search of the payload where no text in the shape is a decimal number.
+    """
+    framed = F.concat(F.lit('{"body":['), F.col("payload"), F.lit(f'],"end":"{_END_MARK}"}}'))
+    frame_shape, frame = record(body=ArrayType(shape), end=TEXT, misfit=TEXT), F.col(DOCUMENT)
+    is_doubtful = frame["misfit"].isNotNull() | (F.lit(has_fractions) & F.col("payload").rlike(_LONG_FRACTION))
+    is_whole = (frame["end"] == _END_MARK) & (F.size(frame["body"]) == 1)
+    return (
+        messages.withColumn(DOCUMENT, F.from_json(framed, frame_shape, _STRICT))
+        .withColumn(DOCUMENT, F.when(is_doubtful, F.try_parse_json(framed).try_cast(frame_shape)).otherwise(frame))
+        # A one-row generator keeps the optimizer from copying the parse into every later filter.
+        .withColumn(DOCUMENT, F.explode(F.array(F.when(is_whole, frame["body"][0]))))
+    )
 
 
-def part(path: str, shape: str) -> Column:
-    """The value at a dotted path in the given Spark type; null if it is missing or has another shape."""
-    return F.try_variant_get(DOCUMENT, f"$[0].{path}" if path else "$[0]", shape)
-
-
-def is_object(path: str) -> Column:
-    """Whether the value at a dotted path is an object, even an empty one."""
-    return part(path, "struct<_: int>").isNotNull()
-
-
-def field(path: str, kind: DataType = TEXT) -> Column:
-    """The scalar at a dotted path; null if it is missing or does not convert."""
-    return convert(part(path, "string"), kind)
+def member(*path: str) -> Column:
+    """A value inside the ``document``; null if it is missing."""
+    value = F.col(DOCUMENT)
+    for name in path:
+        value = value[name]
+    return value
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add the declared fields of each flat JSON payload as typed columns."""
-    whole = is_document()
-    fields = {column.name: F.when(whole, field(column.name, column.dataType)) for column in schema}
-    return with_document(messages).withColumns(fields).drop(DOCUMENT)
+    """Add the declared fields of each flat JSON payload as typed columns, null where they do not convert."""
+    fields = {column.name: convert(member(column.name), column.dataType) for column in schema}
+    return with_document(messages, text_record(*schema.names)).withColumns(fields).drop(DOCUMENT)
 
 
 def encode(*columns: Column | str) -> Column:
@@ -64,6 +67,6 @@ def encode(*columns: Column | str) -> Column:
 
 
 def with_member(members: Column, name: str, value: Column) -> Column:
-    """An object, held as ``map<string, variant>``, with one member set and all others kept."""
+    """A typed object with one member set and all others kept."""
     others = F.map_filter(members, lambda key, _: key != name)
     return F.map_concat(others, F.create_map(F.lit(name), value))

@@ -1,7 +1,7 @@
 """The database change feed: decoding messages, routing them by rule and merging them into tables.
 
 A *change* is a message that names a table and carries an object ``data``. Once decoded it has ``cells``, the
-data as text by key, which tells an absent key from one that is null, and ``data``, the same with JSON types.
+data as text by key, which tells an absent key from one that is null.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from tillhouse.functions import documents as doc
 from tillhouse.functions.numbers import convert
 from tillhouse.operators.logs import usable
-from tillhouse.schemas import TEXT
+from tillhouse.schemas import TEXT, record
 from tillhouse.sources.rules import DIMENSION_SINK, FACT_SINK, Rule, rule_frame
 from tillhouse.sources.tables import quoted
 
@@ -34,24 +34,29 @@ QUARANTINE_TOPIC = "quarantine_changes"
 SIDE_TOPICS = (DIMENSION_CHANGES_TOPIC, UNADDRESSED_TOPIC, UNROUTED_TOPIC, QUARANTINE_TOPIC)
 
 
-def decode_changes(messages: DataFrame) -> DataFrame:
-    """Add each message's table, type, operation and data, and the ``reason`` why it is no change, if so."""
+def decode_changes(messages: DataFrame, keep_types: bool = False) -> DataFrame:
+    """Add each message's table, type, operation and ``cells``, and the ``reason`` why it is no change, if so.
+
+    ``keep_types`` also adds ``data``, the cells with their JSON types, for writing them out again.
+    """
+    shape = record(table=TEXT, type=TEXT, data=doc.TYPED_OBJECT if keep_types else doc.TEXT_OBJECT)
     reason = (
-        F.when(~doc.is_document(), "not_object")
-        .when(doc.field("table").isNull(), "no_table")
-        .when(~doc.is_object("data"), "no_data")
-    )
-    is_change = F.col("reason").isNull()
-    decoded = doc.compute_once(doc.with_document(messages), "reason", reason).withColumns(
-        {
-            "source_table": F.when(is_change, doc.field("table")),
-            "change_type": F.when(is_change, doc.field("type")),
-            "cells": doc.part("data", "map<string, string>"),
-            "data": doc.part("data", "map<string, variant>"),
-        }
+        F.when(doc.member().isNull(), "not_object")
+        .when(doc.member("table").isNull(), "no_table")
+        .when(doc.member("data").isNull(), "no_data")
     )
-    operation = F.when(F.col("change_type") == BOOTSTRAP_INSERT, INSERT).otherwise(F.col("change_type"))
-    return decoded.withColumn("operate_type", operation).drop(doc.DOCUMENT)
+    is_change = doc.member("table").isNotNull() & doc.member("data").isNotNull()
+    change_type = F.when(is_change, doc.member("type"))
+    columns = {
+        "source_table": F.when(is_change, doc.member("table")),
+        "change_type": change_type,
+        "operate_type": F.when(change_type == BOOTSTRAP_INSERT, INSERT).otherwise(change_type),
+        "cells": doc.member("data").cast(doc.TEXT_OBJECT),
+        "reason": reason,
+    }
+    if keep_types:
+        columns["data"] = doc.member("data")
+    return doc.with_document(messages, shape, has_fractions=not keep_types).withColumns(columns).drop(doc.DOCUMENT)
 
 
 def feed_changes(messages: DataFrame) -> DataFrame:
@@ -107,6 +112,7 @@ def address(routed: DataFrame, key_column: Column) -> DataFrame:
 
     Facts and dimension changes carry their pruned data, and everything else stays as it came, with a
     ``reason``. A dimension change that cannot be applied has a reason too, and keeps its text in ``original``.
+    The messages must be decoded with their types.
     ``key_column`` names the key of a change's target and is null where there is no such table.
     """
     outcome = F.col("outcome")

@@ -3,15 +3,21 @@ short and means that a lost executor costs at most one pass."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 STEPS_PER_PASS = 8
 MAX_PASSES = 500
-TOLERANCE = 1e-10
+
+_ERRORS = [f"error_{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,32 +46,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Solve ``value[target] = base[target] + sum(weight * value[source])`` for every ``node``.
+def fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``value`` to ``nodes``, solving ``value[target] = base[target] + sum(weight * value[source])``.
 
     ``nodes`` has ``node`` and ``base``; ``links`` has ``source``, ``target`` and ``weight``, and repeated
-    substitution must converge. A pass pushes the remaining error along the links several times and then takes
-    the mix of those steps that leaves the least error (restarted GMRES). Choosing the mix needs only a few
-    dozen sums, and it removes the slow modes that make plain iteration take hundreds of steps.
+    substitution must converge. No equation is left off by more than ``tolerance``.
+
+    A pass pushes the remaining error along the links several times and then takes the mix of those steps that
+    leaves the least error (restarted GMRES). Choosing the mix needs only a few dozen sums, and it removes the
+    slow modes that make plain iteration take hundreds of steps. After a pass with little progress, chains are
+    shortened by half.
     """
-    # A loop on every node carries its earlier columns through a step, so that a step reads the state once.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(None).alias("weight"))
-    links = materialize(links.select("source", "target", "weight").union(loops))
-    state = nodes.select("node", F.lit(0.0).alias("value"), F.col("base").cast("double").alias("error_0"))
-    errors = [f"error_{step}" for step in range(STEPS_PER_PASS + 1)]
+    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        links = links.withColumnRenamed(end, "node").join(numbered.select("node", F.col("id").alias(end)), "node")
+        links = links.select("source", "target", "weight")
+    # A loop without weight carries a node's earlier columns through a step, so a step reads the state once.
+    loops = numbered.selectExpr("id AS source", "id AS target", "CAST(NULL AS DOUBLE) AS weight")
+    links = materialize(links.union(loops))
+    state, worst = numbered.selectExpr("id", "0D AS value", "CAST(base AS DOUBLE) AS error_0"), math.inf
 
     for _ in range(MAX_PASSES):
-        for name in errors[1:]:
+        for name in _ERRORS[1:]:
             state = _push(state, links, name)
         steps = materialize(state)
-        mix = _best_mix(steps, errors)
-        left = -np.diff([1.0, *mix, 0.0])
-        state = steps.select(
-            "node", (F.col("value") + _weighted(errors[:-1], mix)).alias("value"), _weighted(errors, left).alias("error_0")
-        )
-        if state.where(F.abs("error_0") > tolerance).isEmpty():
-            return state.select("node", "value")
-    raise ArithmeticError(f"no fixed point within {tolerance} after {MAX_PASSES * STEPS_PER_PASS} steps")
+        mix = _best_mix(steps)
+        added, left = _weighted(_ERRORS[:-1], mix), _weighted(_ERRORS, -np.diff([1.0, *mix, 0.0]))
+        state = steps.selectExpr("id", f"value + {added} AS value", f"{left} AS error_0")
+        before, worst = worst, state.agg(F.max(F.abs("error_0"))).first()[0] or 0.0
+        if worst <= tolerance:
+            return numbered.join(state, "id").select(*nodes.columns, "value")
+        if worst > before / 2:
+            state, links = _skip_single_sources(state, links)
+    raise ArithmeticError(f"no fixed point within {tolerance} after {MAX_PASSES} passes")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -76,31 +89,42 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _push(state: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the state's last column, moved once along the links."""
     carried = state.columns[1:]
-    is_loop = F.col("weight").isNull()
-    moved = links.join(state, F.col("source") == F.col("node"))
-    return moved.groupBy(F.col("target").alias("node")).agg(
-        *(F.sum(F.when(is_loop, F.col(column))).alias(column) for column in carried),
-        F.coalesce(F.sum(F.col("weight") * F.col(carried[-1])), F.lit(0.0)).alias(name),
+    moved = splittable_join(state.withColumnRenamed("id", "source"), links, "source")
+    return moved.groupBy(F.col("target").alias("id")).agg(
+        *(F.expr(f"sum({column}) FILTER (WHERE weight IS NULL) AS {column}") for column in carried),
+        F.expr(f"coalesce(sum(weight * {carried[-1]}), 0D) AS {name}"),
     )
 
 
-def _best_mix(steps: DataFrame, errors: list[str]) -> np.ndarray:
+def _best_mix(steps: DataFrame) -> np.ndarray:
     """How much of each step to add to the values. Plain iteration adds all of each, and is the fallback."""
-    rows, columns = np.triu_indices(len(errors))
-    products = np.zeros((len(errors), len(errors)))
-    sums = steps.agg(*(F.sum(F.col(errors[i]) * F.col(errors[j])) for i, j in zip(rows, columns))).first()
-    products[rows, columns] = products[columns, rows] = [value or 0.0 for value in sums]
-
-    # Adding more of step j than plain iteration does lowers the error by error_j - error_(j+1).
-    effects = np.eye(len(errors))[:-1] - np.eye(len(errors))[1:]
-    sizes = np.sqrt(np.abs(np.diag(effects @ products @ effects.T)))
+    # Adding one more of a step lowers the last error by the difference between that step and the next.
+    terms = [*(f"({one} - {following})" for one, following in pairwise(_ERRORS)), _ERRORS[-1]]
+    rows, columns = np.triu_indices(len(terms))
+    sums = steps.selectExpr(*(f"coalesce(sum({terms[i]} * {terms[j]}), 0D)" for i, j in zip(rows, columns))).first()
+    products = np.zeros((len(terms), len(terms)))
+    products[rows, columns] = products[columns, rows] = list(sums)
+
+    sizes = np.sqrt(np.diag(products)[:-1])
     sizes[sizes == 0] = 1.0
-    effects /= sizes[:, None]
-    overlap = effects @ products[:, -1]
-    extra = np.linalg.lstsq(effects @ products @ effects.T, overlap, rcond=1e-13)[0]
+    overlap = products[:-1, -1] / sizes
+    extra = np.linalg.lstsq(products[:-1, :-1] / np.outer(sizes, sizes), overlap, rcond=1e-13)[0]
     is_worthwhile = extra @ overlap > products[-1, -1] / 2
     return 1.0 + extra / sizes * is_worthwhile
 
 
-def _weighted(columns: list[str], weights: np.ndarray) -> Column:
-    return sum(F.col(name) * float(weight) for name, weight in zip(columns, weights, strict=True))
+def _weighted(columns: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{name} * {weight:.17e}" for name, weight in zip(columns, weights, strict=True))
+
+
+def _skip_single_sources(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Substitute every equation that has one source into those that use it, which adds no link."""
+    incoming = links.dropna().groupBy(F.col("target").alias("source"))
+    single = incoming.agg(F.count("*").alias("link_ct"), F.max("source").alias("origin"), F.max("weight").alias("factor"))
+    joined = splittable_join(links.dropna(), single.where(F.col("link_ct") == 1), "source", "left")
+    shortened = joined.selectExpr("coalesce(origin, source) AS source", "target", "weight * coalesce(factor, 1D) AS weight")
+
+    skipped = joined.dropna(subset="origin").join(state.withColumnRenamed("id", "source"), "source")
+    handed_on = state.union(skipped.selectExpr("target", "0D", "weight * error_0"))
+    state = handed_on.groupBy("id").agg(F.sum("value").alias("value"), F.sum("error_0").alias("error_0"))
+    return materialize(state), materialize(shortened.union(links.where(F.col("weight").isNull())))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions import documents as doc
 from tillhouse.functions.localtime import SHOP_ZONE, arrival_day, local_day
-from tillhouse.functions.numbers import integer
+from tillhouse.functions.numbers import convert, integer
 from tillhouse.operators.joins import splittable_join
-from tillhouse.schemas import INT, LONG, PAGE_LOG
+from tillhouse.schemas import PAGE_LOG, TEXT, record, text_record
 
 START_TOPIC = "dwd_start_log"
 PAGE_TOPIC = "dwd_page_log"
@@ -25,32 +26,37 @@ FIRST_DAYS = "device_first_days"
 NEW = "1"
 RETURNING = "0"
 
-_OBJECT = "map<string, variant>"
+_GROUPS = ("common", "page")
 
 
-def decode_log(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line, and the ``reason`` why it is not a record, if it is not."""
+def decode_log(lines: DataFrame, with_displays: bool = False) -> DataFrame:
+    """Add the typed fields of each line, and the ``reason`` why it is not a record, if it is not.
+
+    ``with_displays`` also adds ``display_ct`` and ``shown``, which holds each display of a page record as its
+    own JSON object with the page's id set on it.
+    """
+    shape = {group: text_record(*PAGE_LOG[group].dataType.names) for group in _GROUPS}
+    if with_displays:
+        shape["displays"] = ArrayType(doc.TYPED_OBJECT)
+    parsed = doc.with_document(lines, record(**shape, start=doc.TEXT_OBJECT, ts=TEXT), has_fractions=False)
+
     fields = {
-        column.name: doc.field(f"{group}.{column.name}", column.dataType)
-        for group in ("common", "page")
+        column.name: convert(doc.member(group, column.name), column.dataType)
+        for group in _GROUPS
         for column in PAGE_LOG[group].dataType
     }
-    fields["displays"] = F.transform(
-        doc.part("displays", "array<struct<item: string, pos: string>>"),
-        lambda shown: F.struct(shown["item"].alias("item"), integer(shown["pos"], INT).alias("pos")),
-    )
-    fields["display_ct"] = F.coalesce(F.array_size(doc.part("displays", "array<boolean>")), F.lit(0))
-    fields["ts"] = doc.field("ts", LONG)
-    fields["has_page"] = doc.is_object("page")
-    fields["is_start"] = F.coalesce(F.size(doc.part("start", _OBJECT)) > 0, F.lit(False))
-    fields["start_entry"] = doc.field("start.entry")
-    fields["loading_time"] = doc.field("start.loading_time", LONG)
+    fields["ts"] = integer(doc.member("ts"))
+    fields["has_page"] = doc.member("page").isNotNull()
+    fields["is_start"] = F.coalesce(F.size(doc.member("start")) > 0, F.lit(False))
+    fields["start_entry"] = doc.member("start", "entry")
+    fields["loading_time"] = integer(doc.member("start", "loading_time"))
     reason = (
-        F.when(~doc.is_document(), "not_object")
+        F.when(doc.member().isNull(), "not_object")
         .when(F.col("mid").isNull(), "no_mid")
         .when(F.col("ts").isNull(), "bad_ts")
     )
-    return doc.with_document(lines).withColumns(fields).withColumns({"is_entry": _is_entry(), "reason": reason})
+    derived = {"is_entry": _is_entry(), "reason": reason} | (_displays() if with_displays else {})
+    return parsed.withColumns(fields).withColumns(derived).drop(doc.DOCUMENT)
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -123,18 +129,10 @@ def repair_flags(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZON
     return records.where(~claims_new()).unionByName(judged)
 
 
-def display_payloads() -> Column:
-    """Each display of a decoded page record as its own JSON object, with the page's id set on it."""
-    page_id = F.col("page_id").cast("variant")
-    nothing = F.create_map().cast(_OBJECT)
-    shown = F.when(~F.col("is_start"), doc.part("displays", f"array<{_OBJECT}>"))
-    return F.transform(shown, lambda one: F.to_json(doc.with_member(F.coalesce(one, nothing), "page_id", page_id)))
-
-
 def split_log(records: DataFrame) -> DataFrame:
     """One message per record for the start or page topic, and one per display for the display topic.
 
-    Needs the column ``shown`` from :func:`display_payloads`. ``display_no`` is 0 for the record itself.
+    The records must be decoded with their displays. ``display_no`` is 0 for the record itself.
     """
     payloads = F.concat(F.array("payload"), F.coalesce("shown", F.array()))
     messages = records.select(
@@ -150,9 +148,20 @@ def _is_entry() -> Column:
     return F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
 
 
+def _displays() -> dict[str, Column]:
+    def message(display: Column) -> Column:
+        members = F.coalesce(display, F.create_map().cast(doc.TYPED_OBJECT))
+        return F.to_json(doc.with_member(members, "page_id", F.col("page_id").cast("variant")))
+
+    return {
+        "display_ct": F.coalesce(F.array_size(doc.member("displays")), F.lit(0)),
+        "shown": F.when(~F.col("is_start"), F.transform(doc.member("displays"), message)),
+    }
+
+
 def _as_returning(payload: str) -> Column:
     def repair(name: Column, value: Column) -> Column:
-        common = doc.with_member(value.try_cast(_OBJECT), "is_new", F.lit(RETURNING).cast("variant"))
+        common = doc.with_member(value.try_cast(doc.TYPED_OBJECT), "is_new", F.lit(RETURNING).cast("variant"))
         return F.when(name == "common", F.to_variant_object(common)).otherwise(value)
 
-    return F.to_json(F.transform_values(F.try_parse_json(payload).try_cast(_OBJECT), repair))
+    return F.to_json(F.transform_values(F.try_parse_json(payload).try_cast(doc.TYPED_OBJECT), repair))

@@ -113,7 +113,7 @@ def match_in_time(
 
 def sold_lines(orders: DataFrame, lines: DataFrame, *line_columns: str) -> DataFrame:
     """Each line once, with its row of the already distinct and timed ``orders``, if it is on time."""
-    return match_in_time(distinct_lines(lines, *line_columns), orders, line_is_on_time())
+    return splittable_join(distinct_lines(lines, *line_columns), orders, "order_id").where(line_is_on_time())
 
 
 def with_paid_flag(orders: DataFrame, payments: DataFrame) -> DataFrame:

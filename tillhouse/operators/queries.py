@@ -34,8 +34,8 @@ def start_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every display of the raw log's page records, with the id of the page that showed it."""
-    records = logs.log_records(Dataset(spark, folder)["ods_base_log"])
-    messages = records.select("seq", F.posexplode(logs.display_payloads()).alias("index", "payload"))
+    records = logs.usable(logs.decode_log(Dataset(spark, folder)["ods_base_log"], with_displays=True))
+    messages = records.select("seq", F.posexplode("shown").alias("index", "payload"))
     shown = record(page_id=TEXT, item=TEXT, pos=INT)
     return doc.decode(messages, shown).select("seq", (F.col("index") + 1).alias("display_no"), *shown.names)
 

@@ -91,13 +91,13 @@ def along(
     """
     keys = [key] if key else []
     cuts = _Cuts(rows, key, order)
-    chunked = rows.withColumn(CHUNK, cuts.chunk())
+    chunked = cuts.with_chunk(rows)
     window = Window.partitionBy(*keys, CHUNK).orderBy(*order)
 
     walked = chunked
     lending = bool(following and cuts.places)
     if lending:
-        loans = F.when(cuts.starts(F.col(CHUNK)), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        loans = F.when(cuts.starts_chunk(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         walked = walked.withColumn("_lent", F.explode(loans)).withColumn(CHUNK, F.col(CHUNK) - F.col("_lent"))
     columns = {name: spec.aggregate.over(window.rowsBetween(*spec.frame)) for name, spec in running.items()}
     if following:
@@ -131,28 +131,31 @@ class _Cuts:
     def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
         self._key = F.xxhash64(key) if key else F.lit(0).cast("long")
         self._place = F.struct(self._key.alias("_key"), *order)
-        located = rows.select(self._place.alias("place")).select("place.*")
+        located = rows.select(self._key.alias("_key"), *order)
+        self._kind = ArrayType(located.schema)
         self.places = _choose_cuts(located)
-        text = json.dumps([place.asDict() for place in self.places], default=str)
-        self._sorted = F.from_json(F.lit(text), ArrayType(located.schema))
 
     def is_cut_key(self) -> Column:
         return self._key.isin(sorted({place[0] for place in self.places}))
 
-    def chunk(self) -> Column:
-        """The number of cuts at or before a row, found by binary search; 0 for keys that stay whole."""
-        if not self.places:
-            return F.lit(0)
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self.places).bit_length()))))
+    def with_chunk(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row, or 0 for keys that stay whole.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._sorted, passed + stride - 1) <= self._place, passed + stride).otherwise(passed)
+        This is a binary search with one projection per level, which keeps it inside generated code.
+        """
+        rows, is_cut_key = rows.withColumn(CHUNK, F.lit(0)), self.is_cut_key()
+        for level in reversed(range(len(self.places).bit_length())):
+            middles = self._array(self.places[2**level - 1 :: 2 ** (level + 1)])
+            is_beyond = is_cut_key & (F.get(middles, CHUNK) <= self._place)
+            rows = rows.withColumn(CHUNK, 2 * F.col(CHUNK) + F.when(is_beyond, 1).otherwise(0))
+        return rows
 
-        return F.when(self.is_cut_key(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-
-    def starts(self, chunk: Column) -> Column:
+    def starts_chunk(self) -> Column:
         """Whether a row is the one at which its chunk was cut off."""
-        return (chunk > 0) & (F.get(self._sorted, chunk - 1) == self._place)
+        return (F.col(CHUNK) > 0) & (F.get(self._array(self.places), F.col(CHUNK) - 1) == self._place)
+
+    def _array(self, places: Sequence[Row]) -> Column:
+        return F.from_json(F.lit(json.dumps([place.asDict() for place in places], default=str)), self._kind)
 
 
 def _choose_cuts(located: DataFrame) -> list[Row]:

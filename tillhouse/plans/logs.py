@@ -19,7 +19,8 @@ _PAGE_FIELDS = ("page_id", "last_page_id", "during_time", "item")
 def decode_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the log a single time for several consumers. Only unusable lines keep their text."""
     unusable_text = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return materialize(logs.decode_log(lines).select("seq", "received_at", "reason", unusable_text, *columns))
+    decoded = logs.decode_log(lines, with_displays="display_ct" in columns)
+    return materialize(decoded.select("seq", "received_at", "reason", unusable_text, *columns))
 
 
 def store_rejects(decoded: DataFrame, path: str, zone: str = SHOP_ZONE) -> Table:

@@ -52,9 +52,8 @@ class Warehouse:
 
     def split_log(self) -> None:
         """The start, page and display tables. They hold the JSON message and, for later jobs, its typed fields."""
-        lines = logs.decode_log(self.data["ods_base_log"])
-        shown = logs.display_payloads().alias("shown")
-        decoded = materialize(lines.select(*MESSAGE.names, *_RECORD_FIELDS, "is_start", "reason", shown))
+        lines = logs.decode_log(self.data["ods_base_log"], with_displays=True)
+        decoded = materialize(lines.select(*MESSAGE.names, *_RECORD_FIELDS, "is_start", "reason", "shown"))
         records = logs.usable(decoded)
         repaired = logs.repair_flags(records.drop("shown"), logs.first_days(records))
         self._replace(
@@ -127,7 +126,7 @@ class Warehouse:
 
     def _addressed_changes(self) -> DataFrame:
         self.dimensions.load(self.data.dimensions()).create_missing(self.rules)
-        routed = feed.route(feed.decode_changes(self.data["ods_base_db_m"]), self.rules)
+        routed = feed.route(feed.decode_changes(self.data["ods_base_db_m"], keep_types=True), self.rules)
         return feed.address(routed, self.dimensions.key_column())
 
     def _fact_topics(self) -> set[str]:

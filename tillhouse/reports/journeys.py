@@ -22,6 +22,10 @@ PIECE_VIEWS = 10_000
 # A longer path than this, in characters, is spelled out only if it can reach the ranking.
 LONG_PATH = 100_000
 
+# A rank is off by at most twice this share of itself; a chance by this much per move that a visitor has left.
+RANK_TOLERANCE = 1e-7
+CHANCE_TOLERANCE = 1e-9
+
 
 def transitions(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Each day's moves from page to page or out of the shop, with their share of the moves from that page."""
@@ -130,13 +134,12 @@ def item_ranks(views: DataFrame, damping: float = 0.85) -> DataFrame:
     counts = materialize(steps.groupBy(F.col("item").alias("source"), F.col("next_item").alias("target")).count())
     edges = counts.dropna(subset="target")
     ends = counts.select(F.col("source").alias("node"), F.lit(0).alias("count")).union(edges.select("target", "count"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("count").alias("in_weight"), F.lit(1.0).alias("base")))
+    nodes = ends.groupBy("node").agg(F.sum("count").alias("in_weight"), F.lit(1.0).alias("base"))
     leaving = edges.groupBy("source").agg(F.sum("count").alias("leaving"))
     links = splittable_join(edges, leaving, "source").withColumn("weight", damping * F.col("count") / F.col("leaving"))
 
-    values = fixed_point(nodes, links)
-    whole = values.agg(F.sum("value")).first()[0] or 1.0
-    ranked = nodes.join(values, "node")
+    ranked = fixed_point(nodes, links, RANK_TOLERANCE)
+    whole = ranked.agg(F.sum("value")).first()[0] or 1.0
     return ranked.select(F.col("node").alias("item"), "in_weight", (F.col("value") / whole).alias("score"))
 
 
@@ -146,13 +149,13 @@ def goal_chances(views: DataFrame, goal: str = "pay") -> DataFrame:
     steps = visits.with_next_in_session(views.withColumn("node", state), "node")
     moves = materialize(steps.groupBy("node", F.col(f"{NEXT}.node").alias("source")).count())
     is_goal = F.col("node.page_id").eqNullSafe(goal)
-    nodes = materialize(moves.groupBy("node").agg(F.sum("count").alias("view_ct")).withColumn("base", is_goal.cast("int")))
+    nodes = moves.groupBy("node").agg(F.sum("count").alias("view_ct")).withColumn("base", is_goal.cast("int"))
 
     # A state's chance is the mean of the chances of the states it moves to, so chance flows against the moves.
-    onward = moves.where(F.col("source").isNotNull() & ~is_goal).join(nodes, "node")
+    onward = splittable_join(moves.where(F.col("source").isNotNull() & ~is_goal), nodes, "node")
     links = onward.select("source", F.col("node").alias("target"), (F.col("count") / F.col("view_ct")).alias("weight"))
     chance = F.when(is_goal, 1.0).otherwise(F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)))
-    return nodes.join(fixed_point(nodes, links), "node").select("node.*", "view_ct", chance.alias("pay_chance"))
+    return fixed_point(nodes, links, CHANCE_TOLERANCE).select("node.*", "view_ct", chance.alias("pay_chance"))
 
 
 def attribution(orders: DataFrame, views: DataFrame, look_back_ms: int = DAY_MS) -> DataFrame:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
@@ -18,6 +18,8 @@ MAX_PARALLEL_ACTIONS = 8
 DEFAULTS = {
     # Split a hot join partition even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state lives off the heap, and only its changes are uploaded after each batch.
@@ -76,11 +78,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for folders that nobody reads before the write has returned, and that so need no success file."""
+    return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so later steps neither repeat nor can lose the work."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    parquet_writer(rows).save(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import DIMENSIONS, TABLES
+from tillhouse.schemas import DIMENSIONS, MESSAGE, TABLES
 from tillhouse.session import in_parallel, tune
 from tillhouse.sources.files import Files
+from tillhouse.sources.topics import FolderTopic
 
 # The day as of which the ready-made queries state ages and recency. The jobs take it as an argument.
 REPORT_DAY = dt.date(2024, 2, 1)
@@ -27,7 +28,8 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return FolderTopic(self.spark, self.path(name)).for_parsing(rows) if TABLES[name] is MESSAGE else rows
 
     def dimensions(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in DIMENSIONS}

@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import parquet_writer
+
 
 class Files:
     """Small control files and folder moves, through the session's Hadoop configuration."""
@@ -85,7 +87,7 @@ class Files:
         """
         staging = f"{root}/_staging-{uuid.uuid4().hex}"
         try:
-            rows.write.partitionBy(by).parquet(staging)
+            parquet_writer(rows).partitionBy(by).save(staging)
             yield {name.split("=", 1)[1]: f"{staging}/{name}" for name in self.folders(staging)}
         finally:
             system, path = self._resolve(staging)

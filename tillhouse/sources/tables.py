@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import parquet_writer
 from tillhouse.sources.files import Files
 
 MAX_FOLDERS_PER_PARTITION = 32
@@ -167,13 +168,13 @@ class Table:
         folder = self._new_folder()
         target = f"{self.path}/{folder}"
         if not self.partition_by:
-            rows.write.parquet(target)
+            parquet_writer(rows).save(target)
             return {_WHOLE: [folder]}
         labels = {f"by_{name}": _label_column(name) for name in self.partition_by}
         labelled = rows.withColumns(labels)
         if self.regroup:
             labelled = labelled.hint("rebalance", *labels)
-        labelled.write.partitionBy(*labels).parquet(target)
+        parquet_writer(labelled).partitionBy(*labels).save(target)
         return {name.split("=", 1)[1]: [f"{folder}/{name}"] for name in self._files.folders(target)}
 
     def _publish(

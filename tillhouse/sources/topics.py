@@ -22,6 +22,10 @@ KAFKA_PREFIX = "kafka://"
 # Tells copies of a row apart, and is the same whenever the row is read again.
 DELIVERY = "delivery"
 
+# Spark does not split files finer than the first size, but the second already takes a while to parse.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSE_TASK_BYTES = 256 << 10
+
 # Offsets and partition numbers are packed into one ``seq``, which rises within each Kafka partition.
 _KAFKA_PARTITION_LIMIT = 1 << 16
 
@@ -68,6 +72,12 @@ class FolderTopic:
         rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(self.path) else self.path)
         return rows.withColumn(DELIVERY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
+    def for_parsing(self, messages: DataFrame) -> DataFrame:
+        """Deal the topic's messages out to all cores if its files are too small to be split among them."""
+        cores, size = self.spark.sparkContext.defaultParallelism, Files(self.spark).size(self.path)
+        tasks = min(size // _PARSE_TASK_BYTES, cores)
+        return messages.repartition(tasks, "seq") if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else messages
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch of rows exactly once."""
         root, _, name = self.path.rstrip("/").rpartition("/")
@@ -85,6 +95,9 @@ class KafkaTopic:
     def is_typed(self) -> bool:
         return False
 
+    def for_parsing(self, messages: DataFrame) -> DataFrame:
+        return messages
+
     def options(self, batch_limit: int | None = None) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
         return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})

@@ -11,12 +11,11 @@ from tillhouse.functions import documents as doc
 from tillhouse.functions.numbers import integer
 from tillhouse.operators import changes as feed
 from tillhouse.operators.history import state_at_arrival
-from tillhouse.schemas import BOOLEAN, LONG, MESSAGE, TEXT, record
+from tillhouse.schemas import BOOLEAN, LONG, TEXT, record
 from tillhouse.session import cached
 from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore, current_dimensions
 from tillhouse.sources.rules import DEFAULT_KEY, Rule, load_rules
 from tillhouse.sources.tables import Batch, KeyedTable
-from tillhouse.sources.topics import open_topic
 from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions
 
 LINES_WITH_SKU_TOPIC = "dwm_order_line_sku"
@@ -55,12 +54,12 @@ def routing_job(
     def write(messages: DataFrame, batch: Batch) -> None:
         batch_rules = [Rule(**rule) for rule in job.remember(f"rules/{batch.writer}-{batch.number}", current_rules)]
         store.create_missing(batch_rules)
-        routed = feed.route(feed.decode_changes(messages), batch_rules)
+        routed = feed.route(feed.decode_changes(messages, keep_types=True), batch_rules)
         with cached(feed.address(routed, store.key_column())) as addressed:
             store.merge(feed.dimension_writes(addressed), batch, apply_deletes)
             job.publish(feed.as_messages(addressed), batch)
 
-    return job.for_each_batch("changes", _messages(job, changes), write)
+    return job.for_each_batch("changes", job.messages(changes), write)
 
 
 def sku_at_arrival_job(
@@ -100,9 +99,5 @@ def sku_at_arrival_job(
         job.publish(enriched.select("seq", doc.encode(*LINE_WITH_SKU.names).alias("payload")), batch, LINES_WITH_SKU_TOPIC)
         skus.update(edits.select("row_key"), lambda current: feed.merge_changes(current, edits, DEFAULT_KEY), batch)
 
-    relevant = feed.feed_changes(_messages(job, changes)).where(is_line | (F.col("source_table") == "sku_info"))
+    relevant = feed.feed_changes(job.messages(changes)).where(is_line | (F.col("source_table") == "sku_info"))
     return job.for_each_batch("lines", relevant.select("seq", "source_table", "operate_type", "cells"), write, reuse=True)
-
-
-def _messages(job: StreamJob, location: str) -> DataFrame:
-    return open_topic(job.spark, location).stream(MESSAGE, job.options.batch_limit).select(*MESSAGE.names)

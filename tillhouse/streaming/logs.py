@@ -23,7 +23,7 @@ def archive_job(
 ) -> StreamJob:
     """Forward raw log lines unchanged to the raw topic and archive them in one folder per arrival day."""
     job = StreamJob(spark, "archive", output, progress, options)
-    lines = _lines(job, log)
+    lines = open_topic(spark, log).stream(MESSAGE, options.batch_limit).select(*MESSAGE.names)
     by_day = lines.withColumn("dt", arrival_day(options.zone)).writeStream.partitionBy("dt")
     return job.to_topic(RAW_TOPIC, lines).add(ARCHIVE, by_day.format("parquet").option("path", f"{output}/{ARCHIVE}"))
 
@@ -44,7 +44,7 @@ def redelivery_job(
     is_record = F.col("reason").isNull()
     # An unusable line is identified by its position, so that every copy of it reaches the quarantine.
     identity = F.when(is_record, F.unhex(F.sha2("payload", 256))).otherwise(F.col("seq").cast("string").cast("binary"))
-    lines = logs.decode_log(_lines(job, log)).select(*MESSAGE.names, "mid", "ts", "reason", identity.alias("identity"))
+    lines = logs.decode_log(job.messages(log)).select(*MESSAGE.names, "mid", "ts", "reason", identity.alias("identity"))
 
     lines = job.release_after(drop_nearby_copies(lines, "identity"), "received_at", retention_hours * HOUR_MS)
     once = lines.dropDuplicatesWithinWatermark(["identity"]) if options.live else lines.dropDuplicates(["identity"])
@@ -75,11 +75,6 @@ def split_job(spark: SparkSession, log: str, output: str, progress: str, options
         set_aside = unusable.select(F.lit(logs.QUARANTINE).alias("topic"), *MESSAGE.names, "reason")
         job.publish(messages.unionByName(set_aside, allowMissingColumns=True), batch)
 
-    decoded = logs.decode_log(_lines(job, log)).select(
-        *MESSAGE.names, "reason", "mid", "ts", "is_new", "is_start", logs.display_payloads().alias("shown")
-    )
+    decoded = logs.decode_log(job.messages(log), with_displays=True)
+    decoded = decoded.select(*MESSAGE.names, "reason", "mid", "ts", "is_new", "is_start", "shown")
     return job.for_each_batch("records", decoded, write, reuse=True)
-
-
-def _lines(job: StreamJob, location: str) -> DataFrame:
-    return open_topic(job.spark, location).stream(MESSAGE, job.options.batch_limit).select(*MESSAGE.names)

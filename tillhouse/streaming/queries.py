@@ -147,13 +147,13 @@ def routed_changes(job: StreamJob) -> DataFrame:
     """What a routing job has published as facts and dimension changes, with the keys that pruning left."""
     published = FolderTopic(job.spark, job.options.topic_root(job.output))
     messages = published.read(with_headers("sink_type", "sink_table", "change_type")).where(feed.is_routed())
-    return doc.with_document(messages).select(
+    return doc.with_document(messages, doc.TEXT_OBJECT).select(
         "seq",
         "sink_type",
         "sink_table",
         "change_type",
-        doc.field("id").alias("row_id"),
-        F.array_join(F.array_sort(F.map_keys(doc.part("", "map<string, variant>"))), ",").alias("kept_keys"),
+        doc.member("id").alias("row_id"),
+        F.array_join(F.array_sort(F.map_keys(doc.member())), ",").alias("kept_keys"),
         F.col("payload").alias("data_json"),
     )
 

@@ -24,7 +24,7 @@ from tillhouse.session import cached, setting, tune
 from tillhouse.sources.databases import JDBC_PREFIX, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
-from tillhouse.sources.topics import FolderTopic, publish
+from tillhouse.sources.topics import FolderTopic, open_topic, publish
 
 EVENT_TIME = "event_time"
 
@@ -48,6 +48,7 @@ class StreamOptions:
     trigger_seconds: keep running with a batch this often, instead of stopping when nothing waits.
     batch_limit: the most files, or Kafka messages, to take from an input per batch.
     close: let the end of a backlog close all windows; turn this off to add more input later.
+    quarantine: keep the rows that a job on a detail topic cannot use; one job per topic is enough.
     zone: the time zone of days and time texts.
     topics: where output topics live, such as kafka://host:9092; by default in the output folder.
     """
@@ -56,6 +57,7 @@ class StreamOptions:
     trigger_seconds: float | None = None
     batch_limit: int | None = None
     close: bool = True
+    quarantine: bool = True
     zone: str = SHOP_ZONE
     topics: str | None = None
 
@@ -100,6 +102,12 @@ class StreamJob:
         """The location of one of the job's output topics."""
         return f"{self.options.topic_root(self.output)}/{name}"
 
+    def messages(self, location: str) -> DataFrame:
+        """A raw feed as a stream of messages that are about to be parsed."""
+        topic = open_topic(self.spark, location)
+        messages = topic.stream(MESSAGE, self.options.batch_limit).select(*MESSAGE.names)
+        return messages if self.options.live else topic.for_parsing(messages)
+
     def is_plausible(self, millis: Column | str) -> Column:
         """Whether an instant may move the job's clock."""
         latest = F.unix_millis(F.current_timestamp()) + _LIVE_LEAD_MS if self.options.live else F.lit(_LATEST_MS)
@@ -177,8 +185,9 @@ class StreamJob:
 
     def accept(self, rows: DataFrame, source: str) -> DataFrame:
         """The rows without a ``reason``. The others go to the topic ``quarantine_<job>_<source>``."""
-        kept = [name for name in (*MESSAGE.names, "reason") if name in rows.columns]
-        self.to_topic(f"quarantine_{self.name}_{source}", rows.where(F.col("reason").isNotNull()).select(*kept))
+        if self.options.quarantine:
+            kept = [name for name in (*MESSAGE.names, "reason") if name in rows.columns]
+            self.to_topic(f"quarantine_{self.name}_{source}", rows.dropna(subset="reason").select(*kept))
         return rows.where(F.col("reason").isNull()).drop("reason")
 
     def start(self) -> StreamJob:

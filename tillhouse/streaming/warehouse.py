@@ -71,8 +71,8 @@ def visitor_chain(
     options: StreamOptions = BACKLOG,
 ) -> JobChain:
     """Turn the page topic into unique visits, bounces and, from all three, the visitor statistics."""
-    places = (spark, pages, output, progress)
-    details = [unique_visit_job(*places, options), bounce_job(*places, timeout_ms, options)]
+    places, without_quarantine = (spark, pages, output, progress), dataclasses.replace(options, quarantine=False)
+    details = [unique_visit_job(*places, without_quarantine), bounce_job(*places, timeout_ms, without_quarantine)]
     return JobChain([details, [visitor_stats_job(*places, window_ms, serving_table, transient, options)]])
 
 
