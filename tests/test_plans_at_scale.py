@@ -1,0 +1,81 @@
+"""Properties of the physical plans that decide whether a job still works on very large tables."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillhouse.operators import logs
+from tillhouse.operators import orders as facts
+from tillhouse.operators.joins import look_up, splittable_join, top_per_group
+from tillhouse.reports import queries
+from tillhouse.session import tune
+from tillhouse.sources.dataset import Dataset
+
+
+@pytest.fixture(scope="module")
+def shrunken_spark(spark):
+    """A session whose size limits are so low that a few thousand rows behave like a large table."""
+    session = tune(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    return session
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+def with_hot_key(session, name):
+    return session.range(0, 60_000, 1, 8).withColumn(name, F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 997))
+
+
+def test_a_join_with_an_aggregate_splits_the_hot_key(shrunken_spark, plan_of):
+    rows = with_hot_key(shrunken_spark, "key")
+    joined = splittable_join(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_dimension_too_large_to_broadcast_splits_the_hot_key(shrunken_spark, plan_of):
+    dimension = shrunken_spark.range(500).select(F.col("id").cast("string"), F.lit("x").alias("name"))
+    found = look_up(with_hot_key(shrunken_spark, "key"), dimension, "key", label="name")
+    assert len(found.collect()) == 60_000
+    plan = plan_of(found)
+    assert "skew=true" in plan and "Broadcast" not in plan
+
+
+def test_an_order_with_a_third_of_all_lines_is_split(shrunken_spark, plan_of):
+    timed = {"create_time": F.format_string("2024-01-20 10:00:0%d", F.col("id") % 3)}
+    orders = shrunken_spark.range(997).withColumns(timed)
+    flagged = facts.with_paid_flag(facts.placed_orders(orders), orders.withColumn("order_id", F.col("id")))
+    sold = facts.sold_lines(flagged, with_hot_key(shrunken_spark, "order_id").withColumns(timed))
+    assert len(sold.collect()) == 60_000
+    assert "skew=true" in plan_of(sold)
+
+
+def test_rankings_are_cut_before_the_shuffle(shrunken_spark, plan_of):
+    ranked = top_per_group(with_hot_key(shrunken_spark, "key"), ["key"], ["id"], 5)
+    assert re.search(r"WindowGroupLimit.*Partial", plan_of(ranked))
+
+
+def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, sample_data, plan_of):
+    records = logs.log_records(Dataset(spark, str(sample_data / "sf0.001"))["ods_base_log"])
+    assert plan_of(logs.record_views(records).where("is_entry AND ch = 'web'")).count("from_json(") == 1
+
+
+def test_reports_read_only_the_fields_they_use(spark, sample_data, plan_of):
+    plan = plan_of(queries.rolling_active_devices(spark, str(sample_data / "sf0.001")), "formatted")
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<common:struct<mid:string,ar:string>,page:struct<last_page_id:string>,ts:bigint>"
+    ]
+    assert re.search(r"PushedFilters: .*IsNotNull\(common\.mid\)", plan)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, age_on, epoch_ms, local_day
 from tillhouse.functions.numbers import integer
-from tillhouse.operators.joins import look_up, within
+from tillhouse.operators.joins import look_up, splittable_join, within
 from tillhouse.schemas import ORDER_WIDE, PAYMENT_WIDE
 
 ORDER_TOPIC = "dwd_order_info"
