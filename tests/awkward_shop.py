@@ -83,7 +83,9 @@ def write(folder):
     return write_shop(
         folder,
         dwd_page_log=numbered(shop.page_rows(900)),
-        ods_base_log=shop.over_three_days([*map(shop.log_line, shop.page_rows(300)), *BROKEN_LOG_LINES, *ODD_LOG_LINES]),
+        ods_base_log=shop.over_three_days(
+            [*map(shop.log_line, shop.page_rows(300)), *BROKEN_LOG_LINES, *ODD_LOG_LINES]
+        ),
         ods_base_db_m=shop.over_three_days(shop.changes() + BROKEN_CHANGES),
         table_process=RULES,
         dwd_order_info=shop.with_copies(orders),
@@ -204,12 +206,13 @@ class _Shop:
             return [change(table, self.pick(*kinds), **self.as_data(row, whole)) for row in rows]
 
         def keys(highest, count):
-            return [self.pick(1, self.chance.randint(1, highest), self.chance.randint(1, highest)) for _ in range(count)]
+            return [self.pick(1, *(self.chance.randint(1, highest) for _ in range(2))) for _ in range(count)]
 
         inserts, any_kind = ("insert", "bootstrap-insert"), ("insert", "update", "update", "delete")
         orders = [self.order(number) for number in range(101, 121)]
         moves = [
-            self.order(key) | {"order_status": self.pick("paid", "done"), "operate_time": self.time(self.pick(0, 60, 61))}
+            self.order(key)
+            | {"order_status": self.pick("paid", "done"), "operate_time": self.time(self.pick(0, 60, 61))}
             for key in keys(70, 120)
         ]
         codes = [{"code": self.pick("a", "b", ""), "label": self.pick("x", None), " odd.name": "y"} for _ in range(9)]

@@ -38,8 +38,8 @@ def view(mid, seconds, entry=True, page_id="home", item=None, **common):
     return {"common": {"mid": mid, "ch": "web", "is_new": "0", **common}, "page": page, "ts": millis(seconds)}
 
 
-def order(order_id, seconds, **fields):
-    return {"id": order_id, "create_time": clock(seconds), **fields}
+def order(row_id, seconds, **fields):
+    return {"id": row_id, "create_time": clock(seconds), **fields}
 
 
 def child(row_id, order_id, seconds, **fields):

@@ -9,7 +9,21 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY_S, Feed, ask, change, child, counted, documents, messages, numbered, order, tuples, view, write_shop
+from tests.support import (
+    DAY_S,
+    Feed,
+    ask,
+    change,
+    child,
+    counted,
+    documents,
+    messages,
+    numbered,
+    order,
+    tuples,
+    view,
+    write_shop,
+)
 from tillhouse.definitions import sql_definition
 from tillhouse.plans import changes, logs, orders
 from tillhouse.plans.traffic import merge_daily_traffic
@@ -102,13 +116,24 @@ def test_the_statistics_backfill_takes_zone_window_and_timeout(spark, tmp_path):
     source = write_shop(tmp_path / "shop", ods_base_log=messages([view("a", 1), view("a", 40, entry=False), "ping"]))
     for _ in range(2):
         table = logs.backfill_visitor_stats(spark, source, str(tmp_path), "Europe/Paris", 60_000, 45_000)
-    assert tuples(table.read(), "stt", "edt", "pv_ct", "uj_ct") == [("2024-01-20 03:00:00", "2024-01-20 03:01:00", 2, 0)]
+    rows = tuples(table.read(), "stt", "edt", "pv_ct", "uj_ct")
+    assert rows == [("2024-01-20 03:00:00", "2024-01-20 03:01:00", 2, 0)]
     assert tuples(Table(spark, f"{tmp_path}/quarantine_log").read()) == [(3, FIRST_DAY, "not_object", "ping")]
 
 
+def test_late_lines_join_their_day_in_the_typed_log(spark, tmp_path):
+    first = write_shop(tmp_path / "first", ods_base_log=messages([view("a", 0), None]))
+    second = write_shop(tmp_path / "second", ods_base_log=messages([view("b", 5), view("b", DAY_S)], first=3))
+    for source in (first, second, second):
+        table = logs.store_typed_log(spark, source, str(tmp_path))
+    assert tuples(table.read(), "seq", "visit_day") == [(1, FIRST_DAY), (3, FIRST_DAY), (4, SECOND_DAY)]
+    assert tuples(Table(spark, f"{tmp_path}/quarantine_log_records").read(), "seq") == [(2,)]
+
+
 def test_the_split_continues_from_rebuilt_first_days(spark, tmp_path):
     output = str(tmp_path / "output")
-    logs.rebuild_first_days(spark, write_shop(tmp_path / "shop", dwd_page_log=numbered([view("a", 0, is_new="1")])), output)
+    source = write_shop(tmp_path / "shop", dwd_page_log=numbered([view("a", 0, is_new="1")]))
+    logs.rebuild_first_days(spark, source, output)
     log = Feed(tmp_path / "log").deliver(view("a", DAY_S, is_new="1"), view("b", DAY_S, is_new="1"))
     job = split_job(spark, log.path, output, str(tmp_path / "progress")).run()
     assert [page["common"]["is_new"] for page in documents(job, "dwd_page_log")] == ["0", "1"]

@@ -51,7 +51,9 @@ def test_device_estimates_are_close_at_every_grain(spark, folder):
 
 
 def test_dwell_quantiles_have_the_right_ranks(spark, folder):
-    truth = exact(folder, "-- uses: views\nSELECT page_id, vc, list(during_time) FROM views WHERE during_time >= 0 GROUP BY ALL")
+    truth = exact(
+        folder, "-- uses: views\nSELECT page_id, vc, list(during_time) FROM views WHERE during_time >= 0 GROUP BY ALL"
+    )
     rows = queries.dwell_time_quantiles(spark, folder).collect()
     assert len(rows) == len(truth)
     for row in rows:
@@ -61,7 +63,9 @@ def test_dwell_quantiles_have_the_right_ranks(spark, folder):
 
 
 def test_delay_quantiles_have_the_right_ranks(spark, folder):
-    truth = exact(folder, "-- uses: records\nSELECT dt, ch, list(epoch_us(received_at) // 1000 - ts) FROM records GROUP BY ALL")
+    truth = exact(
+        folder, "-- uses: records\nSELECT dt, ch, list(epoch_us(received_at) // 1000 - ts) FROM records GROUP BY ALL"
+    )
     rows = queries.log_delay_quantiles(spark, folder).collect()
     assert len(rows) == len(truth)
     for row in rows:
@@ -74,7 +78,8 @@ def test_heavy_items_are_all_found(spark, folder):
     truth = exact(
         folder,
         """-- uses: views
-        SELECT item, count(*) FROM (SELECT unnest(displays).item AS item FROM views) WHERE item IS NOT NULL GROUP BY ALL""",
+        SELECT item, count(*) FROM (SELECT unnest(displays).item AS item FROM views)
+        WHERE item IS NOT NULL GROUP BY ALL""",
     )
     whole = sum(truth.values())
     found = {(row.item,): row for row in queries.heavy_displayed_items(spark, folder).collect()}

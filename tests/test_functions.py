@@ -81,7 +81,8 @@ def test_rows_survive_json_with_every_digit(spark):
 
 def test_a_bad_field_spoils_no_other_but_bad_json_spoils_all(spark):
     # The broken payloads are made up for this test.
-    payloads = ['{"id":"5","amount":"1.50"}', '{"id":[1],"amount":2}', '{"id":6,"amount":"1,5"}', '{"id":7', '{"id":8}}']
+    payloads = ['{"id":"5","amount":"1.50"}', '{"id":[1],"amount":2}', '{"id":6,"amount":"1,5"}']
+    payloads += ['{"id":7', '{"id":8}}']
     decoded = doc.decode(frame(spark, messages(payloads), MESSAGE), record(id=LONG, amount=MONEY))
     assert tuples(decoded, "seq", "id", "amount") == [
         (1, 5, Decimal("1.50")),

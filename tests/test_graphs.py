@@ -89,7 +89,8 @@ def test_bundles_match_counting_every_subset(spark, monkeypatch, min_count, max_
     monkeypatch.setattr("tillhouse.operators.baskets.BLOCK_SKUS", 3)
     chance = random.Random(3)
     baskets = [sorted(chance.sample(range(-2, 14), size)) for size in [16, 12, 12, 9, 7, 5, 5, *[1, 2, 3] * 8]]
-    subsets = Counter(part for basket in baskets for size in range(2, max_size + 1) for part in combinations(basket, size))
+    sizes = range(2, max_size + 1)
+    subsets = Counter(part for basket in baskets for size in sizes for part in combinations(basket, size))
     items = [{"order_id": number, "sku_id": sku} for number, basket in enumerate(baskets) for sku in basket]
 
     found = frequent_bundles(frame(spark, items, record(order_id=LONG, sku_id=LONG)), min_count, max_size)

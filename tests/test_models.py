@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import DAY_S, ask, child, frame, numbered, order, tuples, view, write_shop
+from tests.support import DAY_S, ask, counted, frame, numbered, order, tuples, view, write_shop
 from tillhouse.models import forecast, queries
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
 
@@ -24,7 +24,7 @@ def squared_error(truth, guess):
 
 
 def test_bounce_scores_beat_the_channel_rate(spark, shop):
-    entries = ask(shop, "-- uses: views judged_views\nSELECT seq, ch, visit_day, is_bounce FROM judged_views WHERE is_entry")
+    entries = ask(shop, "-- uses: views judged_views\nSELECT * FROM judged_views WHERE is_entry")
     entries = entries.to_pandas().fillna({"ch": "none"}).sort_values("seq")
     is_past = entries.visit_day < queries.HOLD_OUT_DAY
     past, later = entries[is_past], entries[~is_past]
@@ -36,7 +36,7 @@ def test_bounce_scores_beat_the_channel_rate(spark, shop):
 
 
 def test_payment_scores_beat_the_paid_share(spark, shop):
-    orders = ask(shop, "-- uses: placed_orders\nSELECT id, order_day, paid FROM placed_orders").to_pandas().sort_values("id")
+    orders = ask(shop, "-- uses: placed_orders\nSELECT * FROM placed_orders").to_pandas().sort_values("id")
     is_past = orders.order_day < queries.HOLD_OUT_DAY
     scored = queries.payment_prediction(spark, shop).toPandas().sort_values("order_id")
     assert list(zip(scored.order_id, scored.paid)) == list(zip(orders.id[~is_past], orders.paid[~is_past]))
@@ -114,8 +114,7 @@ def test_similar_items_come_from_the_aisle_they_are_browsed_in(spark, tmp_path):
 
 
 def test_the_forecast_is_no_worse_than_the_hourly_mean(spark, shop):
-    counts = ask(shop, "-- uses: views\nSELECT ch, visit_day, hour(local_time) AS hour, count(*) AS n FROM views GROUP BY ALL")
-    counts = Counter({(row["ch"], row["visit_day"], row["hour"]): row["n"] for row in counts.to_pylist()})
+    counts = counted(ask(shop, "-- uses: views\nSELECT ch, visit_day, hour(local_time) FROM views"))
     past_days = [queries.FORECAST_DAY - dt.timedelta(days) for days in range(1, 13)]
 
     rows = [(row, dt.datetime.fromisoformat(row.stt)) for row in queries.traffic_forecast(spark, shop).collect()]
@@ -128,7 +127,9 @@ def test_the_forecast_is_no_worse_than_the_hourly_mean(spark, shop):
 
 def test_the_forecast_ignores_the_future_and_a_past_sale(spark):
     first = dt.date(2024, 3, 1)
-    hours = [{"day": first + dt.timedelta(day), "hour": hour, "pv_ct": 100} for day in range(-14, 0) for hour in range(24)]
+    days = [first + dt.timedelta(day) for day in range(-14, 0)]
+    hours = [{"day": day, "hour": hour, "pv_ct": 100} for day in days for hour in range(24)]
     hours[7 * 24 + 20]["pv_ct"] = 50_000
-    hourly = frame(spark, [*hours, {"day": first, "hour": 0, "pv_ct": 10**9}], record(ch=TEXT, day=DATE, hour=INT, pv_ct=LONG))
+    hours.append({"day": first, "hour": 0, "pv_ct": 10**9})
+    hourly = frame(spark, hours, record(ch=TEXT, day=DATE, hour=INT, pv_ct=LONG))
     assert [row.forecast for row in forecast.forecast(hourly, first).collect()] == pytest.approx([100] * 48, rel=0.15)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,7 +23,8 @@ from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_t
 
 
 def parts(spark, **values):
-    return frame(spark, [{"part": part, "value": value} for part, value in values.items()], text_record("part", "value"))
+    rows = [{"part": part, "value": value} for part, value in values.items()]
+    return frame(spark, rows, text_record("part", "value"))
 
 
 def test_replacing_partitions_keeps_the_others_and_earlier_readers(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_any_value_can_name_a_partition(spark, tmp_path):
     rows = frame(spark, [{"part": value} for value in values], text_record("part"))
     table = Table(spark, str(tmp_path), ["part"]).replace(rows)
     assert tuples(table.read()) == tuples(rows)
-    assert all((value,) in tuples(table.read([value])) for value in values)
+    assert all(tuples(table.read([value])) == [(value,)] for value in values)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -97,7 +97,7 @@ def test_live_statistics_wait_for_bounces_and_drop_late_views(spark, tmp_path, p
     for arrivals in ([9], [21], [45], [70], [1]):
         pages.deliver(*(view(f"at {seconds}", seconds) for seconds in arrivals))
         chain.run()
-    served = spark.read.option("recursiveFileLookup", "true").parquet(f"{places[0]}/visitor_stats")
+    served = spark.read.option("recursiveFileLookup", "true").parquet(f"{places[0]}/serving/visitor_stats")
     assert tuples(served) == [(clock(start), None, "web", None, "0", 1, 1, 1, 1, 100) for start in (0, 20)]
     assert chain.jobs[-1].late_rows() > 0
 
@@ -167,7 +167,8 @@ def test_rule_edits_apply_to_a_running_job_from_then_on(spark, tmp_path, places)
     with pytest.raises(ValueError, match="no routing rules"):
         changes.routing_job(spark, feed.path, rules.path, *places, options=RUNNING)
 
-    sent = [change("cart", "insert", id=1, note=None), change("code", "insert", code="a", label="x"), change("code", "insert")]
+    sent = [change("cart", "insert", id=1, note=None), change("code", "insert", code="a", label="x")]
+    sent.append(change("code", "insert"))
     rules.replace(frame(spark, [rule("cart", "insert", "kafka", "carts", "id")], RULE))
     job = changes.routing_job(spark, feed.path, rules.path, *places, options=RUNNING)
     with JobChain([[job]]) as running:

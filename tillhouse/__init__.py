@@ -1,3 +1 @@
 """A layered warehouse for an online shop, built from its behaviour log and database change feed."""
-
-__version__ = "0.1.0"

@@ -108,7 +108,8 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable[..., object])
             _add_flags(parser, StreamOptions)
         elif hints[name] is not SparkSession:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            parser.add_argument(f"--{name.replace('_', '-')}", help=helps.get(name), **presence, **_reading(hints[name]))
+            flag = "--" + name.replace("_", "-")
+            parser.add_argument(flag, help=helps.get(name), **presence, **_reading(hints[name]))
 
 
 def _reading(hint: object) -> dict[str, object]:

@@ -54,7 +54,8 @@ def sku_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     bought = recommendations.purchases(data[ORDER_TOPIC], data[LINE_TOPIC])
     history = recommendations.histories(bought.where(F.col("order_day") < HOLD_OUT_DAY))
     recommendations.fit(history, model)
-    return Table(spark, scratch_folder(spark, "recommendations")).replace(recommendations.recommend(history, model)).read()
+    table = Table(spark, scratch_folder(spark, "recommendations"))
+    return table.replace(recommendations.recommend(history, model)).read()
 
 
 def similar_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.operators.sequences import along, key_sum, running_sum
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.tables import Table
 
-# Two purchases of a user are related if at most this many lie between them in time.
+# Two purchases of a user are related if they are at most this many places apart in time.
 CONTEXT = 8
 # The size of the model per SKU.
 COMPANIONS = 30
@@ -38,32 +38,30 @@ def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def histories(bought: DataFrame) -> DataFrame:
     """Purchases numbered in time order (``nth``) within each user, with the user's ``purchase_ct``."""
-    one = F.lit(1)
-    numbered = along(materialize(bought), "user_id", ["bought_at", "sku_id"], nth=running_sum(one), purchase_ct=key_sum(one))
-    return materialize(numbered.select("user_id", "sku_id", "nth", "purchase_ct"))
+    counts = {"nth": running_sum(F.lit(1)), "purchase_ct": key_sum(F.lit(1))}
+    numbered = along(materialize(bought), "user_id", ["bought_at", "sku_id"], **counts)
+    return materialize(numbered.select("user_id", "sku_id", *counts))
 
 
 def fit(history: DataFrame, model_path: str) -> None:
     """Learn and store the two tables of the model."""
-    spark = history.sparkSession
-    later = history.select("user_id", "sku_id", F.explode(F.sequence(F.col("nth") + 1, F.col("nth") + CONTEXT)).alias("nth"))
-    near = later.join(history.select("user_id", "nth", F.col("sku_id").alias("other")), ["user_id", "nth"])
-    both_ways = near.select(F.explode(F.create_map("sku_id", "other", "other", "sku_id")).alias("sku_id", "companion"))
-
-    buyers = materialize(
-        history.groupBy("sku_id").agg(
-            (-F.count("*")).alias("unpopularity"),
-            F.sum(F.least(F.col("nth") - 1, F.lit(CONTEXT)) + F.least(F.col("purchase_ct") - F.col("nth"), F.lit(CONTEXT))).alias("observed"),
-        )
+    spark, nth = history.sparkSession, F.col("nth")
+    neighbours = F.least(nth - 1, F.lit(CONTEXT)) + F.least(F.col("purchase_ct") - nth, F.lit(CONTEXT))
+    skus = materialize(
+        history.groupBy("sku_id").agg((-F.count("*")).alias("rarity"), F.sum(neighbours).alias("observed"))
     )
+    ranked = along(skus, None, ["rarity", "sku_id"], rank=running_sum(F.lit(1)), whole=key_sum("rarity"))
+    popularity = ranked.select("sku_id", "rank", (F.col("rarity") / F.col("whole")).alias("share"))
+
+    ahead = history.select("user_id", "sku_id", F.explode(F.sequence(nth + 1, nth + CONTEXT)).alias("nth"))
+    near = ahead.join(history.select("user_id", "nth", F.col("sku_id").alias("other")), ["user_id", "nth"])
+    both_ways = near.select(F.explode(F.create_map("sku_id", "other", "other", "sku_id")).alias("sku_id", "companion"))
     counted = both_ways.groupBy("sku_id", "companion").count()
-    counted = counted.join(buyers.select(F.col("sku_id").alias("companion"), "unpopularity"), "companion")
-    strongest = top_per_group(counted, ["sku_id"], [F.desc("count"), "unpopularity", "companion"], COMPANIONS)
-    affinities = strongest.join(buyers.select("sku_id", "observed"), "sku_id").select(
+    counted = counted.join(skus.select(F.col("sku_id").alias("companion"), "rarity"), "companion")
+    strongest = top_per_group(counted, ["sku_id"], [F.desc("count"), "rarity", "companion"], COMPANIONS)
+    affinities = strongest.join(skus.select("sku_id", "observed"), "sku_id").select(
         "sku_id", "companion", (F.col("count") / (F.col("observed") + SHRINKAGE)).alias("affinity")
     )
-    ranked = along(buyers, None, ["unpopularity", "sku_id"], rank=running_sum(F.lit(1)), whole=key_sum("unpopularity"))
-    popularity = ranked.select("sku_id", "rank", (F.col("unpopularity") / F.col("whole")).alias("share"))
     in_parallel(
         spark,
         lambda: Table(spark, f"{model_path}/affinities").replace(affinities),
@@ -77,17 +75,18 @@ def recommend(history: DataFrame, model_path: str, places: int = 10) -> DataFram
     Besides the companions of their purchases, a user with n purchases is offered the ``n + places`` most
     popular SKUs. That always fills the list, unless the catalogue is used up.
     """
-    affinities, popularity = (Table(history.sparkSession, f"{model_path}/{name}").read() for name in ("affinities", "popularity"))
+    affinities = Table(history.sparkSession, f"{model_path}/affinities").read()
+    popularity = Table(history.sparkSession, f"{model_path}/popularity").read()
     # Decimals add up to the same sum in any order, so ties fall the same way in every run.
-    pull = (F.col("affinity") / F.col("purchase_ct")).cast("decimal(18, 17)")
-    personal = history.join(affinities, "sku_id").select("user_id", F.col("companion").alias("sku_id"), pull.alias("pull"))
+    pull = (F.col("affinity") / F.col("purchase_ct")).cast("decimal(8, 7)").alias("pull")
+    personal = history.join(affinities, "sku_id").select("user_id", F.col("companion").alias("sku_id"), pull)
 
     last_rank = F.col("nth") + places
-    ranks = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last_rank), last_rank)
-    general = history.select("user_id", F.explode(ranks).alias("rank")).join(popularity, "rank").select("user_id", "sku_id")
-    owned = history.select("user_id", "sku_id", F.lit(True).alias("is_owned"))
+    ranks = F.explode(F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last_rank), last_rank)).alias("rank")
+    general = history.select("user_id", ranks).join(popularity, "rank").select("user_id", "sku_id")
+    owned = history.select("user_id", "sku_id", F.lit(True).alias("owned"))
     offers = personal.unionByName(general, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
-    candidates = offers.groupBy("user_id", "sku_id").agg(total("pull").alias("pull"), F.count("is_owned").alias("owned"))
+    candidates = offers.groupBy("user_id", "sku_id").agg(total("pull").alias("pull"), F.count("owned").alias("owned"))
 
     scored = candidates.where(F.col("owned") == 0).join(popularity, "sku_id")
     scored = scored.withColumn("score", F.col("pull") + POPULARITY_WEIGHT * F.col("share"))

@@ -24,7 +24,8 @@ def fit(buyers: DataFrame, model_path: str, segments: int = 5) -> None:
         ]
     ).fit(points)
     for seed in range(MAX_STARTS):
-        centres = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3, predictionCol="segment").fit(scaling.transform(points))
+        clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=3e-3, predictionCol="segment")
+        centres = clustering.fit(scaling.transform(points))
         used = sum(size > 0 for size in centres.summary.clusterSizes)
         if used == segments or used == points.select(*_COORDINATES).distinct().count():
             break

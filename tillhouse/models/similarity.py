@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import top_per_group
+from tillhouse.operators.joins import splittable_join, top_per_group
 from tillhouse.operators.visits import item_steps
 from tillhouse.session import materialize
 
@@ -44,7 +44,7 @@ def item_vectors(links: DataFrame) -> DataFrame:
 def nearest_items(links: DataFrame, vectors: DataFrame, places: int = 10) -> DataFrame:
     """Each product's most similar products by cosine, found by an approximate search along the links."""
     strong = top_per_group(links, ["item"], [F.desc("weight"), "other"], SEARCH_WIDTH).select("item", "other")
-    onward = strong.toDF("item", "via").join(strong.toDF("via", "other").repartition("other"), "via").select("item", "other")
+    onward = splittable_join(strong.toDF("item", "via"), strong.toDF("via", "other"), "via").select("item", "other")
     candidates = strong.union(onward).where(F.col("item") != F.col("other")).distinct()
     paired = candidates.join(vectors, "item").join(vectors.toDF("other", "other_vector"), "other")
     scored = paired.select(

@@ -119,10 +119,13 @@ def _weighted(columns: Sequence[str], weights: np.ndarray) -> str:
 
 def _skip_single_sources(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Substitute every equation that has one source into those that use it, which adds no link."""
-    incoming = links.dropna().groupBy(F.col("target").alias("source"))
-    single = incoming.agg(F.count("*").alias("link_ct"), F.max("source").alias("origin"), F.max("weight").alias("factor"))
-    joined = splittable_join(links.dropna(), single.where(F.col("link_ct") == 1), "source", "left")
-    shortened = joined.selectExpr("coalesce(origin, source) AS source", "target", "weight * coalesce(factor, 1D) AS weight")
+    incoming = links.dropna().groupBy(F.col("target").alias("source")).agg(
+        F.count("*").alias("link_ct"), F.max("source").alias("origin"), F.max("weight").alias("factor")
+    )
+    joined = splittable_join(links.dropna(), incoming.where(F.col("link_ct") == 1), "source", "left")
+    shortened = joined.selectExpr(
+        "coalesce(origin, source) AS source", "target", "weight * coalesce(factor, 1D) AS weight"
+    )
 
     skipped = joined.dropna(subset="origin").join(state.withColumnRenamed("id", "source"), "source")
     handed_on = state.union(skipped.selectExpr("target", "0D", "weight * error_0"))

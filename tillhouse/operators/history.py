@@ -76,7 +76,8 @@ def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
         {"version_no": (F.col("version_ct") + F.col("nth")).cast("int"), "valid_to": F.col(f"{NEXT}.valid_from")}
     )
     closings = beginnings.groupBy("id").agg(F.min_by("valid_from", "from_seq").alias("closed_at"))
-    closed = splittable_join(history, closings, "id", "left").withColumn("valid_to", F.coalesce("valid_to", "closed_at"))
+    closed = splittable_join(history, closings, "id", "left")
+    closed = closed.withColumn("valid_to", F.coalesce("valid_to", "closed_at"))
     return closed.select(*history.columns).union(added.select(*history.columns))
 
 

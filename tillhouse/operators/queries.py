@@ -13,9 +13,10 @@ from tillhouse.functions.localtime import local_day, time_text
 from tillhouse.operators import changes as feed
 from tillhouse.operators import logs, visits
 from tillhouse.operators import orders as facts
-from tillhouse.schemas import INT, TEXT, record
+from tillhouse.schemas import INT, PAYMENT, TEXT, record
 from tillhouse.session import materialize
 from tillhouse.sources.dataset import REPORT_DAY, Dataset
+from tillhouse.sources.rules import collect_rules
 
 
 def new_visitor_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +47,32 @@ def cdc_clean(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select("seq", "source_table", "change_type", "operate_type", F.size("cells").alias("key_ct"))
 
 
+def cdc_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change with what its rule decides: the outcome, the target and how many of its keys are pruned."""
+    data = Dataset(spark, folder)
+    routed = feed.route(feed.decode_changes(data["ods_base_db_m"]), collect_rules(data["table_process"]))
+    pruned_ct = (F.size("cells") - F.size(feed.pruned("cells"))).alias("pruned_ct")
+    return logs.usable(routed).select("seq", "source_table", "operate_type", "outcome", "sink_table", pruned_ct)
+
+
+def fact_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that the change feed inserts, as typed rows."""
+    changes = feed.feed_changes(Dataset(spark, folder)["ods_base_db_m"])
+    return changes.where(feed.is_change_of("payment_info", feed.INSERT)).select("seq", *feed.typed_cells(PAYMENT))
+
+
+def daily_unique_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's first entry of each day in one batch, without streaming state."""
+    views = logs.page_views(Dataset(spark, folder)[logs.PAGE_TOPIC])
+    return visits.first_entries(views, ["seq", "ts", *visits.AUDIENCE, "page_id"])
+
+
+def bounce_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that bounce in one batch, without streaming state."""
+    views = logs.page_views(Dataset(spark, folder)[logs.PAGE_TOPIC])
+    return visits.bounces(views).select("seq", "mid", "ts", "page_id", *visits.AUDIENCE)
+
+
 def visitor_window_agg(spark: SparkSession, folder: str) -> DataFrame:
     """The visitor statistics of the stored page topic in one batch, without streaming state."""
     return visits.window_stats(logs.page_views(Dataset(spark, folder)[logs.PAGE_TOPIC]))

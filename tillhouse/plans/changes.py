@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import changes as feed
 from tillhouse.operators.history import extend_history, first_versions
+from tillhouse.plans.increments import append_unseen, batch_to_end, unseen
 from tillhouse.schemas import LONG, MESSAGE, ORDER_LINE
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.dataset import Dataset
@@ -20,13 +21,11 @@ from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore
 from tillhouse.sources.rules import DEFAULT_KEY, Rule, collect_rules, rule_frame
 from tillhouse.sources.tables import Batch, KeyedTable, Table
 
-_FEED = "change feed"
-
 
 def merge_order_state(spark: SparkSession, source: str, output: str) -> KeyedTable:
     """Apply order inserts, updates and deletes to the stored orders, giving each order's current state."""
     data, table = Dataset(spark, source), KeyedTable(spark, f"{output}/order_state")
-    changes, batch = _unseen(
+    changes, batch = _new_changes(
         data,
         table.table,
         create=lambda: table.create(data["dwd_order_info"].distinct(), "id"),
@@ -41,7 +40,7 @@ def append_order_lines(spark: SparkSession, source: str, output: str) -> Table:
     """Add the feed's new order lines to the stored ones. The first row seen for an id stays."""
     data, table = Dataset(spark, source), Table(spark, f"{output}/order_lines")
     stored = data["dwd_order_detail"].distinct().withColumn("origin", F.lit("stored"))
-    changes, batch = _unseen(
+    changes, batch = _new_changes(
         data,
         table,
         create=lambda: table.replace(stored, Batch("stored lines", 0)),
@@ -63,7 +62,7 @@ def merge_users(spark: SparkSession, source: str, output: str) -> KeyedTable:
         routed = feed.route(rows, rules).where((F.col("outcome") == "dimension") & (F.col("target") == name))
         return routed.withColumns({"row_key": feed.cell(DEFAULT_KEY), "cells": feed.pruned("cells")})
 
-    changes, batch = _unseen(data, table.table, lambda: table.create(data[name], DEFAULT_KEY), user_changes)
+    changes, batch = _new_changes(data, table.table, lambda: table.create(data[name], DEFAULT_KEY), user_changes)
     keyed = changes.dropna(subset="row_key")
     table.update(
         keyed.select("row_key"), lambda rows: feed.merge_changes(rows, keyed, DEFAULT_KEY, apply_deletes=True), batch
@@ -74,7 +73,7 @@ def merge_users(spark: SparkSession, source: str, output: str) -> KeyedTable:
 def merge_sku_history(spark: SparkSession, source: str, output: str) -> KeyedTable:
     """Keep every version of each SKU with the period in which it was valid."""
     data, table = Dataset(spark, source), KeyedTable(spark, f"{output}/sku_history")
-    changes, batch = _unseen(
+    changes, batch = _new_changes(
         data,
         table.table,
         create=lambda: table.create(first_versions(data["dim_sku_info"]), DEFAULT_KEY),
@@ -125,25 +124,23 @@ def _locate_rows(messages: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def _unseen(
+def _new_changes(
     data: Dataset, table: Table, create: Callable[[], object], select: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, Batch | None]:
     """Make sure a table exists, and return the selected changes that it lacks with the batch that they form."""
-    messages, seen = data["ods_base_db_m"], table.version().applied.get(_FEED)
-    if seen is not None:
-        messages = messages.where(F.col("seq") > seen)
+    messages = unseen(table, data["ods_base_db_m"])
     keyless_text = F.when(F.col("row_key").isNull(), F.col("payload")).alias("payload")
     selected = select(feed.decode_changes(messages))
-    _, changes, newest = in_parallel(
+    _, changes, batch = in_parallel(
         data.spark,
         create,
         lambda: materialize(selected.select("seq", "received_at", keyless_text, "row_key", "operate_type", "cells")),
-        lambda: messages.agg(F.coalesce(F.max("seq"), F.lit(seen))).first()[0],
+        lambda: batch_to_end(table, messages),
     )
-    return changes, None if newest is None else Batch(_FEED, newest)
+    return changes, batch
 
 
 def _set_aside_keyless(changes: DataFrame, path: str, batch: Batch | None) -> DataFrame:
     keyless = changes.where(F.col("row_key").isNull()).select(*MESSAGE.names, F.lit("no_key").alias("reason"))
-    Table(changes.sparkSession, path).append(keyless, batch)
+    append_unseen(Table(changes.sparkSession, path), keyless, batch)
     return changes.dropna(subset="row_key")

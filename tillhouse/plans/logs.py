@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, local_day
 from tillhouse.operators import logs, visits
+from tillhouse.plans.increments import append_unseen, batch_to_end, unseen
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
@@ -23,30 +24,29 @@ def decode_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(decoded.select("seq", "received_at", "reason", unusable_text, *columns))
 
 
-def store_rejects(decoded: DataFrame, path: str, zone: str = SHOP_ZONE) -> Table:
-    """Write a feed's unusable messages by arrival day and reason, replacing the days they fall on."""
-    return Table(decoded.sparkSession, path, ["dt", "reason"]).replace_partitions(logs.rejects(decoded, zone))
+def store_rejects(decoded: DataFrame, output: str, zone: str = SHOP_ZONE) -> Table:
+    """Write the unusable lines by arrival day and reason, replacing the days they fall on."""
+    table = Table(decoded.sparkSession, f"{output}/{logs.QUARANTINE}", ["dt", "reason"])
+    return table.replace_partitions(logs.rejects(decoded, zone))
 
 
 def quarantine_log(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:
     """Set aside the raw log lines that no job can use, each with its reason, for inspection and replay."""
     decoded = logs.decode_log(Dataset(spark, source)["ods_base_log"])
-    return store_rejects(decoded, f"{output}/{logs.QUARANTINE}", zone)
+    return store_rejects(decoded, output, zone)
 
 
 def store_typed_log(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:
-    """Turn raw log lines into a typed table stored by event day, and quarantine the rest."""
-    fields = ["mid", "vc", "ch", "ar", "uid", "is_new", *_PAGE_FIELDS, "start_entry", "is_start", "display_ct"]
-    decoded = decode_once(Dataset(spark, source)["ods_base_log"], ["ts", *fields])
-    records = logs.usable(decoded).select("seq", "ts", local_day("ts", zone).alias("visit_day"), *fields)
+    """Add the raw log's new lines to a typed table stored by event day, and quarantine the unusable ones."""
     # The log is in arrival order, so each task meets only a few days and no shuffle is needed.
     table = Table(spark, f"{output}/log_records", ["visit_day"], regroup=False)
-    in_parallel(
-        spark,
-        lambda: table.replace_partitions(records),
-        lambda: store_rejects(decoded, f"{output}/{logs.QUARANTINE}", zone),
-    )
-    return table
+    lines = unseen(table, Dataset(spark, source)["ods_base_log"])
+    fields = ["mid", "vc", "ch", "ar", "uid", "is_new", *_PAGE_FIELDS, "start_entry", "is_start", "display_ct"]
+    decoded, batch = in_parallel(spark, lambda: decode_once(lines, ["ts", *fields]), lambda: batch_to_end(table, lines))
+
+    append_unseen(Table(spark, f"{output}/quarantine_log_records"), logs.rejects(decoded, zone), batch)
+    records = logs.usable(decoded).select("seq", "ts", local_day("ts", zone).alias("visit_day"), *fields)
+    return table.append(records, batch)
 
 
 def backfill_visitor_stats(
@@ -69,7 +69,7 @@ def backfill_visitor_stats(
     in_parallel(
         spark,
         lambda: table.replace_partitions(stats),
-        lambda: store_rejects(decoded, f"{output}/{logs.QUARANTINE}", zone),
+        lambda: store_rejects(decoded, output, zone),
     )
     return table
 

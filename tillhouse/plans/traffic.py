@@ -64,8 +64,8 @@ class DailyTraffic:
         return local_day(F.try_subtract(F.col("ts"), F.lit(visits.BOUNCE_TIMEOUT_MS - 1)), self.zone)
 
     def _kept(self, views: DataFrame, is_fresh: bool) -> DataFrame:
-        day = local_day("ts", self.zone).alias("visit_day")
-        return views.select(day, "mid", "ts", F.lit(int(is_fresh)).alias("feed"), "seq", "ch", "is_entry", "during_time")
+        day, feed = local_day("ts", self.zone).alias("visit_day"), F.lit(int(is_fresh)).alias("feed")
+        return views.select(day, "mid", "ts", feed, "seq", "ch", "is_entry", "during_time")
 
     def _summarise(self, views: DataFrame) -> DataFrame:
         measures = visits.traffic_measures(views, ["ch"], self.zone, arrival=["feed", "seq"])

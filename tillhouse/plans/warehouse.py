@@ -13,7 +13,7 @@ from tillhouse.functions import documents as doc
 from tillhouse.operators import changes as feed
 from tillhouse.operators import logs, visits
 from tillhouse.operators import orders as facts
-from tillhouse.plans.logs import visitor_stats_table, with_stat_day
+from tillhouse.plans.logs import store_rejects, visitor_stats_table, with_stat_day
 from tillhouse.plans.orders import order_wide_table, without_valid_time
 from tillhouse.schemas import DIMENSIONS, MESSAGE, TABLES
 from tillhouse.session import in_parallel, materialize
@@ -56,14 +56,12 @@ class Warehouse:
         decoded = materialize(lines.select(*MESSAGE.names, *_RECORD_FIELDS, "is_start", "reason", "shown"))
         records = logs.usable(decoded)
         repaired = logs.repair_flags(records.drop("shown"), logs.first_days(records))
-        self._replace(
-            {
-                logs.START_TOPIC: repaired.where("is_start").select(*MESSAGE.names, "mid", "ts", *visits.AUDIENCE),
-                logs.PAGE_TOPIC: repaired.where(~F.col("is_start")).drop("is_start"),
-                logs.DISPLAY_TOPIC: records.select("seq", "received_at", F.explode("shown").alias("payload")),
-                logs.QUARANTINE: logs.rejects(decoded),
-            }
-        )
+        tables = {
+            logs.START_TOPIC: repaired.where("is_start").select(*MESSAGE.names, "mid", "ts", *visits.AUDIENCE),
+            logs.PAGE_TOPIC: repaired.where(~F.col("is_start")).drop("is_start"),
+            logs.DISPLAY_TOPIC: records.select("seq", "received_at", F.explode("shown").alias("payload")),
+        }
+        in_parallel(self.spark, lambda: self._replace(tables), lambda: store_rejects(decoded, self.output))
 
     def unique_visits(self) -> None:
         views = self._views()

@@ -57,7 +57,9 @@ def late_views(
 def late_facts(changes: DataFrame, accepted_lag_s: Mapping[str, int] = ACCEPTED_LAG_S) -> DataFrame:
     """The inserted orders, lines and payments that lag further behind their stream than the matches accept."""
     inserts = changes.where(F.col("source_table").isin(*accepted_lag_s) & (F.col("operate_type") == feed.INSERT))
-    stamped = inserts.select("seq", "source_table", feed.cell("id").alias("row_id"), feed.cell("create_time").alias("create_time"))
+    stamped = inserts.select(
+        "seq", "source_table", feed.cell("id").alias("row_id"), feed.cell("create_time").alias("create_time")
+    )
     timed = materialize(stamped.withColumn("at", epoch_ms("create_time"))).dropna(subset="at")
     replayed = along(timed, "source_table", ["seq"], newest=running_max("at"))
     lagging = replayed.select(*stamped.columns, divide(F.col("newest") - F.col("at"), SECOND_MS).alias("lag_s"))
@@ -173,7 +175,8 @@ def dimension_misses(orders: DataFrame, lines: DataFrame, dimensions: Mapping[st
         for name, keys in used.items()
     )
     is_miss = F.col("is_found").isNull()
-    outcomes = reduce(DataFrame.union, lookups).groupBy("dim_table", "is_found", F.when(is_miss, F.col("key")).alias("missing_key"))
+    missing_key = F.when(is_miss, F.col("key")).alias("missing_key")
+    outcomes = reduce(DataFrame.union, lookups).groupBy("dim_table", "is_found", missing_key)
     outcomes = materialize(outcomes.agg(F.sum("fact_ct").alias("fact_ct")))
     per_table = F.broadcast(outcomes.groupBy("dim_table").agg(F.sum("fact_ct").alias("lookup_ct")))
     share = (F.col("fact_ct") / F.col("lookup_ct")).alias("miss_share")
@@ -203,7 +206,8 @@ def column_drift(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     per_rule = sent.where(F.col("column_name").isNull()).select(*rule, F.col("present_ct").alias("change_ct"))
     listed = known.select(*rule, F.explode(F.array_remove("listed", "")).alias("column_name"))
     columns = sent.dropna(subset="column_name").unionByName(listed, allowMissingColumns=True)
-    columns = columns.groupBy(*rule, "column_name").agg(*(total(name).alias(name) for name in ("present_ct", "null_ct")))
+    counts = (total(name).alias(name) for name in ("present_ct", "null_ct"))
+    columns = columns.groupBy(*rule, "column_name").agg(*counts)
 
     is_kept = F.col("listed").isNull() | F.array_contains("listed", F.col("column_name"))
     status = F.when(F.col("present_ct") == 0, "never_sent").when(is_kept, "kept").otherwise("pruned")

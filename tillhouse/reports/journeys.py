@@ -67,7 +67,8 @@ def funnel(views: DataFrame, stages: Sequence[str] = FUNNEL_STAGES, zone: str =
         for first in range(count - distance):
             last = first + distance
             in_turn = F.col("step") > F.col(f"reached_{first}_{last - 1}") if distance else F.lit(True)
-            found[f"reached_{first}_{last}"] = F.min(F.when((F.col("stage") == last) & in_turn, F.col("step"))).over(part)
+            passes = F.when((F.col("stage") == last) & in_turn, F.col("step"))
+            found[f"reached_{first}_{last}"] = F.min(passes).over(part)
         rows = rows.withColumns(found)
 
     def reached_after(first: int) -> Column:

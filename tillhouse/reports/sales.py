@@ -146,8 +146,8 @@ def companions(lines: DataFrame, places: int = 5, min_count: int = 2) -> DataFra
     counted = ranked.join(baskets.toDF("sku_id", "own_ct"), "sku_id")
     counted = counted.join(baskets.toDF("other_sku_id", "other_ct"), "other_sku_id")
     confidence = F.col("pair_ct") / F.col("own_ct")
-    lift = confidence * basket_count / F.col("other_ct")
-    return counted.select("sku_id", "place", "other_sku_id", "pair_ct", confidence.alias("confidence"), lift.alias("lift"))
+    lift = (confidence * basket_count / F.col("other_ct")).alias("lift")
+    return counted.select("sku_id", "place", "other_sku_id", "pair_ct", confidence.alias("confidence"), lift)
 
 
 def common_bundles(lines: DataFrame, min_count: int = 5, max_size: int = 4) -> DataFrame:

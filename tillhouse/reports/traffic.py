@@ -26,8 +26,8 @@ def daily_cube(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     together = device_days.agg(*visits.measure_totals()).repartition("visit_day", "mid")
 
     subsets = together.withColumn("rolled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(visits.AUDIENCE) - 1))))
-    bits = enumerate(reversed(visits.AUDIENCE))
-    subsets = subsets.withColumns({name: F.when(F.bit_get("rolled", F.lit(bit)) == 0, F.col(name)) for bit, name in bits})
+    is_kept = {name: F.bit_get("rolled", F.lit(bit)) == 0 for bit, name in enumerate(reversed(visits.AUDIENCE))}
+    subsets = subsets.withColumns({name: F.when(is_kept[name], F.col(name)) for name in visits.AUDIENCE})
     group = ["visit_day", "rolled", *visits.AUDIENCE]
     per_device = subsets.groupBy(*group, "mid").agg(*visits.measure_totals())
     cube = per_device.groupBy(*group).agg(F.count("*").alias("device_ct"), *visits.measure_totals())
@@ -53,7 +53,8 @@ def retention(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     active = dated.groupBy("mid", "day").agg(F.min(claim).alias("claim"))
     # A device has one row per day by now, and a cohort one per offset, so both windows are small.
     placed = active.withColumn("cohort", F.min("claim").over(Window.partitionBy("mid")))
-    offsets = placed.select("cohort.cohort_day", "cohort.ch", F.datediff("day", "cohort.cohort_day").alias("day_offset"))
+    day_offset = F.datediff("day", "cohort.cohort_day").alias("day_offset")
+    offsets = placed.select("cohort.cohort_day", "cohort.ch", day_offset)
     counts = offsets.where(F.col("day_offset") >= 0).groupBy(*offsets.columns).agg(F.count("*").alias("active_ct"))
     size = F.max("active_ct").over(Window.partitionBy("cohort_day", "ch"))
     sized = counts.select(*offsets.columns, size.alias("cohort_size"), "active_ct")

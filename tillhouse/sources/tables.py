@@ -8,6 +8,7 @@ Nothing is overwritten or removed, so a failed write harms nobody and a running
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -25,8 +26,8 @@ MAX_FOLDERS_PER_PARTITION = 32
 BUCKET_BYTES = 128 << 20
 
 _WHOLE = "all"
-_LABEL_LENGTH = 100
-_UNSAFE_IN_LABEL = "[^A-Za-z0-9_-]"
+_PLAIN_LABEL = "[A-Za-z0-9_-]{1,100}"
+_NULL_LABEL = "no.value"
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         labels = version.folders if partitions is None else {_label(value) for value in partitions}
-        return self._scan(version, labels)
+        return self._scan(version, [folder for label in labels for folder in version.folders.get(label, [])])
 
     def declare(self, schema: StructType, **notes: Any) -> Table:
         """Start the table without rows, unless it exists."""
@@ -123,14 +124,14 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        """Add rows. A partition that has gathered many small folders is rewritten as one along the way."""
+        """Add rows. Where a partition has gathered many folders, the small ones are merged along the way."""
         base = self.version()
         if base.includes(batch):
             return self
-        crowded = {label for label, folders in base.folders.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
-        folders = {label: held for label, held in base.folders.items() if label not in crowded}
-        if crowded:
-            rows = rows.unionByName(self._scan(base, crowded))
+        folders = {label: self._worth_keeping(held) for label, held in base.folders.items()}
+        small = [folder for label, held in base.folders.items() for folder in held[len(folders[label]) :]]
+        if small:
+            rows = rows.unionByName(self._scan(base, small))
         for label, added in self._write(rows).items():
             folders[label] = folders.get(label, []) + added
         self._publish(base, rows.schema, folders, batch)
@@ -157,12 +158,20 @@ class Table:
         used = {folder.split("/")[1] for version in kept for held in version.folders.values() for folder in held}
         return [f"{self.path}/data/{name}" for name in self._files.folders(f"{self.path}/data") if name not in used]
 
-    def _scan(self, version: Version, labels: Iterable[str]) -> DataFrame:
+    def _worth_keeping(self, folders: list[str]) -> list[str]:
+        """All folders if they are few, else the oldest ones that are each larger than all after them."""
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return folders
+        sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+        first_small = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), None)
+        return folders[:first_small]
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/{folder}" for label in labels for folder in version.folders.get(label, [])]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._new_folder()
@@ -268,11 +277,14 @@ def _bucket(key: str, count: int) -> Column:
 
 
 def _label(value: Any) -> str:
-    """A partition value as a folder name. The value itself stays in the rows."""
-    text = "" if value is None else str(value)
-    return re.sub(_UNSAFE_IN_LABEL, "_", text)[:_LABEL_LENGTH] or "none"
+    """A partition value as a folder name: itself if that is safe, else its digest. The value stays in the rows."""
+    if value is None:
+        return _NULL_LABEL
+    text = str(value)
+    return text if re.fullmatch(_PLAIN_LABEL, text) else f"sha.{hashlib.sha256(text.encode()).hexdigest()}"
 
 
 def _label_column(name: str) -> Column:
-    text = F.substring(F.regexp_replace(F.col(name).cast("string"), _UNSAFE_IN_LABEL, "_"), 1, _LABEL_LENGTH)
-    return F.coalesce(F.nullif(text, F.lit("")), F.lit("none"))
+    text = F.col(name).cast("string")
+    plain = F.when(text.rlike(rf"\A{_PLAIN_LABEL}\z"), text)
+    return F.coalesce(plain, F.concat(F.lit("sha."), F.sha2(text, 256)), F.lit(_NULL_LABEL))

@@ -96,8 +96,10 @@ def sku_at_arrival_job(
                 **{name: integer(f"state.{name}") for name in ("category3_id", "spu_id", "tm_id")},
             }
         )
-        job.publish(enriched.select("seq", doc.encode(*LINE_WITH_SKU.names).alias("payload")), batch, LINES_WITH_SKU_TOPIC)
+        messages = enriched.select("seq", doc.encode(*LINE_WITH_SKU.names).alias("payload"))
+        job.publish(messages, batch, LINES_WITH_SKU_TOPIC)
         skus.update(edits.select("row_key"), lambda current: feed.merge_changes(current, edits, DEFAULT_KEY), batch)
 
     relevant = feed.feed_changes(job.messages(changes)).where(is_line | (F.col("source_table") == "sku_info"))
-    return job.for_each_batch("lines", relevant.select("seq", "source_table", "operate_type", "cells"), write, reuse=True)
+    decoded = relevant.select("seq", "source_table", "operate_type", "cells")
+    return job.for_each_batch("lines", decoded, write, reuse=True)

@@ -31,7 +31,7 @@ from tillhouse.sources.dimensions import current_dimensions
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.sources.topics import DELIVERY, open_topic
 from tillhouse.streaming import state
-from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, StreamJob, StreamOptions
+from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, SERVING, StreamJob, StreamOptions
 
 UNPAID_TABLE = "unpaid_orders"
 PROVINCE_WINDOWS_TABLE = "province_order_windows"
@@ -68,14 +68,16 @@ def order_wide_job(
     Ages are counted on ``as_of``, by default the day of processing. Order ids with very many rows are found
     in the input that waits at the first start; name others that are expected in ``hot_orders``.
     """
-    job = StreamJob(spark, "order_wide", output, progress, options)
+    job = StreamJob(spark, "order_wide", output, progress, options, hot_orders=sorted(hot_orders))
     line_topic, order_topic = _FactTopic(job, lines, ORDER_LINE), _FactTopic(job, orders, ORDER)
     plan = job.remember(
         "salts", lambda: state.plan_salts(line_topic.sample("order_id"), order_topic.sample("id"), hot_orders)
     )
+    added = facts.timed_lines(line_topic.stream("lines"), options.zone)
+    placed = facts.timed_orders(order_topic.stream("orders"), options.zone)
     left, right = state.salted(
-        job.release_after(facts.timed_lines(line_topic.stream("lines"), options.zone), "added_at", ORDER_DISORDER_MS),
-        job.release_after(facts.timed_orders(order_topic.stream("orders"), options.zone), "ordered_at", ORDER_DISORDER_MS),
+        job.release_after(added, "added_at", ORDER_DISORDER_MS),
+        job.release_after(placed, "ordered_at", ORDER_DISORDER_MS),
         "order_id",
         plan,
     )
@@ -103,7 +105,7 @@ def payment_wide_job(
     options: StreamOptions = BACKLOG,
 ) -> StreamJob:
     """Match payments to wide order lines placed up to thirty minutes earlier, and write the paid-line topic."""
-    job = StreamJob(spark, "payment_wide", output, progress, options)
+    job = StreamJob(spark, "payment_wide", output, progress, options, hot_orders=sorted(hot_orders))
     line_topic, payment_topic = _FactTopic(job, order_wide, ORDER_WIDE), _FactTopic(job, payments, PAYMENT)
     plan = job.remember(
         "salts", lambda: state.plan_salts(line_topic.sample("order_id"), payment_topic.sample("order_id"), hot_orders)
@@ -210,7 +212,10 @@ def daily_revenue_job(
         epoch_ms("create_time", options.zone).alias("paid_ms"),
     )
     new = state.first_arrivals(
-        sightings.dropna(subset="id"), [*group, "is_payment", "id"], amount=F.max("total_amount"), paid_ms=F.max("paid_ms")
+        sightings.dropna(subset="id"),
+        [*group, "is_payment", "id"],
+        amount=F.max("total_amount"),
+        paid_ms=F.max("paid_ms"),
     )
     is_payment = F.col("is_payment")
     additions = new.select(
@@ -236,7 +241,7 @@ def daily_revenue_job(
 
 def daily_revenue_table(spark: SparkSession, output: str) -> Table:
     """The serving table of :func:`daily_revenue_job`, empty until the first payment."""
-    return Table(spark, f"{output}/{DAILY_REVENUE_TABLE}", ["pay_day"]).declare(DAILY_REVENUE)
+    return Table(spark, f"{output}/{SERVING}/{DAILY_REVENUE_TABLE}", ["pay_day"]).declare(DAILY_REVENUE)
 
 
 class _FactTopic:
@@ -257,7 +262,8 @@ class _FactTopic:
         rows = self._typed(self._topic.stream(self._stored, self._job.options.batch_limit))
         if quarantine_as:
             is_valid = self._job.is_plausible(epoch_ms("create_time", self._job.options.zone))
-            rows = self._job.accept(rows.withColumn("reason", F.when(is_valid, None).otherwise("bad_time")), quarantine_as)
+            judged = rows.withColumn("reason", F.when(is_valid, None).otherwise("bad_time"))
+            rows = self._job.accept(judged, quarantine_as)
         return rows.select(*self._schema.names, DELIVERY)
 
     def _typed(self, rows: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ from tillhouse.sources.topics import FolderTopic, open_topic, publish
 
 EVENT_TIME = "event_time"
 
+# Where jobs keep their serving tables inside the output folder.
+SERVING = "serving"
+
 _YEAR_MS = 365 * DAY_MS
 # Spark treats times up to 1970 as late from the first batch on, so a backlog's clock runs this far ahead.
 _BACKLOG_SHIFT_MS = 2_000 * _YEAR_MS
@@ -181,7 +184,7 @@ class StreamJob:
         """An append-only table for reports: a folder, by default in the output, or ``<JDBC URL>#<table>``."""
         if location and location.startswith(JDBC_PREFIX):
             return DatabaseTable.at(self.spark, location)
-        return FolderTopic(self.spark, location or f"{self.output}/{name}")
+        return FolderTopic(self.spark, location or f"{self.output}/{SERVING}/{name}")
 
     def accept(self, rows: DataFrame, source: str) -> DataFrame:
         """The rows without a ``reason``. The others go to the topic ``quarantine_<job>_<source>``."""

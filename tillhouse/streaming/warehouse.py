@@ -20,7 +20,7 @@ from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.changes import routing_job
 from tillhouse.streaming.logs import split_job
 from tillhouse.streaming.orders import order_wide_job, payment_wide_job
-from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions, run_together
+from tillhouse.streaming.runtime import BACKLOG, SERVING, StreamJob, StreamOptions, run_together
 from tillhouse.streaming.traffic import bounce_job, unique_visit_job, visitor_stats_job
 
 
@@ -106,11 +106,15 @@ def warehouse_chain(
     return JobChain([[split, routing], [*details, order_wide], [*summary, payment_wide]])
 
 
-def output_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The rows that each topic, dimension and the visitor statistics of an output folder hold right now."""
-    root, store = BACKLOG.topic_root(output), DimensionStore(spark, f"{output}/{DIMENSION_STORE}")
-    held = [("serving", visits.VISITOR_STATS_TABLE, FolderTopic(spark, f"{output}/{visits.VISITOR_STATS_TABLE}"))]
-    held += [("topic", name, FolderTopic(spark, f"{root}/{name}")) for name in Files(spark).folders(root)]
-    held += [("dimension", name, store.table(name)) for name in store.names()]
-    labelled = (table.read().select(F.lit(kind), F.lit(name)).toDF("kind", "table_name") for kind, name, table in held)
-    return reduce(DataFrame.union, labelled).groupBy("kind", "table_name").agg(F.count("*").alias("row_ct"))
+def output_counts(chain: JobChain) -> DataFrame:
+    """What a chain's topics, dimensions and serving tables hold now, and what its jobs lately dropped as late."""
+    spark, output = chain.jobs[0].spark, chain.jobs[0].output
+    store = DimensionStore(spark, f"{output}/{DIMENSION_STORE}")
+    held = [("dimension", name, store.table(name)) for name in store.names()]
+    for kind, root in (("topic", BACKLOG.topic_root(output)), ("serving", f"{output}/{SERVING}")):
+        held += [(kind, name, FolderTopic(spark, f"{root}/{name}")) for name in Files(spark).folders(root)]
+
+    counts = [table.read().select(F.lit(kind), F.lit(name), F.lit(1)) for kind, name, table in held]
+    counts += [spark.range(1).select(F.lit("late"), F.lit(job.name), F.lit(job.late_rows())) for job in chain.jobs]
+    rows = reduce(DataFrame.union, counts).toDF("kind", "name", "row_ct")
+    return rows.groupBy("kind", "name").agg(F.sum("row_ct").alias("row_ct"))
