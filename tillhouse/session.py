@@ -27,6 +27,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows costs a read before every write. Turn it on to watch the size of state.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy device sends a few rows instead of all its views.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
