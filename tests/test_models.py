@@ -24,7 +24,7 @@ def squared_error(truth, guess):
 
 
 def test_bounce_scores_beat_the_channel_rate(spark, shop):
-    entries = ask(shop, "-- uses: views judged_views\nSELECT * FROM judged_views WHERE is_entry")
+    entries = ask(shop, "-- uses: views flagged_views\nSELECT * FROM flagged_views WHERE is_entry")
     entries = entries.to_pandas().fillna({"ch": "none"}).sort_values("seq")
     is_past = entries.visit_day < queries.HOLD_OUT_DAY
     past, later = entries[is_past], entries[~is_past]

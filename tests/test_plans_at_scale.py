@@ -58,7 +58,8 @@ def test_an_order_with_a_third_of_all_lines_is_split(shrunken_spark, plan_of):
     timed = {"create_time": F.format_string("2024-01-20 10:00:0%d", F.col("id") % 3)}
     orders = shrunken_spark.range(997).withColumns(timed)
     flagged = facts.with_paid_flag(facts.placed_orders(orders), orders.withColumn("order_id", F.col("id")))
-    sold = facts.sold_lines(flagged, with_hot_key(shrunken_spark, "order_id").withColumns(timed))
+    lines = facts.distinct_lines(with_hot_key(shrunken_spark, "order_id").withColumns(timed))
+    sold = facts.sold_lines(flagged, lines)
     assert len(sold.collect()) == 60_000
     assert "skew=true" in plan_of(sold)
 

@@ -135,6 +135,16 @@ def test_live_matches_see_current_dimensions_and_release_old_rows(spark, tmp_pat
     assert documents(job, "quarantine_order_wide_orders") == [{"id": 9, "create_time": "soon"}]
 
 
+@pytest.mark.parametrize(("by_day", "matched"), [(False, [2, 3]), (True, [1, 2])])
+def test_lines_match_within_five_seconds_or_by_calendar_day(spark, tmp_path, places, by_day, matched):
+    before_midnight = 14 * 3600 - 2
+    order_feed = Feed(tmp_path / "orders").deliver(order(1, before_midnight))
+    lines = (child(number, 1, before_midnight + gap) for number, gap in enumerate([-6, -5, 5, 6], 1))
+    line_feed = Feed(tmp_path / "lines").deliver(*lines)
+    job = orders.order_wide_job(spark, order_feed.path, line_feed.path, str(tmp_path), *places, by_day=by_day).run()
+    assert [row["detail_id"] for row in documents(job, "dwm_order_wide")] == matched
+
+
 def test_an_order_is_unpaid_only_after_its_deadline(spark, tmp_path, places):
     order_feed = Feed(tmp_path / "orders", ORDER).deliver(order(1, 0), order(2, 0), order(3, 1802))
     payment_feed = Feed(tmp_path / "payments", PAYMENT).deliver(child(1, 3, 1802))

@@ -50,6 +50,11 @@ def local_day(millis: Column | str, zone: str = SHOP_ZONE) -> Column:
     return F.date_from_unix_date(floor_divide(_in_range(millis) + offset, DAY_MS).cast("int"))
 
 
+def day_mark(millis: Column | str, zone: str = SHOP_ZONE) -> Column:
+    """One timestamp for all instants of a local day, for state and matches that go by whole days."""
+    return F.timestamp_millis(F.unix_date(local_day(millis, zone)).cast("long") * DAY_MS)
+
+
 def arrival_day(zone: str = SHOP_ZONE) -> Column:
     """The local calendar day on which a message was received."""
     return local_day(F.unix_millis("received_at"), zone)

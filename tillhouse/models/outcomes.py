@@ -27,7 +27,7 @@ def bounce_examples(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Each entry with whether it bounced (``outcome``) and what was known when it opened (``traits``)."""
     traits = F.struct(
         *(_category(name).alias(name) for name in ("ch", "page_id", "is_new", "vc")),
-        _part_of_day(F.hour(wall_clock("ts", zone))),
+        _part_of_day("ts", zone),
     )
     entries = visits.with_next_view(views).where("is_entry")
     return entries.select("seq", "ts", traits.alias("traits"), visits.is_bounce().alias("outcome"))
@@ -41,7 +41,7 @@ def payment_examples(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.round(F.log1p(F.greatest("total_amount", F.lit(0))), 1).alias("log_amount"),
         F.col("total_amount").isNull().alias("no_amount"),
         *(F.coalesce(F.col(name) > 0, F.lit(False)).alias(f"has_{name}") for name in extras),
-        _part_of_day(F.substring("create_time", 12, 2).try_cast("int")),
+        _part_of_day(F.unix_millis("ordered_at")),
     )
     return placed.select("order_id", "order_day", traits.alias("traits"), F.col("paid").alias("outcome"))
 
@@ -73,5 +73,5 @@ def _category(name: str) -> Column:
     return F.concat_ws("", F.col(name).isNull().cast("string"), F.col(name))
 
 
-def _part_of_day(hour: Column) -> Column:
-    return F.floor(hour / 6).cast("string").alias("part_of_day")
+def _part_of_day(millis: Column | str, zone: str = SHOP_ZONE) -> Column:
+    return F.floor(F.hour(wall_clock(millis, zone)) / 6).cast("string").alias("part_of_day")

@@ -109,7 +109,7 @@ def first_days(records: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     return claims.groupBy("mid").agg(local_day(F.min_by("ts", "seq"), zone).alias("first_day"))
 
 
-def judge_claims(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+def check_claims(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """The records that claim to be new, each with its device's row of ``known_days`` and a corrected flag."""
     claims = splittable_join(records.where(claims_new()), known_days, "mid")
     is_true = local_day("ts", zone).eqNullSafe(F.col("first_day"))
@@ -122,11 +122,11 @@ def repair_flags(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZON
     ``known_days`` must hold every claiming device. Only claims are joined; other records pass untouched. A
     ``payload`` column is repaired along with the flag and keeps all its other fields.
     """
-    judged = judge_claims(records, known_days, zone).select(*records.columns)
+    checked = check_claims(records, known_days, zone).select(*records.columns)
     if "payload" in records.columns:
         repaired = F.when(F.col("is_new") == RETURNING, _as_returning("payload")).otherwise(F.col("payload"))
-        judged = judged.withColumn("payload", repaired)
-    return records.where(~claims_new()).unionByName(judged)
+        checked = checked.withColumn("payload", repaired)
+    return records.where(~claims_new()).unionByName(checked)
 
 
 def split_log(records: DataFrame) -> DataFrame:

@@ -75,18 +75,18 @@ def timed_payments(payments: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order once however often it was delivered, with its time and only the columns asked for."""
-    return timed_orders(orders.select("id", "create_time", *columns).distinct())
+    return timed_orders(orders).select("order_id", "ordered_at", *columns).distinct()
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Each line once, with its order's id, its time and only the columns asked for."""
-    return timed_lines(lines.select("id", "order_id", "create_time", *columns).distinct())
+    return timed_lines(lines).select("detail_id", "order_id", "added_at", *columns).distinct()
 
 
 def placed_orders(orders: DataFrame, *columns: str) -> DataFrame:
     """Each order that has a valid time, once, with its ``order_day``."""
     placed = distinct_orders(orders, *columns).where(F.col("ordered_at").isNotNull())
-    return placed.withColumn("order_day", created_on())
+    return placed.withColumn("order_day", local_day(F.unix_millis("ordered_at")))
 
 
 def line_is_on_time(tolerance_s: int = LINE_TOLERANCE_S) -> Column:
@@ -111,9 +111,9 @@ def match_in_time(
     return left.join(right.withColumnsRenamed(renamed), [*equal, on_time], how).drop(*renamed.values())
 
 
-def sold_lines(orders: DataFrame, lines: DataFrame, *line_columns: str) -> DataFrame:
-    """Each line once, with its row of the already distinct and timed ``orders``, if it is on time."""
-    return splittable_join(distinct_lines(lines, *line_columns), orders, "order_id").where(line_is_on_time())
+def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct, timed ``lines`` that are on time, each with its row of the distinct, timed ``orders``."""
+    return splittable_join(lines, orders, "order_id").where(line_is_on_time())
 
 
 def with_paid_flag(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -197,13 +197,12 @@ def widen_payments(payments: DataFrame, order_wide: DataFrame) -> DataFrame:
     return as_payment_wide(match_in_time(payable_lines(order_wide), timed_payments(payments), payment_is_on_time()))
 
 
-def fill_gaps(rows: DataFrame, versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Fill null ``columns`` from the row of ``versions`` with the same key, adding the fills to ``filled_ct``."""
+def fill_gaps(rows: DataFrame, versions: DataFrame, key: str, columns: Sequence[str], count: str) -> DataFrame:
+    """Fill null ``columns`` from the row of ``versions`` with the same key, counting the fills in ``count``."""
     other = versions.select(key, F.struct(*columns).alias("_other"))
-    fills = [(F.col(name).isNull() & F.col("_other")[name].isNotNull()).cast("int") for name in columns]
-    before = F.col("filled_ct") if "filled_ct" in rows.columns else F.lit(0)
+    fills = sum((F.col(name).isNull() & F.col("_other")[name].isNotNull()).cast("int") for name in columns)
     filled = {name: F.coalesce(name, F.col("_other")[name]) for name in columns}
-    return rows.join(other, key, "left").withColumns(filled | {"filled_ct": sum(fills, before)}).drop("_other")
+    return rows.join(other, key, "left").withColumns(filled | {count: fills}).drop("_other")
 
 
 def _date_and_hour() -> dict[str, Column]:

@@ -1,2 +1,2 @@
--- uses: views judged_views
-SELECT seq, mid, ts, page_id, vc, ch, ar, is_new FROM judged_views WHERE is_bounce
+-- uses: views flagged_views
+SELECT seq, mid, ts, page_id, vc, ch, ar, is_new FROM flagged_views WHERE is_bounce

@@ -1,2 +1,2 @@
--- uses: views judged_views
-SELECT mid, visit_day, seq, ts, vc, ch, ar, is_new, page_id FROM judged_views WHERE is_unique_visit
+-- uses: views flagged_views
+SELECT mid, visit_day, seq, ts, vc, ch, ar, is_new, page_id FROM flagged_views WHERE is_unique_visit

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import documents as doc
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
-from tillhouse.operators.logs import judge_claims, log_records
+from tillhouse.operators.logs import check_claims, log_records
 from tillhouse.plans import changes, logs, orders, traffic
 from tillhouse.plans.warehouse import TRADE_JOBS, Warehouse, rebuild_warehouse
 from tillhouse.session import in_parallel, scratch_folder
@@ -36,9 +36,9 @@ def raw_log_to_visitor_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_visitor_repair_with_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log's claims to be new, judged against first days restored from the stored page topic."""
+    """The raw log's claims to be new, checked against first days restored from the stored page topic."""
     first_days = logs.rebuild_first_days(spark, folder, _output(spark)).read()
-    claims = judge_claims(log_records(Dataset(spark, folder)["ods_base_log"]), first_days)
+    claims = check_claims(log_records(Dataset(spark, folder)["ods_base_log"]), first_days)
     return claims.select("seq", "mid", "ts", "first_day", "from_history", "is_new")
 
 

@@ -9,7 +9,7 @@ WITH arrived AS (
         WHERE has_page AND NOT is_start
     )
 ),
-judged AS (
+checked AS (
     SELECT *,
            arrival = min(arrival) FILTER (is_entry) OVER (PARTITION BY mid, visit_day) AS is_unique_visit,
            is_entry AND coalesce(lead(ts) OVER (PARTITION BY mid ORDER BY ts, arrival) - ts >= 10000, true) AS is_bounce
@@ -18,5 +18,5 @@ judged AS (
 SELECT visit_day, ch, count(*) AS pv_ct, count(*) FILTER (is_entry) AS sv_ct,
        count(*) FILTER (is_unique_visit) AS uv_ct, count(*) FILTER (is_bounce) AS uj_ct,
        CAST(coalesce(sum(during_time), 0) AS BIGINT) AS dur_sum
-FROM judged
+FROM checked
 GROUP BY visit_day, ch

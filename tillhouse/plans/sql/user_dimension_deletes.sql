@@ -1,6 +1,7 @@
 -- uses: routed
 WITH steps AS (
-    SELECT id, CAST(NULL AS BIGINT) AS seq, 'insert' AS operate_type, map {'birthday': birthday, 'gender': gender} AS cells
+    SELECT id, CAST(NULL AS BIGINT) AS seq, 'insert' AS operate_type,
+           map {'birthday': birthday, 'gender': gender} AS cells
     FROM dim_user_info
     UNION ALL
     SELECT sent_cells['id'], seq, operate_type, cells

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,21 +35,23 @@ _LINE_FIELDS = ("sku_id", "sku_name", "order_price", "sku_num")
 
 def product_days(views: DataFrame, orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Displays, page views, orders and paid amount of each SKU on each day."""
-    day, one = local_day("ts").alias("stat_day"), F.lit(1)
-    shown = views.select(day, F.explode("displays.item").alias("sku_id"), one.alias("display_ct"))
-    opened = views.where(is_item_view()).select(day, F.col("item").alias("sku_id"), one.alias("view_ct"))
-
-    sold = facts.sold_lines(
-        facts.with_paid_flag(facts.placed_orders(orders), payments), lines, "sku_id", "sku_num", "split_total_amount"
+    # A view's own product comes first and its displays follow, so one pass over the views counts both.
+    products = F.concat(F.array(F.when(is_item_view(), F.col("item"))), F.coalesce("displays.item", F.array()))
+    mentions = views.select(local_day("ts").alias("stat_day"), F.posexplode(products).alias("index", "sku_id"))
+    seen = mentions.groupBy("stat_day", "sku_id").agg(
+        F.count_if(F.col("index") > 0).alias("display_ct"), F.count_if(F.col("index") == 0).alias("view_ct")
     )
+
+    placed = facts.with_paid_flag(facts.placed_orders(orders), payments)
+    sold = facts.sold_lines(placed, facts.distinct_lines(lines, "sku_id", "sku_num", "split_total_amount"))
     sales = sold.groupBy(F.col("order_day").alias("stat_day"), F.col("sku_id").cast("string").alias("sku_id")).agg(
         F.count_distinct("order_id").alias("order_ct"),
         F.sum("sku_num").alias("units"),
         F.sum("split_total_amount").alias("order_amount"),
         F.sum(F.when(F.col("paid"), F.col("split_total_amount"))).alias("paid_amount"),
     )
-    events = shown.unionByName(opened, allowMissingColumns=True).unionByName(sales, allowMissingColumns=True)
-    return events.dropna(subset="sku_id").groupBy("stat_day", "sku_id").agg(
+    both = seen.unionByName(sales, allowMissingColumns=True).where(F.col("sku_id").isNotNull())
+    return both.groupBy("stat_day", "sku_id").agg(
         *(total(name).alias(name) for name in ("display_ct", "view_ct", "order_ct", "units")),
         *(money_total(name).alias(name) for name in ("order_amount", "paid_amount")),
     )
@@ -59,7 +62,7 @@ def revenue_by_brand_and_category(
 ) -> DataFrame:
     """Paid revenue per category and brand, per each alone and overall, counting a line once however often paid."""
     paid = facts.with_paid_flag(facts.placed_orders(orders), payments).where("paid")
-    sold = facts.sold_lines(paid, lines, "sku_id", "split_total_amount")
+    sold = facts.sold_lines(paid, facts.distinct_lines(lines, "sku_id", "split_total_amount"))
     ids = {name: integer(name) for name in ("category3_id", "tm_id")}
     grain = F.lit(["both", "category", "brand", "all"])[F.grouping_id().cast("int")]
     totals = look_up(sold, dimensions["dim_sku_info"], "sku_id", **ids).cube(*ids).agg(
@@ -74,7 +77,8 @@ def revenue_by_brand_and_category(
 
 def best_sellers(orders: DataFrame, lines: DataFrame, skus: DataFrame, places: int = 5) -> DataFrame:
     """The SKUs with the highest sold amount in each category on each day."""
-    sold = facts.sold_lines(facts.placed_orders(orders), lines, "sku_id", "sku_num", "split_total_amount")
+    each_line = facts.distinct_lines(lines, "sku_id", "sku_num", "split_total_amount")
+    sold = facts.sold_lines(facts.placed_orders(orders), each_line)
     totals = sold.groupBy("order_day", "sku_id").agg(
         total("sku_num").alias("units"), money_total("split_total_amount").alias("amount")
     )
@@ -164,7 +168,8 @@ def freight_shares(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     The running share is rounded rather than each line's, so the shares add up to the fee exactly.
     """
-    sold = facts.sold_lines(facts.placed_orders(orders, "feight_fee"), lines, "split_total_amount")
+    each_line = facts.distinct_lines(lines, "split_total_amount")
+    sold = facts.sold_lines(facts.placed_orders(orders, "feight_fee"), each_line)
     weight = _cents(F.greatest("split_total_amount", F.lit(0)))
     weighed = materialize(sold.select("detail_id", "order_id", "feight_fee", weight.alias("weight")))
     walked = along(
@@ -197,11 +202,16 @@ def completed_lines(orders: DataFrame, lines: DataFrame, changes: DataFrame) ->
     versions = updates.groupBy("source_table", feed.cell("id", LONG).alias("id")).agg(last)
     versions = materialize(versions.select("source_table", "id", "last.*"))
 
-    rows = facts.sold_lines(facts.placed_orders(orders, *_ORDER_FIELDS), lines, *_LINE_FIELDS)
-    for table, key, columns in (("order_info", "order_id", _ORDER_FIELDS), ("order_detail", "detail_id", _LINE_FIELDS)):
+    def filled(rows: DataFrame, table: str, key: str, columns: Sequence[str]) -> DataFrame:
         own = versions.where(F.col("source_table") == table).withColumnRenamed("id", key)
-        rows = facts.fill_gaps(rows, own, key, columns)
-    return rows.select("detail_id", "order_id", *_ORDER_FIELDS, *_LINE_FIELDS, "filled_ct")
+        return facts.fill_gaps(rows, own, key, columns, count=f"{table}_fills")
+
+    sold = facts.sold_lines(
+        filled(facts.placed_orders(orders, *_ORDER_FIELDS), "order_info", "order_id", _ORDER_FIELDS),
+        filled(facts.distinct_lines(lines, *_LINE_FIELDS), "order_detail", "detail_id", _LINE_FIELDS),
+    )
+    filled_ct = (F.col("order_info_fills") + F.col("order_detail_fills")).alias("filled_ct")
+    return sold.select("detail_id", "order_id", *_ORDER_FIELDS, *_LINE_FIELDS, filled_ct)
 
 
 def newest_alike(lines: DataFrame, skus: DataFrame) -> DataFrame:

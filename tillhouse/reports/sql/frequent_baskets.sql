@@ -1,4 +1,6 @@
-WITH items AS (SELECT DISTINCT order_id, sku_id FROM dwd_order_detail WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+WITH items AS (
+    SELECT DISTINCT order_id, sku_id FROM dwd_order_detail WHERE order_id IS NOT NULL AND sku_id IS NOT NULL
+),
 twos AS (
     SELECT order_id, [a.sku_id, b.sku_id] AS bundle FROM items a JOIN items b USING (order_id)
     WHERE b.sku_id > a.sku_id

@@ -1,5 +1,6 @@
 -- uses: views sold_lines
-SELECT stat_day, sku_id, count(is_display) AS display_ct, count(is_view) AS view_ct, count(DISTINCT order_id) AS order_ct,
+SELECT stat_day, sku_id, count(is_display) AS display_ct, count(is_view) AS view_ct,
+       count(DISTINCT order_id) AS order_ct,
        CAST(coalesce(sum(sku_num), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(split_total_amount), 0) AS DECIMAL(26, 2)) AS order_amount,
        CAST(coalesce(sum(split_total_amount) FILTER (paid), 0) AS DECIMAL(26, 2)) AS paid_amount

@@ -1,5 +1,7 @@
 -- uses: views
-WITH counts AS (SELECT ch, time_bucket(INTERVAL 10 MINUTE, local_time) AS opens, count(*) AS pv_ct FROM views GROUP BY ALL),
+WITH counts AS (
+    SELECT ch, time_bucket(INTERVAL 10 MINUTE, local_time) AS opens, count(*) AS pv_ct FROM views GROUP BY ALL
+),
 slots AS (
     SELECT ch, unnest((SELECT list(DISTINCT visit_day) FROM views)) + time_of_day AS opens, 0 AS pv_ct
     FROM (SELECT DISTINCT ch, CAST(opens AS TIME) AS time_of_day FROM counts)

@@ -261,7 +261,7 @@ class KeyedTable:
             self._grow(hit[0])
 
     def _grow(self, bucket: int) -> None:
-        """Spread the table over more buckets once they have outgrown their size, judging by one of them."""
+        """Spread the table over more buckets once they have outgrown their size, going by one of them."""
         if self.table.size(bucket) >= 2 * self.bucket_bytes:
             notes = self.table.version().notes
             whole = sum(self.table.size(number) for number in range(notes["buckets"]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import documents as doc
-from tillhouse.functions.localtime import SECOND_MS, epoch_ms, time_text, window_bounds, window_start
+from tillhouse.functions.localtime import SECOND_MS, day_mark, epoch_ms, time_text, window_bounds, window_start
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
 from tillhouse.operators.joins import look_up
@@ -61,20 +61,25 @@ def order_wide_job(
     progress: str,
     as_of: dt.date | None = None,
     hot_orders: Sequence[int] = (),
+    by_day: bool = False,
     options: StreamOptions = BACKLOG,
 ) -> StreamJob:
     """Match orders and lines at most five seconds apart and enrich them from the dimensions as they stand.
 
     Ages are counted on ``as_of``, by default the day of processing. Order ids with very many rows are found
-    in the input that waits at the first start; name others that are expected in ``hot_orders``.
+    in the input that waits at the first start; name others that are expected in ``hot_orders``. With
+    ``by_day``, a line matches its order at any time of the same calendar day instead.
     """
-    job = StreamJob(spark, "order_wide", output, progress, options, hot_orders=sorted(hot_orders))
+    job = StreamJob(spark, "order_wide", output, progress, options, hot_orders=sorted(hot_orders), by_day=by_day)
     line_topic, order_topic = _FactTopic(job, lines, ORDER_LINE), _FactTopic(job, orders, ORDER)
     plan = job.remember(
         "salts", lambda: state.plan_salts(line_topic.sample("order_id"), order_topic.sample("id"), hot_orders)
     )
     added = facts.timed_lines(line_topic.stream("lines"), options.zone)
     placed = facts.timed_orders(order_topic.stream("orders"), options.zone)
+    if by_day:
+        added = added.withColumn("added_at", day_mark(F.unix_millis("added_at"), options.zone))
+        placed = placed.withColumn("ordered_at", day_mark(F.unix_millis("ordered_at"), options.zone))
     left, right = state.salted(
         job.release_after(added, "added_at", ORDER_DISORDER_MS),
         job.release_after(placed, "ordered_at", ORDER_DISORDER_MS),
@@ -262,8 +267,8 @@ class _FactTopic:
         rows = self._typed(self._topic.stream(self._stored, self._job.options.batch_limit))
         if quarantine_as:
             is_valid = self._job.is_plausible(epoch_ms("create_time", self._job.options.zone))
-            judged = rows.withColumn("reason", F.when(is_valid, None).otherwise("bad_time"))
-            rows = self._job.accept(judged, quarantine_as)
+            checked = rows.withColumn("reason", F.when(is_valid, None).otherwise("bad_time"))
+            rows = self._job.accept(checked, quarantine_as)
         return rows.select(*self._schema.names, DELIVERY)
 
     def _typed(self, rows: DataFrame) -> DataFrame:

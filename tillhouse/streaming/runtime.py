@@ -49,7 +49,7 @@ class StreamOptions:
 
     live: drop late rows and release state as time passes, instead of working off a backlog.
     trigger_seconds: keep running with a batch this often, instead of stopping when nothing waits.
-    batch_limit: the most files, or Kafka messages, to take from an input per batch.
+    batch_limit: the most Kafka messages or files per batch; files go oldest first and must be in seq order.
     close: let the end of a backlog close all windows; turn this off to add more input later.
     quarantine: keep the rows that a job on a detail topic cannot use; one job per topic is enough.
     zone: the time zone of days and time texts.

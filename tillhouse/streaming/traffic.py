@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.localtime import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, local_day, window_bounds
+from tillhouse.functions.localtime import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_mark, window_bounds
 from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
 from tillhouse.operators.joins import top_per_group
@@ -44,8 +44,8 @@ def unique_visit_job(
     When live, a visit is remembered until a full day has passed after its own; older entries are late.
     """
     job = StreamJob(spark, "unique_visits", output, progress, options)
-    day = F.timestamp_millis(F.unix_date(local_day("ts", options.zone)).cast("long") * DAY_MS)
-    entries = _views(job, pages).where("is_entry").select("mid", day.alias("day"), "seq", "payload")
+    day = day_mark("ts", options.zone).alias("day")
+    entries = _views(job, pages).where("is_entry").select("mid", day, "seq", "payload")
     firsts = first_arrivals(
         job.release_after(entries, "day", DAY_MS), ["mid", "day"], seq=F.min("seq"), payload=F.min_by("payload", "seq")
     )

@@ -1,5 +1,5 @@
 -- Builds on whichever "views" is in scope.
-judged_views AS (
+flagged_views AS (
     SELECT *,
            lead(ts) OVER device - ts AS gap_ms,
            is_entry AND coalesce(lead(ts) OVER device - ts >= 10000, true) AS is_bounce,
