@@ -163,13 +163,13 @@ def test_salting_spreads_a_hot_key_and_keeps_every_pair_once(spark):
         keys = F.lit([key for key, count in counts.items() for _ in range(count)])
         return spark.range(1).select(F.posexplode(keys).alias(DELIVERY, "key")).withColumn("row", F.col(DELIVERY))
 
-    left, right = side({1: 150, 2: 3, 3: 1}), side({1: 120, 2: 2, 4: 1})
+    left, right = side({1: 30, 2: 3, 3: 1}), side({1: 24, 2: 2, 4: 1})
     plan = state.plan_salts(left.select("key"), right.select("key"))
     assert plan == [[1, 2, 2]]
     salted_left, salted_right = state.salted(left, right.withColumnRenamed("row", "other"), "key", plan)
     pairs = salted_left.join(salted_right, ["key", state.SALT])
-    assert pairs.count() == pairs.select("row", "other").distinct().count() == 150 * 120 + 3 * 2
-    assert tuples(pairs.where("key = 1").groupBy(state.SALT).count(), "count") == [(150 * 120 // 4,)] * 4
+    assert pairs.count() == pairs.select("row", "other").distinct().count() == 30 * 24 + 3 * 2
+    assert tuples(pairs.where("key = 1").groupBy(state.SALT).count(), "count") == [(30 * 24 // 4,)] * 4
 
 
 def test_rule_edits_apply_to_a_running_job_from_then_on(spark, tmp_path, places):

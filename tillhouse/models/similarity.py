@@ -1,6 +1,6 @@
 """Product vectors learned from the order in which products are viewed, and each product's nearest neighbours.
 
-A product's vector is a random projection of the products seen one and two steps away from it (Chen and others,
+A product's vector is a random projection of the products seen two and three steps away from it (Chen and others,
 "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). That takes two joins, and no
 machine ever holds the whole catalogue.
 """
@@ -18,6 +18,7 @@ from tillhouse.session import materialize
 DIMENSIONS = 64
 # Neighbours are searched among a product's strongest links and the strongest links of those.
 SEARCH_WIDTH = 12
+COMPARED_PER_PLACE = 4
 
 
 def item_links(views: DataFrame) -> DataFrame:
@@ -33,36 +34,48 @@ def item_links(views: DataFrame) -> DataFrame:
 
 def item_vectors(links: DataFrame) -> DataFrame:
     """A ``vector`` of length 1 for each linked product."""
-    signs = [F.bit_get(F.xxhash64("other"), F.lit(bit)) * 2.0 - 1 for bit in range(DIMENSIONS)]
-    near = materialize(_weighted_direction(links, signs))
-    carried = links.join(near.withColumnRenamed("item", "other"), "other")
-    far = _weighted_direction(carried, [F.col("vector")[index] for index in range(DIMENSIONS)])
-    both = near.join(far.withColumnRenamed("vector", "far"), "item")
+
+    def one_step_further(vectors: DataFrame) -> DataFrame:
+        carried = links.join(vectors.withColumnRenamed("item", "other"), "other")
+        return _weighted_direction(carried, [f"vector[{index}]" for index in range(DIMENSIONS)])
+
+    signs = [f"(bit_get(code, {bit}) * 2 - 1)" for bit in range(DIMENSIONS)]
+    adjacent = materialize(_weighted_direction(links.withColumn("code", F.xxhash64("other")), signs))
+    near = materialize(one_step_further(adjacent))
+    both = near.join(one_step_further(near).withColumnRenamed("vector", "far"), "item")
     return _normalised(both.select("item", F.zip_with("vector", "far", lambda a, b: a + b).alias("vector")))
 
 
 def nearest_items(links: DataFrame, vectors: DataFrame, places: int = 10) -> DataFrame:
-    """Each product's most similar products by cosine, found by an approximate search along the links."""
-    strong = top_per_group(links, ["item"], [F.desc("weight"), "other"], SEARCH_WIDTH).select("item", "other")
-    onward = splittable_join(strong.toDF("item", "via"), strong.toDF("via", "other"), "via").select("item", "other")
-    candidates = strong.union(onward).where(F.col("item") != F.col("other")).distinct()
+    """Each product's most similar products by cosine.
+
+    The search is approximate: it compares a product with those that its strongest paths of one or two links
+    lead to, which is where similar vectors come from.
+    """
+    strong = top_per_group(links, ["item"], [F.desc("weight"), "other"], SEARCH_WIDTH).drop("place")
+    onward = splittable_join(strong.toDF("item", "via", "first"), strong.toDF("via", "other", "second"), "via")
+    paths = strong.union(onward.select("item", "other", F.col("first") * F.col("second")))
+    reached = paths.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.max("weight").alias("weight"))
+    candidates = top_per_group(reached, ["item"], [F.desc("weight"), "other"], COMPARED_PER_PLACE * places)
     paired = candidates.join(vectors, "item").join(vectors.toDF("other", "other_vector"), "other")
     scored = paired.select(
-        "item", F.col("other").alias("similar_item"), F.round(_dot("vector", "other_vector"), 9).alias("similarity")
+        "item", F.col("other").alias("similar_item"), F.round(_dot("vector", "other_vector"), 6).alias("similarity")
     )
     nearest = top_per_group(scored, ["item"], [F.desc("similarity"), "similar_item"], places)
     return nearest.select("item", "place", "similar_item", "similarity")
 
 
-def _weighted_direction(links: DataFrame, components: list[Column]) -> DataFrame:
-    sums = (F.sum(F.col("weight") * component) for component in components)
-    return _normalised(links.groupBy("item").agg(F.array(*sums).alias("vector")))
+def _weighted_direction(links: DataFrame, components: list[str]) -> DataFrame:
+    sums = ", ".join(f"sum(weight * {component})" for component in components)
+    return _normalised(links.groupBy("item").agg(F.expr(f"array({sums}) AS vector")))
 
 
 def _normalised(vectors: DataFrame) -> DataFrame:
-    measured = vectors.withColumn("length", F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-12)))
-    return measured.select("item", F.transform("vector", lambda value: value / F.col("length")).alias("vector"))
+    lengths = F.array_repeat(F.greatest(F.sqrt(_dot("vector", "vector")), F.lit(1e-12)), DIMENSIONS)
+    scaled = F.zip_with("vector", lengths, lambda value, length: (value / length).cast("float"))
+    return vectors.select("item", scaled.alias("vector"))
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda so_far, value: so_far + value)
+    """Written out term by term, because Spark compiles that and would interpret a loop over the arrays."""
+    return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(DIMENSIONS))).cast("double")

@@ -81,13 +81,15 @@ def record_views(records: DataFrame) -> DataFrame:
 
 def flatten_pages(page_log: DataFrame) -> DataFrame:
     """Typed page rows in the flat columns of decoded records, with the whole row as JSON in ``payload``."""
+    # Naming one field lets Spark read only that field to tell whether there is a page, instead of all of them.
+    has_page = F.col("page").isNotNull() | F.col("page.last_page_id").isNotNull()
     flat = page_log.select(
         "seq",
         "common.*",
         "page.*",
         "displays",
         "ts",
-        F.col("page").isNotNull().alias("has_page"),
+        has_page.alias("has_page"),
         doc.encode("common", "page", "displays", "ts").alias("payload"),
     )
     return flat.withColumn("is_entry", _is_entry())

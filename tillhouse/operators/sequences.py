@@ -28,7 +28,7 @@ NEXT = "next"
 
 # Session setting: keys with fewer rows than this are never cut.
 MIN_CHUNK_ROWS_SETTING = "spark.tillhouse.minChunkRows"
-MIN_CHUNK_ROWS = 25_000
+MIN_CHUNK_ROWS = 2_000
 
 CHUNKS_PER_PARTITION = 4
 # Together these bound the collected sample and the broadcast chunk totals, whatever the size of the input.
@@ -132,7 +132,7 @@ class _Cuts:
         self._key = F.xxhash64(key) if key else F.lit(0).cast("long")
         self._place = F.struct(self._key.alias("_key"), *order)
         located = rows.select(self._key.alias("_key"), *order)
-        self._kind = ArrayType(located.schema)
+        self._kind = ArrayType(located.schema.toNullable())
         self.places = _choose_cuts(located)
 
     def is_cut_key(self) -> Column:
@@ -143,12 +143,13 @@ class _Cuts:
 
         This is a binary search with one projection per level, which keeps it inside generated code.
         """
-        rows, is_cut_key = rows.withColumn(CHUNK, F.lit(0)), self.is_cut_key()
+        place = F.when(self.is_cut_key(), self._place.cast(self._kind.elementType))
+        rows = rows.withColumns({CHUNK: F.lit(0), "_place": place})
         for level in reversed(range(len(self.places).bit_length())):
             middles = self._array(self.places[2**level - 1 :: 2 ** (level + 1)])
-            is_beyond = is_cut_key & (F.get(middles, CHUNK) <= self._place)
+            is_beyond = F.get(middles, CHUNK) <= F.col("_place")
             rows = rows.withColumn(CHUNK, 2 * F.col(CHUNK) + F.when(is_beyond, 1).otherwise(0))
-        return rows
+        return rows.drop("_place")
 
     def starts_chunk(self) -> Column:
         """Whether a row is the one at which its chunk was cut off."""

@@ -256,7 +256,7 @@ class KeyedTable:
         if count > 1:
             hit = [row[0] for row in keys.select(_bucket(keys.columns[0], count)).distinct().collect()]
         rows = change(self.table.read(hit).drop(self._BUCKET))
-        self.table.replace_partitions(rows.withColumn(self._BUCKET, _bucket(key, count)), hit, batch)
+        self._writer(len(hit)).replace_partitions(rows.withColumn(self._BUCKET, _bucket(key, count)), hit, batch)
         if hit:
             self._grow(hit[0])
 
@@ -269,7 +269,11 @@ class KeyedTable:
                 self._rebucket(self.read(), notes["key"], whole // self.bucket_bytes)
 
     def _rebucket(self, rows: DataFrame, key: str, count: int, **notes: Any) -> None:
-        self.table.replace(rows.withColumn(self._BUCKET, _bucket(key, count)), key=key, buckets=count, **notes)
+        self._writer(count).replace(rows.withColumn(self._BUCKET, _bucket(key, count)), key=key, buckets=count, **notes)
+
+    def _writer(self, buckets: int) -> Table:
+        """Rows that all go to one bucket need no shuffle."""
+        return Table(self.table.spark, self.table.path, [self._BUCKET], regroup=buckets > 1)
 
 
 def _bucket(key: str, count: int) -> Column:

@@ -16,8 +16,9 @@ from tillhouse.sources.topics import DELIVERY
 SALT = "salt"
 
 # A join key is split once one side has about this many rows of it.
-ROWS_PER_SALT = 20_000
-SALT_SAMPLE_FRACTION = 100 / ROWS_PER_SALT
+ROWS_PER_SALT = 2_000
+SALT_SAMPLE_FRACTION = 0.01
+SALTS_PER_PARTITION = 2
 # Any key beyond the largest ones has under a thousandth of the rows; it is joined whole.
 MAX_SALTED_KEYS = 1_000
 
@@ -51,20 +52,22 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def plan_salts(left_sample: DataFrame, right_sample: DataFrame, known_hot: Sequence[int] = ()) -> SaltPlan:
-    """Choose the keys of a stream join to split, from one-column samples at ``SALT_SAMPLE_FRACTION``."""
-    most = shuffle_partitions(left_sample.sparkSession)
+    """Choose the keys of a stream join to split, from one-column samples at ``SALT_SAMPLE_FRACTION``.
+
+    Keys in ``known_hot`` that the samples say nothing about are split evenly on both sides.
+    """
+    most = SALTS_PER_PARTITION * shuffle_partitions(left_sample.sparkSession)
     per_salt = ROWS_PER_SALT * SALT_SAMPLE_FRACTION
     sides = left_sample.toDF("key").withColumn("is_left", F.lit(True))
     sides = sides.union(right_sample.withColumn("is_left", F.lit(False))).dropna()
     counts = sides.groupBy("key").agg(F.count_if("is_left").alias("lefts"), F.count("*").alias("rows"))
     hot = counts.where(F.col("rows") > per_salt).orderBy(F.desc("rows"), "key").take(MAX_SALTED_KEYS)
 
-    def parts(sampled: int, limit: int) -> int:
-        return max(1, min(math.ceil(sampled / per_salt), limit))
+    def parts(sampled: int) -> int:
+        return max(1, min(math.ceil(sampled / per_salt), most))
 
-    plan = {key: (most, 1) for key in known_hot}
-    for row in hot:
-        plan[row.key] = (parts(row.lefts, most), parts(row.rows - row.lefts, most))
+    plan = {row.key: (parts(row.lefts), parts(row.rows - row.lefts)) for row in hot}
+    plan |= {key: (math.isqrt(most), math.isqrt(most)) for key in known_hot if key not in plan}
     return [[key, *split] for key, split in plan.items()]
 
 
