@@ -9,8 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import DAY_S, ask, counted, frame, numbered, order, tuples, view, write_shop
-from tillhouse.models import forecast, queries
+from tests.support import DAY_S, ask, child, counted, frame, numbered, order, tuples, view, write_shop
+from tillhouse.models import forecast, jobs, queries
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
 
 
@@ -48,6 +48,18 @@ def test_without_history_every_order_gets_an_even_chance(spark, tmp_path):
     assert tuples(queries.payment_prediction(spark, folder)) == [(1, False, pytest.approx(0.5))]
 
 
+def test_a_stored_model_is_used_without_fitting_again(spark, tmp_path):
+    past, new = [order(number, 0) for number in range(20)], [order(99, 7 * DAY_S)]
+    unpaid = write_shop(tmp_path / "unpaid", dwd_order_info=past + new)
+    payments = [child(number, number, 1) for number in range(20)]
+    paid = write_shop(tmp_path / "paid", dwd_order_info=past + new, dwd_payment_info=payments)
+    first, second = (
+        jobs.score_payments(spark, source, str(tmp_path), queries.HOLD_OUT_DAY).read().first().score
+        for source in (unpaid, paid)
+    )
+    assert first == second < 0.2
+
+
 def test_segments_are_tighter_than_groups_cut_by_amount(spark, shop):
     buyers = queries.buyer_segments(spark, shop).toPandas().sort_values(["amount", "user_id"])
     points = np.c_[np.log(buyers.order_ct), np.log1p(buyers.amount.astype(float).clip(0)), buyers.recency_days]

@@ -120,10 +120,15 @@ def test_a_finished_backlog_refuses_more_input_and_other_settings(spark, tmp_pat
         traffic.page_count_job(spark, pages.path, *places, window_ms=5000)
 
 
+def test_a_mistyped_input_is_an_error_and_not_an_empty_topic(spark, tmp_path, places):
+    with pytest.raises(FileNotFoundError, match="no topic"):
+        traffic.bounce_job(spark, str(tmp_path / "pagse"), *places)
+
+
 def test_live_matches_see_current_dimensions_and_release_old_rows(spark, tmp_path, places):
     order_feed = Feed(tmp_path / "orders", ORDER).deliver(order(1, 0, user_id=7), {"id": 9, "create_time": "soon"})
     line_feed = Feed(tmp_path / "lines", ORDER_LINE).deliver(child(10, 1, 5))
-    store = DimensionStore(spark, str(tmp_path / "dimensions"))
+    store = DimensionStore(spark, str(tmp_path))
     job = orders.order_wide_job(spark, order_feed.path, line_feed.path, store.path, *places, options=LIVE).run()
 
     store.load({"dim_user_info": spark.sql("SELECT '7' AS id, 'F' AS gender")})

@@ -13,11 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillhouse.catalog import all_queries
+from tillhouse.models import jobs as model_jobs
 from tillhouse.plans import changes as change_plans
 from tillhouse.plans import logs as log_plans
 from tillhouse.plans import orders as order_plans
 from tillhouse.plans.traffic import merge_daily_traffic
-from tillhouse.plans.warehouse import rebuild_warehouse
+from tillhouse.plans.warehouse import backfill_payment_wide, rebuild_warehouse
+from tillhouse.reports import jobs as report_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import changes, logs, orders, traffic
@@ -68,12 +70,23 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "rebuild-first-days": log_plans.rebuild_first_days,
     "merge-daily-traffic": merge_daily_traffic,
     "backfill-order-wide": order_plans.backfill_order_wide,
+    "backfill-payment-wide": backfill_payment_wide,
     "repair-order-wide": order_plans.repair_order_wide,
     "merge-order-state": change_plans.merge_order_state,
     "append-order-lines": change_plans.append_order_lines,
     "merge-users": change_plans.merge_users,
     "merge-sku-history": change_plans.merge_sku_history,
     "compact-changes": change_plans.compact_change_log,
+    "store-sessions": report_jobs.store_sessions,
+    "store-product-days": report_jobs.store_product_days,
+    "store-device-sketches": report_jobs.store_device_sketches,
+    "store-device-sample": report_jobs.store_device_sample,
+    "score-bounces": model_jobs.score_bounces,
+    "score-payments": model_jobs.score_payments,
+    "segment-buyers": model_jobs.segment_buyers,
+    "recommend-skus": model_jobs.recommend_skus,
+    "find-similar-items": model_jobs.find_similar_items,
+    "forecast-traffic": model_jobs.forecast_traffic,
     "query": run_query,
     "unused-folders": list_unused,
 }

@@ -1,23 +1,17 @@
 """Each model as a query over a folder of input tables: fitted on the earlier days, applied to the later ones.
 
-Models are stored in a new place in the session's shared folder and loaded from there for use.
+Models and results go to a new place in the session's shared folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.localtime import local_day
-from tillhouse.models import forecast, outcomes, recommendations, segments, similarity
-from tillhouse.operators.logs import PAGE_TOPIC, page_views
-from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, PAYMENT_TOPIC, placed_orders
-from tillhouse.reports.sales import buyer_totals
-from tillhouse.session import materialize, scratch_folder
-from tillhouse.sources.dataset import REPORT_DAY, Dataset
-from tillhouse.sources.tables import Table
+from tillhouse.models import jobs
+from tillhouse.session import scratch_folder
+from tillhouse.sources.dataset import REPORT_DAY
 
 # The first day that the ready-made queries keep out of training, and the first that they forecast.
 HOLD_OUT_DAY = dt.date(2024, 1, 26)
@@ -26,53 +20,33 @@ FORECAST_DAY = dt.date(2024, 1, 27)
 
 def bounce_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each later entry with whether it bounced and the chance of that learned from earlier days."""
-    examples = materialize(outcomes.bounce_examples(page_views(Dataset(spark, folder)[PAGE_TOPIC])))
-    return _fit_and_score(examples, local_day("ts")).select("seq", F.col("outcome").alias("bounced"), "score")
+    return jobs.score_bounces(spark, folder, _output(spark), HOLD_OUT_DAY).read()
 
 
 def payment_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each later order with whether it was paid in time and the chance of that learned from earlier days."""
-    data = Dataset(spark, folder)
-    examples = materialize(outcomes.payment_examples(data[ORDER_TOPIC], data[PAYMENT_TOPIC]))
-    return _fit_and_score(examples, F.col("order_day")).select("order_id", F.col("outcome").alias("paid"), "score")
+    return jobs.score_payments(spark, folder, _output(spark), HOLD_OUT_DAY).read()
 
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer with one of five segments learned from frequency, spend and recency."""
-    placed = placed_orders(Dataset(spark, folder)[ORDER_TOPIC], "user_id", "total_amount")
-    buyers = materialize(buyer_totals(placed, REPORT_DAY).select("user_id", "order_ct", "amount", "recency_days"))
-    if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0))
-    model = scratch_folder(spark, "model")
-    segments.fit(buyers, model)
-    return segments.assign(buyers, model)
+    return jobs.segment_buyers(spark, folder, _output(spark), REPORT_DAY).read()
 
 
 def sku_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten SKUs for each buyer, learned from the purchases of the earlier days."""
-    data, model = Dataset(spark, folder), scratch_folder(spark, "model")
-    bought = recommendations.purchases(data[ORDER_TOPIC], data[LINE_TOPIC])
-    history = recommendations.histories(bought.where(F.col("order_day") < HOLD_OUT_DAY))
-    recommendations.fit(history, model)
-    table = Table(spark, scratch_folder(spark, "recommendations"))
-    return table.replace(recommendations.recommend(history, model)).read()
+    return jobs.recommend_skus(spark, folder, _output(spark), HOLD_OUT_DAY).read()
 
 
 def similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's ten nearest neighbours among vectors learned from the order of product views."""
-    links = similarity.item_links(page_views(Dataset(spark, folder)[PAGE_TOPIC]))
-    vectors = Table(spark, scratch_folder(spark, "item_vectors")).replace(similarity.item_vectors(links)).read()
-    return similarity.nearest_items(links, vectors)
+    return jobs.find_similar_items(spark, folder, _output(spark)).read()
 
 
 def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and true page views per channel for each hour of two days."""
-    hourly = materialize(forecast.hourly_views(page_views(Dataset(spark, folder)[PAGE_TOPIC])))
-    return forecast.with_actuals(forecast.forecast(hourly, FORECAST_DAY), hourly)
+    return jobs.forecast_traffic(spark, folder, _output(spark), FORECAST_DAY).read()
 
 
-def _fit_and_score(examples: DataFrame, day: Column) -> DataFrame:
-    model = scratch_folder(examples.sparkSession, "model")
-    is_training = F.coalesce(day < HOLD_OUT_DAY, F.lit(False))
-    outcomes.fit(examples.where(is_training), model)
-    return outcomes.score(examples.where(~is_training), model)
+def _output(spark: SparkSession) -> str:
+    return scratch_folder(spark, "model")

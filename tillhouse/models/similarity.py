@@ -29,7 +29,7 @@ def item_links(views: DataFrame) -> DataFrame:
     degrees = materialize(counts.groupBy("item").agg(F.sum("count").cast("double")))
     linked = counts.join(degrees.toDF("item", "degree"), "item").join(degrees.toDF("other", "other_degree"), "other")
     weight = F.col("count") / F.sqrt(F.col("degree") * F.col("other_degree"))
-    return linked.select("item", "other", weight.alias("weight"))
+    return materialize(linked.select("item", "other", weight.alias("weight")))
 
 
 def item_vectors(links: DataFrame) -> DataFrame:

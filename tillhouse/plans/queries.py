@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
 from tillhouse.operators.logs import check_claims, log_records
 from tillhouse.plans import changes, logs, orders, traffic
-from tillhouse.plans.warehouse import TRADE_JOBS, Warehouse, rebuild_warehouse
+from tillhouse.plans.warehouse import Warehouse, backfill_payment_wide, rebuild_warehouse
 from tillhouse.session import in_parallel, scratch_folder
 from tillhouse.sources.dataset import REPORT_DAY, Dataset
 from tillhouse.sources.tables import Batch
@@ -105,8 +105,7 @@ def order_wide_dimension_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def changes_to_payment_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Paid, enriched order lines, backfilled from the raw change feed."""
-    warehouse = rebuild_warehouse(spark, folder, _output(spark), TRADE_JOBS, as_of=REPORT_DAY)
-    paid = warehouse.table(facts.PAYMENT_WIDE_TOPIC).read()
+    paid = backfill_payment_wide(spark, folder, _output(spark), REPORT_DAY).read()
     ids = ["payment_id", "order_id", "detail_id", "user_id", "total_amount", "sku_id", "split_total_amount"]
     return paid.select(*ids, "sku_name", "user_gender", "user_age", "province_name", "tm_name", "category3_name")
 

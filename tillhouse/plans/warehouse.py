@@ -169,6 +169,11 @@ def rebuild_warehouse(
     return warehouse
 
 
+def backfill_payment_wide(spark: SparkSession, source: str, output: str, as_of: dt.date | None = None) -> Table:
+    """Backfill paid, enriched order lines from the raw change feed: routing, dimensions and both matches."""
+    return rebuild_warehouse(spark, source, output, TRADE_JOBS, as_of=as_of).table(facts.PAYMENT_WIDE_TOPIC)
+
+
 def _unfinished_run(files: Files, runs: str) -> str:
     newest = max((int(name) for name in files.folders(runs) if name.isdigit()), default=1)
     return str(newest + files.exists(f"{runs}/{newest}/finished.json"))

@@ -7,16 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.localtime import local_day
-from tillhouse.operators import visits
 from tillhouse.operators.changes import feed_changes
 from tillhouse.operators.logs import PAGE_TOPIC, log_records, page_views
 from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, PAYMENT_TOPIC
-from tillhouse.reports import audits, estimates, journeys, sales, traffic
+from tillhouse.reports import audits, estimates, jobs, journeys, sales, traffic
 from tillhouse.session import scratch_folder
 from tillhouse.sources.dataset import REPORT_DAY, Dataset
 from tillhouse.sources.rules import collect_rules
-from tillhouse.sources.tables import Table
 
 
 def traffic_daily_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +63,12 @@ def device_user_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The activity of a repeatable tenth of the devices, whose views are stored as a table."""
-    sample = traffic.sample_devices(_views(spark, folder)).drop("payload", "has_page")
-    return traffic.device_activity(_stored(sample, "sampled_views"))
+    return traffic.device_activity(jobs.store_device_sample(spark, folder, _output(spark)).read())
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The session table, stored by start day."""
-    sessions = visits.sessions(_views(spark, folder)).withColumn("start_day", local_day("start_ts"))
-    return _stored(sessions, "sessions", "start_day").drop("start_day")
+    return jobs.store_sessions(spark, folder, _output(spark)).read().drop("start_day")
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +108,7 @@ def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Displays, views, orders and payments per SKU and day, stored by day."""
-    data = Dataset(spark, folder)
-    days = sales.product_days(_views(spark, folder), data[ORDER_TOPIC], data[LINE_TOPIC], data[PAYMENT_TOPIC])
-    return _stored(days, "product_days", "stat_day")
+    return jobs.store_product_days(spark, folder, _output(spark)).read()
 
 
 def brand_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +225,7 @@ def routing_column_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated devices by day, week and channel, answered from stored daily sketches alone."""
-    return estimates.device_estimates(_stored(estimates.device_sketches(_views(spark, folder)), "device_sketches"))
+    return estimates.device_estimates(jobs.store_device_sketches(spark, folder, _output(spark)).read())
 
 
 def dwell_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +252,5 @@ def _views(spark: SparkSession, folder: str) -> DataFrame:
     return page_views(Dataset(spark, folder)[PAGE_TOPIC])
 
 
-def _stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    spark = rows.sparkSession
-    return Table(spark, scratch_folder(spark, name), partition_by).replace(rows).read()
+def _output(spark: SparkSession) -> str:
+    return scratch_folder(spark, "report")

@@ -75,9 +75,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return unique_name(f"{shared_folder(spark)}/{purpose}")
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -41,6 +41,7 @@ class DimensionStore:
 
     def create_missing(self, rules: Sequence[Rule]) -> None:
         """Create an empty table for each dimension insert rule that has none. ``sink_extend`` is only noted."""
+        Files(self.spark).make_folder(self.path)
         for rule in rules:
             if rule.sink_type == DIMENSION_SINK and rule.operate_type == INSERT and rule.target:
                 key = rule.sink_pk or DEFAULT_KEY
@@ -86,7 +87,9 @@ class DimensionStore:
 
 def current_dimensions(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The five lookup dimensions as they stand now in a dimension store or a folder of input tables."""
-    tables = Dataset(spark, location)
-    if all(Files(spark).exists(tables.path(name)) for name in DIMENSIONS):
+    tables, files = Dataset(spark, location), Files(spark)
+    if not files.exists(location):
+        raise FileNotFoundError(f"no dimensions at {location}")
+    if any(files.exists(tables.path(name)) for name in DIMENSIONS):
         return tables.dimensions()
     return DimensionStore(spark, location).lookups()

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import parquet_writer
+from tillhouse.session import parquet_writer, unique_name
 
 
 class Files:
@@ -64,7 +63,7 @@ class Files:
 
     def write_json(self, location: str, value: Any) -> None:
         """Create a file that appears whole or not at all; fails if it exists."""
-        draft = f"{location.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
+        draft = unique_name(f"{location.rsplit('/', 1)[0]}/.draft")
         system, path = self._resolve(draft)
         stream = system.create(path, False)
         try:
@@ -85,7 +84,7 @@ class Files:
 
         The caller moves the folders it wants into place. The staging folder, made here, is then removed.
         """
-        staging = f"{root}/_staging-{uuid.uuid4().hex}"
+        staging = unique_name(f"{root}/_staging")
         try:
             parquet_writer(rows).partitionBy(by).save(staging)
             yield {name.split("=", 1)[1]: f"{staging}/{name}" for name in self.folders(staging)}

@@ -62,14 +62,12 @@ class FolderTopic:
 
     def stream(self, schema: StructType = MESSAGE, batch_limit: int | None = None) -> DataFrame:
         """The topic from its start, oldest files first and at most ``batch_limit`` files at a time."""
-        files = Files(self.spark)
-        files.make_folder(self.path)
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         # The file source takes only folders and patterns, so a single file is named by a pattern.
         folder, _, name = self.path.rpartition("/")
-        rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(self.path) else self.path)
+        rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if Files(self.spark).is_file(self.path) else self.path)
         return rows.withColumn(DELIVERY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
     def for_parsing(self, messages: DataFrame) -> DataFrame:

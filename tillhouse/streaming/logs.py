@@ -9,7 +9,6 @@ from tillhouse.functions.localtime import HOUR_MS, arrival_day
 from tillhouse.operators import logs
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.tables import Batch, Table
-from tillhouse.sources.topics import open_topic
 from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions
 from tillhouse.streaming.state import drop_nearby_copies
 
@@ -23,7 +22,7 @@ def archive_job(
 ) -> StreamJob:
     """Forward raw log lines unchanged to the raw topic and archive them in one folder per arrival day."""
     job = StreamJob(spark, "archive", output, progress, options)
-    lines = open_topic(spark, log).stream(MESSAGE, options.batch_limit).select(*MESSAGE.names)
+    lines = job.source(log).stream(MESSAGE, options.batch_limit).select(*MESSAGE.names)
     by_day = lines.withColumn("dt", arrival_day(options.zone)).writeStream.partitionBy("dt")
     return job.to_topic(RAW_TOPIC, lines).add(ARCHIVE, by_day.format("parquet").option("path", f"{output}/{ARCHIVE}"))
 

@@ -29,7 +29,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.dimensions import current_dimensions
 from tillhouse.sources.tables import Batch, Table
-from tillhouse.sources.topics import DELIVERY, open_topic
+from tillhouse.sources.topics import DELIVERY
 from tillhouse.streaming import state
 from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, SERVING, StreamJob, StreamOptions
 
@@ -255,7 +255,7 @@ class _FactTopic:
     def __init__(self, job: StreamJob, location: str, schema: StructType):
         self._job = job
         self._schema = schema
-        self._topic = open_topic(job.spark, location)
+        self._topic = job.source(location)
         self._stored = schema if self._topic.is_typed() else MESSAGE
 
     def sample(self, key: str) -> DataFrame:

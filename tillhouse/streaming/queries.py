@@ -118,9 +118,10 @@ def order_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Wide order lines with each payment that came for them in time."""
-    lines = _widen_orders(spark, folder).topic(facts.ORDER_WIDE_TOPIC)
-    payments, output, progress = _locations(spark, folder, facts.PAYMENT_TOPIC)
-    job = orders.payment_wide_job(spark, payments, lines, output, progress).run()
+    earlier = _widen_orders(spark, folder)
+    payments, _, progress = _locations(spark, folder, facts.PAYMENT_TOPIC)
+    lines = earlier.topic(facts.ORDER_WIDE_TOPIC)
+    job = orders.payment_wide_job(spark, payments, lines, earlier.output, progress).run()
     return doc.decode(_topic(job, facts.PAYMENT_WIDE_TOPIC), PAYMENT_WIDE).select(*PAYMENT_WIDE.names)
 
 

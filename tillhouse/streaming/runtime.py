@@ -24,7 +24,7 @@ from tillhouse.session import cached, setting, tune
 from tillhouse.sources.databases import JDBC_PREFIX, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
-from tillhouse.sources.topics import FolderTopic, open_topic, publish
+from tillhouse.sources.topics import FolderTopic, KafkaTopic, open_topic, publish
 
 EVENT_TIME = "event_time"
 
@@ -105,9 +105,18 @@ class StreamJob:
         """The location of one of the job's output topics."""
         return f"{self.options.topic_root(self.output)}/{name}"
 
+    def source(self, location: str) -> FolderTopic | KafkaTopic:
+        """An input topic. It must exist, unless it is one that another job of the same output may yet write."""
+        topic = open_topic(self.spark, location)
+        if isinstance(topic, FolderTopic) and not self._files.exists(location):
+            if not location.startswith(self.topic("")):
+                raise FileNotFoundError(f"no topic at {location}")
+            self._files.make_folder(location)
+        return topic
+
     def messages(self, location: str) -> DataFrame:
         """A raw feed as a stream of messages that are about to be parsed."""
-        topic = open_topic(self.spark, location)
+        topic = self.source(location)
         messages = topic.stream(MESSAGE, self.options.batch_limit).select(*MESSAGE.names)
         return messages if self.options.live else topic.for_parsing(messages)
 
@@ -240,7 +249,7 @@ def run_together(jobs: Sequence[StreamJob]) -> None:
     _run_to_end(jobs)
     for job in jobs:
         if not job.options.live and job.late_rows():
-            raise RuntimeError(f"{job.progress} was closed before this input came; run it with a new progress folder")
+            raise RuntimeError(f"{job.progress} was closed before this input came; start over in new folders")
 
 
 def _run_to_end(jobs: Sequence[StreamJob]) -> None:

@@ -18,7 +18,6 @@ from tillhouse.operators import logs, visits
 from tillhouse.operators.joins import top_per_group
 from tillhouse.schemas import INT, LONG, MESSAGE, PAGE_LOG, TEXT, record
 from tillhouse.sources.tables import Batch
-from tillhouse.sources.topics import open_topic
 from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, StreamJob, StreamOptions
 from tillhouse.streaming.state import first_arrivals
 
@@ -92,7 +91,7 @@ def visitor_stats_job(
     """
     job = StreamJob(spark, "visitor_stats", output, progress, options, window_ms=window_ms)
     derived = (
-        logs.log_records(open_topic(spark, job.topic(name)).stream())
+        logs.log_records(job.source(job.topic(name)).stream())
         for name in (visits.UNIQUE_VISIT_TOPIC, visits.BOUNCE_TOPIC)
     )
     inputs = visits.combine_measures(_views(job, pages), *derived)
@@ -166,7 +165,7 @@ def idle_visit_job(
 
 def _views(job: StreamJob, location: str, need_device: bool = True) -> DataFrame:
     """The views of a page topic of typed rows or JSON messages. All other rows go to the quarantine."""
-    topic = open_topic(job.spark, location)
+    topic = job.source(location)
     if topic.is_typed():
         rows = logs.flatten_pages(topic.stream(PAGE_LOG, job.options.batch_limit))
     else:
