@@ -97,7 +97,7 @@ def test_live_statistics_wait_for_bounces_and_drop_late_views(spark, tmp_path, p
     for arrivals in ([9], [21], [45], [70], [1]):
         pages.deliver(*(view(f"at {seconds}", seconds) for seconds in arrivals))
         chain.run()
-    served = spark.read.option("recursiveFileLookup", "true").parquet(f"{places[0]}/serving/visitor_stats")
+    served = spark.read.parquet(f"{places[0]}/serving/visitor_stats").drop("batch")
     assert tuples(served) == [(clock(start), None, "web", None, "0", 1, 1, 1, 1, 100) for start in (0, 20)]
     assert chain.jobs[-1].late_rows() > 0
 

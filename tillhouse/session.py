@@ -18,8 +18,6 @@ MAX_PARALLEL_ACTIONS = 8
 DEFAULTS = {
     # Split a hot join partition even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skip the sorts of a join when every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state lives off the heap, and only its changes are uploaded after each batch.

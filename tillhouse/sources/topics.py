@@ -161,6 +161,6 @@ def _publish_to_folders(rows: DataFrame, root: str, batch: Batch, renames: dict[
     files = Files(rows.sparkSession)
     with files.staged(rows, root, "topic") as folders:
         for topic, folder in folders.items():
-            target = f"{root}/{renames.get(topic, topic)}/{batch.writer}-{batch.number:010d}"
+            target = f"{root}/{renames.get(topic, topic)}/batch={batch.writer}-{batch.number:010d}"
             if not files.exists(target):
                 files.move(folder, target)

@@ -87,6 +87,7 @@ class StreamJob:
         self.progress = f"{progress}/{name}"
         self.options = options
         self.queries: list[StreamingQuery] = []
+        self._late_before = 0
         self._files = Files(spark)
         self._writers: list[DataStreamWriter] = []
         self._end_marker: DataFrame | None = None
@@ -202,10 +203,15 @@ class StreamJob:
             self.to_topic(f"quarantine_{self.name}_{source}", rows.dropna(subset="reason").select(*kept))
         return rows.where(F.col("reason").isNull()).drop("reason")
 
+    @property
+    def closes(self) -> bool:
+        """Whether a run ends by closing windows that wait for the end of a backlog."""
+        return self._end_marker is not None and self.options.close
+
     def start(self) -> StreamJob:
         seconds = self.options.trigger_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds:.3f} seconds"}
-        self.queries = []
+        self._late_before, self.queries = self.late_rows(), []
         for writer in self._writers:
             self.queries.append(writer.trigger(**trigger).start())
         return self
@@ -225,9 +231,10 @@ class StreamJob:
         return self
 
     def late_rows(self) -> int:
-        """What recent batches dropped as late, counted after rows of one group were combined."""
+        """What the recent batches of each run dropped as late, counted after rows of one group were combined."""
         reports = (report for query in self.queries for report in query.recentProgress)
-        return sum(operator.numRowsDroppedByWatermark for report in reports for operator in report.stateOperators)
+        dropped = (operator.numRowsDroppedByWatermark for report in reports for operator in report.stateOperators)
+        return self._late_before + sum(dropped)
 
     def _marker_stream(self) -> DataFrame:
         if self._end_marker is None:
@@ -235,13 +242,10 @@ class StreamJob:
             self._end_marker = self.spark.readStream.text(f"{self.progress}/end_of_input")
         return self._end_marker
 
-    def _will_close(self) -> bool:
-        return self._end_marker is not None and self.options.close
-
 
 def run_together(jobs: Sequence[StreamJob]) -> None:
     """Run jobs side by side until all have ended. If one fails, the others are stopped."""
-    closing = [job for job in jobs if job._will_close()]
+    closing = [job for job in jobs if job.closes]
     # The marker must not overtake input that a batch limit still holds back.
     _run_to_end([job for job in closing if job.options.batch_limit])
     for job in closing:
