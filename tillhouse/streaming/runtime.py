@@ -216,11 +216,6 @@ class StreamJob:
             self.queries.append(writer.trigger(**trigger).start())
         return self
 
-    def catch_up(self) -> None:
-        """Block until a running job has processed all input that waits."""
-        for query in self.queries:
-            query.processAllAvailable()
-
     def stop(self) -> None:
         for query in self.queries:
             query.stop()

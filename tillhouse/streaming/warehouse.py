@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import visits
 from tillhouse.operators.logs import PAGE_TOPIC
 from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, ORDER_WIDE_TOPIC, PAYMENT_TOPIC
+from tillhouse.session import in_parallel
 from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore
 from tillhouse.sources.files import Files
 from tillhouse.sources.topics import FolderTopic
@@ -42,8 +43,8 @@ class JobChain:
 
     def catch_up(self) -> None:
         """Block until everything that waits has passed through all running jobs."""
-        for job in self.jobs:
-            job.catch_up()
+        for layer in self.layers:
+            in_parallel(layer[0].spark, *(query.processAllAvailable for job in layer for query in job.queries))
 
     def __enter__(self) -> JobChain:
         try:
