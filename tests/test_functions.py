@@ -79,6 +79,12 @@ def test_rows_survive_json_with_every_digit(spark):
     assert ("{}",) in tuples(encoded)
 
 
+def test_quoted_amounts_convert_only_if_they_are_plain_numbers(spark):
+    amounts = {"-1.005": Decimal("-1.01"), "1e2": Decimal(100), "1,234.50": None, "": None, "NaN": None, "1" * 15: None}
+    decoded = doc.decode(frame(spark, messages({"amount": text} for text in amounts), MESSAGE), record(amount=MONEY))
+    assert [amount for _, amount in tuples(decoded, "seq", "amount")] == list(amounts.values())
+
+
 def test_a_bad_field_spoils_no_other_but_bad_json_spoils_all(spark):
     # The broken payloads are made up for this test.
     payloads = ['{"id":"5","amount":"1.50"}', '{"id":[1],"amount":2}', '{"id":6,"amount":"1,5"}']

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+import re
 from collections import Counter
 
 from hypothesis import given
@@ -65,3 +68,31 @@ def test_repaired_measures_equal_counting_each_view_in_turn(spark, drawn):
     for row in visits.traffic_measures(logs.repair_flags(records, logs.first_days(records)), ["is_new"]).collect():
         actual.update({(row.ts, row.is_new, name): row[name] for name in ("pv_ct", "uv_ct", "uj_ct")})
     assert actual == expected
+
+
+def test_damaged_lines_are_sorted_out_as_a_strict_json_parser_would(spark):
+    # The damage is made up for this test: cuts, dropped characters and inserted pieces of JSON.
+    chance, whole = random.Random(1), json.dumps(view("a", 0) | {"start": {}, "displays": [{"item": "1"}, 2]})
+    pieces = ["", "", "", '"', ",", ":", "{", "}", "[", "]", " ", "\\", "null", '"x":1', "[]", "{}", "7"]
+    lines = []
+    for _ in range(20_000):
+        start = chance.randrange(len(whole) + 1)
+        lines.append(whole[:start] + chance.choice(pieces) + whole[start + int(chance.expovariate(0.05)) :])
+
+    def expected(line):
+        try:
+            parsed = json.loads(line)
+        except ValueError:
+            parsed = None
+        if not isinstance(parsed, dict):
+            return "not_object", False, False
+        kinds = isinstance(parsed.get("page"), dict), isinstance(parsed.get("start"), dict) and bool(parsed["start"])
+        if not isinstance(parsed.get("common"), dict) or parsed["common"].get("mid") is None:
+            return "no_mid", *kinds
+        return None if re.fullmatch("[0-9]+", str(parsed.get("ts"))) else "bad_ts", *kinds
+
+    for with_displays in (False, True):
+        decoded = logs.decode_log(frame(spark, messages(lines), MESSAGE), with_displays)
+        rows = decoded.select("payload", "reason", "has_page", "is_start").collect()
+        assert len(rows) == len(lines)
+        assert [row for row in rows if row[1:] != expected(row.payload)] == []

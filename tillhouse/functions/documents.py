@@ -1,18 +1,18 @@
 """Reading and writing JSON messages.
 
-Scalars are first read as text and converted afterwards, so quoted and bare numbers are treated alike. Nearly
-all payloads go through Spark's fast schema-driven parser. The few that it cannot read faithfully are parsed
-again as variants, where a field of the wrong shape spoils no other and numbers keep every digit.
+Nearly all payloads go through Spark's fast schema-driven parser. The few that it cannot read faithfully, such
+as those with quoted numbers, are parsed again as variants, where a field of the wrong type spoils no other and
+numbers keep every digit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType, VariantType
 
 from tillhouse.functions.numbers import convert
-from tillhouse.schemas import TEXT, record, text_record
+from tillhouse.schemas import TEXT, record
 
 DOCUMENT = "document"
 
@@ -20,45 +20,50 @@ DOCUMENT = "document"
 TEXT_OBJECT = MapType(TEXT, TEXT)
 TYPED_OBJECT = MapType(TEXT, VariantType())
 
+# On the way to text the fast parser passes fractions through a double, which would alter ones like these.
+LONG_FRACTION = r"\.(?:000|[0-9]{8}|(?<=[0-9]{8}\.))"
+
 # Parsers stop after the first JSON value. A payload is therefore put into a frame, and reaching the mark at
 # the frame's end proves that the payload was one whole value.
 _END_MARK = "7046029254386353131"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-
-# The fast parser passes fractions through a double, which would round these or write them with an exponent.
-_LONG_FRACTION = r"\.(?:000|[0-9]{8}|(?<=[0-9]{8}\.))"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+    # The default locale would read the quoted amount "1,5" as 15. This one has a decimal point and no comma.
+    "locale": "de-CH",
+}
 
 
-def with_document(messages: DataFrame, shape: DataType, has_fractions: bool = True) -> DataFrame:
-    """Add ``document``: the ``payload`` in a shape with text for scalars, or null unless it is a JSON object.
+def with_document(messages: DataFrame, shape: DataType, reread_if: str | None = None) -> DataFrame:
+    """Add ``document``: the ``payload`` in a declared shape, or null unless it is a JSON object.
 
-    Turn ``has_fractions`` off to save a search of the payload where no text in the shape is a decimal number.
+    Payloads that match the pattern ``reread_if`` are always parsed the careful way.
     """
     framed = F.concat(F.lit('{"body":['), F.col("payload"), F.lit(f'],"end":"{_END_MARK}"}}'))
-    frame_shape, frame = record(body=ArrayType(shape), end=TEXT, misfit=TEXT), F.col(DOCUMENT)
-    is_doubtful = frame["misfit"].isNotNull() | (F.lit(has_fractions) & F.col("payload").rlike(_LONG_FRACTION))
-    is_whole = (frame["end"] == _END_MARK) & (F.size(frame["body"]) == 1)
+    careful = F.try_parse_json(framed).try_cast(_frame(_numbers_as_text(shape)))
+    reread = F.transform(F.array(careful), lambda frame: _converted(_body(frame), shape))[0]
+    is_doubtful = member("misfit").isNotNull()
+    if reread_if:
+        is_doubtful |= F.col("payload").rlike(reread_if)
     return (
-        messages.withColumn(DOCUMENT, F.from_json(framed, frame_shape, _STRICT))
-        .withColumn(DOCUMENT, F.when(is_doubtful, F.try_parse_json(framed).try_cast(frame_shape)).otherwise(frame))
+        messages.withColumn(DOCUMENT, F.from_json(framed, _frame(shape), _STRICT))
+        .withColumn(DOCUMENT, F.when(is_doubtful, reread).otherwise(_body(member())))
         # A one-row generator keeps the optimizer from copying the parse into every later filter.
-        .withColumn(DOCUMENT, F.explode(F.array(F.when(is_whole, frame["body"][0]))))
+        .withColumn(DOCUMENT, F.explode(F.array(DOCUMENT)))
     )
 
 
 def member(*path: str) -> Column:
     """A value inside the ``document``; null if it is missing."""
-    value = F.col(DOCUMENT)
-    for name in path:
-        value = value[name]
-    return value
+    return F.col(".".join([DOCUMENT, *path]))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add the declared fields of each flat JSON payload as typed columns, null where they do not convert."""
-    fields = {column.name: convert(member(column.name), column.dataType) for column in schema}
-    return with_document(messages, text_record(*schema.names)).withColumns(fields).drop(DOCUMENT)
+    """Add the declared fields of each JSON payload as typed columns, null where they do not convert."""
+    fields = {name: member(name) for name in schema.names}
+    return with_document(messages, schema).withColumns(fields).drop(DOCUMENT)
 
 
 def encode(*columns: Column | str) -> Column:
@@ -70,3 +75,27 @@ def with_member(members: Column, name: str, value: Column) -> Column:
     """A typed object with one member set and all others kept."""
     others = F.map_filter(members, lambda key, _: key != name)
     return F.map_concat(others, F.create_map(F.lit(name), value))
+
+
+def _frame(shape: DataType) -> StructType:
+    return record(body=ArrayType(shape), end=TEXT, misfit=TEXT)
+
+
+def _body(frame: Column) -> Column:
+    return F.when((frame["end"] == _END_MARK) & (F.size(frame["body"]) == 1), frame["body"][0])
+
+
+def _numbers_as_text(shape: DataType) -> DataType:
+    if isinstance(shape, StructType):
+        return record(**{field.name: _numbers_as_text(field.dataType) for field in shape})
+    return TEXT if isinstance(shape, NumericType) else shape
+
+
+def _converted(value: Column, shape: DataType) -> Column:
+    """A value whose numbers were read as text, in its declared shape."""
+    if _numbers_as_text(shape) == shape:
+        return value
+    if not isinstance(shape, StructType):
+        return convert(value, shape)
+    fields = (_converted(value[field.name], field.dataType).alias(field.name) for field in shape)
+    return F.when(value.isNotNull(), F.struct(*fields))

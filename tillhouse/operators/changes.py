@@ -56,7 +56,8 @@ def decode_changes(messages: DataFrame, keep_types: bool = False) -> DataFrame:
     }
     if keep_types:
         columns["data"] = doc.member("data")
-    return doc.with_document(messages, shape, has_fractions=not keep_types).withColumns(columns).drop(doc.DOCUMENT)
+    parsed = doc.with_document(messages, shape, None if keep_types else doc.LONG_FRACTION)
+    return parsed.withColumns(columns).drop(doc.DOCUMENT)
 
 
 def feed_changes(messages: DataFrame) -> DataFrame:

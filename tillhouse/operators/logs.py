@@ -12,9 +12,9 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions import documents as doc
 from tillhouse.functions.localtime import SHOP_ZONE, arrival_day, local_day
-from tillhouse.functions.numbers import convert, integer
+from tillhouse.functions.numbers import integer
 from tillhouse.operators.joins import splittable_join
-from tillhouse.schemas import PAGE_LOG, TEXT, record, text_record
+from tillhouse.schemas import LONG, PAGE_LOG, record
 
 START_TOPIC = "dwd_start_log"
 PAGE_TOPIC = "dwd_page_log"
@@ -35,17 +35,13 @@ def decode_log(lines: DataFrame, with_displays: bool = False) -> DataFrame:
     ``with_displays`` also adds ``display_ct`` and ``shown``, which holds each display of a page record as its
     own JSON object with the page's id set on it.
     """
-    shape = {group: text_record(*PAGE_LOG[group].dataType.names) for group in _GROUPS}
+    shape = {group: PAGE_LOG[group].dataType for group in _GROUPS}
     if with_displays:
         shape["displays"] = ArrayType(doc.TYPED_OBJECT)
-    parsed = doc.with_document(lines, record(**shape, start=doc.TEXT_OBJECT, ts=TEXT), has_fractions=False)
+    parsed = doc.with_document(lines, record(**shape, start=doc.TEXT_OBJECT, ts=LONG))
 
-    fields = {
-        column.name: convert(doc.member(group, column.name), column.dataType)
-        for group in _GROUPS
-        for column in PAGE_LOG[group].dataType
-    }
-    fields["ts"] = integer(doc.member("ts"))
+    fields = {name: doc.member(group, name) for group in _GROUPS for name in shape[group].names}
+    fields["ts"] = doc.member("ts")
     fields["has_page"] = doc.member("page").isNotNull()
     fields["is_start"] = F.coalesce(F.size(doc.member("start")) > 0, F.lit(False))
     fields["start_entry"] = doc.member("start", "entry")
