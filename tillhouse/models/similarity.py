@@ -77,5 +77,8 @@ def _normalised(vectors: DataFrame) -> DataFrame:
 
 
 def _dot(left: str, right: str) -> Column:
-    """Written out term by term, because Spark compiles that and would interpret a loop over the arrays."""
-    return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(DIMENSIONS))).cast("double")
+    """Written out, because Spark would interpret a loop over the arrays, and in pairs to keep the tree shallow."""
+    terms = [f"{left}[{index}] * {right}[{index}]" for index in range(DIMENSIONS)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]
+    return F.expr(terms[0]).cast("double")

@@ -57,8 +57,8 @@ def funnel(views: DataFrame, stages: Sequence[str] = FUNNEL_STAGES, zone: str =
     many are reached after it; the parts are then applied in order.
     """
     stage = F.array_position(F.lit(list(stages)), F.col("page_id")) - 1
-    rows = visits.with_sessions(views.withColumn("stage", stage))
-    rows = rows.withColumn("step", F.row_number().over(Window.partitionBy("mid", CHUNK).orderBy("ts", "seq")))
+    rows = _with_step(visits.with_sessions(views.withColumn("stage", stage)))
+    rows = rows.where((F.col("stage") >= 0) | F.col("is_entry") | (F.col("step") == 1))
 
     # reached_<a>_<b>: the step at which a visitor who still needs stage a has passed stages a to b.
     part, count = Window.partitionBy("mid", CHUNK, "session"), len(stages)
@@ -190,11 +190,15 @@ def attribution(orders: DataFrame, views: DataFrame, look_back_ms: int = DAY_MS)
     )
 
 
+def _with_step(rows: DataFrame) -> DataFrame:
+    """Number the views of each chunk of a device in time order."""
+    return rows.withColumn("step", F.row_number().over(Window.partitionBy("mid", CHUNK).orderBy("ts", "seq")))
+
+
 def _path_pieces(views: DataFrame, piece_views: int) -> DataFrame:
     """The text of each bounded piece of each session. ``length`` counts a separator after every step."""
     named = views.withColumn("name", F.coalesce(F.nullif("page_id", F.lit("")), F.lit("?")))
-    rows = visits.with_sessions(named, following=["name", "is_entry"])
-    rows = rows.withColumn("step", F.row_number().over(Window.partitionBy("mid", CHUNK).orderBy("ts", "seq")))
+    rows = _with_step(visits.with_sessions(named, following=["name", "is_entry"]))
     ends_session = F.coalesce(F.col(f"{NEXT}.is_entry"), F.lit(True))
     ends_run = ends_session | (F.col("name") != F.col(f"{NEXT}.name"))
     names = F.sort_array(F.collect_list(F.when(ends_run, F.struct("step", "name"))))["name"]
