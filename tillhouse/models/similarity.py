@@ -1,7 +1,7 @@
 """Product vectors learned from the order in which products are viewed, and each product's nearest neighbours.
 
 A product's vector is a random projection of the products seen two and three steps away from it (Chen and others,
-"Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). That takes two joins, and no
+"Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). That takes a few joins, and no
 machine ever holds the whole catalogue.
 """
 
@@ -77,8 +77,4 @@ def _normalised(vectors: DataFrame) -> DataFrame:
 
 
 def _dot(left: str, right: str) -> Column:
-    """Written out, because Spark would interpret a loop over the arrays, and in pairs to keep the tree shallow."""
-    terms = [f"{left}[{index}] * {right}[{index}]" for index in range(DIMENSIONS)]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[index : index + 2])})" for index in range(0, len(terms), 2)]
-    return F.expr(terms[0]).cast("double")
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda so_far, value: so_far + value)
