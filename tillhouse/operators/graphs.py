@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable_join
@@ -26,13 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins the neighbour that draws the lowest lot, and the groups become the nodes of a
     smaller graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph
     shrinks by a constant share per pass, so even a long chain needs only a logarithmic number of them.
+    In the first pass the edges' heads are the lots, and in the second the nodes themselves, so that stars of any
+    size, such as copies that point to their original, fold up at once.
     Nodes whose only edge leads to themselves are left out.
     """
-    edges = _simple(edges.toDF("a", "b"))
+    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
-        lots = [F.struct(F.xxhash64(end, F.lit(len(levels))).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), _lowest_end(len(levels)).alias("lowest"))
         groups = materialize(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
         for end in "ab":
             edges = edges.withColumnRenamed(end, "node").join(groups.toDF("node", end), "node").drop("node")
@@ -81,6 +82,13 @@ def fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     raise ArithmeticError(f"no fixed point within {tolerance} after {MAX_PASSES} passes")
 
 
+def _lowest_end(passes_done: int) -> Column:
+    if passes_done < 2:
+        return F.struct(F.col("ba"[passes_done]).alias("node"))
+    lots = [F.struct(F.xxhash64(end, F.lit(passes_done)).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    return F.least(*lots)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
