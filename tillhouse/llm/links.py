@@ -46,8 +46,13 @@ def merge_groups(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest ``lowest_id`` among the nodes that ``links`` (node, root) lead to."""
+    """Add to each node what it shares with all that ``links`` (node, root) lead to.
+
+    That is ``component``, one of those nodes, and ``component_id``, the smallest of their ``lowest_id``.
+    """
     linked = materialize(connected_components(links).join(nodes.select("node", "lowest_id"), "node"))
     lowest = linked.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
-    named = splittable_join(linked, lowest, "component").select("node", "component_id")
-    return nodes.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "lowest_id"))
+    named = nodes.join(splittable_join(linked.drop("lowest_id"), lowest, "component"), "node", "left")
+    return named.withColumns(
+        {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "lowest_id")}
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import Batches, is_document, keyed_texts
 from tillhouse.llm.links import gathered, merge_groups, tiled, with_component
 from tillhouse.llm.texts import group_sums, owners, places, slices, spans_of_size, split_words, utf8_bytes
+from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 BITS = 64
@@ -33,10 +34,10 @@ _FIRST_LANES = np.array([(1 << count) - 1 for count in range(LANES + 1)], np.uin
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, part_rows: int = 4096) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_hash``, ``fingerprint`` (a long) and ``component_id``.
+    """One row per input row: ``doc_id``, ``text_hash``, ``fingerprint`` (a long), ``component``, ``component_id``.
 
-    Fingerprints link if at most ``max_distance`` bits differ, and every such link is found. ``component_id`` is the
-    smallest id that links lead to, and null only in a group whose ids are all null.
+    Fingerprints link if at most ``max_distance`` bits differ, and every such link is found. ``component`` labels the
+    group that links lead to. ``component_id`` is its smallest id, and null only if all its ids are null.
 
     A fingerprint bit is set if it is set in more than half of the XXH64 hashes of the text's shingles, so a tie gives
     0. A text shorter than a shingle is one shingle. Null, empty and blank texts have fingerprint 0 and link like any
@@ -54,8 +55,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     tiles = gathered(tiled(entries, ["table", "key"], part_rows)).select("members")
     links = materialize(tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "node long, root long"))
 
-    groups = prints.join(with_component(nodes, links).hint("rebalance"), "node")
-    return groups.select("doc_id", "text_hash", F.col("node").alias("fingerprint"), "component_id")
+    groups = splittable_join(prints, with_component(nodes, links), "node")
+    return groups.select("doc_id", "text_hash", F.col("node").alias("fingerprint"), "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -64,17 +65,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Where rows of a group share that id, or all ids are null, the text with the lowest hash stays, once.
     """
     groups = materialize(simhash_groups(docs, shingle_words, max_distance))
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    nameless_group = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
-    winners = leaders.groupBy("doc_id", nameless_group).agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n"))
-    contested = materialize(winners.where(F.col("n") > 1).select("doc_id", "text_hash"))
-    sole = winners.where(F.col("n") == 1).select(F.struct("doc_id", "text_hash").alias("key"))
-    others = groups.select(F.struct("doc_id", "text_hash").alias("key")).join(sole, "key", "left_anti")
-    others = materialize(others.select("key.*"))
-
-    chosen = docs.join(contested, is_document(docs, contested)).groupBy(contested["doc_id"], contested["text_hash"])
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    crowded = materialize(groups.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1"))
+    members = materialize(groups.join(crowded, "component", "left_semi").select("doc_id", "text_hash"))
+    leaders = crowded.select("first.doc_id", "first.text_hash")
+
+    chosen = docs.join(leaders, is_document(docs, leaders)).groupBy(leaders["doc_id"], leaders["text_hash"])
     chosen = chosen.agg(F.first(F.struct(docs["*"])).alias("row")).select("row.*")
-    return docs.join(others, is_document(docs, others), "left_anti").union(chosen)
+    return docs.join(members, is_document(docs, members), "left_anti").union(chosen)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
