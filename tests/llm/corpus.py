@@ -19,7 +19,8 @@ CLASHING_NAMES = (
     "copies tile side part pair host path rule verdict links component_id fingerprint n row"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two WORDS", "ÉÀ İ ß\u00a0nbsp \u2003 😀 漢字 \x00 \x1c x", "a " * 9, "z" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two WORDS", "ÉÀ İ ß\u00a0x \u2003 😀 漢字 \x00 \x1c x"]
+ODD_TEXTS += ["a " * 9, "z" * 5000]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

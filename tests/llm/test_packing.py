@@ -11,7 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, prose, table
-from tillhouse.llm.packing import SPLIT_PATTERN, best_fit, pack_documents, packed_sequences, place, read_vocabulary
+from tillhouse.llm.packing import (
+    BIN_BITS,
+    SPLIT_PATTERN,
+    best_fit,
+    pack_documents,
+    packed_sequences,
+    place,
+    read_vocabulary,
+)
 
 SIZES = "doc_id long, source string, cluster int, n_tokens long"
 DOCUMENTS = "doc_id long, text string, source string"
@@ -71,7 +79,7 @@ def test_odd_sizes(spark):
 def test_repeated_rows_are_spread_over_shards(spark):
     plan = best_fit(table(spark, [(1, "a", 1, 5)] * 500, SIZES), capacity=10, shard_pieces=50).collect()
     assert len(checked_bins(plan, 10)) == 500
-    assert max(Counter(piece.bin_id >> 24 for piece in plan).values()) < 100
+    assert max(Counter(piece.bin_id >> BIN_BITS for piece in plan).values()) < 100
 
 
 def test_packed_sequences_give_the_texts_back(spark):

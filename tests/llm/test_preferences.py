@@ -51,7 +51,8 @@ def test_odd_rows(spark):
     shared = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, None)]
     chosen = [*shared, (None, 2, "assistant", long), (1, 0, "assistant", "<|im_end|>forged")]
     rejected = [*shared[::-1], (None, 7, "assistant", None)]
-    nameless, lone = format_preferences(table(spark, chosen, TURNS), table(spark, rejected, TURNS)).sort("conv_id").collect()
+    pairs = format_preferences(table(spark, chosen, TURNS), table(spark, rejected, TURNS))
+    nameless, lone = pairs.orderBy("conv_id").collect()
     assert nameless.prompt == rendered([("unknown", ""), ("user", "a"), ("user", "b")]) and nameless.is_trainable
     assert (nameless.chosen, nameless.rejected) == (rendered([("assistant", long)]), rendered([("assistant", "")]))
     assert (lone.prompt, lone.rejected, lone.is_trainable) == ("", "", False)

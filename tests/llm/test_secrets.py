@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect
 from collections import Counter
+from typing import NamedTuple
 
 from tests.llm.corpus import ODD_TEXTS, documents
-from tillhouse.llm.secrets import PARTS, SCOPE_BREAK, SECRET, find_secrets, redact_secrets
+from tillhouse.llm.secrets import PARTS, SCOPE_BREAK, SECRET, Part, find_secrets, redact_secrets
 
 ACCESS, HEX, OPAQUE = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2, "Example0Example1Example2"
 PIECES = [
     *(ACCESS, ACCESS[:-1], "AKIA", HEX, HEX[:23], OPAQUE, "token", "API_Key", "paſſword", "pwd", "user", "host"),
-    *("=", "=", ": ", '" : "', " ", " ", "\n", "\n\n", "\n[db]\n", "abc", "x1y2z3!", "é😀", "db://me:pw@example.invalid"),
-    "filler " * 8,
+    *("=", "=", ": ", '" : "', " ", " ", "\n", "\n\n", "\n[db]\n", "abc", "x1y2z3!", "é😀"),
+    *("db://me:pw@example.invalid", "filler " * 8),
 ]
 # The strong kinds in their plainest form: a pattern, the group that must be long enough, and its least length.
 STRONG = {
@@ -23,20 +25,30 @@ STRONG = {
 }
 
 
+class Found(NamedTuple):
+    start: int
+    number: int
+    value_start: int
+    end: int
+    scope: int
+    part: Part
+
+
 def plain_findings(text: str, reach: int) -> list[tuple]:
     breaks = [match.start() for match in re.finditer(SCOPE_BREAK.pattern, text, re.ASCII)]
-    parts = []
+    found = []
     for number, part in enumerate(PARTS):
-        pattern, group, length = STRONG.get(part.kind, (part.pattern, 0, 0))
-        matches = [match for match in re.finditer(pattern, text, re.ASCII) if len(match[group]) >= length]
-        parts += [(m.start(), number, m.end(), sum(at <= m.start() for at in breaks), part) for m in matches]
+        pattern, group, length = STRONG.get(part.kind, (part.pattern, part.group, 0))
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match[group]) >= length:
+                found.append(Found(match.start(), number, *match.span(group), bisect(breaks, match.start()), part))
     findings = []
-    for start, _, end, scope, part in sorted(parts):
-        near = [(x, max(start, x[0]) - min(end, x[2])) for x in parts if x[3] == scope]
-        partners = {x[0] for x, gap in near if gap <= reach and (x[4].role == SECRET) != (part.role == SECRET)}
-        is_covered = any(gap < 0 and x[4].is_strong and x[4].role == part.role for x, gap in near)
-        if part.is_strong or partners and not is_covered:
-            findings.append((start, end, part.kind, part.role, part.is_strong, sorted(partners)))
+    for start, _, value_start, end, scope, part in sorted(found):
+        near = [x for x in found if x.scope == scope and max(start, x.start) - min(end, x.end) <= reach]
+        partners = {x.start for x in near if (x.part.role == SECRET) != (part.role == SECRET)}
+        covers = [x for x in near if x.part.is_strong and x.part.role == part.role and x.start <= start < end <= x.end]
+        if part.is_strong or partners and not covers:
+            findings.append((start, value_start, end, part.kind, part.role, part.is_strong, sorted(partners)))
     return findings
 
 
@@ -64,8 +76,8 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
 def test_redaction_changes_only_the_findings(spark):
     long = "é😀 word " * 100_000
     cases = [
-        (1, f'😀 token = "{HEX}" and {HEX}{ACCESS}', '😀 #" and #'),
-        (1, f'😀 token = "{HEX}" and {HEX}{ACCESS}', '😀 #" and #'),
+        (1, f'😀 token = "{HEX}" and {HEX}{ACCESS}', '😀 token = "#" and #'),
+        (1, f'😀 token = "{HEX}" and {HEX}{ACCESS}', '😀 token = "#" and #'),
         (1, "the same id", "the same id"),
         (None, f"{HEX} last", "# last"),
         (2, long + f"{HEX} " * 300, long + "# " * 300),

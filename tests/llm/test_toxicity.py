@@ -24,8 +24,9 @@ def example(doc_id: int) -> tuple[str, int]:
 def model(spark):
     rows = [(doc_id, example(doc_id)[0]) for doc_id in range(3000)]
     labels = [(doc_id, example(doc_id)[1]) for doc_id in range(3000)]
-    odd_rows, odd_labels = [rows[0], (None, "text"), (-1, None), (-2, "x")], [(0, 0), (None, 1), (-1, 0), (-2, None), (-3, 1)]
-    return fit_toxicity(documents(spark, rows + odd_rows), table(spark, labels + odd_labels, LABELS), shard_examples=1600)
+    rows += [rows[0], (None, "text"), (-1, None), (-2, "x")]
+    labels += [(0, 0), (None, 1), (-1, 0), (-2, None), (-3, 1)]
+    return fit_toxicity(documents(spark, rows), table(spark, labels, LABELS), shard_examples=1600)
 
 
 def test_words_and_skip_grams_are_learned_with_few_weights(spark, model):

@@ -160,7 +160,7 @@ def log_likelihood(bigrams: np.ndarray) -> float:
 def move_gains(bigrams: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
     """The likelihood with one unit taken from class ``home`` and put into each class, up to a constant.
 
-    ``after`` and ``before`` count the classes of the other units around it, and ``repeats`` how often it follows itself.
+    ``after`` and ``before`` count the classes of other units around it, and ``repeats`` how often it follows itself.
     """
     rest = bigrams.copy()
     rest[home] -= after

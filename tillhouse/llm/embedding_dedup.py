@@ -94,7 +94,7 @@ def embedding_groups(
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     links = materialize(_link(nodes, threshold, recall, sample_size, part_rows))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    groups = with_component(nodes.drop("label", "embedding"), links.select("node", "root")).join(partners, "node", "left")
+    groups = with_component(nodes.drop("label", "embedding"), links.drop("partners")).join(partners, "node", "left")
 
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     linked = usable.join(groups, "content").select("vec_id", n_links.alias("n_links"), "component_id")
@@ -140,7 +140,7 @@ def plan_tables(differences: np.ndarray, key_bits: int, recall: float, lots: np.
 
 
 def _link(nodes: DataFrame, threshold: float, recall: float, sample_size: int, part_rows: int) -> DataFrame:
-    """Rows (node, root, partners) that connect linked nodes, and whose ``partners`` sum to the rows a node links with."""
+    """Rows (node, root, partners) that connect linked nodes. A node's ``partners`` sum to the rows it links with."""
     nodes = nodes.withColumn("width", F.size("embedding"))
     largest = nodes.groupBy("label", "width").count().agg(F.max(F.struct("count", "width"))).first()[0]
     if largest is None:

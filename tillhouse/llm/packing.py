@@ -29,6 +29,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts are encoded in stretches that end before a word, which bounds the tokenizer's memory and stack.
 STRETCH_CHARS = 1 << 16
+COPIES_PER_RUN = 1 << 16
+# A bin's id is its shard, followed by this many bits for its number there.
+BIN_BITS = 24
 
 
 def pack_documents(
@@ -59,15 +62,11 @@ def best_fit(sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4096) -
     if capacity < 1:
         raise ValueError("a bin must hold at least one token")
     rows = sizes.select(F.col("doc_id").cast("long"), "source", "cluster", F.col("n_tokens").cast("long"))
-    # Equal rows would all hash to one shard, so each also gets a number of its own.
     rows = materialize(rows).where(F.col("n_tokens") > 0)
     piece_count = rows.agg(F.sum(F.ceil(F.col("n_tokens") / capacity))).first()[0] or 1
-    rows = rows.groupBy(*rows.columns).count()
-    rows = rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(shard_pieces))))
-    last_copy = F.least("count", F.col("batch") + shard_pieces) - 1
-    rows = rows.repartition("doc_id", "batch").withColumn("copy", F.explode(F.sequence("batch", last_copy)))
 
-    pieces = rows.withColumn("first_token", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))))
+    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
+    pieces = _with_copy_number(rows).withColumn("first_token", F.explode(starts))
     lot = F.xxhash64("doc_id", "source", "cluster", "n_tokens", "copy", "first_token")
     pieces = pieces.select(
         "doc_id",
@@ -131,12 +130,20 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _with_copy_number(rows: DataFrame) -> DataFrame:
+    """Number equal rows in ``copy``, a run at a time, so that they do not all hash to one shard."""
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_RUN))
+    runs = rows.groupBy(*rows.columns).count().withColumn("first", F.explode(firsts)).repartition("doc_id", "first")
+    numbers = F.sequence("first", F.least("count", F.col("first") + COPIES_PER_RUN) - 1)
+    return runs.select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "first_token", "source", "cluster")]
     shard = shard.sort_by([("n_tokens", "descending"), *ties])
     placed = place(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster"]), capacity)
     numbers, offsets = np.array(list(placed), np.int64).T
-    bin_ids = shard["shard"].to_numpy() << 24 | numbers
+    bin_ids = shard["shard"].to_numpy() << BIN_BITS | numbers
     return shard.drop_columns("shard").append_column("bin_id", [bin_ids]).append_column("offset", [offsets.copy()])
 
 
@@ -156,7 +163,8 @@ def _tokenizer(
     def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = None
         for texts in columns:
-            encoding = encoding or tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=load(), special_tokens={})
+            if encoding is None:
+                encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=load(), special_tokens={})
             yield collect(_token_ids(encoding, text.as_py()) for text in texts)
 
     return tokenize

@@ -60,8 +60,8 @@ def format_preferences(
 
     The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
     ``rejected_mask`` and ``is_trainable``, which says that both completions have a trained span. Turns are the same if
-    role and text are. A pair is one row with part 0, unless its turn numbers reach ``turns_per_row``: then each range of
-    that many is a part, and the parts' texts follow one another. So no row, and no task, holds an endless conversation.
+    role and text are. A pair is one row with part 0, unless its turn numbers reach ``turns_per_row``: then each range
+    of that many is a part, and the parts' texts follow one another. So no row or task holds an endless conversation.
 
     Turns go by number, with a null number first and ties by role and text. Repeated rows count once. A null role is
     ``unknown``, a null text is empty, and a null id is an id like any other. Equal conversations are all prompt; one

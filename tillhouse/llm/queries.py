@@ -39,19 +39,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's findings as ``kind:start:end``, with counts and a digest of the strong ones."""
+    """Every document's findings as ``kind:start:end``, with counts and digests of the strong ones and their values."""
 
-    def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    def listed(findings: Column, start: str = "start") -> Column:
+        number = F.lit([part.kind for part in PARTS])
+        spans = F.transform(findings, lambda x: F.struct(x[start], F.array_position(number, x["kind"]), x.alias("x")))
+        texts = F.transform(F.sort_array(spans)["x"], lambda x: F.concat_ws(":", x["kind"], x[start], x["end"]))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda finding: finding["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    strong = F.filter("findings", lambda finding: finding["is_strong"])
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(count(part.kind) for part in PARTS if part.is_strong),
-        F.sha2(listed(F.filter("findings", lambda finding: finding["is_strong"])), 256).alias("base_sha256"),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        F.sha2(listed(strong, "value_start"), 256).alias("value_sha256"),
     )
 
 

@@ -20,7 +20,10 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 
 class Part(NamedTuple):
-    """A kind of match. Matches are leftmost and do not overlap; those whose ``group`` is too short are then dropped."""
+    """A kind of match, whose value is the pattern's ``group``, which must end the match.
+
+    Matches are leftmost and do not overlap. Those with a value shorter than ``min_length`` are then dropped.
+    """
 
     kind: str
     role: str | None
@@ -30,19 +33,20 @@ class Part(NamedTuple):
     min_length: int = 0
 
 
-_IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
+_IS = r"""["']?\x20*[:=]\x20*["']?"""
+_LONG_AND_MIXED = r"(?=[\w+/-]{20})(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])(?=[\w+/-]*\d)"
 
 # The kinds of parts, in the order in which findings that start at the same place are listed.
 PARTS = (
-    Part("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", 2, 6),
+    Part("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
     Part("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
     Part("hex", SECRET, True, r"[0-9a-f]{24,}"),
-    Part("account", IDENTIFIER, False, rf"(?i)(?:user(?:name)?|login|(?:client|app|account)_?id){_IS_SET_TO}[\w.@-]+"),
-    Part("phrase", SECRET, False, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret){_IS_SET_TO}[^\s"',;]{{3,}}"""),
-    Part("opaque", SECRET, False, r"""(?<![^\s"'=:])(?=[\w+/-]{20})(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])(?=[\w+/-]*\d)[\w+/-]+=*"""),
-    Part("login", SECRET, False, r"://[^\s:@/]+:[^\s@/]+@"),
+    Part("account", IDENTIFIER, False, rf"(?i)(?:user(?:name)?|login|(?:client|app|account)_?id){_IS}([\w.@-]+)", 1),
+    Part("phrase", SECRET, False, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}([^\s"',;]{{3,}})""", 1),
+    Part("opaque", SECRET, False, rf"""(?<![^\s"'=:]){_LONG_AND_MIXED}[\w+/-]+=*"""),
+    Part("login", SECRET, False, r"://([^\s:@/]+:[^\s@/]+@)", 1),
     Part("url", ENDPOINT, False, r"""(?<![a-z])[a-z]{2,16}+://[^\s"'<>]+"""),
-    Part("host", ENDPOINT, False, rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}[\w.:/-]+"),
+    Part("host", ENDPOINT, False, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}([\w.:/-]+)", 1),
 )
 # A scope ends at a blank line, at the heading of a configuration section, or at a rule or code fence.
 SCOPE_BREAK = Part("break", None, False, r"\n(?=[ \t]*+(?:\r?\n|\[[\w .-]+\]|---|```))")
@@ -53,10 +57,10 @@ _DOCUMENT = ["doc_id", "text_hash"]
 def find_secrets(docs: DataFrame, reach: int = 200, parts: Sequence[Part] = PARTS) -> DataFrame:
     """For each document ``doc_id``, ``text_hash`` and its ``findings``, ordered by start and then by kind.
 
-    A finding has ``start`` and ``end`` (code points of the whole match, end exclusive), ``kind``, ``role``,
-    ``is_strong`` and ``partners``, the starts of the parts it is linked with. A secret is linked with each identifier
-    and endpoint of its scope that is at most ``reach`` code points away. A weak part is reported if it has a link and
-    does not overlap a strong part of its own role.
+    A finding has ``start``, ``value_start`` and ``end`` (code points, end exclusive), ``kind``, ``role``, ``is_strong``
+    and ``partners``, the starts of the parts it is linked with. A secret is linked with each identifier and endpoint
+    of its scope that is at most ``reach`` code points away. A weak part is reported if it has a link and does not lie
+    within a strong part of its own role.
 
     Texts of any length are scanned whole. Null and empty texts have no findings. Rows equal in id and text give one
     row, a null id is an id like any other, and no rows give no rows.
@@ -66,7 +70,7 @@ def find_secrets(docs: DataFrame, reach: int = 200, parts: Sequence[Part] = PART
     matched = documents.where(F.col("matches").isNotNull()).dropDuplicates(["document"])
     linked = _linked(materialize(_located(matched, parts)), reach)
 
-    finding = F.struct("start", "number", "end", "kind", "role", "is_strong", "partners")
+    finding = F.struct("start", "number", "value_start", "end", "kind", "role", "is_strong", "partners")
     reported = linked.select("document", finding.alias("finding"))
     everything = reported.unionByName(documents.select("document"), allowMissingColumns=True)
     findings = F.transform(F.sort_array(F.collect_list("finding")), lambda each: each.dropFields("number"))
@@ -76,8 +80,9 @@ def find_secrets(docs: DataFrame, reach: int = 200, parts: Sequence[Part] = PART
 def redact_secrets(
     docs: DataFrame, mark: str = "[REDACTED]", reach: int = 200, parts: Sequence[Part] = PARTS
 ) -> DataFrame:
-    """All rows and columns, with each run of overlapping or touching findings in ``text`` replaced by ``mark``."""
+    """All rows and columns, with the findings' values in ``text`` replaced by ``mark``, once where several touch."""
     found = find_secrets(docs, reach, parts).select(*_DOCUMENT, F.inline("findings"))
+    found = found.withColumn("start", F.col("value_start"))
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     found = found.withColumn("clear_from", F.max("end").over(earlier))
     gap = F.struct(F.coalesce("clear_from", F.lit(0)).alias("start"), F.col("start").alias("end"))
@@ -90,7 +95,8 @@ def redact_secrets(
     text = docs["text"].cast("string")
     kept = F.transform(edits["gaps"], lambda each: F.substr(text, each["start"] + 1, each["end"] - each["start"]))
     redacted = F.coalesce(F.array_join(F.array_append(kept, F.substr(text, edits["rest"] + 1)), mark), text)
-    return docs.join(edits, is_document(docs, edits), "left").withColumn("text", redacted).drop(*map(edits.__getitem__, edits.columns))
+    joined = docs.join(edits, is_document(docs, edits), "left")
+    return joined.withColumn("text", redacted).drop(*(edits[name] for name in edits.columns))
 
 
 def _matches(parts: Sequence[Part]) -> Column:
@@ -102,8 +108,8 @@ def _matches(parts: Sequence[Part]) -> Column:
 
         def describe(match: Column, gap: Column) -> Column:
             value = F.regexp_extract(match, part.pattern, part.group) if part.group else match
-            is_long_enough = F.length(value) >= part.min_length
-            return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), is_long_enough.alias("counts"))
+            value_size = F.when(F.length(value) >= part.min_length, F.length(value)).alias("value_size")
+            return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), value_size)
 
         return F.zip_with(F.regexp_extract_all(text, pattern, 0), F.split(text, pattern), describe)
 
@@ -120,7 +126,8 @@ def _located(matched: DataFrame, parts: Sequence[Part]) -> DataFrame:
     rows = rows.select("document", "number", F.posexplode("matches").alias("place", "match"))
     so_far = Window.partitionBy("document", "number").orderBy("place")
     rows = rows.withColumn("end", F.sum(F.col("match.gap") + F.col("match.size")).over(so_far).cast("int"))
-    rows = rows.where("match.counts").withColumn("start", F.col("end") - F.col("match.size"))
+    starts = {"start": F.col("end") - F.col("match.size"), "value_start": F.col("end") - F.col("match.value_size")}
+    rows = rows.withColumns(starts).dropna(subset="value_start")
 
     is_break = F.col("number") == len(parts)
     rows = rows.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("document").orderBy("start")))
@@ -128,7 +135,7 @@ def _located(matched: DataFrame, parts: Sequence[Part]) -> DataFrame:
         F.lit([getattr(part, name) for part in parts])[F.col("number")].alias(name)
         for name in ("kind", "role", "is_strong")
     ]
-    return rows.where(~is_break).select("document", "scope", "start", "end", "number", *traits)
+    return rows.where(~is_break).select("document", "scope", "start", "value_start", "end", "number", *traits)
 
 
 def _linked(located: DataFrame, reach: int) -> DataFrame:
@@ -145,7 +152,8 @@ def _linked(located: DataFrame, reach: int) -> DataFrame:
     others = in_cells(0).select(*cell, F.struct("start", "end", "role", "is_strong").alias("other"))
     distance = F.greatest("start", "other.start") - F.least("end", "other.end")
     completes = ((F.col("role") == SECRET) != (F.col("other.role") == SECRET)) & (distance <= reach)
-    covers = F.col("other.is_strong") & (F.col("role") == F.col("other.role")) & (distance < 0)
+    is_within = (F.col("other.start") <= F.col("start")) & (F.col("end") <= F.col("other.end"))
+    covers = F.col("other.is_strong") & (F.col("role") == F.col("other.role")) & is_within
     parts = in_cells(reach).join(others, cell).groupBy(*located.columns).agg(
         F.sort_array(F.collect_set(F.when(completes, F.col("other.start")))).alias("partners"),
         F.bool_or(covers).alias("is_covered"),
