@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from tests.support import DAY_S, ask, child, counted, frame, numbered, order, tuples, view, write_shop
-from tillhouse.models import forecast, jobs, queries
+from tillhouse.models import forecast, jobs, neighbours, queries
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
+from tillhouse.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -120,11 +121,21 @@ def test_similar_items_come_from_the_aisle_they_are_browsed_in(spark, tmp_path):
             aisle = device % 4 if chance.random() < 0.9 else chance.randrange(4)
             views.append(view(str(device), step, step == 0, "item", f"{aisle}-{chance.randrange(15)}"))
     rows = queries.similar_items(spark, write_shop(tmp_path, dwd_page_log=numbered(views))).collect()
-    assert len({(row.item, row.similar_item) for row in rows if row.item != row.similar_item}) == 60 * 10 == len(rows)
-    assert np.mean([row.item[0] == row.similar_item[0] for row in rows]) > 0.95
+    assert len({(row.item, row.similar_item) for row in rows if row.item != row.similar_item}) == 61 * 10 == len(rows)
+    assert np.mean([row.item[0] == row.similar_item[0] for row in rows if row.item != "seen alone"]) > 0.95
     assert all(-1 <= row.similarity <= 1 for row in rows)
 
 
+def test_similar_items_are_the_true_neighbours_of_their_vectors(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    found = jobs.find_similar_items(spark, str(sample_data / "sf0.1"), str(tmp_path)).read().toPandas()
+    vectors = Table(spark, f"{tmp_path}/item_vectors").read().toPandas()
+    matrix = np.stack(vectors.vector).astype(float)
+    tenth_best = dict(zip(vectors.item, np.sort(matrix @ matrix.T)[:, -11]))
+    assert (found.groupby("item").similar_item.nunique() == 10).all()
+    assert (found.similarity >= found.item.map(tenth_best) - 1e-6).sum() >= 0.95 * 10 * len(vectors)
+
+
 def test_the_forecast_is_no_worse_than_the_hourly_mean(spark, shop):
     counts = counted(ask(shop, "-- uses: views\nSELECT ch, visit_day, hour(local_time) FROM views"))
     past_days = [queries.FORECAST_DAY - dt.timedelta(days) for days in range(1, 13)]
@@ -145,3 +156,20 @@ def test_the_forecast_ignores_the_future_and_a_past_sale(spark):
     hours.append({"day": first, "hour": 0, "pv_ct": 10**9})
     hourly = frame(spark, hours, record(ch=TEXT, day=DATE, hour=INT, pv_ct=LONG))
     assert [row.forecast for row in forecast.forecast(hourly, first).collect()] == pytest.approx([100] * 48, rel=0.15)
+
+
+def test_days_of_three_months_ago_inform_the_forecast(spark):
+    first = dt.date(2024, 6, 1)
+
+    def totals(old_count):
+        hours = [
+            {"ch": "web", "day": first - dt.timedelta(age), "hour": 12, "pv_ct": 1000 if age < 60 else old_count}
+            for age in range(1, 91)
+        ]
+        hours.append({"ch": "retired", "day": first - dt.timedelta(90), "hour": 12, "pv_ct": 50})
+        hourly = frame(spark, hours, record(ch=TEXT, day=DATE, hour=INT, pv_ct=LONG))
+        return dict(forecast.forecast(hourly, first, days=1).groupBy("ch").sum("forecast").collect())
+
+    steady, growing = totals(1000), totals(600)
+    assert steady["web"] == pytest.approx(1000, rel=0.01) and 0 < steady["retired"] < 1
+    assert growing["web"] > 1.02 * steady["web"]

@@ -1,7 +1,8 @@
 """An hourly forecast of page views per channel.
 
 The forecast is the product of three estimates that each pool many counts, which keeps it steady for small
-channels: the shop's level on that day, the shop's shape of a day, and the channel's share.
+channels: the shop's level on that day, the shop's shape of a day, and the channel's share. All of history counts,
+each day with a weight that falls with its age.
 """
 
 from __future__ import annotations
@@ -9,14 +10,20 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, local_day, wall_clock
 from tillhouse.functions.numbers import total
+from tillhouse.session import materialize
 
-HISTORY_DAYS = 28
 WEEK = 7
+HOURS = [f"hour_{hour}" for hour in range(24)]
+# A day of this age has a quarter of yesterday's weight.
+FADING_DAYS = 28
+# How strongly the weekdays' effects and the daily growth are drawn towards none.
+WEEKDAY_PENALTY = 0.15
+GROWTH_PENALTY = 20
 # An hour more than this many standard deviations above its usual level is a sale, and is not forecast.
 SPIKE_DEVIATIONS = 4
 # Views come in sessions, so their counts vary about this many times more than independent events would.
@@ -32,13 +39,8 @@ def hourly_views(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 def forecast(hourly: DataFrame, first_day: dt.date, days: int = 2) -> DataFrame:
     """The ``forecast`` per channel, ``day`` and ``hour`` from ``first_day`` on, using only earlier counts."""
     past = hourly.withColumn("age", F.datediff(F.lit(first_day), "day")).where(F.col("age") > 0)
-    is_recent = F.col("age") <= HISTORY_DAYS
-    shop = np.zeros((HISTORY_DAYS, 24))
-    for age, hour, count in past.where(is_recent).groupBy("age", "hour").sum("pv_ct").collect():
-        shop[-age, hour] = count
-
-    per_past_view = _shop_forecast(shop, days).ravel() / max(shop.sum(), 1)
-    channels = past.groupBy("ch").agg(total(F.when(is_recent, F.col("pv_ct"))).alias("past_ct"))
+    channels = materialize(past.groupBy("ch").agg(F.sum(_weight() * F.col("pv_ct")).alias("past_ct")))
+    per_past_view = _shop_forecast(past, days).ravel() / (channels.agg(F.sum("past_ct")).first()[0] or 1)
     hours = channels.select("*", F.posexplode(F.lit(per_past_view.tolist())).alias("step", "factor"))
     return hours.select(
         "ch",
@@ -56,22 +58,39 @@ def with_actuals(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
     return compared.select("slot.ch", start.alias("stt"), F.coalesce("pv_ct", F.lit(0)).alias("pv_ct"), "forecast")
 
 
-def _shop_forecast(counts: np.ndarray, days: int) -> np.ndarray:
-    """The shop's views per coming day and hour, from its counts per past day (oldest first) and hour."""
-    totals = counts.sum(axis=1)
-    if not totals.any():
-        return np.zeros((days, 24))
-    # History starts with the first day of real traffic; a few views with wrong clocks do not make one.
-    counts = counts[np.argmax(totals >= np.median(totals[totals > 0]) / 4) :]
-    usual = np.median(counts, axis=0)
-    ordinary = np.minimum(counts, usual + SPIKE_DEVIATIONS * np.sqrt(DISPERSION * (usual + 1) + (usual / 10) ** 2))
-    levels = ordinary.sum(axis=1)
-
-    coming = np.full(days, levels[-WEEK:].mean())
-    if len(levels) >= WEEK:
-        compared = min(len(levels) - WEEK, WEEK)
-        now, before = levels[len(levels) - compared :].sum(), levels[-WEEK - compared : -WEEK].sum()
-        growth = (now + levels.mean()) / (before + levels.mean())
-        same_weekday = levels[-WEEK:][np.arange(days) % WEEK]
-        coming = growth * (0.75 * same_weekday + 0.25 * coming)
-    return np.outer(coming, ordinary.sum(axis=0) / ordinary.sum())
+def _shop_forecast(past: DataFrame, days: int) -> np.ndarray:
+    """The shop's views per coming day and hour.
+
+    The logarithm of a day's level is regressed on its age and weekday. Spark sums up the normal equations.
+    """
+    counts = (total(F.when(F.col("hour") == hour, F.col("pv_ct"))).alias(name) for hour, name in enumerate(HOURS))
+    shop = materialize(past.groupBy("age").agg(F.sum("pv_ct").alias("pv_ct"), *counts))
+    # A few views with wrong clocks do not make a day of business.
+    weighted_views = _weight() * F.col("pv_ct")
+    typical = shop.agg(F.exp(F.sum(weighted_views * F.log("pv_ct")) / F.sum(weighted_views))).first()[0]
+    if typical is None:
+        return np.zeros((days, len(HOURS)))
+    plausible = shop.where(F.col("pv_ct") >= typical / 100)
+    shop = shop.where(F.col("pv_ct") >= plausible.agg(F.percentile_approx("pv_ct", 0.5)).first()[0] / 4)
+
+    usual = np.array(shop.agg(*(F.percentile_approx(name, 0.5) for name in HOURS)).first())
+    most = usual + SPIKE_DEVIATIONS * np.sqrt(DISPERSION * (usual + 1) + (usual / 10) ** 2)
+    shop = shop.withColumns({name: F.least(name, F.lit(limit)) for name, limit in zip(HOURS, most.tolist())})
+    age, level = F.col("age").cast("double"), F.log(F.expr(" + ".join(HOURS)))
+    terms = [F.lit(1), age, age * age, level, age * level, *map(F.col, HOURS)]
+    sums = np.zeros((WEEK, len(terms)))
+    for weekday, *values in shop.groupBy(F.col("age") % WEEK).agg(*(F.sum(_weight() * x) for x in terms)).collect():
+        sums[weekday] = values
+
+    weights, ages, squares, levels, products = sums.T[:5]
+    # The unknowns are the mean level, the change per day of age, and one effect for each weekday.
+    equations = np.diag([0, GROWTH_PENALTY, *(weights + WEEKDAY_PENALTY)])
+    equations[:2] += [[weights.sum(), ages.sum(), *weights], [ages.sum(), squares.sum(), *ages]]
+    equations[2:, :2] = equations[:2, 2:].T
+    mean, slope, *effects = np.linalg.solve(equations, [levels.sum(), products.sum(), *levels])
+    coming, shape = -np.arange(days), sums[:, 5:].sum(axis=0)
+    return np.outer(np.exp(mean + slope * coming + np.take(effects, coming % WEEK)), shape / shape.sum())
+
+
+def _weight() -> Column:
+    return F.pow(1 + (F.col("age") - 1) / FADING_DAYS, -2)

@@ -56,16 +56,16 @@ def recommend_skus(spark: SparkSession, source: str, output: str, before: dt.dat
     """List ten SKUs for each buyer, learned from all purchases or from those ``before`` a day."""
     data = Dataset(spark, source)
     bought = recommendations.purchases(data[ORDER_TOPIC], data[LINE_TOPIC])
-    history = recommendations.histories(bought.where(F.col("order_day") < before) if before else bought)
+    history = materialize((bought.where(F.col("order_day") < before) if before else bought).drop("order_day"))
     model = _fitted_once(spark, f"{output}/models/recommendations", lambda path: recommendations.fit(history, path))
     return Table(spark, f"{output}/recommendations").replace(recommendations.recommend(history, model))
 
 
 def find_similar_items(spark: SparkSession, source: str, output: str) -> Table:
     """Learn and store product vectors from the order of product views, and list each product's neighbours."""
-    links = similarity.item_links(page_views(Dataset(spark, source)[PAGE_TOPIC]))
-    vectors = Table(spark, f"{output}/item_vectors").replace(similarity.item_vectors(links))
-    return Table(spark, f"{output}/similar_items").replace(similarity.nearest_items(links, vectors.read()))
+    views = page_views(Dataset(spark, source)[PAGE_TOPIC])
+    vectors = Table(spark, f"{output}/item_vectors").replace(similarity.item_vectors(similarity.item_links(views)))
+    return Table(spark, f"{output}/similar_items").replace(similarity.nearest_items(views, vectors.read()))
 
 
 def forecast_traffic(spark: SparkSession, source: str, output: str, first_day: dt.date, days: int = 2) -> Table:

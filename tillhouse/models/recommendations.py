@@ -1,94 +1,88 @@
-"""Recommending SKUs from what other buyers bought around the same time as each SKU.
+"""Recommending SKUs from what buyers of the same taste bought.
 
-The model is two tables. ``affinities`` says how likely each of a SKU's strongest companions is to be bought
-near it, and ``popularity`` ranks all SKUs by their buyers. Work grows with the number of purchases, never with
-users times SKUs.
+Buyers are a mixture of a few tastes, each a distribution over all SKUs, fitted on every purchase by expectation
+maximisation. The model is one table of how often each taste bought each SKU. A taste ranks the catalogue once for all
+its buyers, so work grows with purchases and with SKUs, never with users times SKUs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import top_per_group
 from tillhouse.operators.orders import placed_orders
-from tillhouse.operators.sequences import along, key_sum, running_sum
-from tillhouse.session import in_parallel, materialize
+from tillhouse.operators.sequences import along, running_sum
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Table
 
-# Two purchases of a user are related if they are at most this many places apart in time.
-CONTEXT = 8
-# The size of the model per SKU.
-COMPANIONS = 30
-# Added to a SKU's observations, so that a rarely bought one recommends with little confidence.
-SHRINKAGE = 30
-# The weight of general popularity beside a user's own history.
-POPULARITY_WEIGHT = 0.5
+TASTES = 16
+PASSES = 5
+# General popularity is mixed into each taste with this share of an average taste's weight.
+SMOOTHING = 0.3
 
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each user and SKU they bought, with the time and day of the first such order."""
+    """Each user and SKU they bought, with the day of the first such order."""
     placed = placed_orders(orders, "user_id").dropna(subset="user_id")
     bought = lines.select("order_id", "sku_id").dropna().distinct().join(placed, "order_id")
-    return bought.groupBy("user_id", "sku_id").agg(
-        F.min(F.unix_seconds("ordered_at")).alias("bought_at"), F.min("order_day").alias("order_day")
-    )
-
-
-def histories(bought: DataFrame) -> DataFrame:
-    """Purchases numbered in time order (``nth``) within each user, with the user's ``purchase_ct``."""
-    counts = {"nth": running_sum(F.lit(1)), "purchase_ct": key_sum(F.lit(1))}
-    numbered = along(materialize(bought), "user_id", ["bought_at", "sku_id"], **counts)
-    return materialize(numbered.select("user_id", "sku_id", *counts))
+    return bought.groupBy("user_id", "sku_id").agg(F.min("order_day").alias("order_day"))
 
 
 def fit(history: DataFrame, model_path: str) -> None:
-    """Learn and store the two tables of the model."""
-    spark, nth = history.sparkSession, F.col("nth")
-    neighbours = F.least(nth - 1, F.lit(CONTEXT)) + F.least(F.col("purchase_ct") - nth, F.lit(CONTEXT))
-    skus = materialize(
-        history.groupBy("sku_id").agg((-F.count("*")).alias("rarity"), F.sum(neighbours).alias("observed"))
-    )
-    ranked = along(skus, None, ["rarity", "sku_id"], rank=running_sum(F.lit(1)), whole=key_sum("rarity"))
-    popularity = ranked.select("sku_id", "rank", (F.col("rarity") / F.col("whole")).alias("share"))
-
-    ahead = history.select("user_id", "sku_id", F.explode(F.sequence(nth + 1, nth + CONTEXT)).alias("nth"))
-    near = ahead.join(history.select("user_id", "nth", F.col("sku_id").alias("other")), ["user_id", "nth"])
-    both_ways = near.select(F.explode(F.create_map("sku_id", "other", "other", "sku_id")).alias("sku_id", "companion"))
-    counted = both_ways.groupBy("sku_id", "companion").count()
-    counted = counted.join(skus.select(F.col("sku_id").alias("companion"), "rarity"), "companion")
-    strongest = top_per_group(counted, ["sku_id"], [F.desc("count"), "rarity", "companion"], COMPANIONS)
-    affinities = strongest.join(skus.select("sku_id", "observed"), "sku_id").select(
-        "sku_id", "companion", (F.col("count") / (F.col("observed") + SHRINKAGE)).alias("affinity")
-    )
-    in_parallel(
-        spark,
-        lambda: Table(spark, f"{model_path}/affinities").replace(affinities),
-        lambda: Table(spark, f"{model_path}/popularity").replace(popularity),
-    )
+    """Learn and store the model from purchases (user_id, sku_id). Each taste starts from one of the best-sellers."""
+    buyers = materialize(history.groupBy("sku_id").agg(F.count("*").alias("buyer_ct")))
+    seeds = [row.sku_id for row in buyers.orderBy(F.desc("buyer_ct"), "sku_id").take(TASTES)]
+    counts = buyers.withColumn("seed", F.array_position(F.lit(seeds).cast("array<long>"), F.col("sku_id")) - 1)
+    counts = counts.selectExpr("sku_id", "buyer_ct", *_each("IF(seed = {0}, buyer_ct, 0D) AS count_{0}"))
+    shared = history.selectExpr("*", *_each("0D AS share_{0}"))
+
+    for _ in range(PASSES):
+        fits = _fits(shared, counts).withColumn("best", F.greatest(*_each("fit_{0}")))
+        fits = fits.withColumn("whole", F.expr(" + ".join(_each("exp(fit_{0} - best)"))))
+        shares = materialize(fits.selectExpr("user_id", *_each("exp(fit_{0} - best) / whole AS share_{0}")))
+        shared = history.join(shares, "user_id")
+        sums = map(F.expr, _each("round(sum(share_{0}), 6) AS count_{0}"))
+        counts = materialize(shared.groupBy("sku_id").agg(F.count("*").alias("buyer_ct"), *sums))
+    Table(history.sparkSession, model_path).replace(counts)
 
 
 def recommend(history: DataFrame, model_path: str, places: int = 10) -> DataFrame:
-    """The best SKUs that each user has not bought yet.
+    """The likeliest SKUs of each user's taste that they have not bought yet.
 
-    Besides the companions of their purchases, a user with n purchases is offered the ``n + places`` most
-    popular SKUs. That always fills the list, unless the catalogue is used up.
+    For a user with n purchases these are among the taste's first ``n + places``, so only those are looked at.
     """
-    affinities = Table(history.sparkSession, f"{model_path}/affinities").read()
-    popularity = Table(history.sparkSession, f"{model_path}/popularity").read()
-    # Decimals add up to the same sum in any order, so ties fall the same way in every run.
-    pull = (F.col("affinity") / F.col("purchase_ct")).cast("decimal(8, 7)").alias("pull")
-    personal = history.join(affinities, "sku_id").select("user_id", F.col("companion").alias("sku_id"), pull)
-
-    last_rank = F.col("nth") + places
-    ranks = F.explode(F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last_rank), last_rank)).alias("rank")
-    general = history.select("user_id", ranks).join(popularity, "rank").select("user_id", "sku_id")
-    owned = history.select("user_id", "sku_id", F.lit(True).alias("owned"))
-    offers = personal.unionByName(general, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
-    candidates = offers.groupBy("user_id", "sku_id").agg(total("pull").alias("pull"), F.count("owned").alias("owned"))
-
-    scored = candidates.where(F.col("owned") == 0).join(popularity, "sku_id")
-    scored = scored.withColumn("score", F.col("pull") + POPULARITY_WEIGHT * F.col("share"))
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], places)
+    counts = Table(history.sparkSession, model_path).read()
+    chances = counts.selectExpr("sku_id", f"posexplode(array({', '.join(_chances(counts))})) AS (taste, score)")
+    ranked = chances.withColumn("rarity", -F.col("score"))
+    ranked = along(ranked, "taste", ["rarity", "sku_id"], rank=running_sum(F.lit(1)))
+
+    fits = F.array(*_each("fit_{0}"))
+    users = _fits(history.selectExpr("*", *_each("0D AS share_{0}")), counts).select(
+        "user_id",
+        (F.array_position(fits, F.array_max(fits)) - 1).cast("int").alias("taste"),
+        F.explode(F.sequence(F.lit(1), F.col("purchase_ct") + places)).alias("rank"),
+    )
+    offers = users.join(ranked, ["taste", "rank"]).join(history, ["user_id", "sku_id"], "left_anti")
+    best = top_per_group(offers, ["user_id"], ["rank"], places)
     return best.select("user_id", "place", "sku_id", "score")
+
+
+def _fits(shared: DataFrame, counts: DataFrame) -> DataFrame:
+    """The log likelihood of each user's purchases under each taste, without the user's own share of its counts."""
+    chances = _chances(counts, "greatest(count_{0} - share_{0}, 0)")
+    sums = (F.expr(f"coalesce(sum(ln({chance})), 0) AS fit_{taste}") for taste, chance in enumerate(chances))
+    return shared.join(counts, "sku_id", "left").groupBy("user_id").agg(F.count("*").alias("purchase_ct"), *sums)
+
+
+def _chances(counts: DataFrame, count: str = "count_{0}") -> list[str]:
+    """For each taste, the smoothed chance of a row's SKU."""
+    popular = f"{SMOOTHING / TASTES}D * buyer_ct"
+    totals = counts.selectExpr(*_each(f"coalesce(sum(count_{{0}} + {popular}), 1)")).first()
+    return [f"({own} + {popular}) / {total:.9e}" for own, total in zip(_each(count), totals)]
+
+
+def _each(template: str) -> Sequence[str]:
+    return [template.format(taste) for taste in range(TASTES)]

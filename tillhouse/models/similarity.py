@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable_join, top_per_group
-from tillhouse.operators.visits import item_steps
+from tillhouse.models.neighbours import nearest
+from tillhouse.operators.visits import is_item_view, item_steps
 from tillhouse.session import materialize
 
 # One dimension for each bit of a product's hash.
 DIMENSIONS = 64
-# Neighbours are searched among a product's strongest links and the strongest links of those.
-SEARCH_WIDTH = 12
-COMPARED_PER_PLACE = 4
+_COMPONENTS = [f"vector[{index}]" for index in range(DIMENSIONS)]
 
 
 def item_links(views: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def item_vectors(links: DataFrame) -> DataFrame:
 
     def one_step_further(vectors: DataFrame) -> DataFrame:
         carried = links.join(vectors.withColumnRenamed("item", "other"), "other")
-        return _weighted_direction(carried, [f"vector[{index}]" for index in range(DIMENSIONS)])
+        return _weighted_direction(carried, _COMPONENTS)
 
     signs = [f"(bit_get(code, {bit}) * 2 - 1)" for bit in range(DIMENSIONS)]
     adjacent = materialize(_weighted_direction(links.withColumn("code", F.xxhash64("other")), signs))
@@ -46,23 +44,15 @@ def item_vectors(links: DataFrame) -> DataFrame:
     return _normalised(both.select("item", F.zip_with("vector", "far", lambda a, b: a + b).alias("vector")))
 
 
-def nearest_items(links: DataFrame, vectors: DataFrame, places: int = 10) -> DataFrame:
-    """Each product's most similar products by cosine.
+def nearest_items(views: DataFrame, vectors: DataFrame, places: int = 10) -> DataFrame:
+    """Each viewed product's most similar products by cosine.
 
-    The search is approximate: it compares a product with those that its strongest paths of one or two links
-    lead to, which is where similar vectors come from.
+    A product that was only ever seen alone has no vector, and gets the neighbours of the average product.
     """
-    strong = top_per_group(links, ["item"], [F.desc("weight"), "other"], SEARCH_WIDTH).drop("place")
-    onward = splittable_join(strong.toDF("item", "via", "first"), strong.toDF("via", "other", "second"), "via")
-    paths = strong.union(onward.select("item", "other", F.col("first") * F.col("second")))
-    reached = paths.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.max("weight").alias("weight"))
-    candidates = top_per_group(reached, ["item"], [F.desc("weight"), "other"], COMPARED_PER_PLACE * places)
-    paired = candidates.join(vectors, "item").join(vectors.toDF("other", "other_vector"), "other")
-    scored = paired.select(
-        "item", F.col("other").alias("similar_item"), F.round(_dot("vector", "other_vector"), 6).alias("similarity")
-    )
-    nearest = top_per_group(scored, ["item"], [F.desc("similarity"), "similar_item"], places)
-    return nearest.select("item", "place", "similar_item", "similarity")
+    average = _weighted_direction(vectors.selectExpr("'' AS item", "1 AS weight", "vector"), _COMPONENTS).first()
+    unlinked = views.where(is_item_view()).select("item").distinct().join(vectors, "item", "left_anti")
+    unlinked = unlinked.withColumn("vector", F.lit(average and average.vector).cast("array<float>"))
+    return nearest(vectors.union(materialize(unlinked)), vectors, places)
 
 
 def _weighted_direction(links: DataFrame, components: list[str]) -> DataFrame:
