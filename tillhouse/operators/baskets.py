@@ -20,6 +20,10 @@ from tillhouse.operators.joins import splittable_join, top_per_group
 from tillhouse.session import materialize
 
 BLOCK_SKUS = 32
+# In baskets with more SKUs than this, partners are counted between groups of SKUs.
+BULK_SKUS = 256
+
+_PAIR = ("sku_id", "other_sku_id", "pair_ct")
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -43,6 +47,56 @@ def frequent_bundles(items: DataFrame, min_count: int, max_size: int) -> DataFra
     return reduce(DataFrame.union, found)
 
 
+def best_partners(items: DataFrame, min_count: int, places: int) -> DataFrame:
+    """Each SKU's first partners as ``place``, ``other_sku_id`` and ``pair_ct``, by falling count and then by id.
+
+    Bulk orders that share thousands of SKUs would make all their pairs frequent. But SKUs that lie in the same bulk
+    baskets have the same counts there, so those are found once for each two such groups. Of the pairs that meet
+    nowhere else, only a group's best few can take a place.
+    """
+    large = materialize(items.groupBy("order_id").count().where(F.col("count") > BULK_SKUS))
+    if large.isEmpty():
+        return _ranked(_mirrored(frequent_bundles(items, min_count, 2)), places)
+
+    bulk = items.join(large, "order_id", "left_semi")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low")))
+    held = materialize(bulk.groupBy("sku_id").agg(digest.alias("digest"), F.count("*").alias("bulk_ct")))
+    firsts = held.groupBy("digest").agg(F.min("sku_id").alias("group"))
+    groups = materialize(splittable_join(held, firsts, "digest").select("sku_id", "group", "bulk_ct"))
+    leaders = groups.where(F.col("sku_id") == F.col("group"))
+    grouped = materialize(bulk.join(leaders, "sku_id", "left_semi"))
+
+    between = _mirrored(frequent_bundles(grouped, min_count, 2)).union(leaders).toDF("own", "group", "pair_ct")
+    offered = between.join(top_per_group(groups, ["group"], ["sku_id"], places + 1), "group")
+    best = _ranked(offered.select("own", "sku_id", "pair_ct").toDF(*_PAIR), places + 1)
+    in_bulk_only = groups.join(best.withColumnRenamed("sku_id", "group"), "group").select(*_PAIR)
+
+    ordinary = frequent_bundles(items.join(large, "order_id", "left_anti"), 1, 2)
+    counted = _mirrored(_with_bulk_counts(ordinary, groups, grouped)).union(in_bulk_only)
+    pairs = counted.groupBy("sku_id", "other_sku_id").agg(F.max("pair_ct").alias("pair_ct"))
+    return _ranked(pairs.where((F.col("sku_id") != F.col("other_sku_id")) & (F.col("pair_ct") >= min_count)), places)
+
+
+def _with_bulk_counts(pairs: DataFrame, groups: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Add to each pair's count the bulk baskets of its rarer SKU that hold the other too."""
+    ends = groups.select("sku_id", F.struct("bulk_ct", "group"))
+    both = pairs.join(ends.toDF("low", "one"), F.col("bundle")[0] == F.col("low"))
+    both = both.join(ends.toDF("high", "other"), F.col("bundle")[1] == F.col("high"))
+    asked = both.join(grouped, F.least("one", "other")["group"] == F.col("sku_id"))
+    asked = asked.select("bundle", "order_id", F.greatest("one", "other")["group"].alias("sku_id"))
+    shared = asked.join(grouped, ["order_id", "sku_id"], "left_semi").select("bundle", F.lit(1))
+    return pairs.union(shared).groupBy("bundle").agg(F.sum("basket_ct").alias("basket_ct"))
+
+
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    both_ways = pairs.withColumn("pair", F.explode(F.array("bundle", F.reverse("bundle"))))
+    return both_ways.select(F.col("pair")[0], F.col("pair")[1], "basket_ct").toDF(*_PAIR)
+
+
+def _ranked(pairs: DataFrame, places: int) -> DataFrame:
+    return top_per_group(pairs, ["sku_id"], [F.desc("pair_ct"), "other_sku_id"], places)
+
+
 class _Growth:
     """The frequent ways to add one greater SKU to a prefix, given the baskets that hold each prefix."""
 

@@ -13,7 +13,7 @@ from tillhouse.functions.localtime import SECOND_MS, age_on, epoch_ms, local_day
 from tillhouse.functions.numbers import divide, integer, money_total, total
 from tillhouse.operators import changes as feed
 from tillhouse.operators import orders as facts
-from tillhouse.operators.baskets import basket_items, frequent_bundles
+from tillhouse.operators.baskets import basket_items, best_partners, frequent_bundles
 from tillhouse.operators.joins import look_up, look_up_best, top_per_group
 from tillhouse.operators.sequences import along, key_sum, running_sum
 from tillhouse.operators.visits import is_item_view
@@ -141,11 +141,7 @@ def companions(lines: DataFrame, places: int = 5, min_count: int = 2) -> DataFra
     """For each SKU, the SKUs most often in the same basket, with confidence and lift."""
     items = materialize(basket_items(lines))
     basket_count = items.select("order_id").distinct().count()
-    pairs = frequent_bundles(items, min_count, max_size=2)
-    mirrored = pairs.withColumn("pair", F.explode(F.array("bundle", F.reverse("bundle")))).select(
-        F.col("pair")[0].alias("sku_id"), F.col("pair")[1].alias("other_sku_id"), F.col("basket_ct").alias("pair_ct")
-    )
-    ranked = top_per_group(mirrored, ["sku_id"], [F.desc("pair_ct"), "other_sku_id"], places)
+    ranked = best_partners(items, min_count, places)
     baskets = materialize(items.groupBy("sku_id").count())
     counted = ranked.join(baskets.toDF("sku_id", "own_ct"), "sku_id")
     counted = counted.join(baskets.toDF("other_sku_id", "other_ct"), "other_sku_id")
