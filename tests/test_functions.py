@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame, messages, tuples
 from tillhouse.functions import documents as doc
 from tillhouse.functions import localtime
 from tillhouse.functions.numbers import floor_divide, integer
+from tillhouse.operators.changes import decode_changes
 from tillhouse.schemas import LONG, MESSAGE, MONEY, TEXT, record
 
 
@@ -97,3 +101,27 @@ def test_a_bad_field_spoils_no_other_but_bad_json_spoils_all(spark):
         (4, None, None),
         (5, None, None),
     ]
+
+
+NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,20})?([eE][-+]?[0-9]{1,2})?", fullmatch=True)
+
+
+@given(st.lists(NUMBERS.filter(lambda number: number != "-0"), min_size=20, max_size=20))
+def test_a_value_reads_as_written_whatever_stands_beside_it(spark, numbers):
+    values = {number: number for number in [*numbers, "2.0", "12345678.5", "7.0"]}
+    values |= {json.dumps(text): text for text in ["1.50", 'a":1.0,"', "\\"]} | {'{"b":1,"a":2.50}': '{"a":2.50,"b":1}'}
+    others = ["", ',"id":5', ',"id":"5"', ',"remark":"v1.000"', ',"amount":1.10', ' , "x" : [0.10, {"y": 1e3}]']
+    cases = [(f'{{"note":{value}{other}}}', text) for value, text in values.items() for other in others]
+    expected = list(enumerate((text for _, text in cases), 1))
+
+    rows = frame(spark, messages(payload for payload, _ in cases), MESSAGE)
+    assert tuples(doc.decode(rows, record(note=TEXT, id=LONG, amount=MONEY)), "seq", "note") == expected
+    changes = rows.withColumn("payload", F.concat(F.lit('{"table":"t","data":'), "payload", F.lit("}")))
+    for keep_types in (False, True):
+        assert tuples(decode_changes(changes, keep_types), "seq", "cells.note") == expected
+
+
+def test_a_payload_cannot_close_the_frame_around_it(spark):
+    # The forged payloads are made up for this test.
+    forged = [f'{{"id":{value}}}],"end":"7046029254386353131"}} junk' for value in ("1", '"1"')] + ['{"id":1,1.5:2}']
+    assert tuples(doc.decode(frame(spark, messages(forged), MESSAGE), record(id=LONG)), "id") == [(None,)] * 3

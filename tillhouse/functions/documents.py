@@ -1,31 +1,38 @@
 """Reading and writing JSON messages.
 
-Nearly all payloads go through Spark's fast schema-driven parser. The few that it cannot read faithfully, such
-as those with quoted numbers, are parsed again as variants, where a field of the wrong type spoils no other and
-numbers keep every digit.
+A number that is read as text is the text it was written with, so ``2.50`` and ``"2.50"`` are the same value.
+
+Most payloads go through Spark's fast schema-driven parser. Those that it cannot read faithfully, such as ones with
+quoted numbers or fractions in text fields, are parsed as variants, where a field of the wrong type spoils no other.
 """
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, NumericType, StructType, VariantType
 
-from tillhouse.functions.numbers import convert
+from tillhouse.functions.numbers import as_column, convert
 from tillhouse.schemas import TEXT, record
 
 DOCUMENT = "document"
 
-# Shapes of an object with open-ended keys: with its values as text, or with their JSON types kept.
+# Shapes of an object with open-ended keys: with its values as text, or with their JSON types kept. The values of a
+# typed object are only to be taken out with ``object_texts`` and ``object_json``.
 TEXT_OBJECT = MapType(TEXT, TEXT)
 TYPED_OBJECT = MapType(TEXT, VariantType())
 
-# On the way to text the fast parser passes fractions through a double, which would alter ones like these.
-LONG_FRACTION = r"\.(?:000|[0-9]{8}|(?<=[0-9]{8}\.))"
+# A mark that no payload can know. Parsers stop after the first JSON value, so a payload is put into a frame, and
+# reaching the mark at the frame's end proves that it was one whole value. Parsers also rewrite fractions, so these
+# pass through as strings that begin with the mark.
+_MARK = secrets.token_hex(8)
 
-# Parsers stop after the first JSON value. A payload is therefore put into a frame, and reaching the mark at
-# the frame's end proves that the payload was one whole value.
-_END_MARK = "7046029254386353131"
+_STRINGS_AND_INTEGERS = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,38}+(?![\d.eE]))*+'
+_NEXT_FRACTION = rf"\G({_STRINGS_AND_INTEGERS})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}}\]])"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -36,23 +43,20 @@ _STRICT = {
 }
 
 
-def with_document(messages: DataFrame, shape: DataType, reread_if: str | None = None) -> DataFrame:
+def with_document(messages: DataFrame, shape: DataType, is_regular: bool = True) -> DataFrame:
     """Add ``document``: the ``payload`` in a declared shape, or null unless it is a JSON object.
 
-    Payloads that match the pattern ``reread_if`` are always parsed the careful way.
+    Say that a feed is not regular if its open objects may hold anything, so that the fast parser is not tried.
     """
-    framed = F.concat(F.lit('{"body":['), F.col("payload"), F.lit(f'],"end":"{_END_MARK}"}}'))
-    careful = F.try_parse_json(framed).try_cast(_frame(_numbers_as_text(shape)))
-    reread = F.transform(F.array(careful), lambda frame: _converted(_body(frame), shape))[0]
-    is_doubtful = member("misfit").isNotNull()
-    if reread_if:
-        is_doubtful |= F.col("payload").rlike(reread_if)
-    return (
-        messages.withColumn(DOCUMENT, F.from_json(framed, _frame(shape), _STRICT))
-        .withColumn(DOCUMENT, F.when(is_doubtful, reread).otherwise(_body(member())))
-        # A one-row generator keeps the optimizer from copying the parse into every later filter.
-        .withColumn(DOCUMENT, F.explode(F.array(DOCUMENT)))
-    )
+    framed = F.concat(F.lit('{"body":['), F.col("payload"), F.lit(f'],"end":"{_MARK}"}}'))
+    careful = _parsed(framed).try_cast(_frame(_numbers_as_text(shape)))
+    document = F.transform(F.array(careful), lambda frame: _converted(_body(frame), shape))[0]
+    if is_regular:
+        messages = messages.withColumn(DOCUMENT, F.from_json(framed, _frame(shape), _STRICT))
+        is_doubtful = member("misfit").isNotNull() | F.col("payload").rlike(_rewritten_value(shape))
+        document = F.when(is_doubtful, document).otherwise(_body(member()))
+    # A one-row generator keeps the optimizer from copying the parse into every later filter.
+    return messages.withColumn(DOCUMENT, document).withColumn(DOCUMENT, F.explode(F.array(DOCUMENT)))
 
 
 def member(*path: str) -> Column:
@@ -71,6 +75,21 @@ def encode(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
 
 
+def parse_object(text: Column | str) -> Column:
+    """A JSON object as a typed object."""
+    return _parsed(as_column(text)).try_cast(TYPED_OBJECT)
+
+
+def object_texts(members: Column) -> Column:
+    """A typed object with its values as text."""
+    return _converted(members.cast(TEXT_OBJECT), TEXT_OBJECT)
+
+
+def object_json(members: Column) -> Column:
+    """A typed object as JSON."""
+    return _unmarked(F.to_json(members))
+
+
 def with_member(members: Column, name: str, value: Column) -> Column:
     """A typed object with one member set and all others kept."""
     others = F.map_filter(members, lambda key, _: key != name)
@@ -82,7 +101,30 @@ def _frame(shape: DataType) -> StructType:
 
 
 def _body(frame: Column) -> Column:
-    return F.when((frame["end"] == _END_MARK) & (F.size(frame["body"]) == 1), frame["body"][0])
+    return F.when((frame["end"] == _MARK) & (F.size(frame["body"]) == 1), frame["body"][0])
+
+
+def _parsed(text: Column) -> Column:
+    return F.try_parse_json(F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"'))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"?{_MARK}([-+.\deE]+)"?', "$1")
+
+
+def _rewritten_value(shape: DataType) -> str:
+    """A pattern for what the two parsers would spell differently: fractions other than amounts, and nested text."""
+
+    def keys(kind: type) -> str:
+        return f'"(?:{"|".join(map(re.escape, _field_names(shape, kind)))})"'
+
+    fraction = rf"(?=\s*+-?(?:\d++[.eE]|\d{{39}}))(?<!{keys(DecimalType)}:)"
+    return rf":(?:{fraction}|(?=\s*+[\[{{])(?<=(?:\s|{keys(type(TEXT))}):))"
+
+
+def _field_names(shape: DataType, kind: type) -> Iterator[str]:
+    for field in shape if isinstance(shape, StructType) else ():
+        yield from [field.name] if isinstance(field.dataType, kind) else _field_names(field.dataType, kind)
 
 
 def _numbers_as_text(shape: DataType) -> DataType:
@@ -93,9 +135,11 @@ def _numbers_as_text(shape: DataType) -> DataType:
 
 def _converted(value: Column, shape: DataType) -> Column:
     """A value whose numbers were read as text, in its declared shape."""
-    if _numbers_as_text(shape) == shape:
-        return value
-    if not isinstance(shape, StructType):
-        return convert(value, shape)
-    fields = (_converted(value[field.name], field.dataType).alias(field.name) for field in shape)
-    return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, StructType):
+        fields = (_converted(value[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if shape == TEXT_OBJECT:
+        return F.map_from_arrays(F.map_keys(value), F.transform(F.map_values(value), lambda x: _converted(x, TEXT)))
+    if _numbers_as_text(shape) == TEXT:
+        return convert(F.when(value.contains(_MARK), _unmarked(value)).otherwise(value), shape)
+    return value

@@ -51,12 +51,12 @@ def decode_changes(messages: DataFrame, keep_types: bool = False) -> DataFrame:
         "source_table": F.when(is_change, doc.member("table")),
         "change_type": change_type,
         "operate_type": F.when(change_type == BOOTSTRAP_INSERT, INSERT).otherwise(change_type),
-        "cells": doc.member("data").cast(doc.TEXT_OBJECT),
+        "cells": doc.object_texts(doc.member("data")) if keep_types else doc.member("data"),
         "reason": reason,
     }
     if keep_types:
         columns["data"] = doc.member("data")
-    parsed = doc.with_document(messages, shape, None if keep_types else doc.LONG_FRACTION)
+    parsed = doc.with_document(messages, shape, is_regular=False)
     return parsed.withColumns(columns).drop(doc.DOCUMENT)
 
 
@@ -108,12 +108,12 @@ def pruned(data: str) -> Column:
     return F.map_filter(data, lambda key, _: listed.isNull() | F.array_contains(listed, key))
 
 
-def address(routed: DataFrame, key_column: Column) -> DataFrame:
+def address(routed: DataFrame, key_column: Column, with_fact_cells: bool = False) -> DataFrame:
     """Decide each routed message's ``topic`` and ``payload``, and the ``row_key`` of dimension changes.
 
     Facts and dimension changes carry their pruned data, and everything else stays as it came, with a
     ``reason``. A dimension change that cannot be applied has a reason too, and keeps its text in ``original``.
-    The messages must be decoded with their types.
+    Dimension changes keep their pruned ``cells``, and facts on request. The messages must be decoded with their types.
     ``key_column`` names the key of a change's target and is null where there is no such table.
     """
     outcome = F.col("outcome")
@@ -131,7 +131,8 @@ def address(routed: DataFrame, key_column: Column) -> DataFrame:
         .when(outcome.isin("no_rule", "unsupported"), outcome)
         .otherwise(F.col("reason"))
     )
-    payload = F.when(outcome.isin("fact", "dimension"), F.to_json(pruned("data"))).otherwise(F.col("payload"))
+    is_sent = outcome.isin("fact", "dimension")
+    payload = F.when(is_sent, doc.object_json(pruned("data"))).otherwise(F.col("payload"))
     return keyed.select(
         topic.alias("topic"),
         "seq",
@@ -145,7 +146,7 @@ def address(routed: DataFrame, key_column: Column) -> DataFrame:
         "target",
         "operate_type",
         "row_key",
-        F.when(is_dimension, pruned("cells")).alias("cells"),
+        F.when(is_sent if with_fact_cells else is_dimension, pruned("cells")).alias("cells"),
     )
 
 
@@ -169,6 +170,11 @@ def dimension_writes(addressed: DataFrame) -> DataFrame:
     return addressed.where(F.col("row_key").isNotNull()).select("target", "row_key", "seq", "operate_type", "cells")
 
 
+def typed_facts(addressed: DataFrame, topic: str, schema: StructType) -> DataFrame:
+    """The facts of one topic in its declared columns. They must be addressed with their cells."""
+    return addressed.where((F.col("topic") == topic) & (F.col("sink_type") == FACT_SINK)).select(*typed_cells(schema))
+
+
 def keyed_changes(changes: DataFrame, table: str, operations: Sequence[str], kind: DataType = TEXT) -> DataFrame:
     """One source table's changes, whatever the rules say, with ``data.id`` as ``row_key``; it may be null."""
     return changes.where(is_change_of(table, *operations)).withColumn("row_key", cell("id", kind))

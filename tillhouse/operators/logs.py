@@ -75,12 +75,13 @@ def record_views(records: DataFrame) -> DataFrame:
     return records.where(F.col("has_page") & ~F.col("is_start"))
 
 
-def flatten_pages(page_log: DataFrame) -> DataFrame:
+def flatten_pages(page_log: DataFrame, *kept: str) -> DataFrame:
     """Typed page rows in the flat columns of decoded records, with the whole row as JSON in ``payload``."""
     # Naming one field lets Spark read only that field to tell whether there is a page, instead of all of them.
     has_page = F.col("page").isNotNull() | F.col("page.last_page_id").isNotNull()
     flat = page_log.select(
         "seq",
+        *kept,
         "common.*",
         "page.*",
         "displays",
@@ -107,11 +108,16 @@ def first_days(records: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     return claims.groupBy("mid").agg(local_day(F.min_by("ts", "seq"), zone).alias("first_day"))
 
 
+def with_true_flags(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+    """Each record with its device's row of ``known_days``, if any, and a corrected flag. Records are read once."""
+    is_false = claims_new() & ~local_day("ts", zone).eqNullSafe(F.col("first_day"))
+    known = splittable_join(records, known_days, "mid", "left")
+    return known.withColumn("is_new", F.when(is_false, RETURNING).otherwise(F.col("is_new")))
+
+
 def check_claims(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """The records that claim to be new, each with its device's row of ``known_days`` and a corrected flag."""
-    claims = splittable_join(records.where(claims_new()), known_days, "mid")
-    is_true = local_day("ts", zone).eqNullSafe(F.col("first_day"))
-    return claims.withColumn("is_new", F.when(is_true, NEW).otherwise(RETURNING))
+    return with_true_flags(records.where(claims_new()), known_days, zone)
 
 
 def repair_flags(records: DataFrame, known_days: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
@@ -149,7 +155,7 @@ def _is_entry() -> Column:
 def _displays() -> dict[str, Column]:
     def message(display: Column) -> Column:
         members = F.coalesce(display, F.create_map().cast(doc.TYPED_OBJECT))
-        return F.to_json(doc.with_member(members, "page_id", F.col("page_id").cast("variant")))
+        return doc.object_json(doc.with_member(members, "page_id", F.col("page_id").cast("variant")))
 
     return {
         "display_ct": F.coalesce(F.array_size(doc.member("displays")), F.lit(0)),
@@ -162,4 +168,4 @@ def _as_returning(payload: str) -> Column:
         common = doc.with_member(value.try_cast(doc.TYPED_OBJECT), "is_new", F.lit(RETURNING).cast("variant"))
         return F.when(name == "common", F.to_variant_object(common)).otherwise(value)
 
-    return F.to_json(F.transform_values(F.try_parse_json(payload).try_cast(doc.TYPED_OBJECT), repair))
+    return doc.object_json(F.transform_values(doc.parse_object(payload), repair))
