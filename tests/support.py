@@ -99,8 +99,8 @@ class Feed:
         self._files, self._rows = self._files + 1, self._rows + table.num_rows
         draft = f"{self.path}/.draft"
         pq.write_table(table, draft)
-        # Streams take files in the order of their times, which must therefore differ.
-        os.utime(draft, (START.timestamp() + self._files,) * 2)
+        # Streams take files in the order of their times, which must therefore differ, and come after their rows'.
+        os.utime(draft, (START.timestamp() + 30 * DAY_S + self._files,) * 2)
         os.rename(draft, f"{self.path}/{self._files}.parquet")
         return self
 

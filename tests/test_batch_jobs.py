@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from decimal import Decimal
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -25,9 +26,10 @@ from tests.support import (
     write_shop,
 )
 from tillhouse.definitions import sql_definition
-from tillhouse.plans import changes, logs, orders
+from tillhouse.plans import changes, erasure, inference, logs, orders
 from tillhouse.plans.traffic import merge_daily_traffic
 from tillhouse.plans.warehouse import ALL_JOBS, Warehouse, rebuild_warehouse
+from tillhouse.reports.jobs import store_product_days
 from tillhouse.sources.dataset import REPORT_DAY
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.logs import split_job
@@ -112,6 +114,67 @@ def test_a_late_view_undoes_yesterdays_bounce_and_leaves_other_days_alone(spark,
     assert table.read(["2024-01-15"]).inputFiles() == untouched
 
 
+def test_a_day_that_was_loaded_in_part_is_continued(spark, tmp_path):
+    lines = messages([view("a", 0), view("b", 60)])
+    for count in (1, 2):
+        table = merge_daily_traffic(spark, write_shop(tmp_path / str(count), ods_base_log=lines[:count]), str(tmp_path))
+        assert tuples(table.read(), "visit_day", "pv_ct") == [(FIRST_DAY, count)]
+
+
+@pytest.mark.parametrize(("job", "count"), [(logs.backfill_visitor_stats, "pv_ct"), (store_product_days, "view_ct")])
+def test_a_late_row_in_the_next_delivery_wipes_no_stored_day(spark, tmp_path, job, count):
+    def delivery(name, *days):
+        views = [view("a", day * DAY_S, True, "item", "7") for day in days]
+        return write_shop(tmp_path / name, ods_base_log=messages(views), dwd_page_log=numbered(views))
+
+    def load(source, **days):
+        return tuples(job(spark, source, str(tmp_path), **days).read(), "stat_day", count)
+
+    first, second = delivery("first", *[0] * 50), delivery("second", 0, 1, 1)
+    assert load(first) == [(FIRST_DAY, 50)]
+    assert load(second, first_day=SECOND_DAY) == [(FIRST_DAY, 50), (SECOND_DAY, 2)]
+    with pytest.warns(UserWarning, match="2024-01-20"):
+        assert load(second) == [(FIRST_DAY, 50), (SECOND_DAY, 2)]
+    assert load(second, last_day=FIRST_DAY) == [(FIRST_DAY, 1), (SECOND_DAY, 2)]
+
+
+def test_types_are_inferred_from_values_as_written(spark, tmp_path):
+    feed = [
+        change("t", "insert", id=1, ID="007", seq="2024-01-20 10:00:00", big=2**63, nested={"a": [True]}, none=None),
+        '{"table":"t","type":"update","data":{"id":"2","whole":7.0}}',
+        change("../T", "bootstrap-start"),
+        "cut off {",
+    ]
+    inference.store_typed_sources(spark, write_shop(tmp_path, ods_base_db_m=messages(feed[:1] * 3)), str(tmp_path))
+    tables = inference.store_typed_sources(spark, write_shop(tmp_path, ods_base_db_m=messages(feed)), str(tmp_path))
+    assert [tuples(table.read(), "_seq") for table in tables] == [[(3,)], [(1,), (2,)]]
+    assert tuples(inference.profile(spark, tables).drop("source_table")) == [
+        ("ID", "text", 2, 1, None),
+        ("big", "decimal", 2, 1, Decimal(2**63)),
+        ("id", "integer", 2, 2, Decimal(3)),
+        ("nested", "text", 2, 1, None),
+        ("none", "text", 2, 0, None),
+        ("seq", "time", 2, 1, None),
+        ("whole", "decimal", 2, 1, Decimal(7)),
+    ]
+    assert tuples(Table(spark, f"{tmp_path}/quarantine_typed_sources").read(), "seq") == [(4,)]
+
+
+def test_erasure_keeps_rows_and_follows_accounts_that_close_later(spark, tmp_path):
+    feed = messages(change("user_info", kind, id=user) for kind, user in [("delete", 1), ("insert", 2), ("delete", 2)])
+
+    def erase(change_count):
+        placed = [order(user, 0, user_id=user) for user in (1, 2, 3)]
+        source = write_shop(tmp_path / str(change_count), ods_base_db_m=feed[:change_count], dwd_order_info=placed)
+        return erasure.erase_closed_accounts(spark, source, str(tmp_path))["dwd_order_info"]
+
+    first = erase(2).version()
+    assert erase(2).version() == first
+    assert tuples(spark.read.parquet(f"{tmp_path}/dwd_order_info/data/*"), "user_id") == [(None,), (2,), (3,)]
+    with pytest.warns(UserWarning, match="remove these folders"):
+        assert tuples(erase(3).read(), "user_id", "user_erased") == [(None, True), (None, True), (3, False)]
+
+
 def test_the_statistics_backfill_takes_zone_window_and_timeout(spark, tmp_path):
     source = write_shop(tmp_path / "shop", ods_base_log=messages([view("a", 1), view("a", 40, entry=False), "ping"]))
     for _ in range(2):

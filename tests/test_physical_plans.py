@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators import logs
+from tillhouse.functions import documents as doc
+from tillhouse.operators import logs, visits
 from tillhouse.operators import orders as facts
 from tillhouse.operators.joins import look_up, splittable_join, top_per_group
+from tillhouse.plans.increments import batch_to_end, unseen
+from tillhouse.plans.logs import decode_once, record_stats
+from tillhouse.plans.warehouse import backfill_payment_wide
 from tillhouse.reports import queries
 from tillhouse.session import tune
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +86,22 @@ def test_reports_read_only_the_fields_they_use(spark, sample_data, plan_of):
         "struct<common:struct<mid:string,ar:string>,page:struct<last_page_id:string>,ts:bigint>"
     ]
     assert re.search(r"PushedFilters: .*IsNotNull\(common\.mid\)", plan)
+
+
+def test_the_statistics_backfill_sorts_the_log_by_device_once(spark, sample_data, plan_of):
+    fields = ["mid", "ts", *visits.AUDIENCE, "is_entry", "during_time", "has_page", "is_start"]
+    records = logs.usable(decode_once(Dataset(spark, str(sample_data / "sf0.001"))["ods_base_log"], fields))
+    assert plan_of(record_stats(records, "+08:00", 10_000, 10_000)).count("Window [") == 1
+
+
+def test_the_payment_backfill_parses_the_feed_once(spark, sample_data, tmp_path):
+    with mock.patch.object(doc, "with_document", wraps=doc.with_document) as parse:
+        assert not backfill_payment_wide(spark, str(sample_data / "sf0.001"), str(tmp_path)).read().isEmpty()
+    assert parse.call_count == 1
+
+
+def test_a_merge_skips_what_it_has_seen_in_the_scan(spark, sample_data, tmp_path, plan_of):
+    lines = Dataset(spark, str(sample_data / "sf0.001"))["ods_base_log"]
+    table = Table(spark, str(tmp_path)).declare(lines.schema)
+    table.mark(batch_to_end(table, lines))
+    assert re.search(r"PushedFilters: .*GreaterThan\(seq", plan_of(logs.log_records(unseen(table, lines)), "formatted"))

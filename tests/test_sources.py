@@ -19,7 +19,7 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import Files
 from tillhouse.sources.rules import Rule, collect_rules
 from tillhouse.sources.tables import Batch, KeyedTable, Table
-from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, publish, to_kafka
+from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, publish, to_kafka, with_headers
 
 
 def parts(spark, **values):
@@ -63,14 +63,32 @@ def test_appends_ignore_replays_and_merge_small_folders(spark, tmp_path, monkeyp
     assert not [file for file in table.read().inputFiles() for folder in unused if folder in file]
 
 
-def test_a_keyed_table_rewrites_only_the_buckets_it_must(spark, tmp_path):
-    rows = spark.range(0, 4000, 1, 1).withColumn("value", F.xxhash64("id"))
-    table = KeyedTable(spark, str(tmp_path), bucket_bytes=8_000).create(rows, "id")
-    before = set(table.read().inputFiles())
-    table.update(spark.range(7, 8), lambda current: current.where(F.col("id") != 7))
-    assert len(before) > 3
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert tuples(table.create(rows, "id").read()) == tuples(rows.where(F.col("id") != 7))
+def test_a_keyed_table_writes_what_changes_and_merges_now_and_then(spark, tmp_path):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    def update(keys, value):
+        changed = spark.range(keys.start, keys.stop, keys.step, 1)
+        new = changed.withColumn("value", F.lit(value)).dropna()
+        table.update(changed, lambda current: current.join(changed, "id", "left_anti").union(new))
+        expected.update(dict.fromkeys(keys, value))
+
+    rows = spark.range(0, 100_000, 1, 1).withColumn("value", F.xxhash64("id"))
+    table, expected = KeyedTable(spark, str(tmp_path), bucket_bytes=150_000).create(rows, "id"), dict(tuples(rows))
+    merged, before = set(table.read().inputFiles()), stored_bytes()
+    assert len(merged) > 3 and len(merged & set(table.read(spark.range(7, 8)).inputFiles())) == 1
+
+    update(range(0, 100_000, 500), 1)
+    assert stored_bytes() - before < before / 100
+    update(range(0, 101_000, 1000), None)
+    update(range(0, 104_000, 2000), 2)
+    assert merged < set(table.read().inputFiles())
+    assert tuples(table.read(spark.range(0, 2000, 500))) == [(0, 2), (500, 1), (1500, 1)]
+
+    update(range(1, 400_000, 2), 3)
+    update(range(5), 4)
+    assert not merged & set(table.read().inputFiles())
+    assert dict(tuples(table.create(rows, "id").read())) == {k: v for k, v in expected.items() if v is not None}
 
 
 def test_control_files_are_never_overwritten(spark, tmp_path):
@@ -92,10 +110,21 @@ def test_messages_map_to_kafka_records_and_back(spark):
     assert open_topic(spark, "kafka://one:9092,two:9092/log") == KafkaTopic(spark, "one:9092,two:9092", "log")
     sent = frame(spark, messages(["é"]), MESSAGE).withColumns({"topic": F.lit("log"), "reason": F.lit("bad_ts")})
     records = to_kafka(sent)
-    assert tuples(records, "topic", "value", F.col("headers")[0]["key"]) == [("log", "é", "reason")]
+    assert tuples(records, "topic", "value", "headers.key") == [("log", "é", ["seq", "reason"])]
     stored = {"value": F.col("value").cast("binary"), "timestamp": F.current_timestamp(), "partition": F.lit(3)}
-    received = from_kafka(records.withColumns(stored).withColumn("offset", F.explode(F.lit([0, 2**40]))))
-    assert tuples(received, "seq", "payload") == [(3, "é"), (2**56 + 3, "é")]
+    records = records.withColumns(stored).withColumn("offset", F.explode(F.lit([0, 2**40])))
+    assert tuples(from_kafka(records, with_headers("reason")), "seq", "payload", "reason") == [(1, "é", "bad_ts")] * 2
+    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert tuples(from_kafka(foreign), "seq", "payload") == [(3, "é"), (2**56 + 3, "é")]
+
+
+def test_connector_options_come_from_the_session_and_the_caller(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tillhouse.kafka.kafka.security.protocol", "SSL")
+    session.conf.set("spark.tillhouse.jdbc.driver", "org.example.Driver")
+    options = KafkaTopic(session, "one:9092", "log", {"startingOffsets": "latest"}).options()
+    assert (options["kafka.security.protocol"], options["startingOffsets"]) == ("SSL", "latest")
+    assert DatabaseTable.at(session, "jdbc:example:shop#stats").options()["driver"] == "org.example.Driver"
 
 
 def test_database_locations_take_their_login_from_the_environment(spark, monkeypatch):

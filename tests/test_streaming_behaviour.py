@@ -5,17 +5,38 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import DAY_S, Feed, change, child, clock, documents, frame, order, published, rule, tuples, view
-from tillhouse.schemas import ORDER, ORDER_LINE, PAGE_LOG, PAYMENT, RULE
+from tests.support import (
+    DAY_S,
+    Feed,
+    change,
+    child,
+    clock,
+    documents,
+    frame,
+    order,
+    published,
+    rule,
+    tuples,
+    view,
+)
+from tillhouse.functions import documents as doc
+from tillhouse.operators import visits
+from tillhouse.operators.logs import page_views
+from tillhouse.plans.warehouse import rebuild_warehouse
+from tillhouse.schemas import ORDER, ORDER_LINE, ORDER_WIDE, PAGE_LOG, PAYMENT, RULE
 from tillhouse.sources.dimensions import DimensionStore
-from tillhouse.sources.tables import Table
-from tillhouse.sources.topics import DELIVERY
-from tillhouse.streaming import changes, logs, orders, state, traffic
+from tillhouse.sources.rules import Rule
+from tillhouse.sources.tables import Batch, Table
+from tillhouse.sources.topics import FolderTopic
+from tillhouse.streaming import changes, delivery, eras, logs, orders, traffic
+from tillhouse.streaming.matching import waiting_table
 from tillhouse.streaming.runtime import StreamOptions
-from tillhouse.streaming.warehouse import JobChain, visitor_chain, warehouse_chain
+from tillhouse.streaming.warehouse import JobChain, output_counts, visitor_chain, warehouse_chain
 
 LIVE = StreamOptions(live=True)
 RUNNING = StreamOptions(live=True, trigger_seconds=0.1, quarantine=False)
@@ -136,9 +157,30 @@ def test_live_matches_see_current_dimensions_and_release_old_rows(spark, tmp_pat
     line_feed.deliver(child(11, 2, 100))
     wide = documents(job.run(), "dwm_order_wide")
     assert [(row["detail_id"], row.get("user_gender", "left out")) for row in wide] == [(10, "left out"), (11, "F")]
-    assert state_rows(job) == 2
     assert documents(job, "quarantine_order_wide_orders") == [{"id": 9, "create_time": "soon"}]
 
+    order_feed.deliver(order(3, 101))
+    assert tuples(waiting_table(job.run()).read(), "orders.order_id") == [(None,), (2,), (3,)]
+
+
+def test_live_payments_may_be_three_seconds_out_of_order(spark, tmp_path, places):
+    def line(order_id, seconds):
+        return {"detail_id": order_id, "order_id": order_id, "create_time": clock(seconds)}
+
+    lines = Feed(tmp_path / "lines").deliver(line(1, 0), line(2, 1800))
+    payments = Feed(tmp_path / "payments").deliver(child(10, 1, 1800), {"id": 11, "order_id": 1})
+    job = orders.payment_wide_job(spark, payments.path, lines.path, *places, LIVE).run()
+    payments.deliver(child(12, 1, 1797), child(13, 1, 1796), child(14, 1, 1801), child(15, 3, 3995))
+    job.run()
+    lines.deliver(line(3, 4000))
+    assert sorted(row["payment_id"] for row in documents(job.run(), "dwm_payment_wide")) == [10, 12, 15]
+    set_aside = published(job, "quarantine_payment_wide_payments", "reason")
+    assert [(message.seq, message.reason) for message in set_aside] == [(2, "bad_time"), (4, "late")]
+    assert json.loads(set_aside[1].payload)["payment_id"] == 13 and job.late_rows() == 1
+
+    lines.deliver(line(4, 4001))
+    assert waiting_table(job.run()).partitions() == ["1", "2", "3"]
+
 
 @pytest.mark.parametrize(("by_day", "matched"), [(False, [2, 3]), (True, [1, 2])])
 def test_lines_match_within_five_seconds_or_by_calendar_day(spark, tmp_path, places, by_day, matched):
@@ -163,18 +205,96 @@ def test_an_order_is_unpaid_only_after_its_deadline(spark, tmp_path, places):
     assert tuples(table.read(orders.UNPAID), "order_id", "deadline") == [(1, clock(1800))]
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_pair_once(spark):
-    def side(counts):
-        keys = F.lit([key for key, count in counts.items() for _ in range(count)])
-        return spark.range(1).select(F.posexplode(keys).alias(DELIVERY, "key")).withColumn("row", F.col(DELIVERY))
+def test_an_order_that_turns_hot_later_is_spread_and_matched_once(spark, tmp_path, places, awkward_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    log, feed = Feed(tmp_path / "log"), Feed(tmp_path / "changes")
 
-    left, right = side({1: 30, 2: 3, 3: 1}), side({1: 24, 2: 2, 4: 1})
-    plan = state.plan_salts(left.select("key"), right.select("key"))
-    assert plan == [[1, 2, 2]]
-    salted_left, salted_right = state.salted(left, right.withColumnRenamed("row", "other"), "key", plan)
-    pairs = salted_left.join(salted_right, ["key", state.SALT])
-    assert pairs.count() == pairs.select("row", "other").distinct().count() == 30 * 24 + 3 * 2
-    assert tuples(pairs.where("key = 1").groupBy(state.SALT).count(), "count") == [(30 * 24 // 4,)] * 4
+    def run_trade_jobs():
+        chain = warehouse_chain(session, log.path, feed.path, f"{awkward_data}/table_process.parquet", *places)
+        return JobChain([layer[-1:] for layer in chain.layers]).run().jobs[0]
+
+    feed.deliver(*(change("order_info", "insert", **order(number, 0)) for number in range(500)))
+    run_trade_jobs()
+    for part in range(8):
+        lines = (child(number, number % 3 and number % 500, 1) for number in range(part, 30_000, 8))
+        feed.deliver(*(change("order_detail", "insert", **line) for line in lines))
+    run_trade_jobs()
+    feed.deliver(change("payment_info", "insert", **child(1, 0, 60)))
+    job = run_trade_jobs()
+
+    for topic, count in (("dwm_order_wide", 30_000), ("dwm_payment_wide", 10_040)):
+        messages = FolderTopic(spark, job.topic(topic)).read().withColumn("file", F.col("_metadata.file_path"))
+        rows = doc.decode(messages, ORDER_WIDE)
+        assert rows.agg(F.count("*"), F.count_distinct("detail_id")).first() == (count, count)
+        assert max(tuples(rows.where("order_id = 0").groupBy("file").count(), "count")) < (4000,)
+
+
+def test_a_topic_of_another_form_stops_the_job_and_loses_nothing(spark, tmp_path, places):
+    pages = Feed(tmp_path / "pages", PAGE_LOG)
+    guessing = traffic.unique_visit_job(spark, pages.path, *places)
+    told = traffic.unique_visit_job(spark, pages.path, *places, StreamOptions(form="typed"))
+    pages.deliver(view("a", 0), view("b", 0))
+    with pytest.raises(StreamingQueryException, match="another form"):
+        guessing.run()
+    assert seqs(told.run(), "dwm_unique_visit") == [1, 2]
+
+
+def test_a_backlog_takes_clocks_of_any_size_as_the_batch_does(spark, tmp_path, places):
+    seam = eras.FIRST_MS + eras.LENGTH_MS
+    clocks = {"ns": [1_705_716_000_000_000_000], "ends": [-(2**63), 2**63 - 1], "far": [4 * 10**15, -(10**14)]}
+    clocks |= {"across": [seam - 1, seam + 9998], "apart": [seam - 1, seam + 9999], "now": [view("", 0)["ts"]]}
+    pages = Feed(tmp_path / "pages", PAGE_LOG)
+    pages.deliver(*(view(mid, 0, True, "item", "x") | {"ts": ts} for mid in clocks for ts in clocks[mid]))
+    builders = (traffic.idle_visit_job, traffic.trending_job)
+    idle, trending = (build(spark, pages.path, *places, options=StreamOptions(quarantine=False)) for build in builders)
+    details, summary = visitor_chain(spark, pages.path, *places).layers
+    JobChain([[*details, idle, trending], summary]).run()
+
+    served = idle.serving_table(visits.VISITOR_STATS_TABLE).read(traffic.VISITOR_STATS)
+    assert tuples(served) == tuples(visits.window_stats(page_views(spark.read.parquet(pages.path))))
+    closed = tuples(idle.serving_table(traffic.IDLE_VISITS_TABLE).read(traffic.IDLE_VISITS))
+    assert len(closed) == 8 and closed[0] == ("across", seam - 1, seam + 9998, 2, 2, 200)
+    ranked = trending.serving_table(traffic.TRENDING_TABLE).read(traffic.TRENDING)
+    assert ranked.agg(F.sum("view_ct"), F.count_if(F.col("view_ct") == 4)).first() == (6 * 10, 5)
+
+
+def test_late_rows_stay_counted_beyond_the_recent_batches_and_a_restart(spark, tmp_path, places):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    pages, options = Feed(tmp_path / "pages", PAGE_LOG), StreamOptions(live=True, batch_limit=1, quarantine=False)
+    for seconds in [3600, 3600, 0, 10, 20, 30, 40]:
+        pages.deliver(view("a", seconds))
+    traffic.page_count_job(session, pages.path, *places, options=options).run()
+    pages.deliver(view("a", 50))
+    assert traffic.page_count_job(session, pages.path, *places, options=options).run().late_rows() == 6
+
+
+def test_a_clock_ahead_of_its_arrival_makes_no_other_view_late(spark, tmp_path, places):
+    pages = Feed(tmp_path / "pages").deliver(view("fast", 3600)).deliver(view("a", 0)).deliver(view("b", 1))
+    options = StreamOptions(live=True, batch_limit=1, clock_lead_seconds=10)
+    job = traffic.page_count_job(spark, pages.path, *places, options=options).run()
+    assert job.late_rows() == 0 and seqs(job, "quarantine_page_counts_pages") == [1]
+
+
+def test_consumer_groups_keep_their_own_position_and_ignore_resends(spark, tmp_path, places):
+    feed, root = Feed(tmp_path / "changes"), str(tmp_path / "facts")
+    rules = [Rule("cart", "insert", "kafka", "carts", "id"), Rule("note", "insert", "kafka", "notes")]
+
+    def received(group, start):
+        job = delivery.consumer_job(spark, root, delivery.fact_topics(rules), group, *places, start).run()
+        return seqs(job, job.name)
+
+    sent = FolderTopic(spark, feed.deliver(*[change("cart", "insert", id=1)] * 3).path).read()
+    delivery.send_facts(sent.where("seq = 1"), rules, root, Batch("sender", 0))
+    assert (received("history", "earliest"), received("tail", "latest")) == ([1], [])
+    for number in (1, 2):
+        delivery.send_facts(sent.where("seq > 1"), rules, root, Batch("sender", number))
+        assert (received("history", "latest"), received("tail", "earliest")) == ([1, 2, 3], [2, 3])
 
 
 def test_rule_edits_apply_to_a_running_job_from_then_on(spark, tmp_path, places):
@@ -220,3 +340,19 @@ def test_all_jobs_run_together_from_the_raw_feeds(spark, tmp_path, places, awkwa
     assert [(row["payment_id"], row["user_gender"]) for row in documents(job, "dwm_payment_wide")] == [(20, "F")]
     stats = job.serving_table("visitor_stats").read(traffic.VISITOR_STATS)
     assert tuples(stats, "stt", "uv_ct", "pv_ct", "uj_ct") == [(clock(0), 1, 1, 1)]
+
+
+def test_a_live_chain_that_restarts_differs_from_a_rebuild_only_by_late_and_open_rows(
+    spark, sample_data, tmp_path, places
+):
+    shop, feeds = sample_data / "sf0.01", {name: Feed(tmp_path / name) for name in ("ods_base_log", "ods_base_db_m")}
+    inputs = [*(feed.path for feed in feeds.values()), f"{shop}/table_process.parquet"]
+    for half in (0, 1):
+        for name, feed in feeds.items():
+            rows = pq.read_table(shop / f"{name}.parquet").sort_by("seq")
+            feed.deliver_table(rows[len(rows) // 2 :] if half else rows[: len(rows) // 2])
+        chain = warehouse_chain(spark, *inputs, *places, str(shop), options=LIVE).run()
+
+    live = {row.name: row.row_ct for row in output_counts(chain).where("kind != 'late'").collect()}
+    for name, rebuilt in rebuild_warehouse(spark, str(shop), str(tmp_path / "rebuilt")).row_counts().collect():
+        assert (1 if name.startswith(("dwd_", "dim_")) else 0.95) * rebuilt <= live[name] <= rebuilt

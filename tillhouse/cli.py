@@ -17,12 +17,14 @@ from tillhouse.models import jobs as model_jobs
 from tillhouse.plans import changes as change_plans
 from tillhouse.plans import logs as log_plans
 from tillhouse.plans import orders as order_plans
+from tillhouse.plans.erasure import erase_closed_accounts
+from tillhouse.plans.inference import store_typed_sources
 from tillhouse.plans.traffic import merge_daily_traffic
 from tillhouse.plans.warehouse import backfill_payment_wide, rebuild_warehouse
 from tillhouse.reports import jobs as report_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import changes, logs, orders, traffic
+from tillhouse.streaming import changes, delivery, logs, orders, traffic
 from tillhouse.streaming.runtime import StreamJob, StreamOptions
 from tillhouse.streaming.warehouse import JobChain, visitor_chain, warehouse_chain
 
@@ -51,6 +53,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "drop-redeliveries": logs.redelivery_job,
     "split-log": logs.split_job,
     "route-changes": changes.routing_job,
+    "consume-facts": delivery.consumer_job,
     "lines-with-sku": changes.sku_at_arrival_job,
     "unique-visits": traffic.unique_visit_job,
     "bounces": traffic.bounce_job,
@@ -77,6 +80,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge-users": change_plans.merge_users,
     "merge-sku-history": change_plans.merge_sku_history,
     "compact-changes": change_plans.compact_change_log,
+    "type-sources": store_typed_sources,
+    "erase-accounts": erase_closed_accounts,
     "store-sessions": report_jobs.store_sessions,
     "store-product-days": report_jobs.store_product_days,
     "store-device-sketches": report_jobs.store_device_sketches,

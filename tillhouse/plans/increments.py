@@ -1,18 +1,22 @@
-"""Taking in a feed that grows: a table remembers the highest ``seq`` it has seen and ignores all up to that."""
+"""Taking in input piece by piece: a feed that grows, by its highest ``seq``, and summaries, by day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import warnings
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Batch, Table
 
 _FEED = "feed"
 
 
-def unseen(table: Table, rows: DataFrame) -> DataFrame:
+def unseen(table: Table, rows: DataFrame, feed: str = _FEED) -> DataFrame:
     """The rows after the table's position in the feed. The condition reaches the scan, which skips the rest."""
-    position = table.version().applied.get(_FEED)
+    position = table.version().applied.get(feed)
     return rows if position is None else rows.where(F.col("seq") > position)
 
 
@@ -26,3 +30,27 @@ def batch_to_end(table: Table, messages: DataFrame) -> Batch | None:
 def append_unseen(table: Table, rows: DataFrame, batch: Batch | None) -> Table:
     """Append the rows that the table lacks, however far an interrupted run had brought it."""
     return table.append(unseen(table, rows), batch)
+
+
+def replace_days(
+    table: Table, rows: DataFrame, size: Column, first_day: dt.date | None, last_day: dt.date | None
+) -> Table:
+    """Replace a range of days in a table stored by day, and leave all other days alone.
+
+    Without a range, every day of ``rows`` is replaced unless its total ``size`` would shrink. Such a day is only
+    touched by a few late rows; it is kept, with a warning.
+    """
+    day = F.col(table.partition_by[0])
+    if first_day or last_day:
+        first_day, last_day = first_day or dt.date.min, last_day or dt.date.max
+        asked = [label for label in table.partitions() if str(first_day) <= label <= str(last_day)]
+        return table.replace_partitions(rows.where(day.between(str(first_day), str(last_day))), clear=asked)
+    if table.exists():
+        rows = materialize(rows)
+        stored = table.read(row[0] for row in rows.select(day.cast("string")).distinct().collect())
+        growth = rows.select(day, size.alias("growth")).union(stored.select(day, -size))
+        kept = materialize(growth.groupBy(day.alias("kept_day")).agg(F.sum("growth").alias("net")).where("net < 0"))
+        if days := sorted(str(row[0]) for row in kept.select(F.col("kept_day").cast("string")).collect()):
+            warnings.warn(f"kept {days}, of which the input has only a part; name them to replace them", stacklevel=2)
+        rows = rows.join(kept, day.eqNullSafe(F.col("kept_day")), "left_anti")
+    return table.replace_partitions(rows)

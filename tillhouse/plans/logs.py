@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, local_day
 from tillhouse.operators import logs, visits
-from tillhouse.plans.increments import append_unseen, batch_to_end, unseen
+from tillhouse.plans.increments import append_unseen, batch_to_end, replace_days, unseen
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import KeyedTable, Table
 
 _PAGE_FIELDS = ("page_id", "last_page_id", "during_time", "item")
 
@@ -25,9 +26,10 @@ def decode_once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def store_rejects(decoded: DataFrame, output: str, zone: str = SHOP_ZONE) -> Table:
-    """Write the unusable lines by arrival day and reason, replacing the days they fall on."""
+    """Add the unusable lines that are not there yet to the quarantine, by arrival day and reason."""
     table = Table(decoded.sparkSession, f"{output}/{logs.QUARANTINE}", ["dt", "reason"])
-    return table.replace_partitions(logs.rejects(decoded, zone))
+    rejects = logs.rejects(decoded, zone)
+    return table.append(rejects.join(table.read(), ["seq", "dt"], "left_anti") if table.exists() else rejects)
 
 
 def quarantine_log(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:
@@ -56,24 +58,32 @@ def backfill_visitor_stats(
     zone: str = SHOP_ZONE,
     window_ms: int = visits.STATS_WINDOW_MS,
     timeout_ms: int = visits.BOUNCE_TIMEOUT_MS,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
 ) -> Table:
-    """Compute the visitor statistics from raw log lines in one batch, replacing the days that they cover."""
+    """Compute the visitor statistics from raw log lines in one batch, and replace a range of days.
+
+    Without a range, the days that the lines fall on are replaced, except stored ones that would lose views.
+    """
     needed = ["mid", "ts", *visits.AUDIENCE, "is_entry", "during_time"]
     decoded = decode_once(Dataset(spark, source)["ods_base_log"], [*needed, "has_page", "is_start"])
-    records = logs.usable(decoded)
-    # The flag plays no part in what is a visit or a bounce, so it is repaired last, on the measure rows.
-    measures = visits.traffic_measures(logs.record_views(records), ["mid", *visits.AUDIENCE], zone, timeout_ms)
-    repaired = logs.repair_flags(measures, logs.first_days(records, zone), zone)
-    stats = with_stat_day(visits.sum_by_window(repaired, zone, window_ms))
+    stats = with_stat_day(record_stats(logs.usable(decoded), zone, window_ms, timeout_ms))
     table = visitor_stats_table(spark, output)
     in_parallel(
         spark,
-        lambda: table.replace_partitions(stats),
+        lambda: replace_days(table, stats, F.col("pv_ct"), first_day, last_day),
         lambda: store_rejects(decoded, output, zone),
     )
     return table
 
 
+def record_stats(records: DataFrame, zone: str, window_ms: int, timeout_ms: int) -> DataFrame:
+    """The visitor statistics of log records, with false new-visitor flags repaired."""
+    # The flag plays no part in what is a visit or a bounce, so it is repaired last, on the measure rows.
+    measures = visits.traffic_measures(logs.record_views(records), ["mid", *visits.AUDIENCE], zone, timeout_ms)
+    return visits.sum_by_window(logs.with_true_flags(measures, logs.first_days(records, zone), zone), zone, window_ms)
+
+
 def visitor_stats_table(spark: SparkSession, output: str) -> Table:
     """The batch jobs' visitor statistics, stored by ``stat_day``."""
     return Table(spark, f"{output}/{visits.VISITOR_STATS_TABLE}", ["stat_day"])
@@ -84,7 +94,7 @@ def with_stat_day(stats: DataFrame) -> DataFrame:
     return stats.withColumn("stat_day", F.col("stt").try_cast("date"))
 
 
-def rebuild_first_days(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:
+def rebuild_first_days(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> KeyedTable:
     """Restore each device's first day from the stored page topic, or else from the fresh raw log.
 
     The streaming log split continues from this table when it is given the same output.
@@ -93,4 +103,4 @@ def rebuild_first_days(spark: SparkSession, source: str, output: str, zone: str
     stored = logs.first_days(logs.flatten_pages(data["dwd_page_log"]), zone).withColumn("from_history", F.lit(True))
     fresh = logs.first_days(logs.log_records(data["ods_base_log"]), zone).withColumn("from_history", F.lit(False))
     days = stored.unionByName(fresh.join(stored, "mid", "left_anti"))
-    return Table(spark, f"{output}/{logs.FIRST_DAYS}").replace(days)
+    return KeyedTable(spark, f"{output}/{logs.FIRST_DAYS}").replace(days, "mid")

@@ -12,7 +12,7 @@ from tillhouse.functions import documents as doc
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
 from tillhouse.operators.logs import check_claims, log_records
-from tillhouse.plans import changes, logs, orders, traffic
+from tillhouse.plans import changes, erasure, inference, logs, orders, traffic
 from tillhouse.plans.warehouse import Warehouse, backfill_payment_wide, rebuild_warehouse
 from tillhouse.session import in_parallel, scratch_folder
 from tillhouse.sources.dataset import REPORT_DAY, Dataset
@@ -73,6 +73,16 @@ def change_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return changes.compact_change_log(spark, folder, _output(spark)).read().drop("received_at")
 
 
+def typed_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inferred column of the typed tables made from the change feed, with its type, counts and sum."""
+    return inference.profile(spark, inference.store_typed_sources(spark, folder, _output(spark)))
+
+
+def closed_account_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and amount per user in page views, orders and payments after closed accounts were erased."""
+    return erasure.user_totals(erasure.erase_closed_accounts(spark, folder, _output(spark)))
+
+
 def order_topic_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with derived time fields, published as JSON and read back typed."""
     timed = facts.with_time_fields(Dataset(spark, folder)[facts.ORDER_TOPIC])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, arrival_day, local_day
 from tillhouse.operators import logs, visits
+from tillhouse.plans.increments import batch_to_end, unseen
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Batch, Table
@@ -36,23 +37,21 @@ class DailyTraffic:
                 lambda: self.summary.replace(self._summarise(kept), _HISTORY),
             )
 
-    def has_loaded(self, day: dt.date) -> bool:
-        return self.summary.version().includes(_arrivals(day))
-
-    def load(self, day: dt.date, views: DataFrame) -> None:
-        """Merge the views that arrived on one day, rewriting only the days that they affect."""
-        if self.has_loaded(day):
+    def load(self, day: dt.date, last_seq: int, views: DataFrame) -> None:
+        """Merge the views that arrived on one day and are not in yet, rewriting only the days that they affect."""
+        batch = Batch(f"arrivals of {day}", last_seq)
+        if self.summary.version().includes(batch):
             return
-        kept = self._kept(views, is_fresh=True)
+        to_store, to_count = (self._kept(unseen(x, views, batch.writer), True) for x in (self.views, self.summary))
         _, affected = in_parallel(
-            self.spark, lambda: self.views.append(kept, _arrivals(day)), lambda: self._affected_days(kept)
+            self.spark, lambda: self.views.append(to_store, batch), lambda: self._affected_days(to_count)
         )
         days = [row.day for row in affected]
         # The start of the following day is read as well, because it decides a day's last bounces.
         nearby = self.views.read({value for row in affected for value in row})
         nearby = nearby.where(_is_among(F.col("visit_day"), days) | _is_among(self._earliest_day_reached(), days))
         corrected = self._summarise(nearby).where(_is_among(F.col("visit_day"), days))
-        self.summary.replace_partitions(corrected, batch=_arrivals(day))
+        self.summary.replace_partitions(corrected, batch=batch)
 
     def _affected_days(self, views: DataFrame) -> list[Row]:
         """The days whose figures these views can change, each with the day after it, as text."""
@@ -74,29 +73,25 @@ class DailyTraffic:
 
 
 def merge_daily_traffic(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:
-    """Summarise the stored page topic, then merge in each arrival day of the raw log that is not loaded yet.
+    """Summarise the stored page topic, then merge in the raw log's new lines, one arrival day at a time.
 
-    A day is loaded once, so the raw log should hold only days that are over.
+    A day that was loaded in part is continued, and the lines of earlier runs are not read again.
     """
     data, traffic = Dataset(spark, source), DailyTraffic(spark, output, zone)
-    lines = data["ods_base_log"].withColumn("dt", arrival_day(zone))
-    days = sorted(row.dt for row in lines.select("dt").distinct().collect())
-    waiting = [day for day in days if not traffic.has_loaded(day)]
-    views = logs.record_views(logs.log_records(lines.where(F.col("dt").isin(waiting))))
-    _, fresh = in_parallel(
+    lines = unseen(traffic.summary, data["ods_base_log"])
+    views = logs.record_views(logs.log_records(lines)).withColumn("dt", arrival_day(zone))
+    _, fresh, whole_feed = in_parallel(
         spark,
         lambda: traffic.start(logs.page_views(data["dwd_page_log"])),
         lambda: materialize(views.select("dt", "mid", "ts", "seq", "ch", "is_entry", "during_time")),
+        lambda: batch_to_end(traffic.summary, lines),
     )
-    for day in waiting:
-        traffic.load(day, fresh.where(F.col("dt") == day))
+    for day, last_seq in sorted(fresh.groupBy("dt").agg(F.max("seq")).collect()):
+        traffic.load(day, last_seq, fresh.where(F.col("dt") == day))
+    traffic.summary.mark(whole_feed)
     return traffic.summary
 
 
-def _arrivals(day: dt.date) -> Batch:
-    return Batch(f"arrivals of {day}", 0)
-
-
 def _is_among(day: Column, days: Sequence[str | None]) -> Column:
     dated = day.isin([F.lit(text).cast("date") for text in days if text is not None])
     return F.when(day.isNull(), None in days).otherwise(dated)

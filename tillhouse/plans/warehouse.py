@@ -9,7 +9,6 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import documents as doc
 from tillhouse.operators import changes as feed
 from tillhouse.operators import logs, visits
 from tillhouse.operators import orders as facts
@@ -77,11 +76,16 @@ class Warehouse:
         visitor_stats_table(self.spark, self.output).replace(with_stat_day(visits.sum_by_window(measures)))
 
     def route_changes(self) -> None:
-        """The fact tables and dimensions. Merging a whole feed again leaves a dimension as it was."""
+        """The fact tables and dimensions, and from the same parse the typed facts that the matches read.
+
+        Merging a whole feed again leaves a dimension as it was.
+        """
         addressed = materialize(self._addressed_changes())
         names = [*self._fact_topics(), *feed.SIDE_TOPICS]
+        typed = {f"typed/{name}": feed.typed_facts(addressed, name, TABLES[name]) for name in _FACT_TOPICS}
         in_parallel(
             self.spark,
+            lambda: self._replace(typed),
             lambda: self.dimensions.merge(feed.dimension_writes(addressed)),
             lambda: replace_tables(feed.as_messages(addressed), self.output, "topic", names),
         )
@@ -125,15 +129,13 @@ class Warehouse:
     def _addressed_changes(self) -> DataFrame:
         self.dimensions.load(self.data.dimensions()).create_missing(self.rules)
         routed = feed.route(feed.decode_changes(self.data["ods_base_db_m"], keep_types=True), self.rules)
-        return feed.address(routed, self.dimensions.key_column())
+        return feed.address(routed, self.dimensions.key_column(), with_fact_cells=True)
 
     def _fact_topics(self) -> set[str]:
         return {*_FACT_TOPICS, *(rule.target for rule in self.rules if rule.sink_type == FACT_SINK and rule.target)}
 
     def _facts(self, *names: str) -> list[DataFrame]:
-        """Routed facts, decoded once into the types of their topics."""
-        typed = (doc.decode(self.table(name).read(), TABLES[name]).select(*TABLES[name].names) for name in names)
-        return in_parallel(self.spark, *(partial(materialize, rows) for rows in typed))
+        return [self.table(f"typed/{name}").read() for name in names]
 
     def _replace(self, tables: dict[str, DataFrame]) -> None:
         in_parallel(self.spark, *(partial(self.table(name).replace, rows) for name, rows in tables.items()))

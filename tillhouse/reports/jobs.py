@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import SHOP_ZONE, local_day
 from tillhouse.operators import visits
 from tillhouse.operators.logs import PAGE_TOPIC, page_views
 from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, PAYMENT_TOPIC
+from tillhouse.plans.increments import replace_days
 from tillhouse.reports import estimates, sales, traffic
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
@@ -20,11 +24,17 @@ def store_sessions(spark: SparkSession, source: str, output: str, zone: str = SH
     return Table(spark, f"{output}/sessions", ["start_day"]).replace(dated)
 
 
-def store_product_days(spark: SparkSession, source: str, output: str) -> Table:
-    """Write each SKU's displays, views, orders and payments by day, replacing the days that the input covers."""
+def store_product_days(
+    spark: SparkSession, source: str, output: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> Table:
+    """Write each SKU's displays, views, orders and payments for a range of days.
+
+    Without a range, the days that the input falls on are replaced, except stored ones that would lose activity.
+    """
     data = Dataset(spark, source)
     days = sales.product_days(page_views(data[PAGE_TOPIC]), data[ORDER_TOPIC], data[LINE_TOPIC], data[PAYMENT_TOPIC])
-    return Table(spark, f"{output}/product_days", ["stat_day"]).replace_partitions(days)
+    activity = F.col("display_ct") + F.col("view_ct") + F.col("order_ct")
+    return replace_days(Table(spark, f"{output}/product_days", ["stat_day"]), days, activity, first_day, last_day)
 
 
 def store_device_sketches(spark: SparkSession, source: str, output: str, zone: str = SHOP_ZONE) -> Table:

@@ -61,6 +61,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def connector_settings(spark: SparkSession, connector: str) -> dict[str, str]:
+    """The options for a connector that the session holds as ``spark.tillhouse.<connector>.<option>``."""
+    prefix = f"spark.tillhouse.{connector}."
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

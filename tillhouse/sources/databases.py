@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import connector_settings
 from tillhouse.sources.tables import Batch
 
 JDBC_PREFIX = "jdbc:"
@@ -34,17 +35,18 @@ class DatabaseTable:
         return cls(spark, url, table)
 
     def options(self) -> dict[str, str]:
+        """Spark's JDBC options. Others, such as ``driver``, come from the settings ``spark.tillhouse.jdbc.*``."""
         login = {option: os.environ[name] for option, name in LOGIN_VARIABLES.items() if name in os.environ}
-        return {"url": self.url, "dbtable": self.table, **login}
+        return connector_settings(self.spark, "jdbc") | {"url": self.url, "dbtable": self.table, **login}
 
     def read(self, camel_case: bool = False, **options: str) -> DataFrame:
         """The rows. Pass Spark's ``partitionColumn`` options to read a large table in parallel."""
-        rows = self.spark.read.format("jdbc").options(**self.options(), **options).load()
+        rows = self.spark.read.format("jdbc").options(**self.options() | options).load()
         return with_camel_case_names(rows) if camel_case else rows
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert rows. A retried batch is inserted again, so the table should replace rows with equal keys."""
-        rows.write.format("jdbc").options(**self.options(), batchsize=INSERT_BATCH_ROWS).mode("append").save()
+        rows.write.format("jdbc").option("batchsize", INSERT_BATCH_ROWS).options(**self.options()).mode("append").save()
 
 
 def with_camel_case_names(rows: DataFrame) -> DataFrame:

@@ -64,13 +64,16 @@ class DimensionStore:
         targets = [row.target for row in changes.select("target").distinct().collect()]
         in_parallel(self.spark, *(partial(merge_into, name) for name in targets))
 
-    def lookups(self) -> dict[str, DataFrame]:
-        """The five dimensions that enrich order lines, as they stand now. What is not there yet reads as null."""
+    def lookups(self, **keys: DataFrame) -> dict[str, DataFrame]:
+        """The five dimensions that enrich order lines, as they stand now. What is not there yet reads as null.
+
+        A dimension that is named with a frame of ``keys`` is read only as far as those need.
+        """
         found = {}
         for name, schema in DIMENSIONS.items():
             found[name] = no_rows(self.spark, schema)
             if self.table(name).table.exists():
-                found[name] = found[name].unionByName(self.table(name).read(), allowMissingColumns=True)
+                found[name] = found[name].unionByName(self.table(name).read(keys.get(name)), allowMissingColumns=True)
         return found
 
     def cells(self) -> DataFrame:
@@ -85,11 +88,12 @@ class DimensionStore:
         return reduce(DataFrame.union, parts)
 
 
-def current_dimensions(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The five lookup dimensions as they stand now in a dimension store or a folder of input tables."""
+def current_dimensions(spark: SparkSession, location: str, **keys: DataFrame) -> dict[str, DataFrame]:
+    """The five lookup dimensions, or their rows for ``keys``, in a dimension store or a folder of input tables."""
     tables, files = Dataset(spark, location), Files(spark)
     if not files.exists(location):
         raise FileNotFoundError(f"no dimensions at {location}")
     if any(files.exists(tables.path(name)) for name in DIMENSIONS):
-        return tables.dimensions()
-    return DimensionStore(spark, location).lookups()
+        narrowed = {name: tables[name].join(ids.toDF(DEFAULT_KEY), DEFAULT_KEY, "semi") for name, ids in keys.items()}
+        return tables.dimensions() | narrowed
+    return DimensionStore(spark, location).lookups(**keys)

@@ -23,7 +23,9 @@ from tillhouse.session import parquet_writer
 from tillhouse.sources.files import Files
 
 MAX_FOLDERS_PER_PARTITION = 32
-BUCKET_BYTES = 128 << 20
+BUCKET_BYTES = 32 << 20
+# A keyed table's changes are merged into it once they reach this share of its size.
+MERGE_SHARE = 0.25
 
 _WHOLE = "all"
 _PLAIN_LABEL = "[A-Za-z0-9_-]{1,100}"
@@ -93,12 +95,12 @@ class Table:
         """The folder labels of the first partition column's values; a date is labelled ``yyyy-MM-dd``."""
         return sorted(self.version().folders)
 
-    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The current rows, or only the folders of the given values of the first partition column."""
-        version = self.version()
+    def read(self, partitions: Iterable[Any] | None = None, version: Version | None = None) -> DataFrame:
+        """The current or a given version's rows, or only the folders of some values of the first partition column."""
+        version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        labels = version.folders if partitions is None else {_label(value) for value in partitions}
+        labels = version.folders if partitions is None else {folder_label(value) for value in partitions}
         return self._scan(version, [folder for label in labels for folder in version.folders.get(label, [])])
 
     def declare(self, schema: StructType, **notes: Any) -> Table:
@@ -118,7 +120,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, empty the rest of ``clear`` and keep all others."""
         base = self.version()
         if not base.includes(batch):
-            cleared = {_label(value) for value in clear}
+            cleared = {folder_label(value) for value in clear}
             kept = {label: folders for label, folders in base.folders.items() if label not in cleared}
             self._publish(base, rows.schema, kept | self._write(rows), batch)
         return self
@@ -137,6 +139,12 @@ class Table:
         self._publish(base, rows.schema, folders, batch)
         return self
 
+    def mark(self, batch: Batch | None) -> None:
+        """Note a batch as taken in, without changing a row."""
+        base = self.version()
+        if batch and not base.includes(batch):
+            self._publish(base, StructType.fromJson(base.schema), base.folders, batch)
+
     def adopt(self, folder: str | None, schema: StructType) -> None:
         """Make a finished Parquet folder, or nothing, the whole table."""
         folders = {}
@@ -148,7 +156,7 @@ class Table:
 
     def size(self, partition: Any) -> int:
         """The bytes that one partition takes."""
-        folders = self.version().folders.get(_label(partition), [])
+        folders = self.version().folders.get(folder_label(partition), [])
         return sum(self._files.size(f"{self.path}/{folder}") for folder in folders)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
@@ -219,68 +227,91 @@ def replace_tables(rows: DataFrame, root: str, by: str, names: Iterable[str]) ->
 
 
 class KeyedTable:
-    """A table that is updated by key. It is hashed into buckets, and an update rewrites only those it hits."""
+    """A table that is updated by key.
+
+    Its rows are hashed into buckets, so that a lookup reads only those it needs. An update appends the new rows of
+    its keys to a partition of recent changes, which hide the older ones. All is rewritten only while the table is
+    small, or when the changes have grown to a share of it.
+    """
 
     _BUCKET = "key_bucket"
+    _RECENT = -1
+    # An update withdraws its keys under an even revision, and gives their new rows the next odd one.
+    _REVISION = "key_revision"
 
     def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES):
-        self.table = Table(spark, path, [self._BUCKET])
+        self.table = Table(spark, path, [self._BUCKET], regroup=False)
         self.bucket_bytes = bucket_bytes
 
     @property
     def key(self) -> str:
         return self.table.version().notes["key"]
 
-    def create(self, rows: DataFrame, key: str, **notes: Any) -> KeyedTable:
+    def create(self, rows: DataFrame, key: str) -> KeyedTable:
         """Store the first rows, unless the table exists."""
-        if not self.table.exists():
-            self._rebucket(rows, key, 1, **notes)
-            self._grow(0)
-        return self
+        return self if self.table.exists() else self.replace(rows, key)
 
     def declare(self, schema: StructType, key: str, **notes: Any) -> KeyedTable:
         """Start the table without rows, unless it exists."""
         self.table.declare(schema, key=key, buckets=1, **notes)
         return self
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(self._BUCKET)
+    def replace(self, rows: DataFrame, key: str, batch: Batch | None = None) -> KeyedTable:
+        """Make ``rows`` the whole table. If they outgrow its buckets, they are dealt into more."""
+        count = self.table.version().notes.get("buckets", 1)
+        self._store(rows, key, count, batch)
+        if (needed := self._merged_bytes(count, count) // self.bucket_bytes) >= 2 * count:
+            self._store(self.read(), key, needed)
+        return self
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of ``keys`` (one column)."""
+        version = self.table.version()
+        key, buckets = quoted(version.notes["key"]), range(version.notes["buckets"])
+        if keys is not None and len(buckets) > 1:
+            buckets = [row[0] for row in keys.select(_bucket(keys.columns[0], len(buckets))).distinct().collect()]
+        rows, recent = (self.table.read(partitions, version) for partitions in (buckets, [self._RECENT]))
+        if keys is not None:
+            wanted = keys.toDF("_key").distinct()
+            rows, recent = (part.join(wanted, key == F.col("_key"), "left_semi") for part in (rows, recent))
+        if folder_label(self._RECENT) in version.folders:
+            latest = recent.groupBy(key.alias("_key")).agg(F.max(self._REVISION).alias("_latest"))
+            is_changed, revision = key == F.col("_key"), F.col(self._REVISION)
+            new = recent.where(revision % 2 == 1).join(latest, is_changed & (revision == F.col("_latest")), "left_semi")
+            rows = rows.join(latest, is_changed, "left_anti").union(new)
+        return rows.drop(self._BUCKET, self._REVISION)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the buckets that hold ``keys`` (one column) with ``change`` of their current rows."""
+        """Replace the rows of ``keys`` (one column) with ``change`` of them, which must leave other rows as they are."""
         version = self.table.version()
         if version.includes(batch):
             return
-        key, count = version.notes["key"], version.notes["buckets"]
-        hit = [0]
-        if count > 1:
-            hit = [row[0] for row in keys.select(_bucket(keys.columns[0], count)).distinct().collect()]
-        rows = change(self.table.read(hit).drop(self._BUCKET))
-        self._writer(len(hit)).replace_partitions(rows.withColumn(self._BUCKET, _bucket(key, count)), hit, batch)
-        if hit:
-            self._grow(hit[0])
-
-    def _grow(self, bucket: int) -> None:
-        """Spread the table over more buckets once they have outgrown their size, going by one of them."""
-        if self.table.size(bucket) >= 2 * self.bucket_bytes:
-            notes = self.table.version().notes
-            whole = sum(self.table.size(number) for number in range(notes["buckets"]))
-            if whole // self.bucket_bytes >= 2 * notes["buckets"]:
-                self._rebucket(self.read(), notes["key"], whole // self.bucket_bytes)
-
-    def _rebucket(self, rows: DataFrame, key: str, count: int, **notes: Any) -> None:
-        self._writer(count).replace(rows.withColumn(self._BUCKET, _bucket(key, count)), key=key, buckets=count, **notes)
-
-    def _writer(self, buckets: int) -> Table:
+        key, size = version.notes["key"], self._merged_bytes(version.notes["buckets"], sampled=3)
+        if size < MERGE_SHARE * self.bucket_bytes or self.table.size(self._RECENT) > MERGE_SHARE * size:
+            self.replace(change(self.read()), key, batch)
+            return
+        withdrawn = keys.toDF(key).distinct().withColumn(self._REVISION, F.lit(2 * version.number).cast("long"))
+        rows = change(self.read(keys)).withColumn(self._REVISION, F.lit(2 * version.number + 1))
+        rows = rows.unionByName(withdrawn, allowMissingColumns=True).withColumn(self._BUCKET, F.lit(self._RECENT))
+        self.table.append(rows.hint("rebalance"), batch)
+
+    def _merged_bytes(self, count: int, sampled: int) -> int:
+        """The size of all ``count`` buckets, going by the first few."""
+        sizes = [self.table.size(bucket) for bucket in range(min(count, sampled))]
+        return sum(sizes) * count // len(sizes)
+
+    def _store(self, rows: DataFrame, key: str, count: int, batch: Batch | None = None) -> None:
         """Rows that all go to one bucket need no shuffle."""
-        return Table(self.table.spark, self.table.path, [self._BUCKET], regroup=buckets > 1)
+        rows = rows.withColumns({self._REVISION: F.lit(1).cast("long"), self._BUCKET: _bucket(key, count).cast("int")})
+        writer = Table(self.table.spark, self.table.path, [self._BUCKET], regroup=count > 1)
+        writer.replace(rows, batch, key=key, buckets=count)
 
 
 def _bucket(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(quoted(key)), F.lit(count))
 
 
-def _label(value: Any) -> str:
+def folder_label(value: Any) -> str:
     """A partition value as a folder name: itself if that is safe, else its digest. The value stays in the rows."""
     if value is None:
         return _NULL_LABEL

@@ -7,20 +7,22 @@ column is a header. A location such as ``kafka://host:9092/name`` is a Kafka top
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import MESSAGE, text_record
+from tillhouse.session import connector_settings
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch, no_rows
 
 KAFKA_PREFIX = "kafka://"
 
-# Tells copies of a row apart, and is the same whenever the row is read again.
-DELIVERY = "delivery"
+# The folder of a batch is named after its writer and its number.
+_BATCH_FOLDER = r"batch=([^/]+)-([0-9]{10})"
 
 # Spark does not split files finer than the first size, but the second already takes a while to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -67,8 +69,34 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         # The file source takes only folders and patterns, so a single file is named by a pattern.
         folder, _, name = self.path.rpartition("/")
-        rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if Files(self.spark).is_file(self.path) else self.path)
-        return rows.withColumn(DELIVERY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        return reader.parquet(f"{folder or '.'}/{{{name}}}" if Files(self.spark).is_file(self.path) else self.path)
+
+    def stream_in_form(self, schema: StructType, is_typed: bool, batch_limit: int | None = None) -> DataFrame:
+        """The topic as typed rows of ``schema``, received when their file was written, or as messages.
+
+        A row of the other form stops the stream rather than being lost.
+        """
+        expected, telltale = schema, MESSAGE["payload"]
+        if not is_typed:
+            expected, telltale = MESSAGE, next(column for column in schema if column.name not in MESSAGE.names)
+        rows = self.stream(StructType([*expected, telltale]), batch_limit)
+        if is_typed:
+            rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
+        found = "messages" if is_typed else "typed"
+        check = F.assert_true(F.col(telltale.name).isNull(), f"{self.path} has rows of another form: {found}")
+        return rows.where(check.isNull()).drop(telltale.name)
+
+    def position(self) -> dict[str, int]:
+        """The topic's end: the number of each writer's newest batch."""
+        batches = filter(None, (re.fullmatch(_BATCH_FOLDER, name) for name in Files(self.spark).folders(self.path)))
+        return {batch[1]: int(batch[2]) for batch in batches}
+
+    def stream_after(self, position: Mapping[str, int], schema: StructType, batch_limit: int | None) -> DataFrame:
+        """The messages of the batches that came after a position."""
+        writer, number = (F.regexp_extract("_metadata.file_path", f"/{_BATCH_FOLDER}/[^/]*$", at) for at in (1, 2))
+        passed = F.create_map(*(F.lit(x) for pair in position.items() for x in pair)).cast("map<string, long>")
+        is_passed = number.try_cast("long") <= F.try_element_at(passed, writer)
+        return self.stream(schema, batch_limit).where(~is_passed.eqNullSafe(True))
 
     def for_parsing(self, messages: DataFrame) -> DataFrame:
         """Deal the topic's messages out to all cores if its files are too small to be split among them."""
@@ -84,11 +112,16 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path.
+
+    The connector's options, such as ``startingOffsets``, ``groupIdPrefix`` or ``kafka.security.protocol``, come from
+    ``settings`` and from the session's settings ``spark.tillhouse.kafka.*``.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def is_typed(self) -> bool:
         return False
@@ -97,18 +130,23 @@ class KafkaTopic:
         return messages
 
     def options(self, batch_limit: int | None = None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {"startingOffsets": "earliest", **connector_settings(self.spark, "kafka"), **self.settings}
+        options |= {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "includeHeaders": "true"}
         return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
 
     def read(self, schema: StructType = MESSAGE) -> DataFrame:
         """Everything the topic holds now."""
         records = self.spark.read.format("kafka").options(**self.options()).load()
-        return from_kafka(records).select(*schema.names)
+        return from_kafka(records, schema)
 
     def stream(self, schema: StructType = MESSAGE, batch_limit: int | None = None) -> DataFrame:
         """The topic from its start, at most ``batch_limit`` messages at a time."""
         records = self.spark.readStream.format("kafka").options(**self.options(batch_limit)).load()
-        return from_kafka(records).select(*schema.names, DELIVERY)
+        return from_kafka(records, schema)
+
+    def stream_in_form(self, schema: StructType, is_typed: bool, batch_limit: int | None = None) -> DataFrame:
+        """The topic as messages, the only form that Kafka has."""
+        return self.stream(MESSAGE, batch_limit)
 
 
 def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
@@ -122,25 +160,30 @@ def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
 def publish(messages: DataFrame, root: str, batch: Batch) -> None:
     """Send each message to the topic under ``root`` that its ``topic`` column names, in one pass.
 
-    Folders receive a batch exactly once, however often it is retried. Kafka receives it at least once, and
-    keeps messages with the same ``key`` in one partition.
+    Folders receive a batch exactly once, however often it is retried. Kafka receives it at least once, with ``seq``
+    in a header by which readers know a resent message, and keeps messages with the same ``key`` in one partition.
     """
     if root.startswith(KAFKA_PREFIX):
         servers = root.removeprefix(KAFKA_PREFIX).rstrip("/")
-        to_kafka(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        options = connector_settings(messages.sparkSession, "kafka") | {"kafka.bootstrap.servers": servers}
+        to_kafka(messages).write.format("kafka").options(**options).save()
     else:
         _publish_to_folders(messages.drop("key"), root, batch, {})
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages."""
-    seq = F.col("offset") * _KAFKA_PARTITION_LIMIT + F.col("partition")
+def from_kafka(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+    """Kafka records as messages with the schema's headers. ``seq`` is the sender's, or else the record's position."""
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda each: each["key"] == name), 0)["value"].cast("string")
+
+    position = F.col("offset") * _KAFKA_PARTITION_LIMIT + F.col("partition")
     return records.select(
-        seq.alias("seq"),
+        F.coalesce(header("seq").try_cast("long"), position).alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
-        F.xxhash64(seq).alias(DELIVERY),
-    )
+        *(header(x.name).try_cast(x.dataType).alias(x.name) for x in schema if x.name not in MESSAGE.names),
+    ).select(*schema.names)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -151,7 +194,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.columns
-        if name not in ("topic", "key", *MESSAGE.names)
+        if name not in ("topic", "key", "received_at", "payload")
     ]
     return messages.select(*columns, *([F.array(*headers).alias("headers")] if headers else []))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.localtime import HOUR_MS, arrival_day
 from tillhouse.operators import logs
-from tillhouse.schemas import MESSAGE
-from tillhouse.sources.tables import Batch, Table
+from tillhouse.schemas import BOOLEAN, DATE, MESSAGE, TEXT, record
+from tillhouse.sources.tables import Batch, KeyedTable
 from tillhouse.streaming.runtime import BACKLOG, StreamJob, StreamOptions
 from tillhouse.streaming.state import drop_nearby_copies
 
@@ -16,6 +16,8 @@ RAW_TOPIC = "ods_base_log"
 CLEAN_TOPIC = "ods_base_log_clean"
 ARCHIVE = "log_archive"
 
+FIRST_DAY = record(mid=TEXT, first_day=DATE, from_history=BOOLEAN)
+
 
 def archive_job(
     spark: SparkSession, log: str, output: str, progress: str, options: StreamOptions = BACKLOG
@@ -45,8 +47,7 @@ def redelivery_job(
     identity = F.when(is_record, F.unhex(F.sha2("payload", 256))).otherwise(F.col("seq").cast("string").cast("binary"))
     lines = logs.decode_log(job.messages(log)).select(*MESSAGE.names, "mid", "ts", "reason", identity.alias("identity"))
 
-    lines = job.release_after(drop_nearby_copies(lines, "identity"), "received_at", retention_hours * HOUR_MS)
-    once = lines.dropDuplicatesWithinWatermark(["identity"]) if options.live else lines.dropDuplicates(["identity"])
+    once = job.once(drop_nearby_copies(lines, "identity"), ["identity"], retention_hours * HOUR_MS)
     topic = F.when(is_record, CLEAN_TOPIC).otherwise(logs.QUARANTINE)
     messages = once.drop("identity").withColumns({"topic": topic, "key": F.col("mid")})
     return job.for_each_batch("lines", messages, job.publish)
@@ -59,17 +60,15 @@ def split_job(spark: SparkSession, log: str, output: str, progress: str, options
     they outlive the checkpoint and can be rebuilt from history.
     """
     job = StreamJob(spark, "split", output, progress, options)
-    known_days = Table(spark, f"{output}/{logs.FIRST_DAYS}")
+    known_days = KeyedTable(spark, f"{output}/{logs.FIRST_DAYS}").declare(FIRST_DAY, "mid")
 
     def write(decoded: DataFrame, batch: Batch) -> None:
         records = logs.usable(decoded)
-        claimed = logs.first_days(records, options.zone)
-        if known_days.exists():
-            # Narrowing the table to the batch's devices first lets a small batch avoid shuffling all of it.
-            claimed = claimed.join(known_days.read().join(claimed, "mid", "left_semi"), "mid", "left_anti")
-        known_days.append(claimed.withColumn("from_history", F.lit(False)), batch)
+        claimed = logs.first_days(records, options.zone).withColumn("from_history", F.lit(False))
+        devices = records.where(logs.claims_new()).select("mid")
+        known_days.update(devices, lambda known: known.union(claimed.join(known, "mid", "left_anti")), batch)
 
-        messages = logs.split_log(logs.repair_flags(records, known_days.read(), options.zone))
+        messages = logs.split_log(logs.repair_flags(records, known_days.read(devices), options.zone))
         unusable = decoded.where(F.col("reason").isNotNull())
         set_aside = unusable.select(F.lit(logs.QUARANTINE).alias("topic"), *MESSAGE.names, "reason")
         job.publish(messages.unionByName(set_aside, allowMissingColumns=True), batch)

@@ -10,27 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import documents as doc
-from tillhouse.functions.localtime import SECOND_MS, day_mark, epoch_ms, time_text, window_bounds, window_start
+from tillhouse.functions.localtime import DAY_MS, SECOND_MS, day_mark, epoch_ms, time_text, window_bounds, window_start
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
 from tillhouse.operators.joins import look_up
-from tillhouse.schemas import (
-    DATE,
-    LONG,
-    MESSAGE,
-    MONEY,
-    MONEY_TOTAL,
-    ORDER,
-    ORDER_LINE,
-    ORDER_WIDE,
-    PAYMENT,
-    TEXT,
-    record,
-)
+from tillhouse.schemas import DATE, LONG, MONEY, MONEY_TOTAL, ORDER, ORDER_LINE, ORDER_WIDE, PAYMENT, TEXT, record
+from tillhouse.session import cached
 from tillhouse.sources.dimensions import current_dimensions
 from tillhouse.sources.tables import Batch, Table
-from tillhouse.sources.topics import DELIVERY
+from tillhouse.sources.topics import KAFKA_PREFIX
 from tillhouse.streaming import state
+from tillhouse.streaming.matching import Side, add_matching
 from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, SERVING, StreamJob, StreamOptions
 
 UNPAID_TABLE = "unpaid_orders"
@@ -48,8 +38,8 @@ DAILY_REVENUE = record(
 ORDER_DISORDER_MS = facts.ORDER_DISORDER_S * SECOND_MS
 PAYMENT_DISORDER_MS = facts.PAYMENT_DISORDER_S * SECOND_MS
 
-# A batch of up to this many lines broadcasts its keys, so that the large dimensions are not shuffled for it.
-SMALL_BATCH_ROWS = 1_000_000
+# The dimensions that grow with the shop, and the column by which each is looked up.
+LARGE_DIMENSIONS = {"dim_user_info": "user_id", "dim_sku_info": "sku_id"}
 
 
 def order_wide_job(
@@ -60,71 +50,51 @@ def order_wide_job(
     output: str,
     progress: str,
     as_of: dt.date | None = None,
-    hot_orders: Sequence[int] = (),
     by_day: bool = False,
     options: StreamOptions = BACKLOG,
 ) -> StreamJob:
     """Match orders and lines at most five seconds apart and enrich them from the dimensions as they stand.
 
-    Ages are counted on ``as_of``, by default the day of processing. Order ids with very many rows are found
-    in the input that waits at the first start; name others that are expected in ``hot_orders``. With
-    ``by_day``, a line matches its order at any time of the same calendar day instead.
+    Ages are counted on ``as_of``, by default the day of processing. With ``by_day``, a line matches its order at any
+    time of the same calendar day instead.
     """
-    job = StreamJob(spark, "order_wide", output, progress, options, hot_orders=sorted(hot_orders), by_day=by_day)
-    line_topic, order_topic = _FactTopic(job, lines, ORDER_LINE), _FactTopic(job, orders, ORDER)
-    plan = job.remember(
-        "salts", lambda: state.plan_salts(line_topic.sample("order_id"), order_topic.sample("id"), hot_orders)
-    )
-    added = facts.timed_lines(line_topic.stream("lines"), options.zone)
-    placed = facts.timed_orders(order_topic.stream("orders"), options.zone)
+    job = StreamJob(spark, "order_wide", output, progress, options, by_day=by_day)
+    added = facts.timed_lines(_sent_once(job, lines, ORDER_LINE), options.zone)
+    placed = facts.timed_orders(_sent_once(job, orders, ORDER), options.zone)
     if by_day:
         added = added.withColumn("added_at", day_mark(F.unix_millis("added_at"), options.zone))
         placed = placed.withColumn("ordered_at", day_mark(F.unix_millis("ordered_at"), options.zone))
-    left, right = state.salted(
-        job.release_after(added, "added_at", ORDER_DISORDER_MS),
-        job.release_after(placed, "ordered_at", ORDER_DISORDER_MS),
-        "order_id",
-        plan,
-    )
-    matched = facts.match_in_time(left, right, facts.line_is_on_time(), ["order_id", state.SALT])
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        current = current_dimensions(spark, dimensions)
-        if options.live and rows.count() <= SMALL_BATCH_ROWS:
-            for name, key in (("dim_user_info", "user_id"), ("dim_sku_info", "sku_id")):
-                wanted = F.broadcast(rows.select(F.col(key).cast("string").alias("id")))
-                current[name] = current[name].join(wanted, "id", "left_semi")
-        wide = facts.enrich(rows, current, as_of or dt.date.today())
+    def write(rows: DataFrame, batch: Batch, **keys: DataFrame) -> None:
+        wide = facts.enrich(rows, current_dimensions(spark, dimensions, **keys), as_of or dt.date.today())
         job.publish(_as_messages(wide.select(*ORDER_WIDE.names)), batch, facts.ORDER_WIDE_TOPIC)
 
-    return job.for_each_batch("matches", matched, write, reuse=options.live)
+    def write_live(rows: DataFrame, batch: Batch) -> None:
+        keys = {name: rows.select(F.col(key).cast(TEXT)) for name, key in LARGE_DIMENSIONS.items()}
+        # With the matches counted, Spark can tell whether to broadcast their keys and spare the dimensions a shuffle.
+        with cached(rows):
+            if rows.count():
+                write(rows, batch, **keys)
+
+    sides = Side("lines", added, "added_at"), Side("orders", placed, "ordered_at")
+    timing = facts.line_is_on_time(), facts.LINE_TOLERANCE_S, facts.ORDER_DISORDER_S
+    return add_matching(job, *sides, *timing, write_live if options.live else write)
 
 
 def payment_wide_job(
-    spark: SparkSession,
-    payments: str,
-    order_wide: str,
-    output: str,
-    progress: str,
-    hot_orders: Sequence[int] = (),
-    options: StreamOptions = BACKLOG,
+    spark: SparkSession, payments: str, order_wide: str, output: str, progress: str, options: StreamOptions = BACKLOG
 ) -> StreamJob:
     """Match payments to wide order lines placed up to thirty minutes earlier, and write the paid-line topic."""
-    job = StreamJob(spark, "payment_wide", output, progress, options, hot_orders=sorted(hot_orders))
-    line_topic, payment_topic = _FactTopic(job, order_wide, ORDER_WIDE), _FactTopic(job, payments, PAYMENT)
-    plan = job.remember(
-        "salts", lambda: state.plan_salts(line_topic.sample("order_id"), payment_topic.sample("order_id"), hot_orders)
-    )
-    payable = facts.payable_lines(line_topic.stream(), options.zone)
-    timed = facts.timed_payments(payment_topic.stream("payments"), options.zone)
-    left, right = state.salted(
-        job.release_after(payable, "ordered_at", PAYMENT_DISORDER_MS),
-        job.release_after(timed, "paid_at", PAYMENT_DISORDER_MS),
-        "order_id",
-        plan,
-    )
-    matched = facts.match_in_time(left, right, facts.payment_is_on_time(), ["order_id", state.SALT])
-    return job.to_topic(facts.PAYMENT_WIDE_TOPIC, _as_messages(facts.as_payment_wide(matched)))
+    job = StreamJob(spark, "payment_wide", output, progress, options)
+    payable = facts.payable_lines(_sent_once(job, order_wide, ORDER_WIDE), options.zone)
+    paid = facts.timed_payments(_sent_once(job, payments, PAYMENT), options.zone)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        job.publish(_as_messages(facts.as_payment_wide(rows)), batch, facts.PAYMENT_WIDE_TOPIC)
+
+    sides = Side("lines", payable, "ordered_at"), Side("payments", paid, "paid_at")
+    timing = facts.payment_is_on_time(), facts.PAYMENT_DEADLINE_S, facts.PAYMENT_DISORDER_S
+    return add_matching(job, *sides, *timing, write)
 
 
 def unpaid_order_job(
@@ -141,9 +111,9 @@ def unpaid_order_job(
         timed = job.with_event_time(rows, epoch_ms("create_time", options.zone), PAYMENT_DISORDER_MS)
         return timed.groupBy(EVENT_TIME, *columns).count().select(F.col(EVENT_TIME).alias(time_column), *columns)
 
-    placed = _FactTopic(job, orders, ORDER).stream("orders").withColumnRenamed("id", "order_id")
+    placed = _usable(job, orders, ORDER, "orders").withColumnRenamed("id", "order_id")
     columns = ["order_id", "user_id", "total_amount", "create_time"]
-    paid = once(_FactTopic(job, payments, PAYMENT).stream("payments"), ["order_id"], "paid_at")
+    paid = once(_usable(job, payments, PAYMENT, "payments"), ["order_id"], "paid_at")
     matched = facts.match_in_time(once(placed, columns, "ordered_at"), paid, facts.payment_is_on_time(), how="left")
     deadline = time_text(job.millis("ordered_at") + facts.PAYMENT_DEADLINE_S * SECOND_MS, options.zone)
     unpaid = matched.where(F.col("paid_at").isNull()).select(*columns, deadline.alias("deadline"))
@@ -174,10 +144,10 @@ def province_window_job(
         timed = job.with_event_time(rows.select(time_column, *columns), F.unix_millis(time_column), ORDER_DISORDER_MS)
         return timed.select(widened, time_column, *columns)
 
-    order_rows = facts.timed_orders(_FactTopic(job, orders, ORDER).stream("orders"), options.zone)
+    order_rows = facts.timed_orders(_usable(job, orders, ORDER, "orders"), options.zone)
     order_rows = windowed(order_rows, "ordered_at", "order_id", "province_id")
     order_rows = order_rows.where(window_start(F.unix_millis("ordered_at"), window_ms) == start)
-    line_rows = facts.timed_lines(_FactTopic(job, lines, ORDER_LINE).stream("lines"), options.zone)
+    line_rows = facts.timed_lines(_usable(job, lines, ORDER_LINE, "lines"), options.zone)
     line_rows = windowed(line_rows, "added_at", "order_id", "detail_id", "split_total_amount")
     both = order_rows.unionByName(line_rows, allowMissingColumns=True)
 
@@ -209,7 +179,7 @@ def daily_revenue_job(
     job = StreamJob(spark, "daily_revenue", output, progress, options)
     table = daily_revenue_table(spark, output)
     group = ["pay_day", "payment_type"]
-    sightings = _FactTopic(job, payments, PAYMENT).stream("payments").select(
+    sightings = _usable(job, payments, PAYMENT, "payments").select(
         facts.created_on().alias("pay_day"),
         "payment_type",
         F.explode(F.create_map(F.lit(True), "id", F.lit(False), "user_id")).alias("is_payment", "id"),
@@ -249,32 +219,22 @@ def daily_revenue_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/{SERVING}/{DAILY_REVENUE_TABLE}", ["pay_day"]).declare(DAILY_REVENUE)
 
 
-class _FactTopic:
-    """One input of a job: a topic of facts that have a ``create_time``."""
-
-    def __init__(self, job: StreamJob, location: str, schema: StructType):
-        self._job = job
-        self._schema = schema
-        self._topic = job.source(location)
-        self._stored = schema if self._topic.is_typed() else MESSAGE
-
-    def sample(self, key: str) -> DataFrame:
-        """Join keys drawn from the rows that wait now, to find hot ones."""
-        return self._typed(self._topic.read(self._stored).sample(state.SALT_SAMPLE_FRACTION, seed=0)).select(key)
-
-    def stream(self, quarantine_as: str | None = None) -> DataFrame:
-        """The facts with a valid time. Without a quarantine, the topic must come from a job that checked them."""
-        rows = self._typed(self._topic.stream(self._stored, self._job.options.batch_limit))
-        if quarantine_as:
-            is_valid = self._job.is_plausible(epoch_ms("create_time", self._job.options.zone))
-            checked = rows.withColumn("reason", F.when(is_valid, None).otherwise("bad_time"))
-            rows = self._job.accept(checked, quarantine_as)
-        return rows.select(*self._schema.names, DELIVERY)
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        if self._stored is MESSAGE:
-            return doc.decode(rows, self._schema)
-        return rows.withColumn("payload", doc.encode(*self._schema.names))
+def _checked(job: StreamJob, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Facts both typed and as a message, with a ``reason`` if their ``create_time`` is of no use."""
+    is_message = "payload" in rows.columns
+    rows = doc.decode(rows, schema) if is_message else rows.withColumn("payload", doc.encode(*schema.names))
+    return rows.withColumn("reason", F.when(~job.is_plausible(epoch_ms("create_time", job.options.zone)), "bad_time"))
+
+
+def _usable(job: StreamJob, location: str, schema: StructType, name: str) -> DataFrame:
+    """The facts of a topic that have a valid time. The others go to the quarantine of that name."""
+    return job.accept(_checked(job, job.details(location, schema), schema), name).select(*schema.names)
+
+
+def _sent_once(job: StreamJob, location: str, schema: StructType) -> DataFrame:
+    """The checked facts of a topic, without those that a sender's retry put into Kafka a second time."""
+    rows = job.details(location, schema)
+    return _checked(job, job.once(rows, ["seq"], DAY_MS) if location.startswith(KAFKA_PREFIX) else rows, schema)
 
 
 def _as_messages(rows: DataFrame) -> DataFrame:

@@ -148,11 +148,13 @@ def routed_changes(job: StreamJob) -> DataFrame:
     """What a routing job has published as facts and dimension changes, with the keys that pruning left."""
     published = FolderTopic(job.spark, job.options.topic_root(job.output))
     messages = published.read(with_headers("sink_type", "sink_table", "change_type")).where(feed.is_routed())
-    return doc.with_document(messages, doc.TEXT_OBJECT).select(
-        "seq",
-        "sink_type",
-        "sink_table",
-        "change_type",
+    return with_data_keys(messages, "seq", "sink_type", "sink_table", "change_type")
+
+
+def with_data_keys(messages: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of routed messages, followed by the id, the keys and the JSON of their data."""
+    return doc.with_document(messages, doc.TEXT_OBJECT, is_regular=False).select(
+        *columns,
         doc.member("id").alias("row_id"),
         F.array_join(F.array_sort(F.map_keys(doc.member())), ",").alias("kept_keys"),
         F.col("payload").alias("data_json"),

@@ -16,8 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.localtime import DAY_MS, SHOP_ZONE
+from tillhouse.functions.localtime import DAY_MS, SECOND_MS, SHOP_ZONE
 from tillhouse.functions.numbers import as_column
 from tillhouse.schemas import MESSAGE
 from tillhouse.session import cached, setting, tune
@@ -25,20 +26,19 @@ from tillhouse.sources.databases import JDBC_PREFIX, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, open_topic, publish
+from tillhouse.streaming.eras import FIRST_MS, LENGTH_MS, YEAR_MS
 
 EVENT_TIME = "event_time"
 
 # Where jobs keep their serving tables inside the output folder.
 SERVING = "serving"
 
-_YEAR_MS = 365 * DAY_MS
+FORMS = ("messages", "typed")
+
 # Spark treats times up to 1970 as late from the first batch on, so a backlog's clock runs this far ahead.
-_BACKLOG_SHIFT_MS = 2_000 * _YEAR_MS
-_LATEST_MS = 100_000 * _YEAR_MS
-_BACKLOG_DISORDER_MS = _BACKLOG_SHIFT_MS + _LATEST_MS
-_END_OF_TIME_MS = 250_000 * _YEAR_MS
-# One device with a clock far ahead would otherwise make every other row of a live stream late.
-_LIVE_LEAD_MS = DAY_MS
+_BACKLOG_SHIFT_MS = 100 * YEAR_MS - FIRST_MS
+_BACKLOG_DISORDER_MS = _BACKLOG_SHIFT_MS + LENGTH_MS
+_END_OF_TIME_MS = 250_000 * YEAR_MS
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
@@ -54,6 +54,8 @@ class StreamOptions:
     quarantine: keep the rows that a job on a detail topic cannot use; one job per topic is enough.
     zone: the time zone of days and time texts.
     topics: where output topics live, such as kafka://host:9092; by default in the output folder.
+    form: whether input topics in folders hold "messages" or "typed" rows; by default what their first file holds.
+    clock_lead_seconds: when live, a row dated further ahead of its arrival is unusable, lest it make others late.
     """
 
     live: bool = False
@@ -63,8 +65,12 @@ class StreamOptions:
     quarantine: bool = True
     zone: str = SHOP_ZONE
     topics: str | None = None
+    form: str | None = None
+    clock_lead_seconds: int = DAY_MS // SECOND_MS
 
     def __post_init__(self) -> None:
+        if self.form not in (None, *FORMS):
+            raise ValueError(f"the form of a topic is one of {FORMS}")
         if self.trigger_seconds is not None and not self.live:
             raise ValueError("a job that keeps running must be live, or its state would grow without end")
 
@@ -87,7 +93,6 @@ class StreamJob:
         self.progress = f"{progress}/{name}"
         self.options = options
         self.queries: list[StreamingQuery] = []
-        self._late_before = 0
         self._files = Files(spark)
         self._writers: list[DataStreamWriter] = []
         self._end_marker: DataFrame | None = None
@@ -121,10 +126,26 @@ class StreamJob:
         messages = topic.stream(MESSAGE, self.options.batch_limit).select(*MESSAGE.names)
         return messages if self.options.live else topic.for_parsing(messages)
 
+    def details(self, location: str, schema: StructType) -> DataFrame:
+        """A detail topic as a stream: of messages, or of typed rows of ``schema``, which have no ``payload``."""
+        topic = self.source(location)
+        is_declared = self.options.form and not location.startswith(self.topic(""))
+        is_typed = self.options.form == "typed" if is_declared else topic.is_typed()
+        return topic.stream_in_form(schema, is_typed, self.options.batch_limit)
+
     def is_plausible(self, millis: Column | str) -> Column:
-        """Whether an instant may move the job's clock."""
-        latest = F.unix_millis(F.current_timestamp()) + _LIVE_LEAD_MS if self.options.live else F.lit(_LATEST_MS)
-        return (as_column(millis) > -_BACKLOG_SHIFT_MS) & (as_column(millis) < latest)
+        """Whether a row's instant may move the job's clock. In a backlog, any may."""
+        millis = as_column(millis)
+        if not self.options.live:
+            return millis.isNotNull()
+        arrival = F.unix_millis(F.coalesce("received_at", F.current_timestamp()))
+        return millis.between(FIRST_MS, arrival + self.options.clock_lead_seconds * SECOND_MS).eqNullSafe(True)
+
+    def once(self, rows: DataFrame, identity: Sequence[str], retention_ms: int) -> DataFrame:
+        """One row for each identity. When live, it is remembered only for a time after the row was received."""
+        if not self.options.live:
+            return rows.dropDuplicates(list(identity))
+        return self.release_after(rows, "received_at", retention_ms).dropDuplicatesWithinWatermark(list(identity))
 
     def release_after(self, rows: DataFrame, time_column: str, disorder_ms: int) -> DataFrame:
         """When live, bound the state of an operator that emits at once. A backlog needs no watermark for it."""
@@ -170,6 +191,7 @@ class StreamJob:
 
         def handle(batch_rows: DataFrame, number: int) -> None:
             batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            self._note_dropped([query for query in self.queries if str(query.id) == batch.writer])
             # Stateful queries turn adaptive execution off, but the joins inside a batch need it for hot keys.
             with setting(batch_rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
                 if not reuse:
@@ -196,11 +218,14 @@ class StreamJob:
             return DatabaseTable.at(self.spark, location)
         return FolderTopic(self.spark, location or f"{self.output}/{SERVING}/{name}")
 
+    def quarantine_topic(self, source: str) -> str:
+        return f"quarantine_{self.name}_{source}"
+
     def accept(self, rows: DataFrame, source: str) -> DataFrame:
         """The rows without a ``reason``. The others go to the topic ``quarantine_<job>_<source>``."""
         if self.options.quarantine:
             kept = [name for name in (*MESSAGE.names, "reason") if name in rows.columns]
-            self.to_topic(f"quarantine_{self.name}_{source}", rows.dropna(subset="reason").select(*kept))
+            self.to_topic(self.quarantine_topic(source), rows.dropna(subset="reason").select(*kept))
         return rows.where(F.col("reason").isNull()).drop("reason")
 
     @property
@@ -211,7 +236,7 @@ class StreamJob:
     def start(self) -> StreamJob:
         seconds = self.options.trigger_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds:.3f} seconds"}
-        self._late_before, self.queries = self.late_rows(), []
+        self.queries = []
         for writer in self._writers:
             self.queries.append(writer.trigger(**trigger).start())
         return self
@@ -219,6 +244,7 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self._note_dropped(self.queries)
 
     def run(self) -> StreamJob:
         """Run until the waiting input is used up or, with a trigger interval, until stopped."""
@@ -226,10 +252,19 @@ class StreamJob:
         return self
 
     def late_rows(self) -> int:
-        """What the recent batches of each run dropped as late, counted after rows of one group were combined."""
-        reports = (report for query in self.queries for report in query.recentProgress)
-        dropped = (operator.numRowsDroppedByWatermark for report in reports for operator in report.stateOperators)
-        return self._late_before + sum(dropped)
+        """What all runs of the job have dropped as late. An aggregation counts rows that it had combined as one."""
+        self._note_dropped(self.queries)
+        return sum(int(name.rpartition("=")[2]) for name in self._files.folders(f"{self.progress}/late"))
+
+    def note_late(self, batch_name: str, count: int) -> None:
+        """Record a batch's late rows for good. Noting a batch again changes nothing."""
+        if count:
+            self._files.make_folder(f"{self.progress}/late/{batch_name}={count}")
+
+    def _note_dropped(self, queries: Sequence[StreamingQuery]) -> None:
+        for report in (report for query in queries for report in query.recentProgress):
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+            self.note_late(f"{report.id}-{report.batchId}", dropped)
 
     def _marker_stream(self) -> DataFrame:
         if self._end_marker is None:

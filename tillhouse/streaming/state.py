@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -10,21 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources.topics import DELIVERY
-
-SALT = "salt"
-
-# A join key is split once one side has about this many rows of it.
-ROWS_PER_SALT = 2_000
-SALT_SAMPLE_FRACTION = 0.01
-SALTS_PER_PARTITION = 2
-# Any key beyond the largest ones has under a thousandth of the rows; it is joined whole.
-MAX_SALTED_KEYS = 1_000
-
-# A hot key with the number of parts for its left and its right rows.
-SaltPlan = Sequence[Sequence[int]]
-
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key once, in the batch that first brings it, with ``aggregates`` over that batch's rows.
@@ -49,44 +33,3 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
 
     return rows.mapInArrow(first_of_each, rows.schema)
-
-
-def plan_salts(left_sample: DataFrame, right_sample: DataFrame, known_hot: Sequence[int] = ()) -> SaltPlan:
-    """Choose the keys of a stream join to split, from one-column samples at ``SALT_SAMPLE_FRACTION``.
-
-    Keys in ``known_hot`` that the samples say nothing about are split evenly on both sides.
-    """
-    most = SALTS_PER_PARTITION * shuffle_partitions(left_sample.sparkSession)
-    per_salt = ROWS_PER_SALT * SALT_SAMPLE_FRACTION
-    sides = left_sample.toDF("key").withColumn("is_left", F.lit(True))
-    sides = sides.union(right_sample.withColumn("is_left", F.lit(False))).dropna()
-    counts = sides.groupBy("key").agg(F.count_if("is_left").alias("lefts"), F.count("*").alias("rows"))
-    hot = counts.where(F.col("rows") > per_salt).orderBy(F.desc("rows"), "key").take(MAX_SALTED_KEYS)
-
-    def parts(sampled: int) -> int:
-        return max(1, min(math.ceil(sampled / per_salt), most))
-
-    plan = {row.key: (parts(row.lefts), parts(row.rows - row.lefts)) for row in hot}
-    plan |= {key: (math.isqrt(most), math.isqrt(most)) for key in known_hot if key not in plan}
-    return [[key, *split] for key, split in plan.items()]
-
-
-def salted(left: DataFrame, right: DataFrame, key: str, plan: SaltPlan) -> tuple[DataFrame, DataFrame]:
-    """Add ``salt`` to both sides of a join, which adaptive execution cannot split in a stream.
-
-    A hot key's rows are laid out on a grid: a left row takes one grid row, a right row one grid column, and so
-    every pair meets in exactly one cell. Other keys have a single cell.
-    """
-    if not plan:
-        return left.withColumn(SALT, F.lit(0)).drop(DELIVERY), right.withColumn(SALT, F.lit(0)).drop(DELIVERY)
-
-    def parts(side: int) -> Column:
-        by_key = F.create_map(*(F.lit(value).cast("long") for entry in plan for value in (entry[0], entry[side])))
-        return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(1))
-
-    height, width = parts(1), parts(2)
-    row_start, column = F.pmod(F.col(DELIVERY), height) * width, F.pmod(F.col(DELIVERY), width)
-    return (
-        left.withColumn(SALT, F.explode(F.sequence(row_start, row_start + width - 1))).drop(DELIVERY),
-        right.withColumn(SALT, F.explode(F.sequence(column, height * width - 1, width))).drop(DELIVERY),
-    )

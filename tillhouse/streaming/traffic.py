@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.localtime import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_mark, window_bounds
+from tillhouse.functions.localtime import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_mark, window_bounds, window_start
 from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
 from tillhouse.operators.joins import top_per_group
-from tillhouse.schemas import INT, LONG, MESSAGE, PAGE_LOG, TEXT, record
+from tillhouse.schemas import INT, LONG, PAGE_LOG, TEXT, record
 from tillhouse.sources.tables import Batch
+from tillhouse.streaming.eras import ERA, ERA_TIME, Eras
 from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, StreamJob, StreamOptions
 from tillhouse.streaming.state import first_arrivals
 
@@ -34,6 +35,9 @@ IDLE_VISITS = record(mid=TEXT, start_ts=LONG, end_ts=LONG, view_ct=LONG, entry_c
 
 DISORDER_MS = 10 * SECOND_MS
 
+# Stands for all instants that no calendar reaches. As in batch, they share windows, whose bounds are null.
+_BEYOND_CALENDAR_MS = 1 << 62
+
 
 def unique_visit_job(
     spark: SparkSession, pages: str, output: str, progress: str, options: StreamOptions = BACKLOG
@@ -68,9 +72,10 @@ def bounce_job(
     job = StreamJob(spark, "bounces", output, progress, options, timeout_ms=timeout_ms)
     views = _views(job, pages).select("mid", "ts", "seq", F.when(F.col("is_entry"), F.col("payload")).alias("payload"))
     stretch = F.session_window(EVENT_TIME, f"{timeout_ms * 1000 - 1} microseconds")
-    timed = job.with_event_time(views, "ts", DISORDER_MS)
-    ends = timed.groupBy("mid", stretch).agg(F.max(F.struct("ts", "seq", "payload")).alias("last"))
-    bounced = ends.where(F.col("last.payload").isNotNull())
+    eras = Eras(reach_ms=timeout_ms)
+    ends = _timed(job, views, eras, F.col("ts")).groupBy("mid", ERA, stretch)
+    ends = ends.agg(F.max(F.struct(ERA_TIME, "seq", "payload")).alias("last"))
+    bounced = ends.where(F.col("last.payload").isNotNull() & eras.is_own(F.col("last")[ERA_TIME]))
     return job.to_topic(visits.BOUNCE_TOPIC, bounced.select(F.col("mid").alias("key"), "last.seq", "last.payload"))
 
 
@@ -95,11 +100,12 @@ def visitor_stats_job(
         for name in (visits.UNIQUE_VISIT_TOPIC, visits.BOUNCE_TOPIC)
     )
     inputs = visits.combine_measures(_views(job, pages), *derived)
-    measures = reduce(DataFrame.unionByName, (job.with_event_time(rows, "ts", DISORDER_MS) for rows in inputs))
-    summed = measures.groupBy(job.window(window_ms), *visits.AUDIENCE).agg(
+    eras = Eras(window_ms)
+    measures = reduce(DataFrame.unionByName, (_timed(job, rows, eras) for rows in inputs))
+    summed = measures.groupBy(ERA, job.window(window_ms), *visits.AUDIENCE).agg(
         *visits.measure_totals(), F.min("ts").alias("ts")
     )
-    stats = summed.select(*_bounds(job, window_ms), *visits.AUDIENCE, *visits.MEASURES, "ts").drop(*transient)
+    stats = summed.select(*_bounds(job, eras, window_ms), *visits.AUDIENCE, *visits.MEASURES, "ts").drop(*transient)
     return job.for_each_batch("windows", stats, job.serving_table(visits.VISITOR_STATS_TABLE, serving_table).append)
 
 
@@ -113,9 +119,10 @@ def page_count_job(
 ) -> StreamJob:
     """Count the views of each page per window, including those that name no device."""
     job = StreamJob(spark, "page_counts", output, progress, options, window_ms=window_ms)
-    timed = job.with_event_time(_views(job, pages, need_device=False).select("page_id", "ts"), "ts", DISORDER_MS)
-    counts = timed.groupBy(job.window(window_ms), "page_id").agg(F.count("*").alias("pv_ct"))
-    rows = counts.select(*_bounds(job, window_ms), "page_id", "pv_ct")
+    eras = Eras(window_ms)
+    timed = _timed(job, _views(job, pages, need_device=False).select("page_id", "ts"), eras)
+    counts = timed.groupBy(ERA, job.window(window_ms), "page_id").agg(F.count("*").alias("pv_ct"))
+    rows = counts.select(*_bounds(job, eras, window_ms), "page_id", "pv_ct")
     return job.for_each_batch("windows", rows, job.serving_table(PAGE_COUNTS_TABLE).append)
 
 
@@ -131,12 +138,14 @@ def trending_job(
 ) -> StreamJob:
     """Rank the most viewed products of a sliding window. A window finishes in one batch and is ranked there."""
     job = StreamJob(spark, "trending", output, progress, options, window_ms=window_ms, slide_ms=slide_ms)
-    timed = job.with_event_time(_views(job, pages).where(visits.is_item_view()).select("item", "ts"), "ts", DISORDER_MS)
-    counts = timed.groupBy(job.window(window_ms, slide_ms), "item").agg(F.count("*").alias("view_ct"))
+    eras = Eras(slide_ms, window_ms)
+    timed = _timed(job, _views(job, pages).where(visits.is_item_view()).select("item", "ts"), eras)
+    counts = timed.groupBy(ERA, job.window(window_ms, slide_ms), "item").agg(F.count("*").alias("view_ct"))
 
     def write(finished: DataFrame, batch: Batch) -> None:
-        ranked = top_per_group(finished, ["window"], [F.desc("view_ct"), "item"], places)
-        rows = ranked.select(*_bounds(job, window_ms), "place", "item", "view_ct")
+        own = finished.where(eras.is_own(job.millis("window.start")))
+        ranked = top_per_group(own, [ERA, "window"], [F.desc("view_ct"), "item"], places)
+        rows = ranked.select(*_bounds(job, eras, window_ms), "place", "item", "view_ct")
         job.serving_table(TRENDING_TABLE).append(rows, batch)
 
     return job.for_each_batch("windows", counts, write)
@@ -152,33 +161,46 @@ def idle_visit_job(
 ) -> StreamJob:
     """Write each visit once its device has been idle for longer than ``idle_ms``."""
     job = StreamJob(spark, "idle_visits", output, progress, options, idle_ms=idle_ms)
-    timed = job.with_event_time(_views(job, pages).select("mid", "ts", "is_entry", "during_time"), "ts", DISORDER_MS)
-    closed = timed.groupBy("mid", F.session_window(EVENT_TIME, f"{idle_ms} milliseconds")).agg(
+    eras = Eras(reach_ms=idle_ms)
+    timed = _timed(job, _views(job, pages).select("mid", "ts", "is_entry", "during_time"), eras, F.col("ts"))
+    is_own = eras.is_own(F.col(ERA_TIME))
+    sums = {"view_ct": F.lit(1), "entry_ct": F.col("is_entry").cast("long"), "dur_sum": F.col("during_time")}
+    closed = timed.groupBy("mid", ERA, F.session_window(EVENT_TIME, f"{idle_ms} milliseconds")).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
-        F.count("*").alias("view_ct"),
-        F.count_if("is_entry").alias("entry_ct"),
-        total("during_time").alias("dur_sum"),
+        F.min(F.when(~is_own, F.col("ts"))).alias("goes_on_at"),
+        *(total(F.when(is_own, value)).alias(name) for name, value in sums.items()),
     )
-    return job.for_each_batch("visits", closed.drop("session_window"), job.serving_table(IDLE_VISITS_TABLE).append)
+
+    def write(pieces: DataFrame, batch: Batch) -> None:
+        # A visit that runs into the next era has a second piece, which starts where the first goes on.
+        whole = pieces.groupBy("mid", F.coalesce("goes_on_at", "start_ts")).agg(
+            F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *(F.sum(x).alias(x) for x in sums)
+        )
+        job.serving_table(IDLE_VISITS_TABLE).append(whole.select(*IDLE_VISITS.names), batch)
+
+    return job.for_each_batch("visits", closed, write)
 
 
 def _views(job: StreamJob, location: str, need_device: bool = True) -> DataFrame:
     """The views of a page topic of typed rows or JSON messages. All other rows go to the quarantine."""
-    topic = job.source(location)
-    if topic.is_typed():
-        rows = logs.flatten_pages(topic.stream(PAGE_LOG, job.options.batch_limit))
-    else:
-        rows = logs.decode_log(topic.stream(MESSAGE, job.options.batch_limit))
+    rows = job.details(location, PAGE_LOG)
+    rows = logs.decode_log(rows) if "payload" in rows.columns else logs.flatten_pages(rows, "received_at")
     is_broken = F.col("reason") == "not_object" if "reason" in rows.columns else F.lit(False)
     reason = (
         F.when(is_broken, "not_object")
         .when(F.lit(need_device) & F.col("mid").isNull(), "no_mid")
         .when(~F.col("has_page"), "no_page")
-        .when(F.col("ts").isNull() | ~job.is_plausible("ts"), "bad_ts")
+        .when(~job.is_plausible("ts"), "bad_ts")
     )
     return job.accept(rows.withColumn("reason", reason), "pages")
 
 
-def _bounds(job: StreamJob, window_ms: int) -> list[Column]:
-    return window_bounds(job.millis("window.start"), window_ms, job.options.zone)
+def _timed(job: StreamJob, views: DataFrame, eras: Eras, millis: Column | None = None) -> DataFrame:
+    """Views with their era and event time, by default for windows on the calendar."""
+    millis = F.coalesce(window_start("ts", 1), F.lit(_BEYOND_CALENDAR_MS)) if millis is None else millis
+    return job.with_event_time(eras.fold(views, millis), ERA_TIME, DISORDER_MS)
+
+
+def _bounds(job: StreamJob, eras: Eras, window_ms: int) -> list[Column]:
+    return window_bounds(eras.unfold(job.millis("window.start")), window_ms, job.options.zone)

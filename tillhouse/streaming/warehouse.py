@@ -108,7 +108,7 @@ def warehouse_chain(
 
 
 def output_counts(chain: JobChain) -> DataFrame:
-    """What a chain's topics, dimensions and serving tables hold now, and what its jobs lately dropped as late."""
+    """What a chain's topics, dimensions and serving tables hold now, and what its jobs have dropped as late."""
     spark, output = chain.jobs[0].spark, chain.jobs[0].output
     store = DimensionStore(spark, f"{output}/{DIMENSION_STORE}")
     held = [("dimension", name, store.table(name)) for name in store.names()]
