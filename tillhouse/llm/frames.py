@@ -73,6 +73,17 @@ def sum_over_tasks(rows: DataFrame, partial: Callable[[Batches], np.ndarray], sh
     return total
 
 
+def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
+    """At most ``limit`` rows, those with the lowest hash of their key. Only about that many are ever sorted."""
+    fraction = 2 * (limit + 10) / max(1, rows.count())
+    return rows.where(lot(*key) < fraction).orderBy(lot(*key), *key).limit(limit)
+
+
+def lot(*key: str) -> Column:
+    """A number from 0 up to 1 that is drawn by the hash of some columns."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 11) / float(1 << 53)
+
+
 def most_frequent(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """The rows with the highest ``count``: at most ``limit``, or that many for each value of the column ``per``.
 

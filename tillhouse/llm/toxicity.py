@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Batches, id_and_text, share
+from tillhouse.llm.frames import Batches, bounded_sample, id_and_text, share
 from tillhouse.llm.texts import mix, owners, slices, split_terms
 from tillhouse.session import materialize
 
@@ -66,7 +66,7 @@ def fit_toxicity(
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("double") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(id_and_text(docs).select("doc_id").distinct(), "doc_id")
-    sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    sample = materialize(bounded_sample(materialize(known), max_examples, "doc_id"))
     count, toxic_count = sample.agg(F.count("*"), F.count_if("toxic")).first()
     prior = math.log((toxic_count + 0.5) / (count - toxic_count + 1.5))
 
