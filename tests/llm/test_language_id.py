@@ -72,7 +72,7 @@ def test_a_text_of_several_chunks_is_coded_to_its_end(model):
 
 
 def test_every_row_gets_a_language_or_und(spark, model):
-    rows = [(1, "the hour"), (1, "the hour"), (None, "weil der Hund"), (2, None), (3, ""), (4, "12 + 3 😀"), (5, "漢")]
+    rows = [(1, "the hour")] * 2 + [(None, "weil der Hund"), (2, None), (3, ""), (4, "12 + 3 😀"), (5, "漢")]
     found = identify_languages(documents(spark, rows), model).collect()
     assert [row.lang_pred for row in found[:6]] == ["en", "en", "de", "und", "und", "und"]
     assert found[6].lang_pred in SAMPLES

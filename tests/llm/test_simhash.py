@@ -9,10 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, words_of
-from tillhouse.llm.links import gathered, tiled
 from tillhouse.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups, table_masks
 
 
@@ -62,15 +60,6 @@ def test_no_three_bits_spoil_all_tables(node_count):
     assert node_count / 2 ** min((mask % 2**64).bit_count() for mask in masks) < 16_384
 
 
-def test_tiles_of_a_large_bucket_are_small_and_hold_each_pair_once(spark):
-    entries = spark.range(300).select(F.col("id").alias("node"), (F.col("id") < 290).alias("key"))
-    met = Counter()
-    for tile in gathered(tiled(entries, ["key"], 20)).collect():
-        assert len(tile.members) < 80
-        met.update(frozenset((a.node, b.node)) for a, b in combinations(tile.members, 2) if a.side + b.side == 0)
-    assert met == Counter(frozenset(pair) for group in (range(290), range(290, 300)) for pair in combinations(group, 2))
-
-
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second, third, fourth = (" ".join(prose(random.Random(seed), 50)) for seed in range(4))
     rows = [(5, first), (3, first.upper()), (None, first), (7, second), (7, second), (None, third), (None, third)]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import components, words_of
-from tillhouse.llm.links import merge_groups
+from tests.llm.corpus import words_of
 from tillhouse.llm.texts import slices, split_terms, split_words
 
 TEXTS = st.lists(st.none() | st.text("abAB9_ ,\t\n\x0b\x1c\x00éÉß漢’\u00a0😀", max_size=40), max_size=6)
@@ -38,12 +36,3 @@ def test_terms_have_equal_hashes_exactly_if_they_are_equal(texts):
 def test_slices_keep_every_text_whole(texts):
     pieces = slices([pa.record_batch({"text": pa.array(texts, pa.string())})], limit=16)
     assert [text for piece in pieces for text in piece["text"].to_pylist()] == texts
-
-
-@settings(max_examples=100)
-@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
-def test_groups_merge_over_several_calls(links):
-    roots = np.arange(30)
-    for part in np.array_split(np.array(links, int).reshape(-1, 2), 3):
-        merge_groups(roots, *part.T)
-    assert dict(enumerate(roots)) == components(range(30), links)

@@ -13,19 +13,33 @@ from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 
-def tiled(entries: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
+def tiled(entries: DataFrame, bucket: Sequence[str], part_rows: int, clique: str | None = None) -> DataFrame:
     """Replace the ``bucket`` columns by ``tile`` and ``side``, so that any two nodes of a bucket meet in one tile.
 
     A bucket is dealt by ``node`` into parts of about ``part_rows``. One tile holds a part alone, all on side 0, and
     one tile holds each two parts, on sides -1 and 1. However large a bucket is, its tiles are small and spread
     over all tasks.
+
+    Nodes with the same value in the column ``clique`` need not meet. A bucket's largest clique gets closed parts,
+    which meet only the open ones, so that its tiles grow with its size and not with the square.
     """
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    rows = entries.join(materialize(sizes.where(F.col("parts") > 1)), list(bucket), "left").fillna({"parts": 1})
-    own, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
-    tile = F.struct(*bucket, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return rows.withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")}).drop(*bucket, "parts", "other")
+    member_of = F.col(clique) if clique else F.lit(None).cast("int")
+    counts = entries.groupBy(*bucket, member_of.alias("clique")).count()
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))).alias("largest")
+    sizes = counts.groupBy(*bucket).agg(F.sum("count").alias("size"), largest).where(F.col("size") > part_rows)
+    rows = entries.join(materialize(sizes), list(bucket), "left")
+
+    closed_rows = F.coalesce("largest.count", F.lit(0))
+    closed_parts = F.ceil(closed_rows / part_rows)
+    open_parts = F.greatest(F.ceil((F.col("size") - closed_rows) / part_rows), F.lit(1))
+    is_closed, draw = member_of == F.col("largest.clique"), F.xxhash64("node")
+    own = F.when(is_closed, open_parts + F.pmod(draw, closed_parts)).otherwise(F.pmod(draw, open_parts))
+    last_met = open_parts - 1 + F.when(is_closed, 0).otherwise(closed_parts)
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last_met)))
+
+    tile = F.struct(*bucket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    side = F.signum(F.col("own") - F.col("other")).cast("byte")
+    return rows.withColumns({"tile": tile, "side": side}).drop(*bucket, "size", "largest", "own", "other")
 
 
 def gathered(entries: DataFrame) -> DataFrame:
