@@ -33,7 +33,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     texts |= {doc_id: f"grobnik {texts[doc_id]} grobnik" for doc_id in toxic}
     texts |= {401: texts[1], 402: texts[1].upper(), 403: f"{texts[3]} {item}"[300:], 404: "my password=hunter22 here"}
     texts |= {405: None, 406: "", 407: " ".join(prose(lots, 100_000))}
-    docs = [(doc_id, text, None, f"s{doc_id % 9}" if doc_id else None, None) for doc_id, text in texts.items()]
+    docs = [(at, text, None, f"s{at % 9}" if at else None, len(text) if text else None) for at, text in texts.items()]
     folder = write(spark, tmp_path, docs + docs[:5], [(at, int(at in toxic)) for at in range(300)], [(1, item)])
 
     rows, left = queries.read_table(spark, folder, "documents"), set(texts)

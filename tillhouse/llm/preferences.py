@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable_join
+from tillhouse.operators.sequences import along, running_sum
+from tillhouse.session import materialize
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+FIRST_NUMBER = -(1 << 63)
+
+_ORDER = ["number", "role", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -60,28 +65,18 @@ def format_preferences(
 
     The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
     ``rejected_mask`` and ``is_trainable``, which says that both completions have a trained span. Turns are the same if
-    role and text are. A pair is one row with part 0, unless its turn numbers reach ``turns_per_row``: then each range
-    of that many is a part, and the parts' texts follow one another. So no row or task holds an endless conversation.
+    role and text are. A pair is one row with part 0, unless it has more than ``turns_per_row`` turns: then it has
+    parts of that many, whose texts follow one another. So no row or task holds an endless conversation.
 
-    Turns go by number, with a null number first and ties by role and text. Repeated rows count once. A null role is
-    ``unknown``, a null text is empty, and a null id is an id like any other. Equal conversations are all prompt; one
-    without a counterpart has no prompt and an empty other side. No rows give no rows.
+    Turns go by number, with a null number first and ties by role and the text's hash. Repeated rows count once. A null
+    role is ``unknown``, a null text is empty, and a null id is an id like any other. Equal conversations are all
+    prompt; one without a counterpart has no prompt and an empty other side. No rows give no rows.
     """
-    turns = _turns(chosen, "chosen", turns_per_row).union(_turns(rejected, "rejected", turns_per_row))
-    parts = turns.groupBy("pair", "part").agg(
-        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
-    )
-    agreement = F.zip_with(*SIDES, lambda one, other: one.dropFields("number").eqNullSafe(other.dropFields("number")))
-    parts = parts.withColumn("common", F.array_position(F.array_append(agreement, False), False).cast("int") - 1)
-
-    # Once a pair has forked, none of its later parts has a prompt, even if their turns agree again.
-    later = turns.where(F.col("part") != 0).select("pair").distinct()
-    is_fork = F.col("common") < F.greatest(*map(F.size, SIDES))
-    long_parts = parts.select("pair", "part", is_fork.alias("is_fork")).join(later, "pair", "left_semi")
-    forks = long_parts.where("is_fork").groupBy("pair").agg(F.min("part").alias("fork"))
-    forked = splittable_join(long_parts, forks, "pair").where(F.col("part") > F.col("fork")).drop("is_fork")
-    parts = parts.join(forked, ["pair", "part"], "left")
-    parts = parts.withColumn("common", F.when(F.col("fork").isNull(), F.col("common")).otherwise(0))
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    long = materialize(turns.groupBy("pair").count().where(F.col("count") > turns_per_row))
+    parts = _compared(turns.join(long, "pair", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    if not long.isEmpty():
+        parts = parts.unionByName(_compared_in_parts(turns.join(long, "pair", "left_semi"), turns_per_row))
 
     completions = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in SIDES}
     pairs = parts.select(
@@ -95,13 +90,30 @@ def format_preferences(
     return pairs.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
-    number = F.col("turn").cast("long")
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(FIRST_NUMBER))
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return conversations.select(
-        F.struct("conv_id").alias("pair"),
-        F.coalesce(F.call_function("div", number, F.lit(turns_per_row)), F.lit(0)).alias("part"),
-        F.lit(side).alias("side"),
-        F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
+    columns = (F.struct("conv_id"), F.lit(side), number, role, F.xxhash64(text), text)
+    return conversations.select(*columns).toDF("pair", "side", *_ORDER, "text")
+
+
+def _compared(turns: DataFrame) -> DataFrame:
+    """Each part with the turns of both sides in order, and the number that they have in ``common`` at its start."""
+    turn = F.struct(*_ORDER, "text")
+    parts = turns.groupBy("pair", "part").agg(
+        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES)
     )
+    agreement = F.zip_with(*SIDES, lambda one, other: one.dropFields("number").eqNullSafe(other.dropFields("number")))
+    return parts.withColumn("common", F.array_position(F.array_append(agreement, False), False).cast("int") - 1)
+
+
+def _compared_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Number and cut long pairs. Once one has forked, no later part has a prompt, even if its turns agree again."""
+    distinct = materialize(turns.distinct().withColumn("conversation", F.struct("pair", "side")))
+    numbered = along(distinct, "conversation", _ORDER, place=running_sum(F.lit(1)))
+    parts = materialize(_compared(numbered.withColumn("part", F.floor((F.col("place") - 1) / turns_per_row))))
+    differing = parts.where(F.col("common") < F.greatest(*map(F.size, SIDES)))
+    forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
+    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
+    return splittable_join(parts, forks, "pair", "left").withColumn("common", common).drop("fork")
