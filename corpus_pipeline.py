@@ -6,6 +6,8 @@ is written as Parquet and read again by the next, so a failure costs at most one
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillhouse.llm.queries import read_table
 from tillhouse.llm.secrets import redact_secrets
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tillhouse.session import materialize
+from tillhouse.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +36,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark, and keep ``n_chars`` true."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a mark, and change ``n_chars`` by as much as the text's length changes."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packing plan")
+    arguments = parser.parse_args()
+    run(build_session("tillhouse corpus pipeline"), arguments.source).write.parquet(arguments.output)
