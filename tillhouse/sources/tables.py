@@ -282,7 +282,7 @@ class KeyedTable:
         return rows.drop(self._BUCKET, self._REVISION)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the rows of ``keys`` (one column) with ``change`` of them, which must leave other rows as they are."""
+        """Replace the rows of ``keys`` (one column) with ``change`` of them. It must pass other rows unchanged."""
         version = self.table.version()
         if version.includes(batch):
             return

@@ -64,6 +64,9 @@ def add_matching(
             rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("at") < limit, LATE)))
             for state in before.values():
                 state["spans"] = {old: span for old, span in state["spans"].items() if span[1] + reach_s >= limit}
+        if table.version().includes(batch):
+            # A stateful step upstream must still see the rows of a batch that is retried.
+            rows.count()
         released = set(table.partitions()).difference(*(state["spans"] for state in before.values()))
         table.replace_partitions(rows.withColumn("batch", F.lit(number)), released, batch)
         after = job.remember(f"batches/{number}", partial(_advanced, job, before, table.read([number]), batch))
