@@ -94,10 +94,15 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so later steps neither repeat nor can lose the work."""
+    """Compute ``rows`` once into the shared folder, so later steps neither repeat nor can lose the work.
+
+    The new folder is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     parquet_writer(rows).save(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
