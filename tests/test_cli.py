@@ -19,9 +19,10 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_flags_are_read_in_their_types():
-    words = "order-wide --orders o --lines l --dimensions d --output w --progress p --as-of 2024-02-01 --hot-orders 0 7"
+    words = "order-wide --orders o --lines l --dimensions d --output w --progress p --as-of 2024-02-01"
     parsed = build_parser().parse_args([*words.split(), "--live", "--no-quarantine", "--trigger-seconds", "2.5"])
-    assert (parsed.as_of, parsed.hot_orders) == (dt.date(2024, 2, 1), [0, 7])
+    listed = build_parser().parse_args("rebuild-warehouse --source s --output w --jobs bounces order_wide".split())
+    assert (parsed.as_of, listed.jobs) == (dt.date(2024, 2, 1), ["bounces", "order_wide"])
     assert (parsed.live, parsed.quarantine, parsed.trigger_seconds, parsed.zone) == (True, False, 2.5, "+08:00")
 
 

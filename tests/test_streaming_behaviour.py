@@ -215,7 +215,7 @@ def test_an_order_that_turns_hot_later_is_spread_and_matched_once(spark, tmp_pat
 
     def run_trade_jobs():
         chain = warehouse_chain(session, log.path, feed.path, f"{awkward_data}/table_process.parquet", *places)
-        return JobChain([layer[-1:] for layer in chain.layers]).run().jobs[0]
+        return JobChain([layer[-1:] for layer in chain.layers[:3]]).run().jobs[0]
 
     feed.deliver(*(change("order_info", "insert", **order(number, 0)) for number in range(500)))
     run_trade_jobs()

@@ -74,6 +74,9 @@ class StreamOptions:
         if self.trigger_seconds is not None and not self.live:
             raise ValueError("a job that keeps running must be live, or its state would grow without end")
 
+    def is_typed(self, topic: FolderTopic | KafkaTopic) -> bool:
+        return self.form == "typed" if self.form else topic.is_typed()
+
     def topic_root(self, output: str) -> str:
         return (self.topics or f"{output}/topics").rstrip("/")
 
@@ -129,8 +132,7 @@ class StreamJob:
     def details(self, location: str, schema: StructType) -> DataFrame:
         """A detail topic as a stream: of messages, or of typed rows of ``schema``, which have no ``payload``."""
         topic = self.source(location)
-        is_declared = self.options.form and not location.startswith(self.topic(""))
-        is_typed = self.options.form == "typed" if is_declared else topic.is_typed()
+        is_typed = not location.startswith(self.topic("")) and self.options.is_typed(topic)
         return topic.stream_in_form(schema, is_typed, self.options.batch_limit)
 
     def is_plausible(self, millis: Column | str) -> Column:

@@ -16,8 +16,10 @@ from tillhouse.functions.localtime import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS,
 from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
 from tillhouse.operators.joins import top_per_group
-from tillhouse.schemas import INT, LONG, PAGE_LOG, TEXT, record
+from tillhouse.schemas import BOOLEAN, INT, LONG, MESSAGE, PAGE_LOG, TEXT, record
+from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.eras import ERA, ERA_TIME, Eras
 from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, StreamJob, StreamOptions
 from tillhouse.streaming.state import first_arrivals
@@ -33,12 +35,39 @@ PAGE_COUNTS = record(stt=TEXT, edt=TEXT, page_id=TEXT, pv_ct=LONG)
 TRENDING = record(stt=TEXT, edt=TEXT, place=INT, item=TEXT, view_ct=LONG)
 IDLE_VISITS = record(mid=TEXT, start_ts=LONG, end_ts=LONG, view_ct=LONG, entry_ct=LONG, dur_sum=LONG)
 
+# Where, in the progress folder, views are handed from the job that decodes them to the jobs that share them.
+DECODED_VIEWS = "decoded_views"
+_DECODED_VIEW = record(
+    **dict.fromkeys(["seq", "ts", "during_time"], LONG),
+    **dict.fromkeys(["mid", *visits.AUDIENCE, "page_id", "item", "payload"], TEXT),
+    is_entry=BOOLEAN,
+)
+
 DISORDER_MS = 10 * SECOND_MS
 
 # Stands for all instants that no calendar reaches. As in batch, they share windows, whose bounds are null.
 _BEYOND_CALENDAR_MS = 1 << 62
 
 
+def decoding_job(
+    spark: SparkSession, pages: str, output: str, progress: str, options: StreamOptions = BACKLOG
+) -> StreamJob:
+    """Parse and check the page topic once, for several jobs that read ``DECODED_VIEWS`` in its place."""
+    job = StreamJob(spark, "decoding", output, progress, options)
+    decoded = FolderTopic(spark, f"{progress}/{DECODED_VIEWS}")
+    Files(spark).make_folder(decoded.path)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        decoded.append(logs.usable(rows).select(*_DECODED_VIEW.names), batch)
+        if options.quarantine:
+            unusable = rows.dropna(subset="reason").select(*MESSAGE.names, "reason")
+            job.publish(unusable, batch, job.quarantine_topic("pages"))
+
+    payload = F.when(F.col("is_entry") | F.col("reason").isNotNull(), F.col("payload"))
+    rows = _checked(job, pages).select(*_DECODED_VIEW.names, "received_at", "reason").withColumn("payload", payload)
+    return job.for_each_batch("views", rows, write, reuse=True)
+
+
 def unique_visit_job(
     spark: SparkSession, pages: str, output: str, progress: str, options: StreamOptions = BACKLOG
 ) -> StreamJob:
@@ -183,7 +212,14 @@ def idle_visit_job(
 
 
 def _views(job: StreamJob, location: str, need_device: bool = True) -> DataFrame:
-    """The views of a page topic of typed rows or JSON messages. All other rows go to the quarantine."""
+    """The views of a page topic. All other rows go to the quarantine."""
+    if location.endswith(f"/{DECODED_VIEWS}"):
+        return job.source(location).stream(_DECODED_VIEW)
+    return job.accept(_checked(job, location, need_device), "pages")
+
+
+def _checked(job: StreamJob, location: str, need_device: bool = True) -> DataFrame:
+    """The typed rows or JSON messages of a page topic, each with the ``reason`` why it is no view, if so."""
     rows = job.details(location, PAGE_LOG)
     rows = logs.decode_log(rows) if "payload" in rows.columns else logs.flatten_pages(rows, "received_at")
     is_broken = F.col("reason") == "not_object" if "reason" in rows.columns else F.lit(False)
@@ -193,7 +229,7 @@ def _views(job: StreamJob, location: str, need_device: bool = True) -> DataFrame
         .when(~F.col("has_page"), "no_page")
         .when(~job.is_plausible("ts"), "bad_ts")
     )
-    return job.accept(rows.withColumn("reason", reason), "pages")
+    return rows.withColumn("reason", reason)
 
 
 def _timed(job: StreamJob, views: DataFrame, eras: Eras, millis: Column | None = None) -> DataFrame:

@@ -17,12 +17,12 @@ from tillhouse.operators.orders import LINE_TOPIC, ORDER_TOPIC, ORDER_WIDE_TOPIC
 from tillhouse.session import in_parallel
 from tillhouse.sources.dimensions import DIMENSION_STORE, DimensionStore
 from tillhouse.sources.files import Files
-from tillhouse.sources.topics import FolderTopic
+from tillhouse.sources.topics import FolderTopic, open_topic
+from tillhouse.streaming import traffic
 from tillhouse.streaming.changes import routing_job
 from tillhouse.streaming.logs import split_job
 from tillhouse.streaming.orders import order_wide_job, payment_wide_job
 from tillhouse.streaming.runtime import BACKLOG, SERVING, StreamJob, StreamOptions, run_together
-from tillhouse.streaming.traffic import bounce_job, unique_visit_job, visitor_stats_job
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,18 @@ def visitor_chain(
     transient: Sequence[str] = (),
     options: StreamOptions = BACKLOG,
 ) -> JobChain:
-    """Turn the page topic into unique visits, bounces and, from all three, the visitor statistics."""
-    places, without_quarantine = (spark, pages, output, progress), dataclasses.replace(options, quarantine=False)
-    details = [unique_visit_job(*places, without_quarantine), bounce_job(*places, timeout_ms, without_quarantine)]
-    return JobChain([details, [visitor_stats_job(*places, window_ms, serving_table, transient, options)]])
+    """Turn the page topic into unique visits, bounces and, from all three, the visitor statistics.
+
+    JSON messages are parsed once for all three jobs. Of typed rows, each job reads only the columns it needs.
+    """
+    decoding = []
+    if not options.is_typed(open_topic(spark, pages)):
+        decoding = [[traffic.decoding_job(spark, pages, output, progress, options)]]
+        pages, options = f"{progress}/{traffic.DECODED_VIEWS}", dataclasses.replace(options, batch_limit=None)
+    places, unchecked = (spark, pages, output, progress), dataclasses.replace(options, quarantine=False)
+    details = [traffic.unique_visit_job(*places, unchecked), traffic.bounce_job(*places, timeout_ms, unchecked)]
+    summary = traffic.visitor_stats_job(*places, window_ms, serving_table, transient, options)
+    return JobChain([*decoding, details, [summary]])
 
 
 def warehouse_chain(
@@ -95,16 +103,16 @@ def warehouse_chain(
     split = split_job(spark, log, output, progress, options)
     routing = routing_job(spark, changes, rules, output, progress, initial_dimensions, options=options)
 
-    options = dataclasses.replace(options, batch_limit=None)
+    options = dataclasses.replace(options, batch_limit=None, form="messages")
     topic, dimensions = routing.topic, f"{output}/{DIMENSION_STORE}"
-    details, summary = visitor_chain(spark, topic(PAGE_TOPIC), output, progress, options=options).layers
+    decoding, details, summary = visitor_chain(spark, topic(PAGE_TOPIC), output, progress, options=options).layers
     order_wide = order_wide_job(
         spark, topic(ORDER_TOPIC), topic(LINE_TOPIC), dimensions, output, progress, as_of, options=options
     )
     payment_wide = payment_wide_job(
         spark, topic(PAYMENT_TOPIC), topic(ORDER_WIDE_TOPIC), output, progress, options=options
     )
-    return JobChain([[split, routing], [*details, order_wide], [*summary, payment_wide]])
+    return JobChain([[split, routing], [*decoding, order_wide], [*details, payment_wide], summary])
 
 
 def output_counts(chain: JobChain) -> DataFrame:
