@@ -56,7 +56,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, shard_examples: int = 5000, learner: Ftrl = Ftrl()
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, shard_examples: int = 10_000, learner: Ftrl = Ftrl()
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents of ``labels`` (doc_id, toxic), chosen by hash.
 
