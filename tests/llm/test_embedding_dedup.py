@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import components, table
+from tillhouse.llm import embedding_dedup
 from tillhouse.llm.embedding_dedup import embedding_groups, fit_quantiser
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -39,9 +40,12 @@ def test_pairs_near_the_threshold_are_recalled_and_none_below_it(spark, width, c
     assert (counts <= is_link.sum(axis=1)).all() and counts.sum() >= 0.98 * is_link.sum() > 0
 
 
-def test_a_large_group_is_counted_exactly_across_tiles(spark):
+@pytest.mark.parametrize("clique_samples", [8, 1000], ids=["as a clique", "pair by pair"])
+def test_a_large_group_is_counted_exactly_across_tiles(spark, monkeypatch, clique_samples):
+    monkeypatch.setattr(embedding_dedup, "MIN_CLIQUE_SAMPLES", clique_samples)
     lots = np.random.default_rng(0)
-    crowd = lots.standard_normal(64) + 0.08 * lots.standard_normal((300, 64))
+    distances = np.repeat([0.05, 0.21], [297, 3])[:, None]
+    crowd = unit(lots.standard_normal((1, 64))) + distances * unit(lots.standard_normal((300, 64)))
     angles = np.arange(8)[:, None] * 0.25
     chain = np.cos(angles) * np.eye(64)[0] + np.sin(angles) * np.eye(64)[1]
     vectors = np.vstack([lots.standard_normal((300, 64)), crowd, crowd[:1].repeat(40, axis=0), chain])

@@ -4,6 +4,9 @@ The codes come from iterative quantisation (Gong and Lazebnik, "Iterative quanti
 learning binary codes", 2011). Each of several hash tables is keyed by some of a code's bits. Only codes go through the
 tables; a vector follows to the few tiles in which its code has a close partner. No pair leaves a task: a tile passes
 on a count of links for each vector, and a spanning forest.
+
+A very large group of near copies shows in a sample. All vectors within half the threshold's angle of its centre are
+linked with each other by the triangle inequality, so they form a *clique*, whose pairs are counted but never compared.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Batches, share
+from tillhouse.llm.frames import Batches, bounded_sample, share
 from tillhouse.llm.links import gathered, merge_groups, tiled, with_component
-from tillhouse.llm.texts import owners, places
+from tillhouse.llm.texts import list_array, owners, places
+from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 CODE_WORDS = 2
@@ -31,6 +35,9 @@ BUCKET_ROWS = 32
 MAX_TABLES = 96
 TRIAL_PAIRS = 8192
 RADIUS_MARGIN = 4
+# A group gets a clique if it has this many vectors in the sample.
+MIN_CLIQUE_SAMPLES = 8
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -71,8 +78,7 @@ def embedding_groups(
     Each input row gives ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own). No link is false. The codes are fitted on at most
     ``sample_size`` vectors, and the tables sized to find the share ``recall`` of pairs right at the threshold; closer
-    pairs are found more surely, and exact copies always. Counting links takes a product for each two different
-    members of a group, so a very large group of near copies costs many tiles, which are spread over all tasks.
+    pairs are found more surely, and exact copies always.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other. A null id is never a
@@ -139,56 +145,87 @@ def plan_tables(differences: np.ndarray, key_bits: int, recall: float, lots: np.
     return HammingTables(np.zeros((1, CODE_WORDS), np.uint64), radius)
 
 
+def clique_centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres of the dense groups in a sample of unit vectors, from the largest group down."""
+    sizes = np.concatenate([(part @ units.T >= threshold).sum(axis=1) for part in np.array_split(units, 16)])
+    is_free, centres = sizes >= MIN_CLIQUE_SAMPLES, []
+    for leader in np.argsort(-sizes, kind="stable"):
+        if is_free[leader]:
+            is_member = is_free & (units @ units[leader] >= threshold)
+            if is_member.sum() >= MIN_CLIQUE_SAMPLES:
+                centres.append(units[is_member].mean(axis=0))
+                is_free &= ~is_member
+    return _unit(np.reshape(centres, (-1, units.shape[1])))
+
+
 def _link(nodes: DataFrame, threshold: float, recall: float, sample_size: int, part_rows: int) -> DataFrame:
     """Rows (node, root, partners) that connect linked nodes. A node's ``partners`` sum to the rows it links with."""
     nodes = nodes.withColumn("width", F.size("embedding"))
     largest = nodes.groupBy("label", "width").count().agg(F.max(F.struct("count", "width"))).first()[0]
     if largest is None:
         return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("partners"))
-    sample = nodes.orderBy("content").limit(sample_size).select("embedding").toArrow()["embedding"]
+    sample = bounded_sample(nodes, sample_size, "content").select("embedding").toArrow()["embedding"]
     sample = _folded(sample.combine_chunks(), largest["width"])
-
-    # The tables are tried on vectors that the rotation has not seen, as it keeps its own clear of the bit boundaries.
-    lots, half = np.random.default_rng(0), len(sample) // 2
-    quantiser = fit_quantiser(sample[: max(1, half)], lots)
-    anchors = lots.choice(sample[half:], TRIAL_PAIRS)
-    turned = _turned(anchors, lots.choice(sample, TRIAL_PAIRS), threshold)
     key_bits = max(MIN_KEY_BITS, math.ceil(math.log2(largest["count"] / BUCKET_ROWS)))
-    tables = plan_tables(quantiser.codes(anchors) ^ quantiser.codes(turned), key_bits, recall, lots)
+    quantiser, tables = _fit_index(sample, threshold, recall, key_bits)
+
+    load = share(nodes.sparkSession, (quantiser, clique_centres(sample, threshold)))
+    inputs = nodes.select("node", "copies", "label", "width", "embedding")
+    added = {"code": F.lit(None).cast("array<long>"), "clique": F.lit(None).cast("long")}
+    encode = partial(_encode, load=load, threshold=threshold)
+    coded = materialize(inputs.mapInArrow(encode, inputs.drop("embedding").withColumns(added).schema))
 
-    inputs = nodes.select("node", "label", "width", "embedding")
-    outputs = inputs.drop("embedding").withColumn("code", F.lit(None).cast("array<long>"))
-    coded = materialize(inputs.mapInArrow(partial(_encode, load=share(nodes.sparkSession, quantiser)), outputs.schema))
     masks = F.array(*(F.lit(mask).cast("array<long>") for mask in tables.masks.view(np.int64).tolist()))
     key = F.array(*(F.col("code")[word].bitwiseAND(F.col("mask")[word]) for word in range(CODE_WORDS)))
-    entries = coded.select("*", F.posexplode(masks).alias("table", "mask")).withColumn("key", key).drop("mask")
-    entries = tiled(entries, ["label", "width", "table", "key"], part_rows).select("tile", "side", "node", "code")
+    entries = coded.select("*", F.posexplode(masks).alias("table", "mask")).withColumn("key", key)
+    entries = tiled(entries, ["label", "width", "table", "key"], part_rows, "clique")
+    entries = entries.select("tile", "side", "node", *added)
 
     shortlist = gathered(entries).mapInArrow(partial(_shortlist, tables=tables), entries.schema.toNullable())
     tiles = gathered(materialize(shortlist).join(nodes.select("node", "copies", "embedding"), "node"))
     rerank = partial(_rerank, tables=tables, threshold=threshold)
-    return tiles.mapInArrow(rerank, "node long, root long, partners long")
+    return tiles.mapInArrow(rerank, "node long, root long, partners long").union(_clique_links(coded))
+
+
+def _fit_index(sample: np.ndarray, threshold: float, recall: float, key_bits: int) -> tuple[Quantiser, HammingTables]:
+    """The tables are tried on vectors that the rotation has not seen, as it keeps its own clear of bit boundaries."""
+    lots, half = np.random.default_rng(0), len(sample) // 2
+    quantiser = fit_quantiser(sample[: max(1, half)], lots)
+    anchors = lots.choice(sample[half:], TRIAL_PAIRS)
+    turned = _turned(anchors, lots.choice(sample, TRIAL_PAIRS), threshold)
+    return quantiser, plan_tables(quantiser.codes(anchors) ^ quantiser.codes(turned), key_bits, recall, lots)
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    members, clique = coded.dropna(subset="clique"), ["label", "width", "clique"]
+    totals = members.groupBy(*clique).agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return splittable_join(members, totals, clique).select("node", "root", F.col("total") - F.col("copies"))
 
 
-def _encode(batches: Batches, load: Callable[[], Quantiser]) -> Batches:
-    quantiser = load()
+def _encode(batches: Batches, load: Callable[[], tuple[Quantiser, np.ndarray]], threshold: float) -> Batches:
+    quantiser, centres = load()
+    width, half_angle_cosine = centres.shape[1], math.sqrt((1 + threshold) / 2)
     for batch in batches:
-        codes = quantiser.codes(_folded(batch["embedding"], len(quantiser.centre))).view(np.int64)
-        codes = pa.FixedSizeListArray.from_arrays(codes.ravel(), CODE_WORDS).cast(pa.list_(pa.int64()))
-        yield batch.drop_columns("embedding").append_column("code", codes)
+        units = _folded(batch["embedding"], width)
+        codes = list_array(quantiser.codes(units).view(np.int64).ravel(), np.full(len(units), CODE_WORDS))
+        is_inside = units @ centres.T >= half_angle_cosine + ROUNDING
+        is_member = is_inside.any(axis=1) & (batch["embedding"].value_lengths().to_numpy() == width)
+        cliques = pa.array(np.column_stack([is_inside, ~is_member]).argmax(axis=1), mask=~is_member)
+        yield batch.drop_columns("embedding").append_column("code", codes).append_column("clique", cliques)
 
 
 def _tile_candidates(batch: pa.RecordBatch, tables: HammingTables) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """For each tile with candidates: where its two sides lie among the batch's members, and which pairs they are."""
     members = batch["members"].flatten()
-    side = members.field("side").to_numpy()
+    side, clique = members.field("side").to_numpy(), members.field("clique").fill_null(-1).to_numpy()
     codes = members.field("code").flatten().to_numpy().view(np.uint64).reshape(-1, CODE_WORDS)
     stops = np.cumsum(batch["members"].value_lengths()).tolist()
     for table, start, stop in zip(batch["tile"].field("table").to_pylist(), [0, *stops], stops):
         middle = start + int((side[start:stop] < 0).sum())
         one, other = (slice(start, middle), slice(middle, stop)) if side[start] else (slice(start, stop),) * 2
         pairs = tables.candidates(table, codes[one], codes[other])
-        if one == other and pairs.any():
+        pairs &= (clique[one, None] != clique[other]) | (clique[other] < 0)
+        if one == other:
             pairs = np.triu(pairs, 1)
         if pairs.any():
             yield one, other, pairs
