@@ -86,6 +86,7 @@ def test_packed_sequences_give_the_texts_back(spark):
     lots = random.Random(0)
     texts = [*ODD_TEXTS, "<|endoftext|>", "copy", "copy", " " * 200_000, " ".join(prose(lots, 30_000))]
     texts += [" ".join(prose(lots, lots.randrange(60))) for _ in range(40)]
+    texts += ["".join(lots.choices("  \n\t\u00a0\u2003\u3000's1é漢.", k=30)) for _ in range(200)] + [""]
     docs = table(spark, [(at, text, f"s{at % 7}") for at, text in enumerate(texts)], DOCUMENTS)
     plan = pack_documents(docs, capacity=512)
     checked_bins(pieces := plan.collect(), 512)

@@ -12,7 +12,6 @@ import math
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,17 +21,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import share
+from tillhouse.llm.texts import SLICE_BYTES, group_sums, list_array, slices, utf8_bytes
 from tillhouse.session import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Longer texts are encoded in stretches that end before a word, which bounds the tokenizer's memory and stack.
+# A longer run without a word's start is encoded in stretches, which bounds the tokenizer's memory and stack.
 STRETCH_CHARS = 1 << 16
 COPIES_PER_RUN = 1 << 16
 # A bin's id is its shard, followed by this many bits for its number there.
 BIN_BITS = 24
 
+# The bytes that begin no white space character. The pattern always splits before a space that one of them follows.
+_STARTS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+
 
 def pack_documents(
     docs: DataFrame, capacity: int = 2048, cluster: Column | None = None, vocabulary: str | None = None
@@ -44,7 +47,7 @@ def pack_documents(
     text is the end token alone.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    count = _tokenizer(docs.sparkSession, vocabulary, "long", lambda ids: pa.array(map(len, ids), pa.int64()))
+    count = _tokenizer(docs.sparkSession, vocabulary, with_ids=False)
     cluster = F.xxhash64(text) if cluster is None else cluster
     return best_fit(docs.select("doc_id", "source", cluster.alias("cluster"), count(text).alias("n_tokens")), capacity)
 
@@ -86,7 +89,7 @@ def packed_sequences(docs: DataFrame, plan: DataFrame, vocabulary: str | None =
     Texts are found by id, so they need ids that are not null, and of several texts with one id the last in text order
     is used.
     """
-    encode = _tokenizer(docs.sparkSession, vocabulary, "array<int>", partial(pa.array, type=pa.list_(pa.int32())))
+    encode = _tokenizer(docs.sparkSession, vocabulary, with_ids=True)
     texts = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("text").cast("string").alias("text"))
     tokens = texts.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("tokens"))
     ids = F.slice("tokens", F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
@@ -153,29 +156,40 @@ def _bits(values: pa.ChunkedArray) -> list[int]:
     return [0 if code is None else 1 << code for code in codes]
 
 
-def _tokenizer(
-    spark: SparkSession, vocabulary: str | None, result_type: str, collect: Callable[[Iterator[np.ndarray]], pa.Array]
-) -> Callable[[Column], Column]:
-    """A column function that gives ``collect`` each text's token ids, closed by the id after the vocabulary's last."""
+def _tokenizer(spark: SparkSession, vocabulary: str | None, with_ids: bool) -> Callable[[Column], Column]:
+    """A column function from a text to its token ids, closed by the id after the vocabulary's last, or their number."""
     load = share(spark, read_vocabulary(vocabulary))
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf("array<int>" if with_ids else "long")
     def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = None
-        for texts in columns:
+        for batch in slices((pa.record_batch({"text": texts}) for texts in columns), 16 * SLICE_BYTES):
             if encoding is None:
                 encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=load(), special_tokens={})
-            yield collect(_token_ids(encoding, text.as_py()) for text in texts)
+            words, word_counts = _words(batch["text"])
+            ids = pa.array((_encode(encoding, x) for x in words.dictionary.to_numpy(False)), pa.list_(pa.int32()))
+            counts = group_sums(ids.value_lengths().take(words.indices).to_numpy().astype(np.int64), word_counts)
+            if with_ids:
+                tokens = np.insert(ids.take(words.indices).flatten().to_numpy(), np.cumsum(counts), encoding.n_vocab)
+                yield list_array(tokens, counts + 1)
+            else:
+                yield pa.array(counts + 1)
 
     return tokenize
 
 
-def _token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    parts, start = [], 0
-    while start < len(text):
-        stop = start + STRETCH_CHARS
-        if stop < len(text):
-            stop = max(text.rfind(" ", start + 1, stop), 0) or stop
-        parts.append(encoding.encode_to_numpy(text[start:stop], disallowed_special=()))
-        start = stop
-    return np.concatenate([*parts, [encoding.n_vocab]]).astype(np.int32)
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each word's space, so that a distinct word is encoded once; and each text's word count."""
+    data, offsets = utf8_bytes(texts)
+    cuts = np.flatnonzero((data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]])
+    cuts = np.insert(cuts, np.searchsorted(cuts, offsets), offsets)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    firsts = np.searchsorted(cuts, offsets[:-1])
+    return words.dictionary_encode(), np.diff(firsts, append=len(words))
+
+
+def _encode(encoding: tiktoken.Encoding, word: str) -> list[int]:
+    if len(word) <= STRETCH_CHARS:
+        return encoding.encode_ordinary(word)
+    stretches = (word[start : start + STRETCH_CHARS] for start in range(0, len(word), STRETCH_CHARS))
+    return [token for stretch in stretches for token in encoding.encode_ordinary(stretch)]
