@@ -66,7 +66,7 @@ def test_every_token_is_placed_once_and_bins_are_full_despite_a_hot_source(spark
     for piece in sorted(plan, key=lambda piece: piece.first_token):
         placed[piece.doc_id].append((piece.first_token, piece.n_tokens))
     assert placed == {at: [(first, min(128, n - first)) for first in range(0, n, 128)] for at, _, _, n in rows}
-    assert sum(row[3] for row in rows) > 0.9 * 128 * len(checked_bins(plan, 128))
+    assert sum(row[3] for row in rows) > 0.97 * 128 * len(checked_bins(plan, 128))
 
 
 def test_odd_sizes(spark):

@@ -11,11 +11,13 @@ import base64
 import math
 import os
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,12 +144,24 @@ def _with_copy_number(rows: DataFrame) -> DataFrame:
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+    """Pack in the better of two orders: by length, or with the commonest source first.
+
+    Each piece of that source needs a bin of its own. Left to the end, its short ones may find none to share.
+    """
+
+    def packed(pieces: pa.Table) -> pa.Table:
+        placed = place(pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]), capacity)
+        numbers, offsets = map(np.array, zip(*placed))
+        bin_ids = pieces["shard"].to_numpy() << BIN_BITS | numbers
+        return pieces.drop_columns("shard").append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
+
     ties = [(name, "ascending") for name in ("doc_id", "first_token", "source", "cluster")]
-    shard = shard.sort_by([("n_tokens", "descending"), *ties])
-    placed = place(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster"]), capacity)
-    numbers, offsets = np.array(list(placed), np.int64).T
-    bin_ids = shard["shard"].to_numpy() << BIN_BITS | numbers
-    return shard.drop_columns("shard").append_column("bin_id", [bin_ids]).append_column("offset", [offsets.copy()])
+    by_length = shard.sort_by([("n_tokens", "descending"), *ties])
+    sources = _bits(by_length["source"])
+    counts = Counter(filter(None, sources))
+    commonest = max(counts, key=counts.get, default=None)
+    by_source = by_length.take(np.argsort([source != commonest for source in sources], kind="stable"))
+    return min(map(packed, (by_length, by_source)), key=lambda plan: pc.max(plan["bin_id"]).as_py())
 
 
 def _bits(values: pa.ChunkedArray) -> list[int]:
