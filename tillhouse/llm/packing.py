@@ -177,7 +177,7 @@ def _tokenizer(spark: SparkSession, vocabulary: str | None, with_ids: bool) -> C
     @F.arrow_udf("array<int>" if with_ids else "long")
     def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = None
-        for batch in slices((pa.record_batch({"text": texts}) for texts in columns), 16 * SLICE_BYTES):
+        for batch in slices((pa.record_batch({"text": texts}) for texts in columns), 4 * SLICE_BYTES):
             if encoding is None:
                 encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=load(), special_tokens={})
             words, word_counts = _words(batch["text"])
