@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, table
-from tillhouse.llm.language_id import CHUNK_BYTES, fit_languages, gram_bits, identify_languages
+from tillhouse.llm.language_id import CHUNK_BYTES, StoredTrees, fit_languages, gram_bits, identify_languages
 
 ORDER = 3
 # Made-up training sentences.
@@ -84,9 +84,19 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert identify_languages(documents(spark, [(1, "same")]), twins).first()[1:3] == ("a", 0.5)
 
 
-def test_the_model_keeps_within_its_size(spark):
-    small = fitted(spark, TRAINING, max_grams=30)
-    assert all(0 < len(tree[0].grams) <= 15 for tree in small.trees.values())
+@pytest.mark.parametrize("bound", [0, 30])
+def test_trees_beyond_the_broadcast_bound_give_the_same_code_lengths(spark, bound):
+    stored = fitted(spark, TRAINING, broadcast_grams=bound)
+    assert isinstance(stored, StoredTrees) and bound // 10 <= stored.prices.size <= bound
+
+    texts = {None: "weil der Hund", **dict(enumerate([*ODD_TEXTS, "the fox is late", "über den Fuchs", "the the"]))}
+    rows = [*texts.items(), (None, texts[None]), (4, texts[4])]
+    coded = stored.coded(documents(spark, rows)).collect()
+    assert Counter(row.doc_id for row in coded) == Counter(doc_id for doc_id, _ in rows)
+    for row in coded:
+        expected = [plain_code_length(training, texts[row.doc_id] or "") for training in SAMPLES.values()]
+        assert row.lengths == pytest.approx(expected)
+    assert identify_languages(documents(spark, []), stored).isEmpty()
 
 
 def test_empty_tables(spark):

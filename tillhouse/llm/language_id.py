@@ -3,11 +3,14 @@
 Each language has a tree of byte contexts up to a fixed order, with escape method C and exclusion (Moffat,
 "Implementing the PPM data compression scheme", 1990). The statistics are frozen after training, so a byte's cost
 depends only on the bytes before it, and each distinct n-gram of a batch is priced once.
+
+No count is ever dropped. Trees within a size bound are broadcast whole. Larger ones stay a table, from which the prices
+of frequent n-grams are broadcast and those of the others joined. Both give the same code lengths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Batches, id_and_text, most_frequent, share
-from tillhouse.llm.texts import SLICE_BYTES, find, group_sums, slices, utf8_bytes
+from tillhouse.llm.context_tables import context_table, priced
+from tillhouse.llm.frames import Batches, id_and_text, keyed_texts, most_frequent, share
+from tillhouse.llm.texts import SLICE_BYTES, find, group_sums, list_array, owners, slices, utf8_bytes
+from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 UNDETERMINED = "und"
@@ -29,6 +34,8 @@ MAX_LANGUAGES = 4096
 START = 0xFF
 CHUNK_BYTES = 2 * SLICE_BYTES
 
+_CODED = "has_letter boolean, lengths array<double>"
+
 
 class Level(NamedTuple):
     """One depth of a context tree. N-grams are big-endian integers, sorted, so ``gram >> 8`` is a gram's context.
@@ -49,67 +56,85 @@ class LanguageTrees:
     order: int
     trees: dict[str, list[Level]]
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
+    def coded(self, docs: DataFrame) -> DataFrame:
+        """For each row ``doc_id``, ``has_letter`` and its code ``lengths`` in all languages, without a shuffle."""
+        task = partial(_code_by_trees, load=share(docs.sparkSession, self))
+        return id_and_text(docs).mapInArrow(task, f"doc_id long, {_CODED}")
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
         bits = np.zeros((len(texts), len(self.trees)))
         for grams, counts in _grams(texts, self.order):
-            coded = pa.array(grams).dictionary_encode()
-            distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            which = rank[coded.indices.to_numpy()]
+            distinct, which = _distinct(grams)
             for column, tree in enumerate(self.trees.values()):
                 bits[:, column] += group_sums((gram_bits(tree, distinct) * (distinct & 0xFF != START))[which], counts)
         return bits
 
 
-def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageTrees:
-    """Count every byte n-gram of all rows (text, lang), and build each language's tree from its most frequent.
+@dataclass(frozen=True)
+class StoredTrees:
+    """Trees as the table ``contexts``, with the ``prices`` in each language (column) of the ``frequent`` n-grams."""
 
-    The languages share ``max_grams`` evenly, which bounds the model. Rows with a null language or a null or empty
-    text teach nothing, and repeated rows count each time.
+    order: int
+    languages: list[str]
+    contexts: DataFrame
+    frequent: np.ndarray
+    prices: np.ndarray
+
+    def coded(self, docs: DataFrame) -> DataFrame:
+        """As ``LanguageTrees.coded``. Only the rare n-grams of a text are shuffled, so no common one is a hot key."""
+        task = partial(_code_by_prices, load=share(docs.sparkSession, (self.frequent, self.prices)), order=self.order)
+        schema = f"doc_id long, text_hash long, {_CODED}, rare array<struct<gram: long, times: long>>"
+        texts = materialize(keyed_texts(docs).mapInArrow(task, schema))
+        texts = texts.withColumn("key", F.struct("doc_id", "text_hash"))
+
+        rare = texts.select("key", F.inline("rare"))
+        rare = splittable_join(rare.distinct(), priced(rare, self.contexts, self.order), "gram")
+        sums = (F.sum(F.col("times") * F.col("prices")[column]) for column in range(len(self.languages)))
+        rest = rare.groupBy("key").agg(F.array(*sums).alias("rest"))
+        lengths = F.coalesce(F.zip_with("lengths", "rest", lambda one, other: one + other), "lengths")
+        return splittable_join(texts, rest, "key", "left").select("doc_id", "has_letter", lengths.alias("lengths"))
+
+
+def fit_languages(docs: DataFrame, order: int = 4, broadcast_grams: int = 2_000_000) -> LanguageTrees | StoredTrees:
+    """Count every byte n-gram of all rows (text, lang), and build each language's tree from all its counts.
+
+    At most ``broadcast_grams`` pairs of an n-gram and a language are collected and broadcast; the bound changes no
+    result. Rows with a null language or a null or empty text teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    sizes = dict(counts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if sum(sizes.values()) > broadcast_grams:
+        return _stored_trees(counts, order, sorted(sizes), broadcast_grams // len(sizes))
 
-    kept = most_frequent(counts, max_grams // max(1, len(languages)), per="lang").toArrow()
-    trees = {}
-    for language in languages:
-        own = kept.filter(pc.field("lang") == language).sort_by("gram")
+    everything, trees = counts.toArrow(), {}
+    for language in sorted(sizes):
+        own = everything.filter(pc.field("lang") == language).sort_by("gram")
         trees[language] = context_tree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
     return LanguageTrees(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageTrees) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageTrees | StoredTrees) -> DataFrame:
     """For each input row ``doc_id``, ``lang_pred``, its posterior ``score`` and the text's code length in ``bits``.
 
     Whole texts of any length are coded, in chunks. A tie goes to the first language by name. A text that is null or
     has no letter is ``und`` with score 0 and null bits, as is every text under a model that learned nothing.
     """
-    load = share(docs.sparkSession, model)
-
-    def identify(batches: Batches) -> Batches:
-        fitted = load()
-        names = pa.array([*fitted.trees, UNDETERMINED])
-        for batch in slices(batches, CHUNK_BYTES):
-            has_letter = pc.match_substring_regex(batch["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-            is_known = has_letter & bool(fitted.trees)
-            bits = fitted.code_lengths(batch["text"]) if fitted.trees else np.zeros((len(batch), 1))
-            shortest = bits.min(axis=1)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang_pred": names.take(np.where(is_known, bits.argmin(axis=1), len(fitted.trees))),
-                    "score": is_known / np.exp2(shortest[:, None] - bits).sum(axis=1),
-                    "bits": pa.array(shortest, mask=~is_known),
-                }
-            )
-
-    return id_and_text(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")
+    coded = model.coded(docs).withColumn("bits", F.when(F.col("has_letter"), F.array_min("lengths")))
+    best = F.get(F.lit(model.languages), (F.array_position("lengths", F.col("bits")) - 1).cast("int"))
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, length: total + F.pow(2.0, F.col("bits") - length))
+    score = F.when(F.col("bits").isNotNull(), 1 / odds).otherwise(0.0).alias("score")
+    return coded.select("doc_id", F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"), score, "bits")
 
 
 def context_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
@@ -152,6 +177,52 @@ def gram_bits(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _stored_trees(counts: DataFrame, order: int, languages: list[str], frequent_grams: int) -> StoredTrees:
+    contexts = context_table(counts, order)
+    frequent = most_frequent(counts.groupBy("gram").agg(F.sum("count").alias("count")), frequent_grams)
+    known = priced(frequent, contexts, order).toArrow().sort_by("gram")
+    prices = pc.list_flatten(known["prices"]).to_numpy().reshape(-1, len(languages))
+    return StoredTrees(order, languages, contexts, known["gram"].to_numpy(), prices)
+
+
+def _code_by_trees(batches: Batches, load: Callable[[], LanguageTrees]) -> Batches:
+    model = load()
+    for batch in slices(batches, CHUNK_BYTES):
+        yield _with_lengths(batch, model.code_lengths(batch["text"]))
+
+
+def _code_by_prices(batches: Batches, load: Callable[[], tuple], order: int) -> Batches:
+    """The bits of each text's frequent n-grams, and its ``rare`` ones, which are yet to be priced."""
+    frequent, prices = load()
+    prices = np.pad(prices.T, ((0, 0), (0, 1)))
+    for batch in slices(batches, CHUNK_BYTES):
+        bits, unpriced = np.zeros((len(batch), len(prices))), []
+        for grams, counts in _grams(batch["text"], order):
+            distinct, which = _distinct(grams)
+            found = find(frequent, distinct)[which]
+            bits += np.column_stack([group_sums(own[found], counts) for own in prices])
+            is_rare = (found == len(frequent)) & (grams & 0xFF != START)
+            unpriced.append(pa.table({"row": owners(counts)[is_rare], "gram": grams[is_rare]}))
+        rare = pa.concat_tables(unpriced).group_by(["row", "gram"]).aggregate([([], "count_all")]).sort_by("row")
+        row, gram, times = (rare[name].to_numpy() for name in ("row", "gram", "count_all"))
+        entries = pa.StructArray.from_arrays([gram, times], ["gram", "times"])
+        lists = list_array(entries, np.bincount(row, minlength=len(batch)))
+        yield _with_lengths(batch, bits).append_column("rare", lists)
+
+
+def _with_lengths(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    has_letter = pc.match_substring_regex(batch["text"], r"\p{L}")
+    lengths = list_array(bits.ravel(), np.full(len(bits), bits.shape[1]))
+    return batch.drop_columns("text").append_column("has_letter", has_letter).append_column("lengths", lengths)
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams, and which of them stands at each place. Only the distinct ones are sorted."""
+    coded = pa.array(grams).dictionary_encode()
+    distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, rank[coded.indices.to_numpy()]
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of n-grams, with how many belong to each text. Those that end in ``START`` are only padding."""
     data, offsets = utf8_bytes(texts)
