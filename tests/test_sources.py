@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, messages, rule, tuples, write_shop
 from tillhouse.schemas import MESSAGE, RULE, text_record
 from tillhouse.session import shared_folder
-from tillhouse.sources.databases import DatabaseTable, with_camel_case_names
+from tillhouse.sources.databases import DatabaseSink, DatabaseTable, with_camel_case_names
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.files import Files
 from tillhouse.sources.rules import Rule, collect_rules
@@ -138,6 +138,35 @@ def test_database_locations_take_their_login_from_the_environment(spark, monkeyp
     assert with_camel_case_names(frame(spark, [], text_record("SINK_TABLE", "id"))).columns == ["sinkTable", "id"]
 
 
+def test_a_retried_batch_inserts_only_what_the_database_lacks(spark, tmp_path):
+    # A list stands in for the database, and takes only part of an insert while ``breaks_after`` holds a number.
+    schema, stored, breaks_after, reads = text_record("stt", "value"), [], [], []
+
+    def as_frame(rows):
+        return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+    def read():
+        reads.append(len(stored))
+        return as_frame(stored)
+
+    def insert(rows):
+        limit = breaks_after.pop() if breaks_after else None
+        stored.extend(map(tuple, rows.collect()[:limit]))
+        if limit:
+            raise ConnectionError
+
+    sink = DatabaseSink(SimpleNamespace(spark=spark, read=read, insert=insert), str(tmp_path))
+    first, second = [("1", "a")], [("2", "a"), (None, "b"), ("2", None), ("2", "a"), ("3", "c")]
+    sink.append(as_frame(first), Batch("stats", 0))
+    breaks_after.append(3)
+    with pytest.raises(ConnectionError):
+        sink.append(as_frame(second), Batch("stats", 1))
+    for _ in range(2):
+        sink.append(as_frame(second), Batch("stats", 1))
+        assert sorted(stored, key=str) == sorted(first + second, key=str)
+    assert reads == [4, 6]
+
+
 def test_missing_and_rival_rules_are_refused(spark):
     with pytest.raises(ValueError, match="no routing rules"):
         collect_rules(frame(spark, [], RULE))

@@ -7,9 +7,11 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.session import connector_settings
-from tillhouse.sources.tables import Batch
+from tillhouse.session import connector_settings, materialize
+from tillhouse.sources.files import Files
+from tillhouse.sources.tables import Batch, quoted
 
 JDBC_PREFIX = "jdbc:"
 INSERT_BATCH_ROWS = 10_000
@@ -44,11 +46,41 @@ class DatabaseTable:
         rows = self.spark.read.format("jdbc").options(**self.options() | options).load()
         return with_camel_case_names(rows) if camel_case else rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert rows. A retried batch is inserted again, so the table should replace rows with equal keys."""
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows, in one transaction per task."""
         rows.write.format("jdbc").option("batchsize", INSERT_BATCH_ROWS).options(**self.options()).mode("append").save()
 
 
+@dataclass(frozen=True)
+class DatabaseSink:
+    """Appends the batches of a stream to a table, which needs no key and no extra column for that.
+
+    Each batch is noted in the folder ``attempts`` before its first row is sent. A batch that is already noted was
+    interrupted, so only the rows that the table lacks are inserted. Different batches must not hold equal rows, which
+    is true of finished windows. A task that is lost between its commit and its report to Spark is still run again.
+    """
+
+    table: DatabaseTable
+    attempts: str
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch of rows once, however often the batch is retried."""
+        files, note = Files(self.table.spark), f"{self.attempts}/{batch.writer}-{batch.number}"
+        is_retry = files.exists(note)
+        files.make_folder(note)
+        self.table.insert(self._missing(materialize(rows)) if is_retry else rows)
+
+    def _missing(self, rows: DataFrame) -> DataFrame:
+        """The database is asked only for the range that the batch has in its first column, such as a window's start."""
+        first = quoted(rows.columns[0])
+        low, high = rows.agg(F.min(first), F.max(first)).first()
+        # The interrupted attempt may not have come as far as creating the table.
+        self.table.insert(rows.limit(0))
+        stored = self.table.read().where(first.between(low, high) | first.isNull())
+        stored = stored.select(*(quoted(column.name).cast(column.dataType) for column in rows.schema))
+        return materialize(rows.exceptAll(stored))
+
+
 def with_camel_case_names(rows: DataFrame) -> DataFrame:
     """Rename columns such as ``SINK_TABLE`` or ``sink_table`` to ``sinkTable``."""
     return rows.toDF(*(re.sub(r"_+(.)", lambda match: match[1].upper(), name.lower()) for name in rows.columns))

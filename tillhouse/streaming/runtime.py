@@ -22,7 +22,7 @@ from tillhouse.functions.localtime import DAY_MS, SECOND_MS, SHOP_ZONE
 from tillhouse.functions.numbers import as_column
 from tillhouse.schemas import MESSAGE
 from tillhouse.session import cached, setting, tune
-from tillhouse.sources.databases import JDBC_PREFIX, DatabaseTable
+from tillhouse.sources.databases import JDBC_PREFIX, DatabaseSink, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, open_topic, publish
@@ -214,10 +214,10 @@ class StreamJob:
         """Add a query that appends messages to an output topic."""
         return self.for_each_batch(topic, messages, lambda rows, batch: self.publish(rows, batch, topic), mode)
 
-    def serving_table(self, name: str, location: str | None = None) -> FolderTopic | DatabaseTable:
+    def serving_table(self, name: str, location: str | None = None) -> FolderTopic | DatabaseSink:
         """An append-only table for reports: a folder, by default in the output, or ``<JDBC URL>#<table>``."""
         if location and location.startswith(JDBC_PREFIX):
-            return DatabaseTable.at(self.spark, location)
+            return DatabaseSink(DatabaseTable.at(self.spark, location), f"{self.progress}/attempts/{name}")
         return FolderTopic(self.spark, location or f"{self.output}/{SERVING}/{name}")
 
     def quarantine_topic(self, source: str) -> str:
