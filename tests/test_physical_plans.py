@@ -19,6 +19,7 @@ from tillhouse.reports import queries
 from tillhouse.session import tune
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.state import drop_nearby_copies
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,22 @@ def test_an_order_with_a_third_of_all_lines_is_split(shrunken_spark, plan_of):
     assert "skew=true" in plan_of(sold)
 
 
+def test_a_day_with_a_third_of_all_rows_is_written_by_many_tasks(shrunken_spark, tmp_path):
+    rows = with_hot_key(shrunken_spark, "order_id").withColumn("day", F.col("order_id") % 7)
+    stored = Table(shrunken_spark, str(tmp_path), ["day"]).replace_partitions(rows).read()
+    files = stored.groupBy(F.col("_metadata.file_path")).count()
+    total, largest = files.agg(F.sum("count"), F.max("count")).first()
+    assert total == 60_000 and largest < 0.15 * total
+
+
+def test_copies_are_dropped_without_a_shuffle_and_by_their_keys_alone(spark, plan_of):
+    rows = spark.range(0, 100, 1, 2).selectExpr("id", "id % 5 AS key", "repeat('x', 100) AS payload")
+    kept = drop_nearby_copies(rows, "key")
+    assert kept.columns == rows.columns and [row.id for row in kept.collect()] == [*range(5), *range(50, 55)]
+    plan = plan_of(kept)
+    assert re.search(r"ArrowEvalPython \[is_first\(key#\w+\)", plan) and "Exchange" not in plan
+
+
 def test_rankings_are_cut_before_the_shuffle(shrunken_spark, plan_of):
     ranked = top_per_group(with_hot_key(shrunken_spark, "key"), ["key"], ["id"], 5)
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(ranked))

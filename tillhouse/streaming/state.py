@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,13 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -
 
 
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key within each Arrow batch, so that a flood of copies never reaches a shuffle."""
+    """Keep one row per key within each Arrow batch, so that a flood of copies never reaches a shuffle.
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    Only the keys go to Python. Unlike ``first_arrivals``, this puts none of the other columns into state.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return rows.withColumn("_is_first", is_first.asNondeterministic()(key)).where("_is_first").drop("_is_first")
