@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.localtime import DAY_MS, SECOND_MS, SHOP_ZONE
 from tillhouse.functions.numbers import as_column
 from tillhouse.schemas import MESSAGE
-from tillhouse.session import cached, setting, tune
+from tillhouse.session import cached, setting, tune, unique_name
 from tillhouse.sources.databases import JDBC_PREFIX, DatabaseSink, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
@@ -280,8 +280,10 @@ def run_together(jobs: Sequence[StreamJob]) -> None:
     closing = [job for job in jobs if job.closes]
     # The marker must not overtake input that a batch limit still holds back.
     _run_to_end([job for job in closing if job.options.batch_limit])
+    # Windows are emitted in the batch after the marker's. A job that was stopped between the two starts no batch
+    # without new input, so every run brings a marker of its own.
     for job in closing:
-        job.remember("end_of_input/marker", lambda: "end")
+        job.remember(unique_name("end_of_input/marker"), lambda: "end")
     _run_to_end(jobs)
     for job in jobs:
         if not job.options.live and job.late_rows():
