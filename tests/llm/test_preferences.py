@@ -7,17 +7,23 @@ from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
-from tillhouse.llm.preferences import SIDES, format_preferences
+from tillhouse.llm.preferences import SIDES, format_pairs, format_preferences, gather_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
+LIST = "array<struct<text: string, role: string, rating: int>>"
 
 
 def rendered(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def shuffles(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 @pytest.mark.parametrize("turns_per_row", [1024, 3])
 def test_prompt_completions_and_masks_equal_a_plain_rendering(spark, turns_per_row):
     lots, pairs = random.Random(0), {}
@@ -68,3 +74,23 @@ def test_a_conversation_of_many_tied_turns_is_cut_into_parts(harsh_spark):
 
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(table(spark, [], TURNS), table(spark, [], TURNS)).isEmpty()
+    assert format_pairs(table(spark, [], f"conv_id long, chosen {LIST}, rejected {LIST}")).isEmpty()
+
+
+def test_lists_of_turns_are_formatted_without_a_shuffle(spark):
+    forked = (1, [("hi", "user", 1), ("yes", "assistant", 5)], [("hi", "user", 2), ("no", "assistant", 0)], "extra")
+    rows = [forked, forked, (2, [None, (None, "user", 0)], None, None), (None, [], [], "extra")]
+    pairs = format_pairs(table(spark, rows, f"conv_id long, chosen {LIST}, rejected {LIST}, part string"))
+    assert shuffles(pairs) == 0
+    empty, first, again, lone = pairs.orderBy("conv_id").collect()
+    assert first == again and first.is_trainable and first.part == 0
+    assert (first.prompt, first.rejected) == (rendered([("user", "hi")]), rendered([("assistant", "no")]))
+    assert (lone.prompt, lone.chosen, lone.rejected) == ("", rendered([("unknown", ""), ("user", "")]), "")
+    assert (empty.prompt, empty.chosen, empty.rejected, empty.is_trainable) == ("", "", "", False)
+
+
+def test_gathered_turns_are_not_shuffled_again(spark):
+    gathered = gather_turns({"chosen": table(spark, [(at % 3, at, "user", "hi") for at in range(9)], TURNS)})
+    pairs = format_pairs(gathered.withColumn("rejected", F.slice("chosen", 1, 2)), in_parts=True)
+    assert shuffles(pairs) == 1
+    assert [(row.prompt_turns, row.chosen) for row in pairs.collect()] == [(2, rendered([("user", "hi")]))] * 3

@@ -1,12 +1,15 @@
 """Formatting chosen and rejected conversations for preference training, in built-in Spark functions only.
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows in each is its completion,
-with a mask that marks the text on which the model is trained.
+with a mask that marks the text on which the model is trained. Tables of single turns are shuffled once, to gather
+them; pairs that come as lists of turns are formatted where they lie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,25 +64,61 @@ class Template:
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: Template = Template(), turns_per_row: int = 1024
 ) -> DataFrame:
-    """Pair the conversations of two tables of turns (conv_id, turn, role, text) by their id.
+    """Pair the conversations of two tables of turns by their id: ``gather_turns``, and then ``format_pairs``."""
+    pairs = gather_turns({"chosen": chosen, "rejected": rejected}, turns_per_row)
+    return format_pairs(pairs, template, in_parts=True)
 
-    The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
-    ``rejected_mask`` and ``is_trainable``, which says that both completions have a trained span. Turns are the same if
-    role and text are. A pair is one row with part 0, unless it has more than ``turns_per_row`` turns: then it has
-    parts of that many, whose texts follow one another. So no row or task holds an endless conversation.
+
+def gather_turns(tables: Mapping[str, DataFrame], turns_per_row: int = 1024) -> DataFrame:
+    """Put side by side the conversations that named tables of turns (conv_id, turn, role, text) have under one id.
+
+    The columns are ``conv_id``, ``part``, ``is_cut``, and under each table's name its list of (role, text). An id has
+    one row with part 0, unless it has more than ``turns_per_row`` turns: then it is cut into parts of that many from
+    each table. So no row or task holds an endless conversation.
 
     Turns go by number, with a null number first and ties by role and the text's hash. Repeated rows count once. A null
-    role is ``unknown``, a null text is empty, and a null id is an id like any other. Equal conversations are all
-    prompt; one without a counterpart has no prompt and an empty other side. No rows give no rows.
+    role is ``unknown``, a null text is empty, and a null id is an id like any other. A table without the id has an
+    empty list, and no rows give no rows.
     """
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+
+    def listed(turns: DataFrame, part: Column, is_cut: bool) -> DataFrame:
+        turn = F.struct(*_ORDER, "text")
+        ordered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in tables)
+        lists = (F.transform(each, lambda x: x.dropFields("number", "text_hash")) for each in ordered)
+        parts = turns.groupBy("pair", part.alias("part")).agg(*(each.alias(side) for each, side in zip(lists, tables)))
+        return parts.select("pair.conv_id", "part", F.lit(is_cut).alias("is_cut"), *tables)
+
+    turns = reduce(DataFrame.union, (_turns(table, side) for side, table in tables.items()))
     long = materialize(turns.groupBy("pair").count().where(F.col("count") > turns_per_row))
-    parts = _compared(turns.join(long, "pair", "left_anti").withColumn("part", F.lit(0).cast("long")))
-    if not long.isEmpty():
-        parts = parts.unionByName(_compared_in_parts(turns.join(long, "pair", "left_semi"), turns_per_row))
+    whole = listed(turns.join(long, "pair", "left_anti"), F.lit(0).cast("long"), is_cut=False)
+    if long.isEmpty():
+        return whole
+    distinct = turns.join(long, "pair", "left_semi").distinct().withColumn("conversation", F.struct("pair", "side"))
+    numbered = along(materialize(distinct), "conversation", _ORDER, place=running_sum(F.lit(1)))
+    return whole.union(materialize(listed(numbered, F.floor((F.col("place") - 1) / turns_per_row), is_cut=True)))
+
+
+def format_pairs(pairs: DataFrame, template: Template = Template(), in_parts: bool = False) -> DataFrame:
+    """Format each row (conv_id, chosen, rejected), whose two conversations are lists of (role, text).
+
+    The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
+    ``rejected_mask`` and ``is_trainable``, which says that both completions have a trained span. Turns are the same if
+    role and text are. With ``in_parts`` the rows are those of ``gather_turns``: the texts of a pair's parts follow one
+    another, and once it has forked no later part has a prompt, even if its turns agree again.
+
+    Equal conversations are all prompt. A null list is empty, which leaves no prompt; a null role is ``unknown`` and a
+    null text is empty. Texts of any length are rendered whole, repeated rows are repeated, and no rows give no rows.
+    """
+    lists = (F.transform(side, lambda turn: F.struct(*_content(turn["role"], turn["text"]))) for side in SIDES)
+    position = (F.col("part"), F.col("is_cut")) if in_parts else (F.lit(0).cast("long"), F.lit(False))
+    parts = pairs.select(F.struct("conv_id"), *position, *(F.coalesce(turns, F.array()) for turns in lists))
+    agreement = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    parts = parts.toDF("pair", "part", "is_cut", *SIDES)
+    parts = parts.withColumn("common", F.array_position(agreement, False).cast("int") - 1)
+    parts = parts.where(~F.col("is_cut")).unionByName(_forked_once(parts.where("is_cut")))
 
     completions = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in SIDES}
-    pairs = parts.select(
+    formatted = parts.select(
         "pair.conv_id",
         "part",
         F.col("common").alias("prompt_turns"),
@@ -87,32 +126,23 @@ def format_preferences(
         *(template.render(rest).alias(side) for side, rest in completions.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in completions.items()),
     )
-    return pairs.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    return formatted.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(FIRST_NUMBER))
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    role, text = _content(F.col("role"), F.col("text"))
     columns = (F.struct("conv_id"), F.lit(side), number, role, F.xxhash64(text), text)
     return conversations.select(*columns).toDF("pair", "side", *_ORDER, "text")
 
 
-def _compared(turns: DataFrame) -> DataFrame:
-    """Each part with the turns of both sides in order, and the number that they have in ``common`` at its start."""
-    turn = F.struct(*_ORDER, "text")
-    parts = turns.groupBy("pair", "part").agg(
-        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES)
-    )
-    agreement = F.zip_with(*SIDES, lambda one, other: one.dropFields("number").eqNullSafe(other.dropFields("number")))
-    return parts.withColumn("common", F.array_position(F.array_append(agreement, False), False).cast("int") - 1)
+def _content(role: Column, text: Column) -> tuple[Column, Column]:
+    role, text = F.coalesce(role.cast("string"), F.lit(UNKNOWN_ROLE)), F.coalesce(text.cast("string"), F.lit(""))
+    return role.alias("role"), text.alias("text")
 
 
-def _compared_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Number and cut long pairs. Once one has forked, no later part has a prompt, even if its turns agree again."""
-    distinct = materialize(turns.distinct().withColumn("conversation", F.struct("pair", "side")))
-    numbered = along(distinct, "conversation", _ORDER, place=running_sum(F.lit(1)))
-    parts = materialize(_compared(numbered.withColumn("part", F.floor((F.col("place") - 1) / turns_per_row))))
+def _forked_once(parts: DataFrame) -> DataFrame:
+    """Leave no turns in ``common`` to the parts after the first in which a pair's sides differ."""
     differing = parts.where(F.col("common") < F.greatest(*map(F.size, SIDES)))
     forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
     common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
