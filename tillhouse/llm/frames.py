@@ -43,10 +43,13 @@ def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return lambda: pickle.loads(stored.value)
 
 
-def sum_over_tasks(rows: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...], group_tasks: int | None = None
+) -> np.ndarray:
     """Add up the arrays of a fixed shape that ``partial`` makes of each task's rows.
 
-    The arrays are summed block by block on the executors, so only the total is collected.
+    The arrays are summed block by block on the executors, so only the total is collected. For a table of any size, give
+    ``group_tasks``: groups of that many tasks are then summed first, so that none receives a block from all others.
     """
 
     def as_rows(blocks: dict[int, np.ndarray]) -> Batches:
@@ -66,7 +69,12 @@ def sum_over_tasks(rows: DataFrame, partial: Callable[[Batches], np.ndarray], sh
         return sums
 
     schema = "start long, values binary"
-    blocks = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(lambda parts: as_rows(add(parts)), schema)
+    blocks, keys = rows.mapInArrow(cut, schema), [["start"]]
+    if group_tasks:
+        blocks = blocks.withColumn("group", F.floor(F.spark_partition_id() / group_tasks))
+        keys.insert(0, ["start", "group"])
+    for key in keys:
+        blocks = blocks.repartition(*key).mapInArrow(lambda parts: as_rows(add(parts)), schema)
     total = np.zeros(shape)
     for start, values in add(blocks.toArrow().to_batches()).items():
         total.ravel()[start : start + SUM_BLOCK] = values
