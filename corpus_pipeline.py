@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its result
 is written as Parquet and read again by the next, so a failure costs at most one stage.
+
+Every stage reads whole texts of any length, takes a null text as empty and a null id like any other, and gives no rows
+for no rows. All but the last pass extra columns through, whatever their names. Of repeated rows, and of all blank
+texts, the second stage keeps one; ties go to the smallest id. A null source conflicts with no other in packing.
 """
 
 from __future__ import annotations
