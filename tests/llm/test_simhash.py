@@ -70,5 +70,11 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(rows[at] for at in (1, 3, 5, 7, 9, 10))
 
 
+def test_kept_texts_are_not_regrouped_when_only_dropped_rows_repeat(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b c d"), (2, "A B C D"), (2, "A B C D"), (3, "e f g h")]))
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, with distances counted on bit planes.
 
-Texts are read once and never shuffled. Documents with equal fingerprints become one node before any comparison,
+Grouping reads texts once and shuffles none. Documents with equal fingerprints become one node before any comparison,
 and each task passes on a spanning forest of its links rather than the pairs.
 """
 
@@ -67,12 +67,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = materialize(simhash_groups(docs, shingle_words, max_distance))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
     crowded = materialize(groups.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1"))
-    members = materialize(groups.join(crowded, "component", "left_semi").select("doc_id", "text_hash"))
-    leaders = crowded.select("first.doc_id", "first.text_hash")
-
-    chosen = docs.join(leaders, is_document(docs, leaders)).groupBy(leaders["doc_id"], leaders["text_hash"])
-    chosen = chosen.agg(F.first(F.struct(docs["*"])).alias("row")).select("row.*")
-    return docs.join(members, is_document(docs, members), "left_anti").union(chosen)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    members = groups.join(crowded, "component").groupBy("doc_id", "text_hash", is_first.alias("is_first")).count()
+    removed = materialize(members.where(~F.col("is_first") | (F.col("count") > 1)))
+    kept = docs.join(removed, is_document(docs, removed), "left_anti")
+
+    # No key tells the repeats of a group's first row apart, so all of them are removed and one is put back.
+    repeated = removed.where("is_first").select("doc_id", "text_hash")
+    if repeated.isEmpty():
+        return kept
+    repeats = docs.join(repeated, is_document(docs, repeated)).groupBy(repeated["doc_id"], repeated["text_hash"])
+    return kept.union(repeats.agg(F.first(F.struct(docs["*"])).alias("row")).select("row.*"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
