@@ -72,6 +72,31 @@ def test_clustering_finds_the_grammar_and_lowers_held_out_perplexity(spark, mode
     assert fluent.score > fluent.base_score > shuffled.score
 
 
+def test_every_word_that_reaches_the_minimum_count_is_classed_by_its_own_contexts(spark):
+    # Made-up words with one ending, which only the words around them tell apart.
+    words = [f"w{number:04}ed" for number in range(9000)]
+    texts = [f"{('we', 'they')[number % 2]} {word} {('up', 'down')[number % 2]}" for number, word in enumerate(words)]
+    model = fit_class_model(documents(spark, enumerate(texts * 10)))
+    read = model.lexicon.read(pa.array(words))
+    units = read.units[read.which]
+    assert len(set(units)) == len(words)
+    even, odd = (Counter(model.unit_classes[units[start::2]]) for start in (8500, 8501))
+    assert (even & odd).total() <= 5
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 7])
+def test_joined_words_get_the_classes_and_scores_of_broadcast_ones(spark, training, broadcast_words):
+    docs = documents(spark, enumerate([*training, "owl owl rare1 rare1 rare1"]))
+    settings = {"classes": 8, "min_count": 2, "passes": 3}
+    whole, split = (fit_class_model(docs, **settings, broadcast_words=size) for size in (1000, broadcast_words))
+    assert whole.tail is None and split.tail.count() == whole.lexicon.clustered - split.lexicon.clustered > 10
+    assert split.transitions == pytest.approx(whole.transitions)
+    assert split.class_masses == pytest.approx(whole.class_masses)
+    scored = docs.union(documents(spark, [(-1, "rare1 unseen owl owl the rare3")] * 2))
+    found, expected = (np.array(score_texts(scored, each).orderBy("doc_id").collect()) for each in (split, whole))
+    assert found == pytest.approx(expected)
+
+
 def test_gains_equal_the_change_in_likelihood():
     lots = np.random.default_rng(0)
     units, classes = lots.integers(0, 12, 400), lots.integers(0, 4, 12)

@@ -4,9 +4,12 @@ The model is that of Brown et al., "Class-based n-gram models of natural languag
 clustering, in which tasks move a share of the words at a time (Uszkoreit and Brants, "Distributed word clustering for
 large scale class-based language modeling in machine translation", 2008).
 
-What gets a class is a *unit*: the end of a text, a frequent word, or all rarer words with one ending. Emissions use
-every word's own exact count, however large the vocabulary. The counts of frequent words are broadcast and the others
-joined, so a common word never becomes a hot key.
+What gets a class is a *unit*: the end of a text, any word that reaches a minimum count, or all rarer words with one
+ending. Emissions use every word's own exact count, however large the vocabulary. The counts and classes of the most
+frequent words are broadcast and the others joined, so a common word never becomes a hot key.
+
+In tables a unit is named by ``unit`` and ``word``. A broadcast unit has its number and an empty word. A word of the
+*tail*, which reaches the minimum count but is not broadcast, has the number of its ending and itself.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +27,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Batches, id_and_text, keyed_texts, most_frequent, share
-from tillhouse.llm.texts import SLICE_BYTES, group_sums, mix, owners, slices, split_words, utf8_bytes
-from tillhouse.session import materialize
+from tillhouse.llm.frames import Batches, keyed_texts, lot, most_frequent, share
+from tillhouse.llm.texts import SLICE_BYTES, group_sums, mix, owners, run_starts, slices, split_words, utf8_bytes
+from tillhouse.session import materialize, shuffle_partitions
 
 # The unit and the class of a text's end, which also stands before its first word. Among words it is the empty one.
 END = 0
 ENDINGS = 1024
 FIRST_WORD_UNIT = 1 + ENDINGS
 BATCH_BYTES = 4 * SLICE_BYTES
-MAX_EXCHANGE_TASKS = 64
+TOKENS_PER_BUCKET = 1 << 20
+UNITS_AT_ONCE = 256
+
+_UNIT = ["unit", "word"]
+_BLOCKS = "bucket long, size long, data binary"
+_NEIGHBOURS = "unit int, word string, seed long, repeats long, after binary, before binary"
+_NEIGHBOUR = np.dtype([("other", "<i4"), ("count", "<i8")])
 
 
 class Tokens(NamedTuple):
@@ -71,9 +81,14 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` (word, count) is a table; all else is bounded by the settings of the fit."""
+    """A fitted model.
+
+    ``vocabulary`` (word, count) and ``tail`` (unit, word, class; None if no word is in it) are tables. All else is
+    bounded by the settings of the fit.
+    """
 
     vocabulary: DataFrame
+    tail: DataFrame | None
     lexicon: Lexicon
     token_count: int
     distinct_count: int
@@ -86,40 +101,56 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
-    clustered_words: int = 8192,
     min_count: int = 10,
     passes: int = 12,
     broadcast_words: int = 1 << 19,
 ) -> ClassModel:
     """Count all words and bigrams of the documents, and cluster the units to raise their likelihood.
 
-    Words lie between ASCII white space and have A-Z lower-cased. Up to ``clustered_words`` that occur ``min_count``
-    times are clustered singly. Emissions are smoothed by adding one, with an unseen word for every ending, and
+    Words lie between ASCII white space and have A-Z lower-cased. Every word that occurs at least ``min_count``
+    times is clustered singly. Emissions are smoothed by adding one, with an unseen word for every ending, and
     transitions by mixing in the classes' sizes, so that every text has a finite score. A null text is an empty one,
-    repeated rows count each time, and no rows give a uniform model.
+    repeated rows count each time, and no rows give a uniform model. ``broadcast_words`` decides only which words are
+    broadcast and which joined; the classes and scores do not depend on it.
     """
     if classes < 2:
         raise ValueError("the ends of texts take one class, so at least two are needed")
-    texts = id_and_text(docs).select("text")
-    words = texts.mapInArrow(_count_words, "word string, unit int, count long")
+    texts = keyed_texts(docs)
+    words = texts.select("text").mapInArrow(_count_words, "word string, unit int, count long")
     vocabulary = materialize(words.groupBy("word", "unit").agg(F.sum("count").alias("count")))
-    totals = vocabulary.groupBy("unit").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
-    frequent = most_frequent(vocabulary.where(F.col("unit") != END), broadcast_words).toArrow()
+    is_single = (F.col("count") >= min_count) & (F.col("unit") != END)
+    totals = vocabulary.groupBy("unit").agg(
+        F.sum("count").alias("tokens"),
+        F.count("*").alias("words"),
+        F.count_if(is_single).alias("singles"),
+        F.sum(F.when(is_single, 0).otherwise(F.col("count") + 1)).alias("pooled"),
+    )
+    unit, *sums = totals.toArrow().columns
+    tokens, distinct, singles, pooled = (np.bincount(unit, each, FIRST_WORD_UNIT) for each in sums)
+    seeded = vocabulary.where(F.col("unit") != END).withColumn("seed", F.xxhash64("word"))
+    frequent = most_frequent(seeded, broadcast_words).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     counts = frequent["count"].to_numpy()
-    clustered = min(clustered_words, int((counts >= min_count).sum()))
+    clustered = int((counts >= min_count).sum())
     lexicon = Lexicon(frequent["word"].combine_chunks(), counts, clustered)
 
-    tokens, distinct = (np.bincount(totals["unit"], totals[name], FIRST_WORD_UNIT) for name in ("tokens", "words"))
-    single_masses = counts[:clustered] + 1
-    pooled_masses = tokens + distinct + 1 - np.bincount(frequent["unit"][:clustered], single_masses, FIRST_WORD_UNIT)
-    pooled_masses[END] = tokens[END] + 1
-
-    unit_classes, bigrams = _cluster(_neighbours(texts, lexicon), FIRST_WORD_UNIT + clustered, classes, passes)
-    masses = np.bincount(unit_classes, np.concatenate([pooled_masses, single_masses]), classes)
+    # A unit's seed gives its first class and the passes in which it may move.
+    seeds = np.append(np.arange(FIRST_WORD_UNIT), frequent["seed"].to_numpy()[:clustered])
+    unit_classes, tail = np.append(END, 1 + seeds[1:] % (classes - 1)).astype(np.int32), None
+    if singles.sum() > clustered:
+        unlisted = seeded.where(F.col("count") < int(counts[-1])) if len(counts) else seeded
+        first_class = (1 + F.pmod("seed", F.lit(classes - 1))).cast("int")
+        tail = materialize(unlisted.where(is_single).select(*_UNIT, first_class.alias("class")))
+    neighbours, links = _neighbours(texts, lexicon, tail, seeds, int(tokens.sum()))
+    unit_classes, tail, bigrams = _cluster(neighbours, links, unit_classes, tail, classes, passes)
+
+    masses = np.bincount(unit_classes, np.concatenate([tokens[:1], pooled[1:], counts[:clustered]]) + 1, classes)
+    if tail is not None:
+        for number, mass in tail.join(vocabulary, _UNIT).groupBy("class").agg(F.sum(F.col("count") + 1)).collect():
+            masses[number] += mass
     transitions = (bigrams + classes * masses / masses.sum()) / (bigrams.sum(axis=1, keepdims=True) + classes)
     sizes = int(tokens.sum()), int(distinct.sum()), int(tokens[END])
-    return ClassModel(vocabulary.select("word", "count"), lexicon, *sizes, unit_classes, transitions, masses)
+    return ClassModel(vocabulary.select("word", "count"), tail, lexicon, *sizes, unit_classes, transitions, masses)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -140,11 +171,18 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     key = F.coalesce(parts["word"], F.concat_ws(" ", F.lit(""), "doc_id", "text_hash"))
     parts = parts.join(model.vocabulary, key == model.vocabulary["word"], "left").fillna({"count": 0})
     copies = F.count("whole")
+    steps = F.max("whole.log_steps")
+    if model.tail is not None:
+        changes = _tail_bigrams(keyed_texts(docs), model.lexicon, model.tail).mapInArrow(
+            partial(_step_changes, load=load), "doc_id long, text_hash long, change double"
+        )
+        parts = parts.drop("word").unionByName(changes, allowMissingColumns=True)
+        steps += F.coalesce(F.sum("change"), F.lit(0)) / copies
     sums = parts.groupBy("doc_id", "text_hash").agg(
         F.max("whole.tokens").alias("n_tokens"),
         (F.max("whole.known") + F.sum(F.col("times") * F.sign("count")) / copies).cast("long").alias("n_known"),
         (F.max("whole.log_counts") + F.sum(F.col("times") * F.log10(F.col("count") + 1)) / copies).alias("log_counts"),
-        F.max("whole.log_steps").alias("log_steps"),
+        steps.alias("log_steps"),
     )
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.token_count + model.distinct_count + 1)
     score = F.col("log_counts") + F.col("log_steps")
@@ -157,94 +195,253 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum()
 
 
-def move_gains(bigrams: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
+def move_gains(
+    bigrams: np.ndarray, home: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
     """The likelihood with one unit taken from class ``home`` and put into each class, up to a constant.
 
     ``after`` and ``before`` count the classes of other units around it, and ``repeats`` how often it follows itself.
+    Given a row for each of several units, the result has a row for each, as if it alone moved.
     """
-    rest = bigrams.copy()
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= repeats
-    gains = np.zeros(len(rest))
-    for counts, added in ((rest, after), (rest.T, before)):
-        touched = counts[:, added > 0]
-        gains += (_x_log_x(touched + added[added > 0]) - _x_log_x(touched)).sum(axis=1)
-    inner, sizes = rest.diagonal(), rest.sum(axis=1) + before
-    gains += _x_log_x(inner + after + before + repeats) + _x_log_x(inner)
-    gains -= _x_log_x(inner + after) + _x_log_x(inner + before)
-    return gains - 2 * (_x_log_x(sizes + after.sum() + repeats) - _x_log_x(sizes))
-
-
-def _neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each unit with the counts of the units after and before it, which are at most twice the number of units."""
-    spark = texts.sparkSession
-    pairs = texts.mapInArrow(partial(_count_bigrams, load=share(spark, lexicon)), "pair long, count long")
-    pairs = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
-    first, second = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(0x7FFFFFFF).cast("int")
-    # A unit that stands before another is listed by the complement of its number.
-    ends = pairs.select(F.stack(F.lit(2), first, second, second, F.bitwise_not(first)).alias("unit", "other"), "count")
-    around = ends.groupBy("unit").agg(F.collect_list(F.struct("other", "count")).alias("around"))
-    return materialize(around.repartition(min(MAX_EXCHANGE_TASKS, spark.sparkContext.defaultParallelism)))
+    shape = after.shape
+    (home, repeats), (after, before) = np.atleast_1d(home, repeats), np.atleast_2d(after, before)
+    at_home, repeats = home[:, None] == np.arange(len(bigrams)), repeats[:, None]
+    own = after + before + repeats
+    inner = bigrams.diagonal() - at_home * own
+    gains = _growth(inner, own) - _growth(inner, after) - _growth(inner, before)
+    for counts, added, opposite in ((bigrams, after, before), (bigrams.T, before, after)):
+        # Outside the row and column of its home, a unit's gain is that of any other with the same count.
+        unit, other = np.nonzero(added * ~at_home)
+        cells, which = np.unique(added[unit, other].astype(np.int64) * len(counts) + other, return_inverse=True)
+        shared = _growth(counts.T[cells % len(counts)], cells[:, None] // len(counts))
+        away = group_sums(shared[which], np.bincount(unit, minlength=len(home)))
+        away += _growth(counts.T[home] - opposite, added[at_home][:, None])
+        back = _growth(np.where(at_home, inner, counts[home] - added), added).sum(axis=1, keepdims=True)
+        gains += np.where(at_home, back, away)
+    size = after.sum(axis=1, keepdims=True) + repeats
+    return (gains - 2 * _growth(bigrams.sum(axis=1) - at_home * size, size)).reshape(shape)
+
+
+def _tail_bigrams(texts: DataFrame, lexicon: Lexicon, tail: DataFrame) -> DataFrame:
+    """Each place where a bigram has a word of the tail: the ``pair`` as the lexicon reads it, the words and classes."""
+    pairs = texts.mapInArrow(
+        partial(_unlisted_bigrams, load=share(texts.sparkSession, lexicon)),
+        "doc_id long, text_hash long, pair long, first_word string, second_word string",
+    )
+    for side in ("first", "second"):
+        # A word of the lexicon is not named. It gets a key that is no word, so that these rows do not share one.
+        key = F.coalesce(f"{side}_word", F.concat_ws(" ", F.lit(""), "doc_id", "text_hash"))
+        pairs = pairs.join(tail.select("word", "class").toDF("found", f"{side}_class"), key == F.col("found"), "left")
+        pairs = pairs.withColumn(f"{side}_word", F.coalesce("found", F.lit(""))).drop("found")
+    return pairs.where(F.coalesce("first_class", "second_class").isNotNull())
 
 
-def _cluster(neighbours: DataFrame, unit_count: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class, and the counts of class bigrams.
+def _neighbours(
+    texts: DataFrame, lexicon: Lexicon, tail: DataFrame | None, seeds: np.ndarray, token_count: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each unit with the counts of the broadcast units around it; and a link for each neighbour in the tail.
 
-    In a pass, a random share of the units each move to their best class. Moves made together can cancel out, so a pass
-    that does not raise the likelihood is undone, and fewer units take part in the next.
+    Most bigrams are rare, so their counts are shuffled once, in compressed blocks, to the buckets of both their units.
     """
-
-    def count(unit_classes: np.ndarray) -> np.ndarray:
-        task = partial(_class_bigrams, unit_classes=unit_classes, classes=classes)
-        parts = neighbours.mapInArrow(task, "counts array<double>").toArrow()["counts"]
-        return pc.list_flatten(parts).to_numpy().reshape(-1, classes, classes).sum(axis=0)
-
-    unit_classes = np.append(END, 1 + np.arange(unit_count - 1) % (classes - 1))
-    bigrams, moving_share, lots = count(unit_classes), 0.5, np.random.default_rng(0)
-    for _ in range(passes):
-        may_move = np.append(False, lots.random(unit_count - 1) < moving_share)
-        task = partial(_best_classes, unit_classes=unit_classes, bigrams=bigrams, may_move=may_move)
-        moves = neighbours.mapInArrow(task, "unit int, best long").toArrow()
+    spark = texts.sparkSession
+    buckets = max(shuffle_partitions(spark), token_count // TOKENS_PER_BUCKET)
+    load = share(spark, lexicon)
+    blocks = texts.select("text").mapInArrow(lambda batches: _blocks(_count_bigrams(batches, load), buckets), _BLOCKS)
+
+    def merged(blocks: DataFrame) -> DataFrame:
+        dealt = blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        return dealt.mapInArrow(partial(_merge_blocks, load=share(spark, seeds)), _NEIGHBOURS)
+
+    if tail is None:
+        return materialize(merged(blocks)), None
+
+    # The lexicon counts a word of the tail under its ending, from which its bigrams are taken back.
+    pairs = materialize(_tail_bigrams(texts, lexicon, tail).groupBy("pair", "first_word", "second_word").count())
+    taken_back = pairs.select("pair", (-F.col("count")).alias("count"))
+    head = merged(blocks.union(taken_back.mapInArrow(partial(_blocks, buckets=buckets), _BLOCKS)))
+
+    first = F.shiftright("pair", 32).cast("int"), F.col("first_word")
+    second = F.col("pair").bitwiseAND(0x7FFFFFFF).cast("int"), F.col("second_word")
+    ends = pairs.select(
+        F.stack(F.lit(2), *first, *second, F.lit(True), *second, *first, F.lit(False)),
+        (first[0] == second[0]) & (first[1] == second[1]),
+        "count",
+    ).toDF(*_UNIT, "other", "other_word", "is_after", "is_repeat", "count")
+    is_after, is_repeat, in_tail = F.col("is_after"), F.col("is_repeat"), F.col("other_word") != ""
+    neighbour = F.when(~is_repeat & ~in_tail, F.struct("other", "count"))
+    words = ends.where(F.col("word") != "").groupBy(*_UNIT)
+    around = words.agg(
+        F.xxhash64("word").alias("seed"),
+        F.sum(F.when(is_repeat & is_after, F.col("count")).otherwise(0)).alias("repeats"),
+        F.collect_list(F.when(is_after, neighbour)).alias("after"),
+        F.collect_list(F.when(~is_after, neighbour)).alias("before"),
+    )
+    links = ends.where(in_tail & ~is_repeat).select(*_UNIT, "other_word", "is_after", "count")
+    return materialize(head.union(around.mapInArrow(_pack_lists, _NEIGHBOURS))), materialize(links)
+
+
+def _with_tail_classes(neighbours: DataFrame, links: DataFrame | None, tail: DataFrame | None) -> DataFrame:
+    """Where there is a tail, add its units' own ``class``, and the counts of its classes after and before each unit."""
+    if tail is None:
+        return neighbours
+    counts = links.join(tail.select("word", "class").toDF("other_word", "class"), "other_word")
+    counts = counts.groupBy(*_UNIT, "is_after", "class").agg(F.sum("count").alias("count"))
+    around = counts.groupBy(*_UNIT).agg(
+        F.collect_list(F.when(F.col("is_after"), F.struct("class", "count"))).alias("tail_after"),
+        F.collect_list(F.when(~F.col("is_after"), F.struct("class", "count"))).alias("tail_before"),
+    )
+    return neighbours.join(around, _UNIT, "left").join(tail, _UNIT, "left")
+
+
+def _cluster(
+    neighbours: DataFrame,
+    links: DataFrame | None,
+    unit_classes: np.ndarray,
+    tail: DataFrame | None,
+    classes: int,
+    passes: int,
+) -> tuple[np.ndarray, DataFrame | None, np.ndarray]:
+    """Better classes for the broadcast units and for the tail, and the counts of class bigrams.
+
+    A sweep goes through all units in a random order. In a pass, the next share of them each move to their best class.
+    Moves made together can cancel out, so a pass that lowers the likelihood is undone and repeated with fewer units.
+    Passes go on beyond ``passes`` until the first sweep is complete, so no unit is left without a turn.
+    """
+    spark = neighbours.sparkSession
+
+    def count(unit_classes: np.ndarray, tail: DataFrame | None) -> np.ndarray:
+        task = partial(_class_bigrams, load=share(spark, unit_classes), classes=classes)
+        rows = _with_tail_classes(neighbours, links, tail).drop("before", "tail_before")
+        cells = rows.mapInArrow(task, "cell long, count double").groupBy("cell").sum("count").toArrow()
+        return np.bincount(*cells.columns, classes * classes).astype(float).reshape(classes, classes)
+
+    bigrams, moving_share, sweep, start = count(unit_classes, tail), 0.5, 0, 0.0
+    while passes > 0 or sweep == 0:
+        passes, stop = passes - 1, min(1.0, start + moving_share)
+        turn = lot("seed", "sweep")
+        moving = neighbours.withColumn("sweep", F.lit(sweep)).where((turn >= start) & (turn < stop))
+        task = partial(_moves, load=share(spark, unit_classes), bigrams=bigrams)
+        moves = _with_tail_classes(moving.where(F.col("unit") != END), links, tail)
+        moves, moved_tail = moves.mapInArrow(task, "unit int, word string, best int"), None
+        if tail is not None:
+            moves = materialize(moves)
+            new_class = F.coalesce("best", "class").alias("class")
+            moved_tail = materialize(tail.join(moves, _UNIT, "left").select(*_UNIT, new_class))
+        moves = moves.where(F.col("word") == "").select("unit", "best").toArrow()
         proposal = unit_classes.copy()
         proposal[moves["unit"].to_numpy()] = moves["best"].to_numpy()
-        if np.array_equal(proposal, unit_classes):
+        proposed = bigrams if tail is None and not len(moves) else count(proposal, moved_tail)
+        if log_likelihood(proposed) < log_likelihood(bigrams) - _rounding(bigrams):
+            moving_share = (stop - start) / 2
             continue
-        proposed = count(proposal)
-        if log_likelihood(proposed) > log_likelihood(bigrams):
-            unit_classes, bigrams, moving_share = proposal, proposed, min(0.5, moving_share * 1.5)
-        else:
-            moving_share /= 2
-    return unit_classes, bigrams
-
-
-def _surroundings(unit: int, around: pa.ListScalar, unit_classes: np.ndarray, classes: int) -> tuple:
-    """The counts of the classes after a unit and before it, leaving out the times it follows itself; and those."""
-    other, count = (around.values.field(name).to_numpy() for name in ("other", "count"))
-    is_after, is_before = (other >= 0) & (other != unit), (other < 0) & (~other != unit)
-    after = np.bincount(unit_classes[other[is_after]], count[is_after], classes)
-    before = np.bincount(unit_classes[~other[is_before]], count[is_before], classes)
-    return after, before, count[other == unit].sum()
-
-
-def _class_bigrams(batches: Batches, unit_classes: np.ndarray, classes: int) -> Batches:
-    bigrams = np.zeros((classes, classes))
-    for batch in batches:
-        for unit, around in zip(batch["unit"].to_pylist(), batch["around"]):
-            after, _, repeats = _surroundings(unit, around, unit_classes, classes)
-            bigrams[unit_classes[unit]] += after
-            bigrams[unit_classes[unit], unit_classes[unit]] += repeats
-    yield pa.record_batch({"counts": [bigrams.ravel()]})
-
-
-def _best_classes(batches: Batches, unit_classes: np.ndarray, bigrams: np.ndarray, may_move: np.ndarray) -> Batches:
-    for batch in batches:
-        units = batch["unit"].to_numpy()
-        best = unit_classes[units]
-        for row in np.flatnonzero(may_move[units]):
-            around = _surroundings(units[row], batch["around"][row], unit_classes, len(bigrams))
-            best[row] = 1 + move_gains(bigrams, best[row], *around)[1:].argmax()
-        yield pa.record_batch({"unit": units, "best": best})
+        unit_classes, tail, bigrams, moving_share = proposal, moved_tail, proposed, min(0.5, moving_share * 1.5)
+        sweep, start = (sweep, stop) if stop < 1 else (sweep + 1, 0.0)
+    return unit_classes, tail, bigrams
+
+
+def _blocks(batches: Batches, buckets: int) -> Batches:
+    """Counts of pairs by bucket. A key is a unit, a bit that is set if the other stands before, and the other."""
+    for batch in filter(len, batches):
+        pairs = batch["pair"].to_numpy()
+        reverse = (pairs & 0x7FFFFFFF) << 32 | 1 << 31 | pairs >> 32
+        keys, counts = _summed([np.stack([each, batch["count"].to_numpy()]) for each in (pairs, reverse)])
+        bucket = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        parts, data = np.split(order, run_starts(bucket[order])[1:]), []
+        for part in parts:
+            # The steps between keys and the counts are small, so their bytes compress well when laid out by place.
+            numbers = np.column_stack([np.diff(keys[part], prepend=0), counts[part]])
+            data.append(pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
+        numbered = [int(bucket[part[0]]) for part in parts]
+        yield pa.record_batch({"bucket": numbered, "size": list(map(len, parts)), "data": data})
+
+
+def _merge_blocks(batches: Batches, load: Callable[[], np.ndarray]) -> Batches:
+    """A row for each unit. Blocks are added up as they come, so only a bucket's distinct bigrams need room."""
+    seeds, rows = load(), (row for batch in batches for row in batch.to_pylist())
+    for _, blocks in groupby(rows, lambda row: row["bucket"]):
+        held, pending = [], 0
+        for block in blocks:
+            data = np.frombuffer(pa.decompress(block["data"], 16 * block["size"], "zstd"), np.uint8)
+            steps, counts = data.reshape(16, -1).T.copy().view(np.int64).T
+            held.append(np.stack([np.cumsum(steps), counts]))
+            if (pending := pending + block["size"]) > max(TOKENS_PER_BUCKET, held[0].shape[1]):
+                held, pending = [_summed(held)], 0
+        keys, counts = _summed(held)
+        unit, is_after, other = keys >> 32, keys & 1 << 31 == 0, keys & 0x7FFFFFFF
+        starts = run_starts(unit)
+        units, sizes = unit[starts].astype(np.int32), np.diff(starts, append=len(keys))
+        columns = {"unit": units, "word": [""] * len(units), "seed": seeds[units]}
+        columns["repeats"] = group_sums(counts * (is_after & (other == unit)), sizes)
+        for side, on_side in (("after", is_after), ("before", ~is_after)):
+            kept = on_side & (other != unit) & (counts > 0)
+            columns[side] = _packed(other[kept], counts[kept], group_sums(kept.astype(np.int64), sizes))
+        yield pa.record_batch(columns)
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """From several rows of keys with their rows of counts, the distinct keys in order and their totals."""
+    keys, counts = np.concatenate(parts, axis=1)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return np.stack([keys[order[starts]], np.add.reduceat(counts[order], starts)])
+
+
+def _packed(others: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each unit's neighbours as bytes, which a pass reads much faster than lists."""
+    data = np.rec.fromarrays([others, counts], dtype=_NEIGHBOUR).tobytes()
+    offsets = pa.array(np.append(0, np.cumsum(sizes)) * _NEIGHBOUR.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def _pack_lists(batches: Batches) -> Batches:
+    for batch in _few_units(batches):
+        *head, after, before = batch.columns
+        around = (_packed(*lists.flatten().flatten(), lists.value_lengths()) for lists in (after, before))
+        yield pa.record_batch([*head, *around], batch.schema.names)
+
+
+def _few_units(batches: Batches) -> Batches:
+    return (batch.slice(start, UNITS_AT_ONCE) for batch in batches for start in range(0, len(batch), UNITS_AT_ONCE))
+
+
+def _homes(batch: pa.RecordBatch, unit_classes: np.ndarray) -> np.ndarray:
+    homes = unit_classes[batch["unit"].to_numpy()]
+    return pc.coalesce(batch["class"], homes).to_numpy() if "class" in batch.schema.names else homes
+
+
+def _surroundings(batch: pa.RecordBatch, side: str, unit_classes: np.ndarray, classes: int) -> np.ndarray:
+    """For each unit, the counts of the classes on one side of it, leaving out the times it follows itself."""
+    _, offsets, data = batch[side].cast(pa.large_binary()).take(np.arange(len(batch))).buffers()
+    sizes = np.diff(np.frombuffer(offsets, np.int64, len(batch) + 1)) // _NEIGHBOUR.itemsize
+    others = np.frombuffer(data or b"", _NEIGHBOUR, sizes.sum())
+    cells = owners(sizes) * classes + unit_classes[others["other"]]
+    counts = np.bincount(cells, others["count"], len(batch) * classes).astype(float).reshape(-1, classes)
+    if "class" in batch.schema.names:
+        lists = batch[f"tail_{side}"]
+        other, count = (each.to_numpy() for each in lists.flatten().flatten())
+        counts[owners(lists.value_lengths().fill_null(0).to_numpy()), other] += count
+    return counts
+
+
+def _class_bigrams(batches: Batches, load: Callable[[], np.ndarray], classes: int) -> Batches:
+    unit_classes, bigrams = load(), np.zeros((classes, classes))
+    for batch in _few_units(batches):
+        homes = _homes(batch, unit_classes)
+        np.add.at(bigrams, homes, _surroundings(batch, "after", unit_classes, classes))
+        np.add.at(bigrams, (homes, homes), batch["repeats"].to_numpy())
+    yield pa.record_batch({"cell": np.flatnonzero(bigrams), "count": bigrams[bigrams > 0]})
+
+
+def _moves(batches: Batches, load: Callable[[], np.ndarray], bigrams: np.ndarray) -> Batches:
+    unit_classes = load()
+    for batch in _few_units(batches):
+        homes = _homes(batch, unit_classes)
+        around = (_surroundings(batch, side, unit_classes, len(bigrams)) for side in ("after", "before"))
+        gains, rows = move_gains(bigrams, homes, *around, batch["repeats"].to_numpy()), np.arange(len(batch))
+        best = 1 + gains[:, 1:].argmax(axis=1)
+        is_better = gains[rows, best] > gains[rows, homes] + _rounding(bigrams)
+        yield batch.select(_UNIT).append_column("best", pa.array(best, pa.int32())).filter(is_better)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -266,6 +463,32 @@ def _count_bigrams(batches: Batches, load: Callable[[], Lexicon]) -> Batches:
         yield pa.record_batch(list(np.unique(previous << 32 | current, return_counts=True)), ["pair", "count"])
 
 
+def _unlisted_bigrams(batches: Batches, load: Callable[[], Lexicon]) -> Batches:
+    """A row for each place where a bigram has a word outside the lexicon. Only such words are named."""
+    lexicon = load()
+    for batch in slices(batches, BATCH_BYTES):
+        tokens = lexicon.read(batch["text"])
+        previous, current = tokens.bigrams()
+        second = np.insert(np.where(tokens.counts[tokens.which] > 0, -1, tokens.which), np.cumsum(tokens.lengths), -1)
+        first = np.roll(second, 1)
+        at = np.flatnonzero((first >= 0) | (second >= 0))
+        keys = batch.select(["doc_id", "text_hash"]).take(owners(tokens.lengths + 1)[at])
+        words = (tokens.words.take(pa.array(side[at], mask=side[at] < 0)) for side in (first, second))
+        names = [*keys.schema.names, "pair", "first_word", "second_word"]
+        yield pa.record_batch([*keys.columns, previous[at] << 32 | current[at], *words], names)
+
+
+def _step_changes(batches: Batches, load: Callable[[], tuple]) -> Batches:
+    """What each bigram's score gains when its words of the tail have their own classes instead of their endings'."""
+    _, unit_classes, log_steps = load()
+    for batch in batches:
+        pairs = batch["pair"].to_numpy()
+        first, second = unit_classes[pairs >> 32], unit_classes[pairs & 0x7FFFFFFF]
+        own = pc.coalesce(batch["first_class"], first).to_numpy(), pc.coalesce(batch["second_class"], second).to_numpy()
+        change = pa.array(log_steps[own] - log_steps[first, second])
+        yield batch.select(["doc_id", "text_hash"]).append_column("change", change)
+
+
 def _score_parts(batches: Batches, load: Callable[[], tuple], end_count: int) -> Batches:
     """For each text a row of all that the frequent words settle, and a row for each other word, yet to be looked up."""
     lexicon, unit_classes, log_steps = load()
@@ -296,5 +519,14 @@ def _ending_units(words: pa.Array) -> np.ndarray:
     return 1 + (mix(ending) % ENDINGS).view(np.int64)
 
 
+def _rounding(bigrams: np.ndarray) -> float:
+    """A change in likelihood that is no larger than this may be a rounding error."""
+    return 1e-14 * _x_log_x(bigrams.sum())
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
