@@ -20,6 +20,7 @@ from tillhouse.llm.packing import (
     place,
     read_vocabulary,
 )
+from tillhouse.llm.queries import packing_plan
 
 SIZES = "doc_id long, source string, cluster int, n_tokens long"
 DOCUMENTS = "doc_id long, text string, source string"
@@ -82,6 +83,18 @@ def test_repeated_rows_are_spread_over_shards(spark):
     assert max(Counter(piece.bin_id >> BIN_BITS for piece in plan).values()) < 100
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    words = [f"w{number}" for number in range(9)] * 20
+    texts = [" ".join(words), " ".join([*words, "more"]), "\n".join(words).upper()]
+    rows = [(at, text, f"s{at}") for at, text in enumerate(texts)]
+    rows += [(None, "no id", None), (None, "no id", None), (7, "one id", None), (7, None, None)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = packing_plan(spark, str(tmp_path)).collect()
+    assert Counter(piece.doc_id for piece in plan) == Counter(row[0] for row in rows)
+    assert len({piece.bin_id for piece in plan if piece.source}) == len(checked_bins(plan, 2048)) == 3
+    assert len({piece.bin_id for piece in plan if piece.doc_id is None}) == 2
+
+
 def test_packed_sequences_give_the_texts_back(spark):
     lots = random.Random(0)
     texts = [*ODD_TEXTS, "<|endoftext|>", "copy", "copy", " " * 200_000, " ".join(prose(lots, 30_000))]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import share
 from tillhouse.llm.texts import SLICE_BYTES, group_sums, list_array, slices, utf8_bytes
+from tillhouse.operators.joins import splittable_join
 from tillhouse.session import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -54,6 +55,21 @@ def pack_documents(
     return best_fit(docs.select("doc_id", "source", cluster.alias("cluster"), count(text).alias("n_tokens")), capacity)
 
 
+def pack_groups_apart(
+    docs: DataFrame, groups: DataFrame, capacity: int = 2048, vocabulary: str | None = None
+) -> DataFrame:
+    """Like ``pack_documents``, with each document's ``component`` in its ``simhash_groups`` as its cluster.
+
+    Tokens are counted before the groups are joined, so no text is shuffled. Ids may repeat or be null.
+    """
+    text, doc_id = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("doc_id").cast("long").alias("doc_id")
+    count = _tokenizer(docs.sparkSession, vocabulary, with_ids=False)
+    key = F.struct(doc_id, F.xxhash64(text).alias("text_hash")).alias("key")
+    sizes = docs.select(key, doc_id, "source", count(text).alias("n_tokens"))
+    clusters = groups.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.min("component").alias("cluster"))
+    return best_fit(splittable_join(sizes, clusters, "key", "left"), capacity)
+
+
 def best_fit(sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4096) -> DataFrame:
     """Place rows (doc_id, source, cluster, n_tokens) in bins, no two of one source or of one cluster together.
 

@@ -9,7 +9,7 @@ from tillhouse.llm.class_lm import fit_class_model, score_texts
 from tillhouse.llm.decontamination import contamination_report
 from tillhouse.llm.embedding_dedup import embedding_groups
 from tillhouse.llm.language_id import fit_languages, identify_languages
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import pack_groups_apart
 from tillhouse.llm.secrets import PARTS, find_secrets
 from tillhouse.llm.simhash import simhash_groups
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -69,8 +69,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The bin and offset of every piece of every document, in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """The bin and offset of every piece of every document, in sequences of 2,048 tokens that keep near copies apart."""
+    docs = read_table(spark, folder, "documents")
+    return pack_groups_apart(docs, simhash_groups(docs, shingle_words=3, max_distance=3))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
