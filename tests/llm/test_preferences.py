@@ -72,6 +72,21 @@ def test_a_conversation_of_many_tied_turns_is_cut_into_parts(harsh_spark):
     assert [(row.prompt_turns, row.chosen, row.rejected) for row in rows] == [(10, "", "")] * 9 + [(5, "", "")]
 
 
+def test_only_a_row_with_its_whole_prompt_is_trainable(spark):
+    def turns(reply: str) -> list[tuple]:
+        # Made-up conversations of some length, whose replies differ from some turn on.
+        return [
+            (conv_id, at, ("user", "assistant")[at % 2], reply if at % 2 and at >= fork else "same")
+            for conv_id, (length, fork) in enumerate([(2, 1), (1030, 1), (1030, 1027)])
+            for at in range(length)
+        ]
+
+    pairs = format_preferences(table(spark, turns("yes"), TURNS), table(spark, turns("no"), TURNS))
+    rows = pairs.orderBy("conv_id", "part").collect()
+    assert [row.is_trainable for row in rows] == [True, True, False, False, False]
+    assert [(row.part, row.n_parts) for row in rows] == [(0, 1), (0, 2), (1, 2), (0, 2), (1, 2)]
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(table(spark, [], TURNS), table(spark, [], TURNS)).isEmpty()
     assert format_pairs(table(spark, [], f"conv_id long, chosen {LIST}, rejected {LIST}")).isEmpty()

@@ -101,10 +101,13 @@ def gather_turns(tables: Mapping[str, DataFrame], turns_per_row: int = 1024) ->
 def format_pairs(pairs: DataFrame, template: Template = Template(), in_parts: bool = False) -> DataFrame:
     """Format each row (conv_id, chosen, rejected), whose two conversations are lists of (role, text).
 
-    The columns are ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
-    ``rejected_mask`` and ``is_trainable``, which says that both completions have a trained span. Turns are the same if
-    role and text are. With ``in_parts`` the rows are those of ``gather_turns``: the texts of a pair's parts follow one
-    another, and once it has forked no later part has a prompt, even if its turns agree again.
+    The columns are ``conv_id``, ``part``, ``n_parts``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``,
+    ``chosen_mask``, ``rejected_mask`` and ``is_trainable``, which says that the row holds all that comes before its
+    completions and that both have a trained span. Turns are the same if role and text are.
+
+    With ``in_parts`` the rows are those of ``gather_turns``: the texts of a pair's ``n_parts`` follow one another, and
+    once it has forked no later part has a prompt, even if its turns agree again. A part after the first lacks the turns
+    before it, and so is never trainable on its own.
 
     Equal conversations are all prompt. A null list is empty, which leaves no prompt; a null role is ``unknown`` and a
     null text is empty. Texts of any length are rendered whole, repeated rows are repeated, and no rows give no rows.
@@ -115,18 +118,21 @@ def format_pairs(pairs: DataFrame, template: Template = Template(), in_parts: bo
     agreement = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
     parts = parts.toDF("pair", "part", "is_cut", *SIDES)
     parts = parts.withColumn("common", F.array_position(agreement, False).cast("int") - 1)
-    parts = parts.where(~F.col("is_cut")).unionByName(_forked_once(parts.where("is_cut")))
+    whole = parts.where(~F.col("is_cut")).withColumn("n_parts", F.lit(1).cast("long"))
+    parts = whole.unionByName(_forked_once(parts.where("is_cut")))
 
     completions = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in SIDES}
     formatted = parts.select(
         "pair.conv_id",
         "part",
+        "n_parts",
         F.col("common").alias("prompt_turns"),
         template.render(F.slice("chosen", 1, F.col("common"))).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in completions.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in completions.items()),
     )
-    return formatted.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    has_spans = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+    return formatted.withColumn("is_trainable", (F.col("part") == 0) & has_spans)
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
@@ -142,8 +148,8 @@ def _content(role: Column, text: Column) -> tuple[Column, Column]:
 
 
 def _forked_once(parts: DataFrame) -> DataFrame:
-    """Leave no turns in ``common`` to the parts after the first in which a pair's sides differ."""
-    differing = parts.where(F.col("common") < F.greatest(*map(F.size, SIDES)))
-    forks = differing.groupBy("pair").agg(F.min("part").alias("fork"))
+    """Add ``n_parts``, and leave no turns in ``common`` to the parts after the first in which a pair's sides differ."""
+    differing = F.when(F.col("common") < F.greatest(*map(F.size, SIDES)), F.col("part"))
+    forks = parts.groupBy("pair").agg(F.min(differing).alias("fork"), (F.max("part") + 1).alias("n_parts"))
     common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
     return splittable_join(parts, forks, "pair", "left").withColumn("common", common).drop("fork")
