@@ -173,3 +173,18 @@ def test_days_of_three_months_ago_inform_the_forecast(spark):
     steady, growing = totals(1000), totals(600)
     assert steady["web"] == pytest.approx(1000, rel=0.01) and 0 < steady["retired"] < 1
     assert growing["web"] > 1.02 * steady["web"]
+
+
+def test_quiet_days_count_once_real_traffic_has_begun(spark):
+    first = dt.date(2024, 6, 1)
+
+    def totals(counts):
+        hours = [{"day": first - dt.timedelta(age), "hour": 12, "pv_ct": count} for age, count in counts.items()]
+        hourly = frame(spark, hours, record(ch=TEXT, day=DATE, hour=INT, pv_ct=LONG))
+        days = forecast.forecast(hourly, first).groupBy("day").sum("forecast")
+        return [views for _, views in sorted(days.collect())]
+
+    weekly = {age: 1000 if age % 7 else 100 for age in range(1, 58)}
+    assert totals(weekly) == pytest.approx([100, 1000], rel=0.2)
+    assert totals(weekly | {19_000: 30, 70: 2}) == pytest.approx(totals(weekly))
+    assert max(totals({age: 100 if age <= 14 else 1000 for age in range(1, 58)})) < 250

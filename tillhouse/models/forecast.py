@@ -65,13 +65,14 @@ def _shop_forecast(past: DataFrame, days: int) -> np.ndarray:
     """
     counts = (total(F.when(F.col("hour") == hour, F.col("pv_ct"))).alias(name) for hour, name in enumerate(HOURS))
     shop = materialize(past.groupBy("age").agg(F.sum("pv_ct").alias("pv_ct"), *counts))
-    # A few views with wrong clocks do not make a day of business.
+    # A few views with wrong clocks do not open the business. From its first real day on, even the quietest counts.
     weighted_views = _weight() * F.col("pv_ct")
     typical = shop.agg(F.exp(F.sum(weighted_views * F.log("pv_ct")) / F.sum(weighted_views))).first()[0]
     if typical is None:
         return np.zeros((days, len(HOURS)))
     plausible = shop.where(F.col("pv_ct") >= typical / 100)
-    shop = shop.where(F.col("pv_ct") >= plausible.agg(F.percentile_approx("pv_ct", 0.5)).first()[0] / 4)
+    busy = shop.where(F.col("pv_ct") >= plausible.agg(F.percentile_approx("pv_ct", 0.5)).first()[0] / 4)
+    shop = shop.where(F.col("age") <= busy.agg(F.max("age")).first()[0])
 
     usual = np.array(shop.agg(*(F.percentile_approx(name, 0.5) for name in HOURS)).first())
     most = usual + SPIKE_DEVIATIONS * np.sqrt(DISPERSION * (usual + 1) + (usual / 10) ** 2)
