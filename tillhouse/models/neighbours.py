@@ -2,16 +2,19 @@
 
 Every vector lies in the cell of its nearest centre and is compared exactly with the vectors of its nearest few cells.
 How many cells that takes is measured first, on some vectors whose true neighbours are found in one pass over all.
+
+A task gets a block of queries and a shard of the index, and walks the cells itself. A query therefore travels once for
+each shard and brings back one list from it, however many cells it visits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import top_per_group
@@ -21,8 +24,14 @@ MAX_CELLS = 4096
 SAMPLE_PER_CELL = 32
 CENTRE_PASSES = 6
 TRIAL_QUERIES = 512
-# A cell's members and its visitors are each dealt into parts of about this size, and each two parts make a task.
+# A block of queries and a shard of members each have at most about this many vectors.
+TILE_ROWS = 1 << 18
+# Within a task, at most this many queries are compared with this many members at once.
 PART_ROWS = 2048
+# Similarities are whole multiples of one over this number.
+STEPS = 1_000_000
+# More than a cosine in single precision can be off by.
+SLACK = 1e-4
 
 
 def nearest(queries: DataFrame, members: DataFrame, places: int, recall: float = 0.98) -> DataFrame:
@@ -32,19 +41,20 @@ def nearest(queries: DataFrame, members: DataFrame, places: int, recall: float =
     """
     cell_count = min(MAX_CELLS, math.isqrt(members.count()))
     if not cell_count:
-        return _compare(queries.withColumn("tile", F.lit(0)), members.withColumn("tile", F.lit(0)), places)
+        return _ranked(members.selectExpr("item", "item AS similar_item", "1D AS similarity"), places)
     sample = members.orderBy(F.xxhash64("item")).limit(cell_count * SAMPLE_PER_CELL).toArrow()["vector"]
     centres = _centres(np.stack(sample.to_numpy()), cell_count)
     indexed = materialize(_in_cells(members, centres, 1))
     sizes = dict(indexed.groupBy("cell").count().collect())
 
-    trial = materialize(_in_cells(queries.orderBy(F.hash("item"), "item").limit(TRIAL_QUERIES), centres, cell_count))
+    trial = materialize(queries.orderBy(F.hash("item"), "item").limit(TRIAL_QUERIES))
     homes = indexed.select(F.col("item").alias("similar_item"), "cell")
-    true = _search(trial, indexed, sizes, places).join(homes, "similar_item")
-    needed = true.join(trial, ["item", "cell"]).agg(F.percentile("rank", recall)).first()[0] or 0
+    true = _search(trial, indexed, centres, cell_count, places).join(homes, "similar_item")
+    ranks = _in_cells(trial, centres, cell_count)
+    needed = true.join(ranks, ["item", "cell"]).agg(F.percentile("rank", recall)).first()[0] or 0
     smallest = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(cell_count)))
     probes = min(cell_count, 1 + max(math.ceil(needed), int(np.searchsorted(smallest, places + 1))))
-    return _search(materialize(_in_cells(queries, centres, probes)), indexed, sizes, places)
+    return _search(queries, indexed, centres, probes, places)
 
 
 def _centres(sample: np.ndarray, count: int) -> np.ndarray:
@@ -71,36 +81,75 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     return placed.select("item", "vector", F.posexplode("cells").alias("rank", "cell"))
 
 
-def _search(visitors: DataFrame, members: DataFrame, sizes: dict[int, int], places: int) -> DataFrame:
-    """Compare visitors and members cell by cell, laying a crowded cell out as a grid of tiles."""
-
-    def parts(counts: dict[int, int]) -> Column:
-        split = [x for cell, count in counts.items() if count > PART_ROWS for x in (cell, -(-count // PART_ROWS))]
-        by_cell = F.create_map(*map(F.lit, split)).cast("map<long, long>")
-        return F.coalesce(F.try_element_at(by_cell, F.col("cell")), F.lit(1))
+def _search(queries: DataFrame, members: DataFrame, centres: np.ndarray, probes: int, places: int) -> DataFrame:
+    """Search each query's ``probes`` nearest cells, in one tile for each block of queries and shard of members."""
+    query_count, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(members.count() / TILE_ROWS)
+    blocks = math.ceil(max(1, query_count / TILE_ROWS, min(cores / shards, query_count / PART_ROWS)))
+    grid = {"block": blocks, "shard": shards}
 
     def laid_out(rows: DataFrame, own: str, across: str) -> DataFrame:
-        rows = rows.withColumn(across, F.explode(F.sequence(F.lit(0), grid[across] - 1)))
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("item"), grid[own]))
-        return rows.withColumn("tile", F.struct("cell", *grid))
-
-    grid = {"row": parts(dict(visitors.groupBy("cell").count().collect())), "column": parts(sizes)}
-    return _compare(laid_out(visitors, "row", "column"), laid_out(members, "column", "row"), places)
-
-
-def _compare(visitors: DataFrame, members: DataFrame, places: int) -> DataFrame:
-    def best_in_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered, cosines = offered.sort_by("item"), np.zeros((len(asking), len(offered)))
-        if cosines.size:
-            left, right = (np.stack(side["vector"].to_numpy(), dtype=float) for side in (asking, offered))
-            cosines = (left @ right.T).round(6)
-        best = np.argsort(-cosines, kind="stable")[:, : places + 1]
-        one, other = np.indices(best.shape)[0].ravel(), best.ravel()
-        pairs = {"item": asking["item"].take(one), "similar_item": offered["item"].take(other)}
-        return pa.table(pairs | {"similarity": cosines[one, other]})
-
-    asking, offered = (side.select("tile", "item", "vector").groupBy("tile") for side in (visitors, members))
-    scored = asking.cogroup(offered).applyInArrow(best_in_tile, "item string, similar_item string, similarity double")
+        rows = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(grid[across] - 1))))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("item"), F.lit(grid[own])).cast("int"))
+        return rows.select("item", "vector", "cell", (F.col("block") * shards + F.col("shard")).alias("tile"))
+
+    asking = laid_out(queries.withColumn("cell", F.lit(None).cast("long")), "block", "shard")
+    tiles = asking.union(laid_out(members, "shard", "block")).repartitionById(blocks * shards, "tile")
+    search = _tile_search(centres, probes, places + 1)
+    return _ranked(tiles.mapInArrow(search, "item string, similar_item string, similarity double"), places)
+
+
+def _tile_search(centres: np.ndarray, probes: int, keep: int) -> Callable:
+    """A task that lists the ``keep`` best members for each query of its tile. Queries are the rows without a cell.
+
+    A match is one integer: its similarity, made positive, above the member's place in descending order of items.
+    """
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    def best_matches(left: np.ndarray, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+        closeness = left @ centres.T
+        is_probed = closeness >= np.partition(closeness, -probes)[:, [-probes]]
+        is_home = closeness == closeness.max(axis=1, keepdims=True)
+        best, floor = np.zeros((len(left), keep), np.int64), np.full(len(left), -2, np.float32)
+        # The nearest cell comes first and sets a floor, so few later products need to be redone in double precision.
+        for visits in (is_home.T.copy(), (is_probed & ~is_home).T.copy()):
+            for cell, numbers, right in parts:
+                rows = np.flatnonzero(visits[cell])
+                is_close = right @ left[rows].T >= floor[rows]
+                rows, columns = rows[is_close.any(axis=0)], is_close.any(axis=1)
+                if len(rows):
+                    steps = np.rint(left[rows].astype(float) @ right[columns].astype(float).T * STEPS)
+                    matches = steps.astype(np.int64) + 2 * STEPS << 32 | numbers[columns]
+                    best[rows] = np.partition(np.hstack([best[rows], matches]), -keep)[:, -keep:]
+                    floor[rows] = (best[rows, 0] >> 32) / STEPS - 2 - SLACK
+        return best
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [(batch.filter(batch["cell"].is_null()), batch.filter(batch["cell"].is_valid())) for batch in batches]
+        if not sides:
+            return
+        asking, offered = map(pa.Table.from_batches, zip(*sides))
+        sides.clear()
+        if not len(offered):
+            return
+        offered = offered.sort_by([("item", "descending")])
+        items, cells = offered["item"], offered["cell"].to_numpy()
+        homes = ((cell, np.flatnonzero(cells == cell)) for cell in np.unique(cells))
+        cut = ((cell, home[at : at + PART_ROWS]) for cell, home in homes for at in range(0, len(home), PART_ROWS))
+        parts = [(cell, numbers, matrix(offered.take(numbers))) for cell, numbers in cut]
+        for start in range(0, len(asking), PART_ROWS):
+            some = asking.slice(start, PART_ROWS)
+            best = best_matches(matrix(some), parts)
+            rows, matches = np.nonzero(best)[0], best[best > 0]
+            pairs = {"item": some["item"].take(rows), "similar_item": items.take(matches & 0xFFFFFFFF)}
+            yield from pa.table(pairs | {"similarity": ((matches >> 32) - 2 * STEPS) / STEPS}).to_batches()
+
+    return search
+
+
+def _ranked(scored: DataFrame, places: int) -> DataFrame:
     others = scored.where(F.col("item") != F.col("similar_item"))
     best = top_per_group(others, ["item"], [F.desc("similarity"), "similar_item"], places)
     return best.select("item", "place", "similar_item", "similarity")

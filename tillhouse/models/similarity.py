@@ -35,10 +35,10 @@ def item_vectors(links: DataFrame) -> DataFrame:
 
     def one_step_further(vectors: DataFrame) -> DataFrame:
         carried = links.join(vectors.withColumnRenamed("item", "other"), "other")
-        return _weighted_direction(carried, _COMPONENTS)
+        return _weighted_direction(_gathered(carried), _COMPONENTS)
 
     signs = [f"(bit_get(code, {bit}) * 2 - 1)" for bit in range(DIMENSIONS)]
-    adjacent = materialize(_weighted_direction(links.withColumn("code", F.xxhash64("other")), signs))
+    adjacent = materialize(_weighted_direction(_gathered(links).withColumn("code", F.xxhash64("other")), signs))
     near = materialize(one_step_further(adjacent))
     both = near.join(one_step_further(near).withColumnRenamed("vector", "far"), "item")
     return _normalised(both.select("item", F.zip_with("vector", "far", lambda a, b: a + b).alias("vector")))
@@ -55,6 +55,11 @@ def nearest_items(views: DataFrame, vectors: DataFrame, places: int = 10) -> Dat
     return nearest(vectors.union(materialize(unlinked)), vectors, places)
 
 
+def _gathered(links: DataFrame) -> DataFrame:
+    """Each product's links in as few tasks as their number allows. Scattered, each would ship a whole row of sums."""
+    return links.hint("rebalance", "item")
+
+
 def _weighted_direction(links: DataFrame, components: list[str]) -> DataFrame:
     sums = ", ".join(f"sum(weight * {component})" for component in components)
     return _normalised(links.groupBy("item").agg(F.expr(f"array({sums}) AS vector")))
