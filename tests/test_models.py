@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.support import DAY_S, ask, child, counted, frame, numbered, order, tuples, view, write_shop
-from tillhouse.models import forecast, jobs, neighbours, queries
+from tillhouse.models import forecast, jobs, neighbours, queries, recommendations
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
+from tillhouse.session import materialize, setting
 from tillhouse.sources.tables import Table
 
 
@@ -188,3 +190,20 @@ def test_quiet_days_count_once_real_traffic_has_begun(spark):
     assert totals(weekly) == pytest.approx([100, 1000], rel=0.2)
     assert totals(weekly | {19_000: 30, 70: 2}) == pytest.approx(totals(weekly))
     assert max(totals({age: 100 if age <= 14 else 1000 for age in range(1, 58)})) < 250
+
+
+def test_a_pass_of_the_recommender_shuffles_purchases_with_their_tastes_once(spark, tmp_path, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", explained)
+    history = materialize(spark.range(200).selectExpr("id % 23 AS user_id", "id % 19 AS sku_id"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        recommendations.fit(history, str(tmp_path))
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plans[-2])
+    # One shuffle each for the table of SKUs, the table of users and the purchases.
+    assert sum(int(width) > recommendations.TASTES for width in widths) == 3

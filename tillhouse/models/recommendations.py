@@ -37,10 +37,10 @@ def fit(history: DataFrame, model_path: str) -> None:
     seeds = [row.sku_id for row in buyers.orderBy(F.desc("buyer_ct"), "sku_id").take(TASTES)]
     counts = buyers.withColumn("seed", F.array_position(F.lit(seeds).cast("array<long>"), F.col("sku_id")) - 1)
     counts = counts.selectExpr("sku_id", "buyer_ct", *_each("IF(seed = {0}, buyer_ct, 0D) AS count_{0}"))
-    shared = history.selectExpr("*", *_each("0D AS share_{0}"))
+    shares = None
 
     for _ in range(PASSES):
-        fits = _fits(shared, counts).withColumn("best", F.greatest(*_each("fit_{0}")))
+        fits = _fits(history, counts, shares).withColumn("best", F.greatest(*_each("fit_{0}")))
         fits = fits.withColumn("whole", F.expr(" + ".join(_each("exp(fit_{0} - best)"))))
         shares = materialize(fits.selectExpr("user_id", *_each("exp(fit_{0} - best) / whole AS share_{0}")))
         shared = history.join(shares, "user_id")
@@ -60,7 +60,7 @@ def recommend(history: DataFrame, model_path: str, places: int = 10) -> DataFram
     ranked = along(ranked, "taste", ["rarity", "sku_id"], rank=running_sum(F.lit(1)))
 
     fits = F.array(*_each("fit_{0}"))
-    users = _fits(history.selectExpr("*", *_each("0D AS share_{0}")), counts).select(
+    users = _fits(history, counts).select(
         "user_id",
         (F.array_position(fits, F.array_max(fits)) - 1).cast("int").alias("taste"),
         F.explode(F.sequence(F.lit(1), F.col("purchase_ct") + places)).alias("rank"),
@@ -70,11 +70,21 @@ def recommend(history: DataFrame, model_path: str, places: int = 10) -> DataFram
     return best.select("user_id", "place", "sku_id", "score")
 
 
-def _fits(shared: DataFrame, counts: DataFrame) -> DataFrame:
-    """The log likelihood of each user's purchases under each taste, without the user's own share of its counts."""
-    chances = _chances(counts, "greatest(count_{0} - share_{0}, 0)")
+def _fits(history: DataFrame, counts: DataFrame, shares: DataFrame | None = None) -> DataFrame:
+    """The log likelihood of each user's purchases under each taste, without the user's own ``shares`` of its counts.
+
+    The counts travel to the user, where the shares and the sums are, so a purchase is shuffled only once with a number
+    for each taste. They go as whole millionths, which loses nothing and compresses well.
+    """
+    packed = counts.selectExpr("sku_id", "buyer_ct", *_each("bigint(rint(count_{0} * 1e6)) AS millionths_{0}"))
+    bought = history.join(packed, "sku_id", "left")
+    if shares is None:
+        bought = bought.hint("rebalance", "user_id").selectExpr("*", *_each("0D AS share_{0}"))
+    else:
+        bought = bought.join(shares.hint("shuffle_hash"), "user_id")
+    chances = _chances(counts, "greatest(millionths_{0} / 1e6 - share_{0}, 0)")
     sums = (F.expr(f"coalesce(sum(ln({chance})), 0) AS fit_{taste}") for taste, chance in enumerate(chances))
-    return shared.join(counts, "sku_id", "left").groupBy("user_id").agg(F.count("*").alias("purchase_ct"), *sums)
+    return bought.groupBy("user_id").agg(F.count("*").alias("purchase_ct"), *sums)
 
 
 def _chances(counts: DataFrame, count: str = "count_{0}") -> list[str]:
