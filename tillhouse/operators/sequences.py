@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import shuffle_partitions, tasks_for
 
 CHUNK = "chunk"
 NEXT = "next"
@@ -99,6 +99,10 @@ def along(
     if lending:
         loans = F.when(cuts.starts_chunk(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         walked = walked.withColumn("_lent", F.explode(loans)).withColumn(CHUNK, F.col(CHUNK) - F.col("_lent"))
+    # Without cuts the chunk is a constant, which Spark leaves out of the window's partitioning.
+    dealt_by = [*keys, CHUNK] if cuts.places else keys
+    if dealt_by and (tasks := tasks_for(rows.sparkSession, cuts.row_count)):
+        walked = walked.repartition(tasks, *dealt_by)
     columns = {name: spec.aggregate.over(window.rowsBetween(*spec.frame)) for name, spec in running.items()}
     if following:
         columns[NEXT] = F.lead(F.struct(*following)).over(window)
@@ -133,7 +137,8 @@ class _Cuts:
         self._place = F.struct(self._key.alias("_key"), *order)
         located = rows.select(self._key.alias("_key"), *order)
         self._kind = ArrayType(located.schema.toNullable())
-        self.places = _choose_cuts(located)
+        self.row_count = located.count()
+        self.places = _choose_cuts(located, self.row_count)
 
     def is_cut_key(self) -> Column:
         return self._key.isin(sorted({place[0] for place in self.places}))
@@ -159,9 +164,8 @@ class _Cuts:
         return F.from_json(F.lit(json.dumps([place.asDict() for place in places], default=str)), self._kind)
 
 
-def _choose_cuts(located: DataFrame) -> list[Row]:
+def _choose_cuts(located: DataFrame, row_count: int) -> list[Row]:
     spark = located.sparkSession
-    row_count = located.count()
     chunk_count = min(CHUNKS_PER_PARTITION * shuffle_partitions(spark), MAX_CHUNKS)
     chunk_rows = max(row_count // chunk_count, int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(MIN_CHUNK_ROWS))))
     if row_count <= chunk_rows:

@@ -12,20 +12,25 @@ from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import splittable_join, top_per_group
 from tillhouse.operators.logs import claims_new
 from tillhouse.operators.sequences import NEXT
-from tillhouse.session import materialize
+from tillhouse.session import materialize, tasks_for
 
 
 def daily_cube(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Daily measures and exact device counts for all 16 subsets of the audience columns.
 
     ``rolled`` has a bit for each column left out. A device's rows for a day are brought together once and
-    expanded there, so the sixteenfold rows are summed up again before they reach a shuffle.
+    expanded there, so the sixteenfold rows are summed up again before they reach a shuffle. The number of tasks
+    follows those expanded rows, so the memory of one does not grow with the traffic.
     """
     measures = visits.traffic_measures(views, ["mid", *visits.AUDIENCE], zone)
     device_days = measures.groupBy(local_day("ts", zone).alias("visit_day"), "mid", *visits.AUDIENCE)
-    together = device_days.agg(*visits.measure_totals()).repartition("visit_day", "mid")
+    device_days = materialize(device_days.agg(*visits.measure_totals()))
+    spark, subset_count = views.sparkSession, 2 ** len(visits.AUDIENCE)
+    tasks = tasks_for(spark, subset_count * device_days.count()) or spark.sparkContext.defaultParallelism
+    # By range, a task sees few days, and so passes on few groups.
+    together = device_days.repartitionByRange(tasks, "visit_day", "mid")
 
-    subsets = together.withColumn("rolled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(visits.AUDIENCE) - 1))))
+    subsets = together.withColumn("rolled", F.explode(F.sequence(F.lit(0), F.lit(subset_count - 1))))
     is_kept = {name: F.bit_get("rolled", F.lit(bit)) == 0 for bit, name in enumerate(reversed(visits.AUDIENCE))}
     subsets = subsets.withColumns({name: F.when(is_kept[name], F.col(name)) for name in visits.AUDIENCE})
     group = ["visit_day", "rolled", *visits.AUDIENCE]

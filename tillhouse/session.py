@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
+# Session setting: about the most rows that one task should sort or group in memory.
+TASK_ROWS_SETTING = "spark.tillhouse.taskRows"
+TASK_ROWS = 300_000
+
 DEFAULTS = {
     # Split a hot join partition even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -61,6 +65,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks keep each one's share of the rows bounded, or None if a task for each core is enough.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take in a sort or a map.
+    """
+    tasks = -(-row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(tasks, shuffle_partitions(spark)) if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def connector_settings(spark: SparkSession, connector: str) -> dict[str, str]:
     """The options for a connector that the session holds as ``spark.tillhouse.<connector>.<option>``."""
     prefix = f"spark.tillhouse.{connector}."
