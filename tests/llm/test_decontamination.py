@@ -7,21 +7,25 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import (
     PADDING,
     PASSAGE,
     Search,
     common_subsequence,
     contamination_report,
+    cut_passages,
     drop_contaminated,
     find_leaks,
     randomized_svd,
 )
+from tillhouse.llm.texts import split_terms
 
 ITEMS = "item_id long, text string"
 # A made-up exam question.
@@ -154,3 +158,25 @@ def test_blocks_share_a_scan_without_a_join_until_they_outgrow_it(spark, scan_by
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), table(spark, [(1, QUESTION)], ITEMS)).isEmpty()
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), table(spark, [], ITEMS)).count() == 1
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    lots, words = random.Random(7), [*QUESTION.split(), "other", "words"]
+    texts = [" ".join(lots.choices(words, k=length)) for length in (400_000, *range(100))]
+    decompositions = []
+
+    def recorded(passages, vocabulary, idf, *settings):
+        decompositions.append((vocabulary, idf, randomized_svd(passages, vocabulary, idf, *settings)))
+        return decompositions[-1][-1]
+
+    monkeypatch.setattr(decontamination, "randomized_svd", recorded)
+    contamination_report(documents(spark, enumerate(texts)), table(spark, [(1, QUESTION)], ITEMS))
+    [(vocabulary, idf, (values, _))] = decompositions
+
+    slots = cut_passages(split_terms(pa.array([QUESTION, *texts]))).slots()
+    used = np.unique(slots)
+    dense = np.stack([(slots == slot).sum(axis=1) * float(idf[slot]) for slot in used], axis=1)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    dense[1:] /= math.sqrt(len(dense) - 1)
+    assert len(dense) > 25_000
+    assert values == pytest.approx(np.linalg.svd(dense[:, np.isin(used, vocabulary)], compute_uv=False), rel=1e-4)

@@ -1,10 +1,11 @@
 """Finding benchmark items in documents, verbatim or paraphrased, by latent semantic retrieval.
 
 Documents and items are cut into overlapping passages of hashed TF-IDF terms. A randomised singular value
-decomposition (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011) gives a latent space, in which
-every passage of every document is compared with the items' passages. A candidate counts only if the words around it
-share a long subsequence with the item, or a shorter one and the item's answer. A long verbatim run counts on its own,
-and is looked up in a table of all the items' runs, because so short an excerpt need not be close in the latent space.
+decomposition (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011) of all these passages gives a
+latent space, in which every passage of every document is compared with the items' passages. A candidate counts only if
+the words around it share a long subsequence with the item, or a shorter one and the item's answer. A long verbatim run
+counts on its own, and is looked up in a table of all the items' runs, because so short an excerpt need not be close in
+the latent space.
 
 The index is broadcast, so each document is judged where it lies. Only a benchmark whose index outgrows one broadcast
 needs further scans of the corpus, whose findings are joined back.
@@ -16,6 +17,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.frames import Batches, id_and_text, is_document, keyed_texts, lot, share, sum_over_tasks
-from tillhouse.llm.texts import Terms, list_array, mix, owners, places, run_starts, slices, split_terms
+from tillhouse.llm.frames import Batches, id_and_text, is_document, keyed_texts, share, sum_over_tasks
+from tillhouse.llm.texts import Terms, group_sums, list_array, mix, owners, places, run_starts, slices, split_terms
 from tillhouse.session import materialize
 
 # A passage is two neighbouring halves, so passages overlap by half.
@@ -39,6 +41,9 @@ CLOSING_TERMS = 3
 SCORES_AT_ONCE = 1 << 19
 ROWS_IN_CACHE = 1024
 TASKS_PER_SUM = 512
+HALVES_AT_ONCE = 4096
+# Each task of the decomposition hands on a whole thin matrix, so it should stand for many passages.
+PASSAGES_PER_TASK = 1 << 19
 
 # One scan of the corpus: a column function from a text to the list of its leaks.
 Scan = Callable[[Column], Column]
@@ -53,6 +58,8 @@ _LEAK = pa.struct(
     }
 )
 _LEAK_LIST = from_arrow_type(pa.list_(_LEAK))
+# A text's passages: the slots of its halves, and for each the inverse squared norm of the passage it begins, or 0.
+_PACKED = "halves binary, scales binary"
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,6 @@ class Search:
     section_terms: a longer item is judged by overlapping sections of this length, so an excerpt of it is a leak too.
     run_terms: so many consecutive terms of an item are a leak, whatever share of it they are and whatever the cosine.
     rank, power_iterations: the size of the latent space, and the extra passes that sharpen it.
-    sample_passages: at most this many corpus passages join the items' in the decomposition. All are searched.
     block_bytes: the benchmark is indexed in blocks of about this size, each with a latent space of its own.
     scan_bytes: blocks share a broadcast and a scan of the corpus while their indexes together stay within this size.
     """
@@ -79,7 +85,6 @@ class Search:
     section_terms: int = 72
     rank: int = 128
     power_iterations: int = 1
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 19
     scan_bytes: int = 1 << 27
     run_terms: int = 13
@@ -217,20 +222,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 
 def randomized_svd(
-    passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, power_iterations: int
+    passages: DataFrame,
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    power_iterations: int,
+    corpus: DataFrame | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of the matrix A with one row per passage.
 
     A passage (slots, weight) is its unit TF-IDF vector times the root of its weight, of which A has the columns in
     ``vocabulary``. Each pass multiplies AᵀA with a thin matrix on the executors, so only thin matrices are broadcast
-    and collected.
+    and collected. ``corpus`` holds further passages, packed text by text, with their weight.
     """
+    pack = partial(_pack_slots, load=share(passages.sparkSession, idf))
+    rows = passages.mapInArrow(pack, f"{_PACKED}, weight double")
+    rows = rows if corpus is None else rows.union(corpus)
     columns, weights = _columns(vocabulary), idf[vocabulary, None]
     product = np.random.default_rng(0).standard_normal((len(vocabulary), min(len(vocabulary), rank + OVERSAMPLING)))
     for _ in range(power_iterations + 2):
         basis = np.linalg.qr(product)[0]
-        load = share(passages.sparkSession, (_with_zero_row(weights * basis), columns, idf))
-        product = weights * sum_over_tasks(passages, partial(_gram_product, load=load), basis.shape)
+        load = share(passages.sparkSession, (_with_zero_row(weights * basis), columns))
+        product = weights * sum_over_tasks(rows, partial(_gram_product, load=load), basis.shape, TASKS_PER_SUM)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     return np.sqrt(squares.clip(0))[::-1][:rank], basis @ rotation[:, ::-1][:, :rank]
 
@@ -323,7 +336,7 @@ def _scan(spark: SparkSession, indexes: list[LatentIndex], search: Search) -> Sc
 
 
 def _indexes(texts: DataFrame, benchmark: DataFrame, search: Search) -> Iterator[LatentIndex]:
-    """The index of each block of the benchmark, with term weights from all documents."""
+    """The index of each block of the benchmark, with term weights and a latent space from all documents."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"), F.col("text").cast("string"), answer.cast("string").alias("answer")
@@ -336,13 +349,15 @@ def _indexes(texts: DataFrame, benchmark: DataFrame, search: Search) -> Iterator
     counts = sum_over_tasks(texts.select("text"), _count_documents, (PADDING + 2,), TASKS_PER_SUM)
     document_count, passage_count = counts[PADDING:]
     idf = np.append(np.log1p((document_count + 1) / (counts[:PADDING] + 1)), 0).astype(np.float32)
-    sample = _sample_passages(texts, search.sample_passages, passage_count)
+    spark = texts.sparkSession
+    corpus = materialize(texts.select("text").mapInArrow(partial(_pack_texts, load=share(spark, idf)), _PACKED))
+    corpus = corpus.coalesce(max(spark.sparkContext.defaultParallelism, math.ceil(passage_count / PASSAGES_PER_TASK)))
 
     blocks = math.ceil(size / search.block_bytes)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
         if not own.isEmpty():
-            yield _build_index(own, sample, idf, search)
+            yield _build_index(own, corpus, passage_count, idf, search)
 
 
 def _count_documents(batches: Batches) -> np.ndarray:
@@ -356,10 +371,25 @@ def _count_documents(batches: Batches) -> np.ndarray:
     return counts
 
 
-def _sample_passages(texts: DataFrame, limit: int, passage_count: float) -> DataFrame:
-    drawn = texts.where(lot("doc_id", "text_hash") < limit / max(1, passage_count))
-    drawn = drawn.mapInArrow(_passage_rows, "slots array<int>").orderBy(lot("slots")).limit(limit)
-    return materialize(drawn.repartition(min(16, texts.sparkSession.sparkContext.defaultParallelism)))
+def _pack_texts(batches: Batches, load: Callable[[], np.ndarray]) -> Batches:
+    idf = load()
+    for batch in slices(batches):
+        yield _packed(cut_passages(split_terms(batch["text"])), idf)
+
+
+def _pack_slots(batches: Batches, load: Callable[[], np.ndarray]) -> Batches:
+    idf = load()
+    for batch in batches:
+        halves, row = batch["slots"].flatten().to_numpy().reshape(-1, HALF), np.arange(len(batch))
+        yield _packed(Passages(halves, 2 * row, row, np.zeros_like(row)), idf).append_column("weight", batch["weight"])
+
+
+def _packed(passages: Passages, idf: np.ndarray) -> pa.RecordBatch:
+    scales = np.zeros(len(passages.halves), np.float32)
+    scales[passages.first] = 1 / np.square(_norms(passages.slots(), idf))
+    spans = list(pairwise([*passages.first[passages.offset == 0].tolist(), len(scales)]))
+    columns = ([values[start:stop].tobytes() for start, stop in spans] for values in (passages.halves, scales))
+    return pa.record_batch([pa.array(column, pa.binary()) for column in columns], ["halves", "scales"])
 
 
 def _passage_rows(batches: Batches) -> Batches:
@@ -368,8 +398,10 @@ def _passage_rows(batches: Batches) -> Batches:
         yield pa.record_batch({"slots": list_array(slots.ravel(), np.full(len(slots), PASSAGE))})
 
 
-def _build_index(block: DataFrame, sample: DataFrame, idf: np.ndarray, search: Search) -> LatentIndex:
-    """Decompose the block's passages together with the corpus sample, which gets the same total weight.
+def _build_index(
+    block: DataFrame, corpus: DataFrame, passage_count: float, idf: np.ndarray, search: Search
+) -> LatentIndex:
+    """Decompose the block's passages together with all those of the corpus, which get at most the same total weight.
 
     Only the block's terms are columns, since no other term can add to a product with one of its passages. Directions
     are divided by their singular values, so that what many passages share counts little.
@@ -384,8 +416,8 @@ def _build_index(block: DataFrame, sample: DataFrame, idf: np.ndarray, search: S
     passages, vocabulary = cut_passages(terms), np.unique(_slots(terms))
 
     matrix = block.mapInArrow(_passage_rows, "slots array<int>").withColumn("weight", F.lit(1.0))
-    matrix = matrix.union(sample.withColumn("weight", F.lit(min(1.0, len(passages.row) / max(1, sample.count())))))
-    values, vectors = randomized_svd(matrix, vocabulary, idf, search.rank, search.power_iterations)
+    corpus = corpus.withColumn("weight", F.lit(min(1.0, len(passages.row) / max(1, int(passage_count)))))
+    values, vectors = randomized_svd(matrix, vocabulary, idf, search.rank, search.power_iterations, corpus)
     columns, term_vectors = _columns(vocabulary), _with_zero_row(vectors * idf[vocabulary, None] / np.hypot(values, 1))
 
     latent, norms = _sum_rows(term_vectors, columns[passages.slots()]), _norms(passages.slots(), idf)
@@ -397,14 +429,35 @@ def _build_index(block: DataFrame, sample: DataFrame, idf: np.ndarray, search: S
 
 def _gram_product(batches: Batches, load: Callable[[], tuple]) -> np.ndarray:
     """Project each passage, and add the result to every term that it holds."""
-    term_vectors, columns, idf = load()
-    product = np.zeros(term_vectors.shape[::-1])
+    term_vectors, columns = load()
+    product = np.zeros(term_vectors[:-1].shape)
     for batch in batches:
-        slots = batch["slots"].flatten().to_numpy().reshape(-1, PASSAGE)
-        terms, scale = columns[slots], batch["weight"].to_numpy() / np.square(_norms(slots, idf))
-        for total, direction in zip(product, _sum_rows(term_vectors, terms).T):
-            total += np.bincount(terms.ravel(), np.repeat(scale * direction, PASSAGE), len(total))
-    return product.T[:-1]
+        halves, scales = batch["halves"].to_pylist(), batch["scales"].to_pylist()
+        weights = np.repeat(batch["weight"].to_numpy(), [len(values) // 4 for values in scales])
+        halves = np.frombuffer(b"".join(halves), np.int32).reshape(-1, HALF)
+        scales = (np.frombuffer(b"".join(scales), np.float32) * weights).astype(np.float32)
+        for start in range(0, len(halves) - 1, HALVES_AT_ONCE):
+            terms = columns[halves[start : start + HALVES_AT_ONCE + 1]]
+            latent = _sum_rows(term_vectors, terms)
+            projected = (latent[:-1] + latent[1:]) * scales[start : start + len(terms) - 1, None]
+            # A half gets the passage that it begins and the one that it ends.
+            by_half = np.pad(projected, ((0, 2), (0, 0)))
+            by_half[1:-1] += projected
+            _add_to_terms(product, terms, by_half)
+    return product
+
+
+def _add_to_terms(totals: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
+    """Add each half's row of ``values`` to the totals of its terms, where they have one. A zero row ends ``values``."""
+    half, place = np.nonzero(terms < len(totals))
+    term, half = np.divmod(np.sort(terms[half, place].astype(np.int64) * len(terms) + half), len(terms))
+    starts = run_starts(term)
+    counts = np.diff(starts, append=len(term))
+    # Each term's halves fill whole lines, which are summed much faster than runs of any length.
+    line_counts = -(-counts // HALF)
+    lines = np.full(line_counts.sum() * HALF, len(terms))
+    lines[np.repeat((np.cumsum(line_counts) - line_counts) * HALF, counts) + places(counts)] = half
+    totals[term[starts]] += group_sums(_sum_rows(values, lines.reshape(-1, HALF)), line_counts)
 
 
 def _search(
