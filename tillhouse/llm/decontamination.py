@@ -236,7 +236,8 @@ def randomized_svd(
     and collected. ``corpus`` holds further passages, packed text by text, with their weight.
     """
     pack = partial(_pack_slots, load=share(passages.sparkSession, idf))
-    rows = passages.mapInArrow(pack, f"{_PACKED}, weight double")
+    # Python steps that share a task each take a worker, which then stays. Storing the rows keeps the steps apart.
+    rows = materialize(materialize(passages).mapInArrow(pack, f"{_PACKED}, weight double"))
     rows = rows if corpus is None else rows.union(corpus)
     columns, weights = _columns(vocabulary), idf[vocabulary, None]
     product = np.random.default_rng(0).standard_normal((len(vocabulary), min(len(vocabulary), rank + OVERSAMPLING)))

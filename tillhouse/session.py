@@ -24,6 +24,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch for Python lies outside the heap in both processes, and both keep the room of their largest.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Stream state lives off the heap, and only its changes are uploaded after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
