@@ -80,19 +80,24 @@ def key_sum(value: Column | str) -> Running:
 
 
 def along(
-    rows: DataFrame, key: str | None, order: Sequence[str], following: Sequence[str] = (), **running: Running
+    rows: DataFrame,
+    key: str | None,
+    order: Sequence[str],
+    following: Sequence[str] = (),
+    ties: Sequence[str] = (),
+    **running: Running,
 ) -> DataFrame:
     """Walk each key's rows in order; without a key, all rows are one sequence.
 
     Adds one column per ``running`` aggregate and, if ``following`` names columns, the struct ``next`` with
     their values in the key's next row (null for its last). The added ``chunk`` rises along each key, and the
     result is partitioned by key and chunk. The key must not be null, and the ``order`` columns must be
-    non-null numbers that together are unique within a key.
+    numbers; nulls come first. Rows of a key that are equal in all of them are ordered by the ``ties`` columns.
     """
     keys = [key] if key else []
     cuts = _Cuts(rows, key, order)
     chunked = cuts.with_chunk(rows)
-    window = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    window = Window.partitionBy(*keys, CHUNK).orderBy(*order, *ties)
 
     walked = chunked
     lending = bool(following and cuts.places)
@@ -171,5 +176,6 @@ def _choose_cuts(located: DataFrame, row_count: int) -> list[Row]:
     if row_count <= chunk_rows:
         return []
     step = min(SAMPLES_PER_CHUNK, chunk_rows)
-    sample = sorted(located.sample(step / chunk_rows, seed=0).collect())
+    sample = located.sample(step / chunk_rows, seed=0).collect()
+    sample.sort(key=lambda row: [(value is not None, value) for value in row])
     return [place for _, places in groupby(sample, key=lambda row: row[0]) for place in list(places)[step::step]]

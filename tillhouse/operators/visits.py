@@ -35,9 +35,11 @@ def first_entries(
     return entries.groupBy("mid", "visit_day").agg(first.alias("first")).select("mid", "visit_day", "first.*")
 
 
-def with_next_view(views: DataFrame, *columns: str, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Add ``next``: the ``ts`` and ``columns`` of the device's next view in time, ties broken by arrival."""
-    return along(views, "mid", ["ts", *arrival], following=["ts", *columns])
+def with_next_view(
+    views: DataFrame, *columns: str, arrival: Sequence[str] = ARRIVAL, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``next``: the ``ts`` and ``columns`` of the device's next view by time, then arrival, then ``ties``."""
+    return along(views, "mid", ["ts", *arrival], following=["ts", *columns], ties=ties)
 
 
 def next_comes_within(timeout_ms: int) -> Column:
@@ -50,9 +52,9 @@ def is_bounce(timeout_ms: int = BOUNCE_TIMEOUT_MS) -> Column:
     return F.col("is_entry") & ~next_comes_within(timeout_ms)
 
 
-def bounces(views: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
-    """The entries that bounce."""
-    return with_next_view(views).where(is_bounce(timeout_ms)).select(*views.columns)
+def bounces(views: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, ties: Sequence[str] = ()) -> DataFrame:
+    """The entries that bounce. ``ties`` order the views that share a time and a ``seq``."""
+    return with_next_view(views, ties=ties).where(is_bounce(timeout_ms)).select(*views.columns)
 
 
 def as_measures(rows: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:

@@ -33,6 +33,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows costs a read before every write. Turn it on to watch the size of state.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every state partition would otherwise reserve megabytes of disk, even an empty one.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Sessions are merged before the shuffle, so a busy device sends a few rows instead of all its views.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -67,12 +69,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task should sort or group in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks keep each one's share of the rows bounded, or None if a task for each core is enough.
 
     Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take in a sort or a map.
     """
-    tasks = -(-row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    tasks = -(-row_count // task_rows(spark))
     return max(tasks, shuffle_partitions(spark)) if tasks > spark.sparkContext.defaultParallelism else None
 
 

@@ -1,6 +1,6 @@
 """What all streaming jobs share: their options, event time, outputs and life cycle.
 
-A job runs in one of two ways, with the same operators:
+A job runs in one of two ways, by the same rules:
 
 * **Live.** Watermarks follow the data, state is released as they pass, and rows behind them are dropped.
 * **Backlog.** No row is late, however the input is cut into batches. When the input is used up, a marker
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.localtime import DAY_MS, SECOND_MS, SHOP_ZONE
 from tillhouse.functions.numbers import as_column
 from tillhouse.schemas import MESSAGE
-from tillhouse.session import cached, setting, tune, unique_name
+from tillhouse.session import cached, setting, shuffle_partitions, task_rows, tasks_for, tune, unique_name
 from tillhouse.sources.databases import JDBC_PREFIX, DatabaseSink, DatabaseTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
@@ -205,6 +205,41 @@ class StreamJob:
 
         return self.add(flow, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def at_end_of_backlog(self, flow: str, rows: DataFrame, write: BatchWriter) -> StreamJob:
+        """Add a query that holds the rows of a backlog as Parquet, and hands them all to ``write`` when it ends.
+
+        No window finishes sooner. Where windows are almost as many as rows, grouping the rows once costs far less
+        than looking up, storing and evicting each window in the state store.
+        """
+        root = f"{self.progress}/held/{flow}"
+        marks = FolderTopic(self.spark, f"{root}/end")
+
+        def hold(arrived: DataFrame, batch: Batch) -> None:
+            session, last = arrived.sparkSession, marks.position().get(batch.writer, batch.number) + 1
+            if batch.number > last:
+                self.note_late(f"{batch.writer}-{batch.number}", arrived.count())
+                return
+            # Narrow rows compress so well that tasks are sized by rows: a file holds a task's share and is read alone.
+            with setting(session, "spark.sql.files.maxRecordsPerFile", str(task_rows(session))):
+                publish(arrived, root, batch)
+            if batch.number == last:
+                hand_over(session, batch)
+
+        def hand_over(session: SparkSession, batch: Batch) -> None:
+            held = FolderTopic(session, f"{root}/rows").read(rows.schema)
+            tasks = tasks_for(session, held.count()) or shuffle_partitions(session)
+            task_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+            with (
+                setting(session, "spark.sql.files.openCostInBytes", task_bytes),
+                setting(session, "spark.sql.shuffle.partitions", str(tasks)),
+            ):
+                write(held, batch)
+
+        # Only the first marker counts. Its watermark starts one more batch, so a failed write rereads no input.
+        marker = self._marker_stream().select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias(EVENT_TIME))
+        end = marker.withWatermark(EVENT_TIME, "1 day").dropDuplicates().select(F.lit("end").alias("topic"))
+        return self.for_each_batch(flow, rows.withColumn("topic", F.lit("rows")).unionByName(end, True), hold)
+
     def publish(self, messages: DataFrame, batch: Batch, topic: str | None = None) -> None:
         """Send a batch to one output topic, or to those that its ``topic`` column names."""
         addressed = messages.withColumn("topic", F.lit(topic)) if topic else messages

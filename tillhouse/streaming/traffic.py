@@ -1,7 +1,8 @@
 """Jobs on the page topic: unique visits, bounces, visits, and counts per window.
 
 Each is a built-in streaming aggregation, so rows are combined before the shuffle and no device, however busy,
-sends all its views to one task.
+sends all its views to one task. Bounces and visitor statistics have almost a window per view, so in a backlog their
+rows wait in files and are grouped once at its end, with a busy device spread over tasks as well.
 """
 
 from __future__ import annotations
@@ -96,10 +97,18 @@ def bounce_job(
     """Write the entries that no view follows within the timeout, whole, to the bounce topic.
 
     Views less than the timeout apart form one session window. Only a window's last view has nothing after it,
-    so it is the only one kept in state, and it bounces if it is an entry.
+    so it is the only one kept in state, and it bounces if it is an entry. In a backlog any later batch may bring
+    the view that follows, so each entry is compared with its device's next view at the end.
     """
     job = StreamJob(spark, "bounces", output, progress, options, timeout_ms=timeout_ms)
     views = _views(job, pages).select("mid", "ts", "seq", F.when(F.col("is_entry"), F.col("payload")).alias("payload"))
+
+    def write(held: DataFrame, batch: Batch) -> None:
+        entries = visits.bounces(held.withColumn("is_entry", F.col("payload").isNotNull()), timeout_ms, ["payload"])
+        job.publish(entries.select(F.col("mid").alias("key"), "seq", "payload"), batch, visits.BOUNCE_TOPIC)
+
+    if not options.live:
+        return job.at_end_of_backlog(visits.BOUNCE_TOPIC, views, write)
     stretch = F.session_window(EVENT_TIME, f"{timeout_ms * 1000 - 1} microseconds")
     eras = Eras(reach_ms=timeout_ms)
     ends = _timed(job, views, eras, F.col("ts")).groupBy("mid", ERA, stretch)
@@ -129,13 +138,20 @@ def visitor_stats_job(
         for name in (visits.UNIQUE_VISIT_TOPIC, visits.BOUNCE_TOPIC)
     )
     inputs = visits.combine_measures(_views(job, pages), *derived)
+    table = job.serving_table(visits.VISITOR_STATS_TABLE, serving_table)
+
+    def write(held: DataFrame, batch: Batch) -> None:
+        table.append(visits.sum_by_window(held, options.zone, window_ms).drop(*transient), batch)
+
+    if not options.live:
+        return job.at_end_of_backlog("windows", reduce(DataFrame.unionByName, inputs), write)
     eras = Eras(window_ms)
     measures = reduce(DataFrame.unionByName, (_timed(job, rows, eras) for rows in inputs))
     summed = measures.groupBy(ERA, job.window(window_ms), *visits.AUDIENCE).agg(
         *visits.measure_totals(), F.min("ts").alias("ts")
     )
     stats = summed.select(*_bounds(job, eras, window_ms), *visits.AUDIENCE, *visits.MEASURES, "ts").drop(*transient)
-    return job.for_each_batch("windows", stats, job.serving_table(visits.VISITOR_STATS_TABLE, serving_table).append)
+    return job.for_each_batch("windows", stats, table.append)
 
 
 def page_count_job(
