@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +33,13 @@ def test_terms_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(flat, terms.hashes))) == len(set(flat)) == len(set(terms.hashes))
 
 
+def test_every_character_but_letters_marks_and_digits_parts_terms():
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = pa.array([f"a{chr(code)}b" for code in codes])
+    is_one_term = pc.match_substring_regex(pc.utf8_lower(texts), r"^[\p{L}\p{M}\p{N}]+$")
+    assert (split_terms(texts).counts == 2 - is_one_term.to_numpy(zero_copy_only=False)).all()
+
+
 @given(TEXTS)
 def test_slices_keep_every_text_whole(texts):
     pieces = slices([pa.record_batch({"text": pa.array(texts, pa.string())})], limit=16)

@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import compress, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.frames import Batches, id_and_text, is_document, keyed_texts, share, sum_over_tasks
-from tillhouse.llm.texts import Terms, group_sums, list_array, mix, owners, places, run_starts, slices, split_terms
+from tillhouse.llm.texts import Terms, group_sums, list_array, owners, places, run_starts, slices, split_terms
 from tillhouse.session import materialize
 
 # A passage is two neighbouring halves, so passages overlap by half.
@@ -42,12 +42,16 @@ SCORES_AT_ONCE = 1 << 19
 ROWS_IN_CACHE = 1024
 TASKS_PER_SUM = 512
 HALVES_AT_ONCE = 4096
+SITES_AT_ONCE = 128
+# The bits of a term's hash by which sites are screened before they are verified.
+SCREEN_BITS = 12
 # Each task of the decomposition hands on a whole thin matrix, so it should stand for many passages.
 PASSAGES_PER_TASK = 1 << 19
 
 # One scan of the corpus: a column function from a text to the list of its leaks.
 Scan = Callable[[Column], Column]
 
+_RUN_BASE = 0x9E3779B97F4A7C15
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -161,16 +165,19 @@ class LatentIndex:
 
     def candidates(self, found: Passages, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
         """For each two similar passages: the text's row and the offset in it, the item and its offset, the cosine."""
-        halves = _sum_rows(self.term_vectors, self.columns[found.halves])
-        norms = _norms(found.slots(), self.idf)
+        halves = _sum_halves(self.term_vectors, *_known_terms(found.halves, self.columns))
+        norms, bars = _norms(found.slots(), self.idf), min_cosine * self.norms
         step = max(1, SCORES_AT_ONCE // len(self.probes))
         for start in range(0, len(norms), step):
             first, norm = found.first[start : start + step], norms[start : start + step, None]
             products = (halves[first] + halves[first + 1]) @ self.probes.T
-            hits = np.flatnonzero(products >= np.minimum(min_cosine * norm, min_cosine * self.norms))
+            # Most passages stay below even the lowest bar of any probe.
+            near = np.flatnonzero(products.max(axis=1) >= np.minimum(min_cosine * norm[:, 0], bars.min()))
+            products, norm = products[near], norm[near]
+            hits = np.flatnonzero(products >= np.minimum(min_cosine * norm, bars))
             passage, probe = np.divmod(hits, len(self.probes))
             cosine = np.minimum(products.ravel()[hits] / norm[passage, 0], 1)
-            in_text = found.row[start + passage], found.offset[start + passage]
+            in_text = found.row[start + near[passage]], found.offset[start + near[passage]]
             in_item = self.passages.row[probe], self.passages.offset[probe]
             yield from zip(*(values.tolist() for values in (*in_text, *in_item, cosine)))
 
@@ -276,11 +283,11 @@ def cut_passages(terms: Terms) -> Passages:
 def cut_runs(terms: Terms, length: int) -> Runs:
     """Every run of ``length`` consecutive terms within a text."""
     hashes = terms.hashes
-    # Two overlapping runs make one of up to twice their length.
+    # Two overlapping runs make one of up to twice their length. Terms are scrambled already, so a polynomial will do.
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes, covered = mix(hashes[:-step] + covered) + hashes[step:], covered + step
+        hashes, covered = hashes[:-step] * pow(_RUN_BASE, step, 1 << 64) + hashes[step:], covered + step
     counts = np.maximum(terms.counts - length + 1, 0)
     row, offset = owners(counts), places(counts)
     return Runs(hashes[(np.cumsum(terms.counts) - terms.counts)[row] + offset], row, offset)
@@ -438,27 +445,49 @@ def _gram_product(batches: Batches, load: Callable[[], tuple]) -> np.ndarray:
         halves = np.frombuffer(b"".join(halves), np.int32).reshape(-1, HALF)
         scales = (np.frombuffer(b"".join(scales), np.float32) * weights).astype(np.float32)
         for start in range(0, len(halves) - 1, HALVES_AT_ONCE):
-            terms = columns[halves[start : start + HALVES_AT_ONCE + 1]]
-            latent = _sum_rows(term_vectors, terms)
-            projected = (latent[:-1] + latent[1:]) * scales[start : start + len(terms) - 1, None]
+            terms, counts = _known_terms(halves[start : start + HALVES_AT_ONCE + 1], columns)
+            # One more half without terms gives the zero row.
+            by_half = _sum_halves(term_vectors, terms, np.append(counts, 0))
+            projected = by_half[:-2] + by_half[1:-1]
+            projected *= scales[start : start + len(projected), None]
             # A half gets the passage that it begins and the one that it ends.
-            by_half = np.pad(projected, ((0, 2), (0, 0)))
-            by_half[1:-1] += projected
-            _add_to_terms(product, terms, by_half)
+            by_half[0], by_half[-2] = projected[0], projected[-1]
+            np.add(projected[1:], projected[:-1], out=by_half[1:-2])
+            _add_to_terms(product, terms, owners(counts), by_half)
     return product
 
 
-def _add_to_terms(totals: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
-    """Add each half's row of ``values`` to the totals of its terms, where they have one. A zero row ends ``values``."""
-    half, place = np.nonzero(terms < len(totals))
-    term, half = np.divmod(np.sort(terms[half, place].astype(np.int64) * len(terms) + half), len(terms))
-    starts = run_starts(term)
-    counts = np.diff(starts, append=len(term))
-    # Each term's halves fill whole lines, which are summed much faster than runs of any length.
+def _known_terms(halves: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the halves' terms that are in the vocabulary, end to end, and how many each half has."""
+    terms = columns.take(halves)
+    known = np.flatnonzero(terms != columns[PADDING])
+    return terms.take(known).astype(np.int64), np.bincount(known // HALF, minlength=len(halves))
+
+
+def _sum_halves(term_vectors: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For halves of ``counts`` terms laid end to end, the sum of each one's term vectors."""
+    by_half = np.empty((len(counts), term_vectors.shape[1]), term_vectors.dtype)
+    for halves, sums in _line_sums(term_vectors, terms, np.cumsum(counts) - counts, counts):
+        by_half[halves] = sums
+    return by_half
+
+
+def _add_to_terms(totals: np.ndarray, terms: np.ndarray, halves: np.ndarray, values: np.ndarray) -> None:
+    """Wherever a term occurs in a half, add the half's row of ``values`` to its total. A zero row ends ``values``."""
+    pairs = np.sort(terms << 32 | halves)
+    starts = run_starts(pairs >> 32)
+    terms, halves, counts = pairs[starts] >> 32, pairs & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
+    is_rare = counts <= HALF
+    rare_terms = terms[is_rare]
+    for lines, sums in _line_sums(values, halves, starts[is_rare], counts[is_rare]):
+        totals[rare_terms[lines]] += sums
+
+    # A frequent term's halves fill whole lines, which are summed much faster than runs of any length.
+    terms, halves, counts = terms[~is_rare], halves[np.repeat(~is_rare, counts)], counts[~is_rare]
     line_counts = -(-counts // HALF)
-    lines = np.full(line_counts.sum() * HALF, len(terms))
-    lines[np.repeat((np.cumsum(line_counts) - line_counts) * HALF, counts) + places(counts)] = half
-    totals[term[starts]] += group_sums(_sum_rows(values, lines.reshape(-1, HALF)), line_counts)
+    lines = np.full(line_counts.sum() * HALF, len(values) - 1)
+    lines[np.repeat((np.cumsum(line_counts) - line_counts) * HALF, counts) + places(counts)] = halves
+    totals[terms] += group_sums(_sum_rows(values, lines.reshape(-1, HALF)), line_counts)
 
 
 def _search(
@@ -473,8 +502,11 @@ def _search(
         site = row, item, skipped, begin // HALF
         sites[site] = max(sites.get(site, ()), (cosine, begin))
     best: dict[tuple[int, int], tuple] = {}
-    for (row, item, skipped, _), (cosine, begin) in sites.items():
-        section = index.items[item].terms[skipped : skipped + search.section_terms]
+    sections = (
+        (row, item, cosine, begin, index.items[item].terms[skipped : skipped + search.section_terms])
+        for (row, item, skipped, _), (cosine, begin) in sites.items()
+    )
+    for row, item, cosine, begin, section in _screened(sections, texts, index.items, search):
         if match := _verify(texts[row], begin, section, index.items[item].answer, search):
             overlap, has_answer, first_term = match
             best[row, item] = max(best.get((row, item), ()), (overlap, has_answer, cosine, first_term))
@@ -492,6 +524,38 @@ def _search(
     return ((row, (index.items[item].item_id, *match)) for (row, item), match in best.items())
 
 
+def _screened(
+    sites: Iterator[tuple], texts: Sequence[np.ndarray], items: Sequence[Item], search: Search
+) -> Iterator[tuple]:
+    """The sites (row, item, cosine, begin, section) near which enough of the section's terms may stand for a leak.
+
+    Terms are compared by a few bits of their hashes, so too many may count as shared, but never too few.
+    """
+    least_overlap = min(search.min_overlap, search.min_overlap_with_answer)
+    while some := list(islice(sites, SITES_AT_ONCE)):
+        sections = [site[-1] for site in some]
+        nearby = [
+            texts[row][_surroundings(begin, len(section), len(items[item].answer), search)]
+            for row, item, _, begin, section in some
+        ]
+        is_nearby, wanted = np.zeros(len(some) << SCREEN_BITS, bool), _screen_keys(sections)
+        is_nearby[_screen_keys(nearby)] = True
+        shared, lengths = np.bincount(wanted >> SCREEN_BITS, is_nearby[wanted]), np.bincount(wanted >> SCREEN_BITS)
+        yield from compress(some, (shared >= np.maximum(search.min_terms, lengths * least_overlap)).tolist())
+
+
+def _screen_keys(stretches: Sequence[np.ndarray]) -> np.ndarray:
+    """For each term of some stretches, its stretch's number followed by the first bits of its hash."""
+    numbers = np.repeat(np.arange(len(stretches)) << SCREEN_BITS, list(map(len, stretches)))
+    return numbers | (np.concatenate(stretches) >> 64 - SCREEN_BITS).view(np.int64)
+
+
+def _surroundings(begin: int, length: int, answer_length: int, search: Search) -> slice:
+    """Where a text is searched for a section of ``length`` terms and its answer, if it starts near ``begin``."""
+    width = math.ceil(length * search.stretch)
+    return slice(max(0, begin - PASSAGE - (width - length)), max(0, begin + width + PASSAGE + answer_length))
+
+
 def _verify(
     text: np.ndarray, begin: int, section: np.ndarray, answer: np.ndarray, search: Search, is_quoted: bool = False
 ) -> tuple[float, bool, int] | None:
@@ -501,8 +565,8 @@ def _verify(
     """
     length = len(section)
     width = math.ceil(length * search.stretch)
-    start = max(0, begin - PASSAGE - (width - length))
-    nearby = text[start : max(0, begin + width + PASSAGE + len(answer))]
+    around = _surroundings(begin, length, len(answer), search)
+    start, nearby = around.start, text[around]
     has_answer = answer.tobytes() in nearby.tobytes()
     min_overlap = search.min_overlap_with_answer if has_answer else search.min_overlap
     needed = 0 if is_quoted else max(search.min_terms, length * min_overlap)
@@ -514,10 +578,17 @@ def _verify(
     for place, term in enumerate(wanted):
         places_of[term] = places_of.get(term, 0) | 1 << place
     positions = [places_of.get(term, 0) for term in nearby]
-    if common_subsequence(positions, length) < needed:
+    most = common_subsequence(positions, length)
+    if most < needed:
         return None
-    starts = range(0, len(positions), max(1, length // 8))
-    common, first = max((common_subsequence(positions[at : at + width], length), at) for at in starts)
+    # The last of the best stretches wins. None has more in common than it has matching terms, or than all of them have.
+    common, first = -1, 0
+    for at in reversed(range(0, len(positions), max(1, length // 8))):
+        stretch = positions[at : at + width]
+        if len(stretch) - stretch.count(0) >= max(needed, common + 1):
+            common, first = max((common, first), (common_subsequence(stretch, length), at))
+        if common == most:
+            break
     return (common / length, has_answer, start + first) if common >= needed else None
 
 
@@ -545,10 +616,27 @@ def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _line_sums(
+    table: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For short lines within ``rows``, a few at a time: their numbers, and the sum of the table's rows that each names.
+
+    Lines of equal length are summed together, so none is filled up.
+    """
+    for length in np.flatnonzero(np.bincount(lengths)).tolist():
+        lines = np.flatnonzero(lengths == length)
+        named, step = rows[starts[lines] + np.arange(length)[:, None]], ROWS_IN_CACHE // (2 * length + 2)
+        for start in range(0, len(lines), step):
+            yield lines[start : start + step], np.add.reduce(table.take(named[:, start : start + step], axis=0))
+
+
 def _norms(slots: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of each passage's TF-IDF vector. A term's k-th occurrence adds 2k - 1 to the square of its count."""
     slots = np.ascontiguousarray(np.sort(slots, axis=1).T)
-    added = np.ones(slots.shape, np.float32)
+    added = np.ones(slots.shape, np.uint8)
     for place in range(1, PASSAGE):
         added[place] += (slots[place] == slots[place - 1]) * (added[place - 1] + 1)
-    return np.sqrt((added * np.square(idf[slots])).sum(axis=0))
+    squares = idf.take(slots)
+    squares *= squares
+    squares *= added
+    return np.sqrt(squares.sum(axis=0))

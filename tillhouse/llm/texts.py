@@ -5,7 +5,9 @@ A null text is an empty text in all of them.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 STEM_BYTES = 5
 
-_IS_TERM_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_PLANE = 1 << 16
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -97,9 +99,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def split_terms(texts: pa.Array) -> Terms:
     """Hash the runs of letters and digits of any script, ignoring case and punctuation."""
-    data, offsets = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
-    data = np.concatenate([np.insert(data, offsets[:-1], 0), np.zeros(8, np.uint8)])
-    is_term = _IS_TERM_BYTE[data]
+    # A space before each text keeps its first term apart from the text before it.
+    data, offsets = utf8_bytes(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " "))
+    data = np.concatenate([data, np.zeros(8, np.uint8)])
+    # Bytes are unsigned, so those below a range wrap around to beyond it.
+    is_term = (data >= 128) | (data - ord("a") < 26) | (data - ord("0") < 10)
+    is_term[_wide_punctuation(data)] = False
     edges = np.flatnonzero(is_term[1:] != is_term[:-1]) + 1
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
@@ -112,10 +117,28 @@ def split_terms(texts: pa.Array) -> Terms:
     rest = eight_bytes_at[starts[term] + skip] & _LOW_BYTES[np.minimum(sizes[term] - skip, 8)]
     hashes[long] += group_sums(mix(mix(rest) + skip.view(np.uint64)), further)
 
-    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    counts = np.diff(np.searchsorted(starts, offsets))
     return Terms(hashes, mix(~(heads & _LOW_BYTES[STEM_BYTES])), counts)
 
 
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """One list for each group of ``counts`` consecutive values."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
+
+
+def _wide_punctuation(data: np.ndarray) -> np.ndarray:
+    """Where the bytes of punctuation beyond ASCII lie, in UTF-8 that is followed by spare bytes."""
+    starts = np.flatnonzero(data >= 0xC0)
+    lead, second, third, fourth = (data[skip:].take(starts).astype(np.int32) for skip in range(4))
+    sizes = np.int32(2) + (lead >= 0xE0) + (lead >= 0xF0)
+    codes = ((lead & 0x7F >> sizes) << 18 | (second & 63) << 12 | (third & 63) << 6 | fourth & 63) >> 6 * (4 - sizes)
+    found = np.flatnonzero(_is_punctuation(int(codes.max(initial=0)).bit_length()).take(codes))
+    return np.repeat(starts[found], sizes[found]) + places(sizes[found])
+
+
+@cache
+def _is_punctuation(bits: int) -> np.ndarray:
+    """For each code point of at most so many bits, whether it is punctuation beyond ASCII."""
+    text = np.arange(min(1 << bits, sys.maxunicode + 1), dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    characters = pa.chunked_array(list(text[start : start + _PLANE]) for start in range(0, len(text), _PLANE))
+    return np.pad(pc.match_substring_regex(characters, _WIDE_PUNCTUATION).to_numpy(), (0, (1 << bits) - len(text)))
