@@ -37,6 +37,7 @@ ENDINGS = 1024
 FIRST_WORD_UNIT = 1 + ENDINGS
 BATCH_BYTES = 4 * SLICE_BYTES
 TOKENS_PER_BUCKET = 1 << 20
+TOKENS_PER_PASS_TASK = 10 * TOKENS_PER_BUCKET
 UNITS_AT_ONCE = 256
 
 _UNIT = ["unit", "word"]
@@ -142,7 +143,9 @@ def fit_class_model(
         first_class = (1 + F.pmod("seed", F.lit(classes - 1))).cast("int")
         tail = materialize(unlisted.where(is_single).select(*_UNIT, first_class.alias("class")))
     neighbours, links = _neighbours(texts, lexicon, tail, seeds, int(tokens.sum()))
-    unit_classes, tail, bigrams = _cluster(neighbours, links, unit_classes, tail, classes, passes)
+    # A pass streams its rows, and starting a task costs about as much as going through one bucket's file.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens.sum() / TOKENS_PER_PASS_TASK))
+    unit_classes, tail, bigrams = _cluster(neighbours.coalesce(tasks), links, unit_classes, tail, classes, passes)
 
     masses = np.bincount(unit_classes, np.concatenate([tokens[:1], pooled[1:], counts[:clustered]]) + 1, classes)
     if tail is not None:
@@ -213,8 +216,11 @@ def move_gains(
         # Outside the row and column of its home, a unit's gain is that of any other with the same count.
         unit, other = np.nonzero(added * ~at_home)
         cells, which = np.unique(added[unit, other].astype(np.int64) * len(counts) + other, return_inverse=True)
-        shared = _growth(counts.T[cells % len(counts)], cells[:, None] // len(counts))
-        away = group_sums(shared[which], np.bincount(unit, minlength=len(home)))
+        amounts, others = np.divmod(cells, len(counts))
+        away, starts = np.zeros(added.shape), run_starts(unit)
+        # One class at a time, so that the terms of the sums stay in the processor's cache.
+        shared = (_x_log_x(row[others] + amounts) - old[others] for row, old in zip(counts, _x_log_x(counts)))
+        away[unit[starts]] = np.transpose([np.add.reduceat(terms.take(which), starts) for terms in shared])
         away += _growth(counts.T[home] - opposite, added[at_home][:, None])
         back = _growth(np.where(at_home, inner, counts[home] - added), added).sum(axis=1, keepdims=True)
         gains += np.where(at_home, back, away)
@@ -351,7 +357,7 @@ def _blocks(batches: Batches, buckets: int) -> Batches:
         for part in parts:
             # The steps between keys and the counts are small, so their bytes compress well when laid out by place.
             numbers = np.column_stack([np.diff(keys[part], prepend=0), counts[part]])
-            data.append(pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
+            data.append(pa.compress(numbers.view(np.uint8).T.ravel(), "zstd", asbytes=True))
         numbered = [int(bucket[part[0]]) for part in parts]
         yield pa.record_batch({"bucket": numbered, "size": list(map(len, parts)), "data": data})
 
@@ -380,11 +386,15 @@ def _merge_blocks(batches: Batches, load: Callable[[], np.ndarray]) -> Batches:
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    """From several rows of keys with their rows of counts, the distinct keys in order and their totals."""
+    """From several rows of keys with their rows of counts, the distinct keys in order and their totals.
+
+    Most bigrams of a batch occur once, so the keys are sorted alone and only the other counts are looked up.
+    """
     keys, counts = np.concatenate(parts, axis=1)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return np.stack([keys[order[starts]], np.add.reduceat(counts[order], starts)])
+    distinct, totals = np.unique(keys, return_counts=True)
+    others = np.flatnonzero(counts != 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[others]), counts[others] - 1)
+    return np.stack([distinct, totals])
 
 
 def _packed(others: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -415,7 +425,7 @@ def _surroundings(batch: pa.RecordBatch, side: str, unit_classes: np.ndarray, cl
     _, offsets, data = batch[side].cast(pa.large_binary()).take(np.arange(len(batch))).buffers()
     sizes = np.diff(np.frombuffer(offsets, np.int64, len(batch) + 1)) // _NEIGHBOUR.itemsize
     others = np.frombuffer(data or b"", _NEIGHBOUR, sizes.sum())
-    cells = owners(sizes) * classes + unit_classes[others["other"]]
+    cells = owners(sizes) * classes + unit_classes.take(others["other"])
     counts = np.bincount(cells, others["count"], len(batch) * classes).astype(float).reshape(-1, classes)
     if "class" in batch.schema.names:
         lists = batch[f"tail_{side}"]
@@ -428,7 +438,9 @@ def _class_bigrams(batches: Batches, load: Callable[[], np.ndarray], classes: in
     unit_classes, bigrams = load(), np.zeros((classes, classes))
     for batch in _few_units(batches):
         homes = _homes(batch, unit_classes)
-        np.add.at(bigrams, homes, _surroundings(batch, "after", unit_classes, classes))
+        after = _surroundings(batch, "after", unit_classes, classes)
+        cells = homes[:, None] * classes + np.arange(classes)
+        bigrams += np.bincount(cells.ravel(), after.ravel(), bigrams.size).reshape(bigrams.shape)
         np.add.at(bigrams, (homes, homes), batch["repeats"].to_numpy())
     yield pa.record_batch({"cell": np.flatnonzero(bigrams), "count": bigrams[bigrams > 0]})
 

@@ -96,12 +96,13 @@ def most_frequent(counts: DataFrame, limit: int, per: str | None = None) -> Data
     """The rows with the highest ``count``: at most ``limit``, or that many for each value of the column ``per``.
 
     The cut comes from a histogram of counts, so nothing is sorted, and rows with equal counts stay or go together.
+    A histogram has at most a few hundred levels, so it is broadcast and the rows are not shuffled.
     """
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
     levelled = counts.withColumn("level", F.struct((F.col(per) if per else F.lit(0)).alias("per"), level.alias("at")))
     reached = F.sum("count").over(Window.partitionBy("level.per").orderBy(F.desc("level.at")))
     levels = levelled.groupBy("level").count().withColumn("reached", reached).where(F.col("reached") <= limit)
-    return splittable_join(levelled, levels.select("level"), "level", "left_semi").drop("level")
+    return splittable_join(levelled, F.broadcast(levels.select("level")), "level", "left_semi").drop("level")
 
 
 def _text(docs: DataFrame) -> Column:
