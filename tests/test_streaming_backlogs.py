@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Feed, as_arrow, clock, documents, published, tuples, view
+from tillhouse.operators import sequences
 from tillhouse.operators.sequences import MIN_CHUNK_ROWS_SETTING
 from tillhouse.operators.visits import BOUNCE_TOPIC, MEASURES, VISITOR_STATS_TABLE
 from tillhouse.schemas import PAGE_LOG
@@ -73,6 +76,41 @@ def test_a_backlog_waits_for_its_last_batch_and_is_served_once(spark, tmp_path,
     assert served(chain) == expected
 
 
+def test_each_job_reads_the_page_topic_once_and_no_scan_only_counts(spark, tmp_path, places):
+    pages = Feed(tmp_path / "pages", PAGE_LOG).deliver(view(None, 0), *(view("a", second) for second in range(99)))
+    with (
+        mock.patch.object(type(spark.range(0)), "count", side_effect=AssertionError("a scan only to count")),
+        mock.patch.object(sequences, "_choose_cuts", wraps=sequences._choose_cuts) as choose_cuts,
+    ):
+        chain = visitor_chain(spark, pages.path, *places).run()
+    assert choose_cuts.call_args.args[1] == 99
+    reports = [report for job in chain.jobs for query in job.queries for report in query.recentProgress]
+    read = [source.numInputRows for report in reports for source in report.sources if pages.path in source.description]
+    assert sum(read) == 100 * len(chain.jobs)
+
+
+def test_unusable_views_are_quarantined_once_before_and_after_the_end(spark, tmp_path, places):
+    unusable = [view(None, 0), view("a", 1) | {"page": None}, view("a", 2) | {"ts": None}]
+    pages = Feed(tmp_path / "pages", PAGE_LOG).deliver(*unusable)
+
+    def run(close):
+        return visitor_chain(spark, pages.path, *places, options=StreamOptions(close=close)).run()
+
+    def set_aside(chain):
+        return [(row.seq, row.reason) for row in published(chain.jobs[-1], "quarantine_visitor_stats_pages", "reason")]
+
+    reasons = [(1, "no_mid"), (2, "no_page"), (3, "bad_ts")]
+    assert set_aside(run(close=False)) == reasons
+    pages.deliver(view("a", 3, ch=None), view("a", 3, ch=None))
+    run(close=True)
+    pages.deliver({})
+    chain = run(close=True)
+    assert set_aside(chain) == [*reasons, (6, "no_mid")]
+    assert served(chain) == [(clock(0), 1, 2, 2, 1, 200)]
+    messages = spark.read.parquet(chain.jobs[-1].topic("quarantine_visitor_stats_pages")).drop("batch")
+    assert messages.columns == ["seq", "received_at", "payload", "reason"] and messages.dropna().count() == 4
+
+
 @pytest.mark.parametrize("seq", [7, None])
 def test_views_that_share_a_time_and_a_position_give_one_bounce(spark, tmp_path, places, seq):
     moments = range(0, 400, 20)

@@ -85,6 +85,7 @@ def along(
     order: Sequence[str],
     following: Sequence[str] = (),
     ties: Sequence[str] = (),
+    row_count: int | None = None,
     **running: Running,
 ) -> DataFrame:
     """Walk each key's rows in order; without a key, all rows are one sequence.
@@ -93,9 +94,10 @@ def along(
     their values in the key's next row (null for its last). The added ``chunk`` rises along each key, and the
     result is partitioned by key and chunk. The key must not be null, and the ``order`` columns must be
     numbers; nulls come first. Rows of a key that are equal in all of them are ordered by the ``ties`` columns.
+    A caller that knows the ``row_count`` saves the scan for it; like the sample, it only divides the work.
     """
     keys = [key] if key else []
-    cuts = _Cuts(rows, key, order)
+    cuts = _Cuts(rows, key, order, row_count)
     chunked = cuts.with_chunk(rows)
     window = Window.partitionBy(*keys, CHUNK).orderBy(*order, *ties)
 
@@ -137,12 +139,12 @@ def _add_other_chunks(
 class _Cuts:
     """The rows at which large keys are cut, as a sorted list of (key hash, *order) places."""
 
-    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str], row_count: int | None):
         self._key = F.xxhash64(key) if key else F.lit(0).cast("long")
         self._place = F.struct(self._key.alias("_key"), *order)
         located = rows.select(self._key.alias("_key"), *order)
         self._kind = ArrayType(located.schema.toNullable())
-        self.row_count = located.count()
+        self.row_count = located.count() if row_count is None else row_count
         self.places = _choose_cuts(located, self.row_count)
 
     def is_cut_key(self) -> Column:

@@ -36,10 +36,14 @@ def first_entries(
 
 
 def with_next_view(
-    views: DataFrame, *columns: str, arrival: Sequence[str] = ARRIVAL, ties: Sequence[str] = ()
+    views: DataFrame,
+    *columns: str,
+    arrival: Sequence[str] = ARRIVAL,
+    ties: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``next``: the ``ts`` and ``columns`` of the device's next view by time, then arrival, then ``ties``."""
-    return along(views, "mid", ["ts", *arrival], following=["ts", *columns], ties=ties)
+    return along(views, "mid", ["ts", *arrival], following=["ts", *columns], ties=ties, row_count=row_count)
 
 
 def next_comes_within(timeout_ms: int) -> Column:
@@ -52,9 +56,11 @@ def is_bounce(timeout_ms: int = BOUNCE_TIMEOUT_MS) -> Column:
     return F.col("is_entry") & ~next_comes_within(timeout_ms)
 
 
-def bounces(views: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, ties: Sequence[str] = ()) -> DataFrame:
+def bounces(
+    views: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, ties: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """The entries that bounce. ``ties`` order the views that share a time and a ``seq``."""
-    return with_next_view(views, ties=ties).where(is_bounce(timeout_ms)).select(*views.columns)
+    return with_next_view(views, ties=ties, row_count=row_count).where(is_bounce(timeout_ms)).select(*views.columns)
 
 
 def as_measures(rows: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
@@ -94,10 +100,12 @@ def window_stats(
     return sum_by_window(traffic_measures(views, AUDIENCE, zone, timeout_ms), zone, window_ms)
 
 
-def combine_measures(views: DataFrame, visits: DataFrame, bounced: DataFrame) -> list[DataFrame]:
-    """The measure rows of the page, unique-visit and bounce topics."""
+def combine_measures(
+    views: DataFrame, visits: DataFrame, bounced: DataFrame, kept: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The measure rows of the page, unique-visit and bounce topics. Those of the views also have ``kept``."""
     return [
-        as_measures(views, AUDIENCE, **view_measures()),
+        as_measures(views, [*AUDIENCE, *kept], **view_measures()),
         as_measures(visits, AUDIENCE, uv_ct=F.lit(1)),
         as_measures(bounced, AUDIENCE, uj_ct=F.lit(1)),
     ]

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -41,6 +41,8 @@ _BACKLOG_DISORDER_MS = _BACKLOG_SHIFT_MS + LENGTH_MS
 _END_OF_TIME_MS = 250_000 * YEAR_MS
 
 BatchWriter = Callable[[DataFrame, Batch], None]
+# Takes all rows of a backlog, the batch that closes it, and the number of rows.
+BacklogWriter = Callable[[DataFrame, Batch, int], None]
 
 
 @dataclass(frozen=True)
@@ -205,35 +207,53 @@ class StreamJob:
 
         return self.add(flow, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def at_end_of_backlog(self, flow: str, rows: DataFrame, write: BatchWriter) -> StreamJob:
+    def at_end_of_backlog(self, flow: str, rows: DataFrame, write: BacklogWriter) -> StreamJob:
         """Add a query that holds the rows of a backlog as Parquet, and hands them all to ``write`` when it ends.
 
         No window finishes sooner. Where windows are almost as many as rows, grouping the rows once costs far less
-        than looking up, storing and evicting each window in the state store.
+        than looking up, storing and evicting each window in the state store. The pass that stores the rows also
+        counts them, and sets aside those that are marked in one of the ``quarantine_columns``.
         """
         root = f"{self.progress}/held/{flow}"
         marks = FolderTopic(self.spark, f"{root}/end")
+        quarantines, is_held = self.quarantine_columns(rows), F.col("topic") == "rows"
+        batch_sizes: dict[int, int] = {}
 
         def hold(arrived: DataFrame, batch: Batch) -> None:
             session, last = arrived.sparkSession, marks.position().get(batch.writer, batch.number) + 1
+            aside = {name: f"{name}-{batch.number}" for name in quarantines}
+            refusals = (F.when(F.col(name).isNotNull(), folder) for name, folder in aside.items())
+            arrived = arrived.withColumn("topic", F.coalesce(*refusals, "topic"))
             if batch.number > last:
-                self.note_late(f"{batch.writer}-{batch.number}", arrived.count())
-                return
+                self.note_late(f"{batch.writer}-{batch.number}", arrived.where(is_held).count())
+                arrived = arrived.where(~is_held)
+            written = Observation()
             # Narrow rows compress so well that tasks are sized by rows: a file holds a task's share and is read alone.
-            with setting(session, "spark.sql.files.maxRecordsPerFile", str(task_rows(session))):
-                publish(arrived, root, batch)
+            # With room for an open file for each topic, a task need not sort its rows.
+            with (
+                setting(session, "spark.sql.files.maxRecordsPerFile", str(task_rows(session))),
+                setting(session, "spark.sql.maxConcurrentOutputFileWriters", str(len(quarantines) + 3)),
+            ):
+                publish(arrived.observe(written, F.count_if(is_held).alias("rows")), root, batch)
+            batch_sizes[batch.number] = written.get["rows"]
+            for name, folder in aside.items():
+                refused = FolderTopic(session, f"{root}/{folder}")
+                if refused.position():
+                    self.publish(refused.read(rows.schema).select(f"{name}.*"), batch, name)
             if batch.number == last:
                 hand_over(session, batch)
 
         def hand_over(session: SparkSession, batch: Batch) -> None:
-            held = FolderTopic(session, f"{root}/rows").read(rows.schema)
-            tasks = tasks_for(session, held.count()) or shuffle_partitions(session)
+            held = FolderTopic(session, f"{root}/rows").read(rows.schema).drop(*quarantines)
+            # After a restart, the sizes of the earlier batches are not known.
+            row_count = sum(batch_sizes.values()) if len(batch_sizes) > batch.number else held.count()
+            tasks = tasks_for(session, row_count) or shuffle_partitions(session)
             task_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
             with (
                 setting(session, "spark.sql.files.openCostInBytes", task_bytes),
                 setting(session, "spark.sql.shuffle.partitions", str(tasks)),
             ):
-                write(held, batch)
+                write(held, batch, row_count)
 
         # Only the first marker counts. Its watermark starts one more batch, so a failed write rereads no input.
         marker = self._marker_stream().select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias(EVENT_TIME))
@@ -258,6 +278,10 @@ class StreamJob:
     def quarantine_topic(self, source: str) -> str:
         return f"quarantine_{self.name}_{source}"
 
+    def quarantine_columns(self, rows: DataFrame) -> list[str]:
+        """The columns in which a :class:`HoldingJob` has marked unusable rows. Each is named after their topic."""
+        return [name for name in rows.columns if name.startswith(self.quarantine_topic(""))]
+
     def accept(self, rows: DataFrame, source: str) -> DataFrame:
         """The rows without a ``reason``. The others go to the topic ``quarantine_<job>_<source>``."""
         if self.options.quarantine:
@@ -310,6 +334,18 @@ class StreamJob:
         return self._end_marker
 
 
+class HoldingJob(StreamJob):
+    """A job whose backlog fills the quarantine in ``at_end_of_backlog``, without reading the input a second time."""
+
+    def accept(self, rows: DataFrame, source: str) -> DataFrame:
+        """In a backlog, rows with a ``reason`` are only marked, so later steps must keep the ``quarantine_columns``."""
+        if self.options.live or not self.options.quarantine:
+            return super().accept(rows, source)
+        message = F.struct(*(name for name in (*MESSAGE.names, "reason") if name in rows.columns))
+        refused = F.when(F.col("reason").isNotNull(), message)
+        return rows.withColumn(self.quarantine_topic(source), refused).drop("reason")
+
+
 def run_together(jobs: Sequence[StreamJob]) -> None:
     """Run jobs side by side until all have ended. If one fails, the others are stopped."""
     closing = [job for job in jobs if job.closes]

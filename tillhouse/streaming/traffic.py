@@ -22,7 +22,7 @@ from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Batch
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.eras import ERA, ERA_TIME, Eras
-from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, StreamJob, StreamOptions
+from tillhouse.streaming.runtime import BACKLOG, EVENT_TIME, HoldingJob, StreamJob, StreamOptions
 from tillhouse.streaming.state import first_arrivals
 
 PAGE_COUNTS_TABLE = "page_window_counts"
@@ -103,8 +103,9 @@ def bounce_job(
     job = StreamJob(spark, "bounces", output, progress, options, timeout_ms=timeout_ms)
     views = _views(job, pages).select("mid", "ts", "seq", F.when(F.col("is_entry"), F.col("payload")).alias("payload"))
 
-    def write(held: DataFrame, batch: Batch) -> None:
-        entries = visits.bounces(held.withColumn("is_entry", F.col("payload").isNotNull()), timeout_ms, ["payload"])
+    def write(held: DataFrame, batch: Batch, row_count: int) -> None:
+        held = held.withColumn("is_entry", F.col("payload").isNotNull())
+        entries = visits.bounces(held, timeout_ms, ["payload"], row_count)
         job.publish(entries.select(F.col("mid").alias("key"), "seq", "payload"), batch, visits.BOUNCE_TOPIC)
 
     if not options.live:
@@ -132,19 +133,21 @@ def visitor_stats_job(
     A bounce is known only well after its entry. Each topic therefore has its own watermark and a window waits
     for the slowest, so no bounce is lost. ``transient`` names columns that the serving table does not get.
     """
-    job = StreamJob(spark, "visitor_stats", output, progress, options, window_ms=window_ms)
+    job = HoldingJob(spark, "visitor_stats", output, progress, options, window_ms=window_ms)
     derived = (
         logs.log_records(job.source(job.topic(name)).stream())
         for name in (visits.UNIQUE_VISIT_TOPIC, visits.BOUNCE_TOPIC)
     )
-    inputs = visits.combine_measures(_views(job, pages), *derived)
+    views = _views(job, pages)
+    inputs = visits.combine_measures(views, *derived, kept=job.quarantine_columns(views))
     table = job.serving_table(visits.VISITOR_STATS_TABLE, serving_table)
 
-    def write(held: DataFrame, batch: Batch) -> None:
+    def write(held: DataFrame, batch: Batch, _: int) -> None:
         table.append(visits.sum_by_window(held, options.zone, window_ms).drop(*transient), batch)
 
     if not options.live:
-        return job.at_end_of_backlog("windows", reduce(DataFrame.unionByName, inputs), write)
+        measures = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), inputs)
+        return job.at_end_of_backlog("windows", measures, write)
     eras = Eras(window_ms)
     measures = reduce(DataFrame.unionByName, (_timed(job, rows, eras) for rows in inputs))
     summed = measures.groupBy(ERA, job.window(window_ms), *visits.AUDIENCE).agg(
