@@ -1,4 +1,4 @@
-"""Bounces and visitor statistics of a backlog are worked out at its end, without state for each window."""
+"""Bounces, visitor statistics and unpaid orders of a backlog are worked out at its end, without state for each."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Feed, as_arrow, clock, documents, published, tuples, view
+from tests.support import Feed, as_arrow, child, clock, documents, order, published, tuples, view
 from tillhouse.operators import sequences
 from tillhouse.operators.sequences import MIN_CHUNK_ROWS_SETTING
 from tillhouse.operators.visits import BOUNCE_TOPIC, MEASURES, VISITOR_STATS_TABLE
-from tillhouse.schemas import PAGE_LOG
+from tillhouse.schemas import ORDER, PAGE_LOG, PAYMENT
 from tillhouse.session import TASK_ROWS_SETTING
 from tillhouse.sources.topics import FolderTopic
+from tillhouse.streaming.orders import UNPAID, UNPAID_TABLE, unpaid_order_job
 from tillhouse.streaming.runtime import StreamOptions
 from tillhouse.streaming.traffic import VISITOR_STATS, bounce_job
 from tillhouse.streaming.warehouse import visitor_chain
@@ -125,3 +126,38 @@ def test_views_that_share_a_time_and_a_position_give_one_bounce(spark, tmp_path,
         (view("a", at)["ts"], "web") for at in moments
     ]
     assert {message.seq for message in published(job, BOUNCE_TOPIC)} == {seq}
+
+
+def unpaid(job):
+    return tuples(job.serving_table(UNPAID_TABLE).read(UNPAID), "order_id", "deadline")
+
+
+def test_a_backlog_of_orders_needs_no_state_for_each_order(spark, tmp_path, places):
+    delays = [-6, -5, 1800, 1801]
+    orders = Feed(tmp_path / "orders", ORDER).deliver(*(order(delay, 0) for delay in delays))
+    payments = Feed(tmp_path / "payments").deliver(*(child(delay, delay, delay) for delay in delays))
+    job = unpaid_order_job(spark, orders.path, payments.path, *places).run()
+    assert unpaid(job) == [(-6, clock(1800)), (1801, clock(1800))]
+    operators = [operator for report in job.queries[-1].recentProgress for operator in report.stateOperators]
+    assert sum(operator.numRowsUpdated for operator in operators) == 1
+
+
+def test_unpaid_orders_with_copies_null_ids_and_odd_times_are_served_once(spark, tmp_path, places):
+    odd = [{"id": 3, "create_time": "soon"}, {"id": 4}, {"id": 5, "create_time": "0001-01-01 00:00:00"}]
+    orders = Feed(tmp_path / "orders", ORDER).deliver(*[order(1, 0), order(2, 0), order(None, 0)] * 2, *odd)
+    payments = Feed(tmp_path / "payments", PAYMENT).deliver()
+
+    def run(close):
+        return unpaid_order_job(spark, orders.path, payments.path, *places, StreamOptions(close=close)).run()
+
+    assert unpaid(run(close=False)) == []
+    orders.deliver(order(1, 0))
+    payments.deliver(*[child(1, 2, 60)] * 2, child(2, None, 0), child(3, 1, 0) | {"create_time": None})
+    job, expected = run(close=True), [(None, clock(1800)), (1, clock(1800)), (5, "0001-01-01 00:30:00")]
+    assert unpaid(job) == expected
+    assert [len(published(job, job.quarantine_topic(name))) for name in ("orders", "payments")] == [2, 1]
+
+    orders.deliver(order(6, 0))
+    with pytest.raises(RuntimeError, match="closed"):
+        run(close=True)
+    assert unpaid(job) == expected

unpaid_orders: match a backlog once instead of storing each row as state

Symptom: A backlog of 366,000 orders and payments cost 1617 CPU seconds a GB.
Evidence: Every row went through the state store twice, in an aggregation and in the stream join, although nothing is decided before the input ends. Those four stages took 21 of 28 task seconds.
Fix: A backlog now waits as Parquet and takes the same deduplication and match once at its end, in tasks sized by rows. Results and live jobs are unchanged; a backlog begun with an earlier version must start over in new folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 431 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.21 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 1680 -> 664 s, shuffle 1.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.27 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 42 MB; with hot keys, at 1 GB of input CPU 881 -> 409 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -15,7 +15,7 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators import orders as facts
 from tillhouse.operators.joins import look_up
 from tillhouse.schemas import DATE, LONG, MONEY, MONEY_TOTAL, ORDER, ORDER_LINE, ORDER_WIDE, PAYMENT, TEXT, record
-from tillhouse.session import cached
+from tillhouse.session import cached, setting
 from tillhouse.sources.dimensions import current_dimensions
 from tillhouse.sources.tables import Batch, Table
 from tillhouse.sources.topics import KAFKA_PREFIX
@@ -103,21 +103,37 @@ def unpaid_order_job(
     """Write each order once its deadline has passed without a payment.
 
     Both inputs are aggregated first, which removes copies before the shuffle and leaves the join one row per
-    order and one per second in which it was paid.
+    order and one per second in which it was paid. In a backlog any later batch may bring a payment, so the rows
+    wait in files rather than in state, and take these steps once at its end.
     """
     job = StreamJob(spark, "unpaid_orders", output, progress, options)
 
+    def timed(rows: DataFrame, *columns: str) -> DataFrame:
+        rows = job.with_event_time(rows, epoch_ms("create_time", options.zone), PAYMENT_DISORDER_MS)
+        return rows.select(EVENT_TIME, *columns)
+
     def once(rows: DataFrame, columns: Sequence[str], time_column: str) -> DataFrame:
-        timed = job.with_event_time(rows, epoch_ms("create_time", options.zone), PAYMENT_DISORDER_MS)
-        return timed.groupBy(EVENT_TIME, *columns).count().select(F.col(EVENT_TIME).alias(time_column), *columns)
+        return rows.groupBy(EVENT_TIME, *columns).count().select(F.col(EVENT_TIME).alias(time_column), *columns)
+
+    def unpaid(placed: DataFrame, paid: DataFrame) -> DataFrame:
+        sides = once(placed, columns, "ordered_at"), once(paid, ["order_id"], "paid_at")
+        matched = facts.match_in_time(*sides, facts.payment_is_on_time(), how="left")
+        deadline = time_text(job.millis("ordered_at") + facts.PAYMENT_DEADLINE_S * SECOND_MS, options.zone)
+        return matched.where(F.col("paid_at").isNull()).select(*columns, deadline.alias("deadline"))
+
+    def write(held: DataFrame, batch: Batch, _: int) -> None:
+        # Distinct orders spread evenly, so a task that stays sized by rows holds its share and streams the payments.
+        with setting(held.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            table.append(unpaid(held.where("NOT is_payment").hint("shuffle_hash"), held.where("is_payment")), batch)
 
     placed = _usable(job, orders, ORDER, "orders").withColumnRenamed("id", "order_id")
     columns = ["order_id", "user_id", "total_amount", "create_time"]
-    paid = once(_usable(job, payments, PAYMENT, "payments"), ["order_id"], "paid_at")
-    matched = facts.match_in_time(once(placed, columns, "ordered_at"), paid, facts.payment_is_on_time(), how="left")
-    deadline = time_text(job.millis("ordered_at") + facts.PAYMENT_DEADLINE_S * SECOND_MS, options.zone)
-    unpaid = matched.where(F.col("paid_at").isNull()).select(*columns, deadline.alias("deadline"))
-    return job.for_each_batch("deadlines", unpaid, job.serving_table(UNPAID_TABLE).append)
+    paid = timed(_usable(job, payments, PAYMENT, "payments"), "order_id")
+    placed, table = timed(placed, *columns), job.serving_table(UNPAID_TABLE)
+    if options.live:
+        return job.for_each_batch("deadlines", unpaid(placed, paid), table.append)
+    placed, paid = placed.withColumn("is_payment", F.lit(False)), paid.withColumn("is_payment", F.lit(True))
+    return job.at_end_of_backlog("deadlines", placed.unionByName(paid, allowMissingColumns=True), write)
 
 
 def province_window_job(
